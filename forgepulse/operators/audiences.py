@@ -1,0 +1,234 @@
+"""Overlaps between the audiences of repositories, and between the repositories of people.
+
+Both searches are exact, and neither pairs up everything that shares a popular member. They treat
+equal sets as one, and they use *prefix filtering*: with each set ordered from its rarest member,
+two sets that share k members must already meet outside their k - 1 most common ones.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forgepulse.dataset import Dataset
+from forgepulse.functions.activity import by_person
+from forgepulse.plans.joins import tiled_join
+from forgepulse.plans.lineage import materialize, materialize_with
+from forgepulse.plans.ranking import standings, top_per_group
+
+# Keeps a bound that is a whole number in exact arithmetic from being rounded the wrong way.
+_SLACK = 1e-9
+
+
+def visits(kept: DataFrame) -> DataFrame:
+    """Each person and repository that have an event together, once."""
+    return kept.where(by_person()).select("username", "repo_name").distinct()
+
+
+def closest_audiences(
+    links: DataFrame, count: int = 5, min_shared: int = 2, max_reach: int = 100
+) -> DataFrame:
+    """For each repository of :func:`visits`, the ``count`` others with the highest Jaccard index.
+
+    A person with up to ``max_reach`` repositories links them directly. People with more are
+    *hubs*. They count in full, but the repositories that only hubs link are searched by
+    :func:`_linked_by_hubs`, so ``max_reach`` changes the cost and never the result.
+    """
+    links = materialize(links)
+    people, overall = materialize_with(
+        links.groupBy("username").agg(F.count("*").alias("reach")).where("reach > 1"),
+        hubs=F.count_if(F.col("reach") > max_reach),
+    )
+    sizes = materialize(links.groupBy("repo_name").agg(F.count("*").alias("audience")))
+    direct = links.join(people.where(F.col("reach") <= max_reach), "username", "left_semi")
+    pairs = (
+        _side(direct, "a", "username")
+        .join(_side(direct, "b", "username"), "username")
+        .where("repo_name_a <> repo_name_b")
+        .groupBy("repo_name_a", "repo_name_b")
+        .agg(F.count("*").alias("shared"))
+    )
+    if overall["hubs"]:
+        hub_links = materialize(links.join(people.where(F.col("reach") > max_reach), "username"))
+        pairs = _with_hubs(pairs, hub_links, sizes, count, min_shared)
+    scored = (
+        pairs.where(F.col("shared") >= min_shared)
+        .join(_side(sizes, "a"), "repo_name_a")
+        .join(_side(sizes, "b"), "repo_name_b")
+        .selectExpr(
+            "repo_name_a AS repo_name",
+            "repo_name_b AS related_name",
+            "shared AS shared_people",
+            "shared / (audience_a + audience_b - shared) AS jaccard",
+        )
+    )
+    closest = top_per_group(scored, ["repo_name"], [F.desc("jaccard"), "related_name"], count)
+    return closest.select("repo_name", "rank", "related_name", "shared_people", "jaccard")
+
+
+def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each AI repository, the five whose audiences overlap most, as places to source from."""
+    return closest_audiences(visits(Dataset(spark, data_dir).kept()))
+
+
+def similar_people(links: DataFrame, min_jaccard: float = 0.6, min_repos: int = 4) -> DataFrame:
+    """All pairs of people in :func:`visits` whose sets of repositories reach ``min_jaccard``."""
+    links = materialize(links)
+    people = materialize(
+        links.groupBy("username")
+        .agg(
+            F.count("*").alias("size"),
+            _fingerprint("repo_name").alias("set"),
+            F.expr("bit_or(shiftleft(1L, hash(repo_name) & 63))").alias("bitmap"),
+        )
+        .where(F.col("size") >= min_repos)
+    )
+    sets = materialize(
+        people.groupBy("set", "size", "bitmap").agg(
+            F.min("username").alias("username"), F.count("*").alias("owners")
+        )
+    )
+    twins = sets.where("owners > 1").selectExpr(
+        "set AS set_a", "set AS set_b", "size AS shared", "1D AS jaccard"
+    )
+    owners = people.select("set", "username").join(sets.select("set", "owners"), "set")
+    offered = (
+        _similar_sets(links, sets, min_jaccard)
+        .unionByName(twins)
+        .join(_side(sets.select("set", "owners"), "a"), "set_a")
+        .join(_side(people.select("set", "username"), "b"), "set_b")
+    )
+    return (
+        tiled_join(_side(owners, "a"), offered, "set_a", "owners_a")
+        .where("set_a <> set_b OR username_a < username_b")
+        .select(
+            F.least("username_a", "username_b").alias("username_a"),
+            F.greatest("username_a", "username_b").alias("username_b"),
+            F.col("shared").alias("shared_repos"),
+            "jaccard",
+        )
+    )
+
+
+def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who engage with nearly the same AI repositories: teammates, aliases or star rings."""
+    return similar_people(visits(Dataset(spark, data_dir).kept()))
+
+
+def _similar_sets(links: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs of different ``sets`` that reach ``min_jaccard``, each pair once."""
+    # One order for all sets: by audience, with a fraction from the name's hash to break ties.
+    popularity = F.expr("count(*) + shiftrightunsigned(xxhash64(repo_name), 32) / pow(2, 32)")
+    repos = materialize(links.groupBy("repo_name").agg((-popularity).alias("rarity")))
+    members = materialize(
+        links.join(sets, "username")
+        .join(repos, "repo_name")
+        .select("set", "bitmap", "repo_name", "rarity")
+    )
+    prefixes = materialize(
+        standings(members, ["set"], "rarity", F.max("bitmap").alias("bitmap"))
+        .where(F.col("rows_above") <= F.col("group_rows") * (1 - min_jaccard + _SLACK))
+        .selectExpr("rarity", "floor(-rarity) AS audience", "set", "group_rows AS size", "bitmap")
+        .where("audience > 1")
+    )
+    # Each bit in which two bitmaps differ proves a member that only one of the sets has.
+    apart = F.expr("greatest(bit_count(bitmap_a ^ bitmap_b), abs(size_a - size_b))")
+    allowed = F.expr("size_a + size_b") * ((1 - min_jaccard) / (1 + min_jaccard) + _SLACK)
+    sides = [_side(prefixes, side, "rarity", "audience") for side in "ab"]
+    candidates = (
+        tiled_join(*sides, "rarity", "audience")
+        .where((apart <= allowed) & F.expr("set_a < set_b"))
+        .select("set_a", "set_b", "size_a", "size_b")
+        .distinct()
+    )
+    return (
+        _count_shared(candidates, members, "repo_name")
+        .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
+        .where(F.col("jaccard") >= min_jaccard)
+    )
+
+
+def _with_hubs(
+    pairs: DataFrame, hub_links: DataFrame, sizes: DataFrame, count: int, min_shared: int
+) -> DataFrame:
+    """Add the hubs to the ``shared`` people of ``pairs``, and the pairs that hubs alone make."""
+    repos = materialize(
+        hub_links.groupBy("repo_name")
+        .agg(
+            _fingerprint("username").alias("set"),
+            F.count("*").alias("size"),
+            F.max_by("username", F.struct("reach", "username")).alias("busiest"),
+        )
+        .join(sizes, "repo_name")
+    )
+    finalists = materialize(top_per_group(repos, ["set"], ["audience", "repo_name"], count + 1))
+    members = materialize(hub_links.join(finalists.where("rank = 1"), "repo_name"))
+    pair = ["repo_name_a", "repo_name_b"]
+    direct = materialize(pairs)
+    hub_sets = repos.select("repo_name", "set", "size")
+    direct_with_hubs = _count_shared(
+        direct.withColumnRenamed("shared", "directly")
+        .join(_side(hub_sets, "a"), "repo_name_a")
+        .join(_side(hub_sets, "b"), "repo_name_b"),
+        members,
+        "username",
+    ).selectExpr(*pair, "directly + shared AS shared")
+    # Each part counts some of a pair's people, and one of them counts all.
+    return (
+        direct.unionByName(direct_with_hubs)
+        .unionByName(_linked_by_hubs(repos, finalists, members, min_shared))
+        .groupBy(*pair)
+        .agg(F.max("shared").alias("shared"))
+    )
+
+
+def _linked_by_hubs(
+    repos: DataFrame, finalists: DataFrame, members: DataFrame, min_shared: int
+) -> DataFrame:
+    """The pairs that hubs alone could put among a repository's closest, with the hubs they share.
+
+    Repositories with the same set of hubs differ, for this purpose, only in their audience: the
+    smallest give the highest index. So sets are compared and not repositories, and a set offers
+    only its ``finalists``, of which there is one more than a repository can use.
+    """
+    if min_shared > 1:
+        prefixes = members.where("username <> busiest")
+    else:
+        prefixes = members
+    columns = prefixes.select("username", "reach", "set", "size")
+    sides = [_side(columns, side, "username", "reach") for side in "ab"]
+    candidates = tiled_join(*sides, "username", "reach").drop("username", "reach").distinct()
+    copies = materialize(repos.groupBy(F.col("set").alias("set_a")).count())
+    offers = (
+        _count_shared(candidates, members, "username")
+        .where(F.col("shared") >= min_shared)
+        .join(_side(finalists.select("set", "repo_name"), "b"), "set_b")
+        .join(copies, "set_a")
+    )
+    takers = _side(repos.select("set", "repo_name"), "a").join(copies, "set_a")
+    return (
+        tiled_join(takers, offers, "set_a", "count")
+        .where("repo_name_a <> repo_name_b")
+        .select("repo_name_a", "repo_name_b", "shared")
+    )
+
+
+def _count_shared(pairs: DataFrame, members: DataFrame, member: str) -> DataFrame:
+    """Count the ``shared`` members of ``set_a`` and ``set_b`` by looking up the smaller set's."""
+    return (
+        pairs.withColumn("smaller", F.expr("if(size_a <= size_b, set_a, set_b)"))
+        .withColumn("larger", F.expr("if(size_a <= size_b, set_b, set_a)"))
+        .join(members.selectExpr("set AS smaller", member), "smaller")
+        .join(members.selectExpr("set AS larger", member), ["larger", member])
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _fingerprint(member: str) -> Column:
+    """Aggregate that names a set of distinct values by 128 bits, without gathering the set."""
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), member))) for half in range(2)]
+    return F.unhex(F.concat(*(F.lpad(half, 16, "0") for half in halves)))
+
+
+def _side(frame: DataFrame, side: str, *common: str) -> DataFrame:
+    """One side of a pair: every column but the ``common`` ones gets the suffix ``_<side>``."""
+    return frame.toDF(*(name if name in common else f"{name}_{side}" for name in frame.columns))

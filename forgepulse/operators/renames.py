@@ -1,0 +1,112 @@
+"""The names that each repository has had, as a table of validity periods.
+
+A *run* is a stretch of a repository's events, in time order, under one name. Almost every day of
+a repository has a single name and collapses to one row before the shuffle. Only days with several
+names are put in order event by event, one day per window, and the runs are then numbered from one
+summary row per day. No task ever sorts all events of a busy repository.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from forgepulse.dataset import Dataset
+from forgepulse.functions.scoring import in_vocabulary
+from forgepulse.operators.scoring import flatten, with_tier
+from forgepulse.plans.lineage import materialize
+from forgepulse.rules import TierLadder, Vocabulary
+
+_REPO_DAY = ["repo_id", "day"]
+
+
+def name_periods(events: DataFrame) -> DataFrame:
+    """One row per run: ``version`` from 1, ``valid_from``, and ``valid_to`` unless it is current."""
+    runs = materialize(_runs_within_days(events))
+    merged = F.col("continues").cast("int")
+    return (
+        runs.join(_day_links(runs), _REPO_DAY)
+        .where(F.col("position") > merged)
+        .select(
+            "repo_id",
+            (F.col("earlier_runs") + F.col("position") - merged).cast("int").alias("version"),
+            "repo_name",
+            "valid_from",
+            F.coalesce("valid_to", "next_change").alias("valid_to"),
+        )
+    )
+
+
+def with_multipliers(periods: DataFrame, vocabulary: Vocabulary, ladder: TierLadder) -> DataFrame:
+    """Add the ``multiplier`` that each name earns, null for names outside the vocabulary."""
+    multiplier = F.when(in_vocabulary("repo_name", vocabulary), F.col("multiplier"))
+    return with_tier(periods, ladder).select(*periods.columns, multiplier.alias("multiplier"))
+
+
+def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's names over time, since a rename can change whether and how it scores."""
+    data = Dataset(spark, data_dir)
+    return with_multipliers(name_periods(flatten(data.archive())), data.vocabulary, data.ladder)
+
+
+def _runs_within_days(events: DataFrame) -> DataFrame:
+    """Runs cut at midnight, with their ``position`` in the day; a day's last has no end."""
+    sightings = (
+        events.select("repo_id", "repo_name", "created_at", "event_id")
+        .where("repo_id IS NOT NULL AND repo_name IS NOT NULL AND created_at IS NOT NULL")
+        .withColumn("day", F.to_date("created_at"))
+    )
+    days = materialize(
+        sightings.groupBy(*_REPO_DAY, "repo_name")
+        .agg(F.min("created_at").alias("valid_from"))
+        .groupBy(*_REPO_DAY)
+        .agg(
+            F.count("*").alias("names"),
+            F.min("repo_name").alias("repo_name"),
+            F.min("valid_from").alias("valid_from"),
+        )
+    )
+    plain = days.where("names = 1").drop("names").withColumn("position", F.lit(1))
+    in_order = Window.partitionBy(*_REPO_DAY).orderBy("created_at", "event_id", "repo_name")
+    mixed = (
+        sightings.join(days.where("names > 1"), _REPO_DAY, "left_semi")
+        .distinct()
+        .withColumn("name_before", F.lag("repo_name").over(in_order))
+        .where("repo_name IS DISTINCT FROM name_before")
+        .select(
+            *_REPO_DAY,
+            "repo_name",
+            F.col("created_at").alias("valid_from"),
+            F.row_number().over(in_order).alias("position"),
+            F.lead("created_at").over(in_order).alias("valid_to"),
+        )
+    )
+    return mixed.unionByName(plain, allowMissingColumns=True)
+
+
+def _day_links(runs: DataFrame) -> DataFrame:
+    """How each day on which a run starts connects to the repository's other days."""
+    opens, closes = F.col("position") == 1, F.col("valid_to").isNull()
+    days = (
+        runs.where(opens | closes)
+        .groupBy(*_REPO_DAY)
+        .agg(
+            F.min_by(F.struct("repo_name", "valid_from", "valid_to"), "position").alias("opening"),
+            F.max_by("repo_name", "position").alias("closing_name"),
+            F.max("position").alias("runs"),
+        )
+    )
+    forward = Window.partitionBy("repo_id").orderBy("day")
+    backward = Window.partitionBy("repo_id").orderBy(F.desc("day"))
+    later_days = backward.rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.col("opening.repo_name").eqNullSafe(F.lag("closing_name").over(forward))
+    first_change = F.expr("if(continues, opening.valid_to, opening.valid_from)")
+    return (
+        days.withColumn("continues", continues)
+        .withColumn("new_runs", F.expr("runs - int(continues)"))
+        .where("new_runs > 0")
+        .select(
+            *_REPO_DAY,
+            "continues",
+            (F.sum("new_runs").over(forward) - F.col("new_runs")).alias("earlier_runs"),
+            F.min(first_change).over(later_days).alias("next_change"),
+        )
+    )

@@ -1,0 +1,89 @@
+"""Which technology categories go together in the same people.
+
+A person's *skills* are the topics of their events: a set that the vocabulary bounds, not the data.
+"""
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forgepulse.dataset import Dataset
+from forgepulse.functions.activity import by_person
+from forgepulse.functions.literals import constant, no_rows
+from forgepulse.functions.scoring import topic_name
+from forgepulse.operators.scoring import per_topic
+from forgepulse.plans.lineage import materialize_with
+from forgepulse.rules import Vocabulary
+
+_BUNDLES = "topics array<string>, people_count bigint, support double, lift double"
+
+
+def _skill_sets(kept: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, int, Column]:
+    """Each person's sorted ``skills``, the number of people, and a map of topic id to pool size."""
+    topic_ids = list(vocabulary.topic_names)
+    skills, totals = materialize_with(
+        per_topic(kept.where(by_person()).select("username", "repo_name").distinct(), vocabulary)
+        .groupBy("username")
+        .agg(F.sort_array(F.collect_set("topic_id")).alias("skills"))
+        .select("skills"),
+        people=F.count("*"),
+        **{f"pool_{each}": F.count_if(F.array_contains("skills", each)) for each in topic_ids},
+    )
+    pools = constant({each: totals[f"pool_{each}"] for each in topic_ids}, "map<string, bigint>")
+    return skills, totals["people"], pools.cast("map<bigint, double>")
+
+
+def pool_overlaps(kept: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Shared people, Jaccard index and lift for every two topics that have a person in common."""
+    skills, people, pool = _skill_sets(kept, vocabulary)
+    first, second, shared = F.col("first"), F.col("second"), F.col("shared_people")
+    return (
+        # People with equal skills are counted together before a set is expanded into topic pairs.
+        skills.groupBy("skills")
+        .count()
+        .withColumn("first", F.explode("skills"))
+        .withColumn("second", F.explode("skills"))
+        .where(first < second)
+        .groupBy(first, second)
+        .agg(F.sum("count").alias("shared_people"))
+        .select(
+            topic_name(first, vocabulary).alias("topic_a"),
+            topic_name(second, vocabulary).alias("topic_b"),
+            shared,
+            (shared / (pool[first] + pool[second] - shared)).alias("jaccard"),
+            (shared * float(people) / (pool[first] * pool[second])).alias("lift"),
+        )
+    )
+
+
+def topic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent skills: how far the talent pools of two technology categories overlap."""
+    data = Dataset(spark, data_dir)
+    return pool_overlaps(data.kept(), data.vocabulary)
+
+
+def frequent_skill_sets(
+    kept: DataFrame, vocabulary: Vocabulary, min_people: int = 3, min_percent: int = 1
+) -> DataFrame:
+    """All sets of two or more topics held by ``min_people`` people and ``min_percent`` of all."""
+    skills, people, pool = _skill_sets(kept, vocabulary)
+    needed = max(min_people, -(-people * min_percent // 100))
+    if needed > people:
+        return no_rows(kept.sparkSession, _BUNDLES)
+    # The miner takes a share and rounds it up to a count; half a person absorbs the float error.
+    model = FPGrowth(itemsCol="skills", minSupport=(needed - 0.5) / people).fit(skills)
+    support = F.col("freq") / people
+    by_chance = F.aggregate("items", F.lit(1.0), lambda chance, each: chance * pool[each] / people)
+    names = F.transform("items", lambda each: topic_name(each, vocabulary))
+    return model.freqItemsets.where(F.size("items") > 1).select(
+        F.sort_array(names).alias("topics"),
+        F.col("freq").alias("people_count"),
+        support.alias("support"),
+        (support / by_chance).alias("lift"),
+    )
+
+
+def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of technology categories that many people have in common."""
+    data = Dataset(spark, data_dir)
+    return frequent_skill_sets(data.kept(), data.vocabulary)
