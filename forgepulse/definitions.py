@@ -12,13 +12,17 @@ from forgepulse.rules import ScoringRules
 
 
 def definition(package: str, name: str, rules: ScoringRules | None = None) -> str:
-    """The complete statement of report ``name``; ``rules`` stand in for the rule tables if given."""
-    statement = files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    views = files(__package__).joinpath("shared_views.sql").read_text(encoding="utf-8")
-    query = f"{views}\nSELECT * FROM (\n{statement})"
+    """The complete statement of report ``name``; any ``rules`` stand in for the rule tables."""
+    query = with_shared_views(files(package).joinpath("sql", f"{name}.sql").read_text("utf-8"))
     return query if rules is None else f"WITH {_rule_tables(rules)}\nSELECT * FROM (\n{query})"
 
 
+def with_shared_views(statement: str) -> str:
+    """Make a statement that uses the shared views self-contained."""
+    views = files(__package__).joinpath("shared_views.sql").read_text("utf-8")
+    return f"{views}\nSELECT * FROM (\n{statement})"
+
+
 def _rule_tables(rules: ScoringRules) -> str:
     tables = {
         "topic_keywords(keyword, topic_id, topic)": [

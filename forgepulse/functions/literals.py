@@ -1,6 +1,7 @@
 """Small Python collections as constants of a query plan."""
 
 import json
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,19 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def look_up(key: Column, table: dict[str, object], value_type: str) -> Column:
+    """The value of ``key`` in a non-empty ``table``, or null.
+
+    Spark searches a map entry by entry, so the table is cut into buckets by a checksum that Python
+    and Spark compute alike.
+    """
+    buckets: list[dict] = [{} for _ in table]
+    for text, value in table.items():
+        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = value
+    bucket = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
+    return constant(buckets, f"array<map<string, {value_type}>>")[bucket][key]
+
+
 def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few settings, such as a keyword list, as a DataFrame that needs no Python worker."""
     one_row = spark.range(1, numPartitions=1)

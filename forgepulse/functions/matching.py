@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forgepulse.functions.literals import constant
+from forgepulse.functions.literals import constant, look_up
 
 _GUARD_LENGTH = 3
 _ALPHABET_SIZE = 26
@@ -28,7 +28,9 @@ def contains_any(text: Column, keywords: Collection[str]) -> Column:
     """Whether ``text`` contains at least one of the literal ``keywords``."""
     if not keywords:
         return F.lit(False)
-    return text.rlike(_guard(keywords) + _prefix_tree(keywords))
+    # Matching the guard and then stepping back over it is faster than looking ahead everywhere.
+    step_back = f"(?s:.{{{len(_leading_characters(keywords))}}})"
+    return text.rlike(f"{_guard(keywords)}(?<=(?={_prefix_tree(keywords)}){step_back})")
 
 
 def scan_for_any(text: Column, keywords: Collection[str]) -> Column:
@@ -53,7 +55,7 @@ def contains_any_word(text: Column, keywords: Collection[str]) -> Column:
     """Whether a keyword occurs in ``text`` with no letter a-z directly before or after it."""
     if not keywords:
         return F.lit(False)
-    return text.rlike(f"{_guard(keywords)}(?<![a-z]){_prefix_tree(keywords)}(?![a-z])")
+    return text.rlike(f"(?={_guard(keywords)})(?<![a-z]){_prefix_tree(keywords)}(?![a-z])")
 
 
 def labels_in(text: Column, labelled: Iterable[tuple[str, object]], label_type: str) -> Column:
@@ -68,12 +70,12 @@ def labels_in(text: Column, labelled: Iterable[tuple[str, object]], label_type:
     if not labels:
         return constant([], f"array<{label_type}>")
     implied = {
-        keyword: [label for end in range(len(keyword) + 1) for label in labels.get(keyword[:end], ())]
-        for keyword in labels
+        word: [label for end in range(len(word) + 1) for label in labels.get(word[:end], ())]
+        for word in labels
     }
-    lookup = constant(implied, f"map<string, array<{label_type}>>")
-    longest = F.regexp_extract_all(text, F.lit(f"{_guard(labels)}(?=({_prefix_tree(labels)}))"))
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(longest, lambda hit: lookup[hit]))))
+    longest = F.regexp_extract_all(text, F.lit(f"(?={_guard(labels)})(?=({_prefix_tree(labels)}))"))
+    found = F.transform(longest, lambda hit: look_up(hit, implied, f"array<{label_type}>"))
+    return F.sort_array(F.array_distinct(F.flatten(found)))
 
 
 def keywords_in(text: Column, keywords: Iterable[str]) -> Column:
@@ -98,8 +100,7 @@ def _leading_characters(keywords: Collection[str]) -> list[list[str]]:
 
 
 def _guard(keywords: Collection[str]) -> str:
-    classes = [re.escape("".join(characters)) for characters in _leading_characters(keywords)]
-    return "(?=" + "".join(f"[{characters}]" for characters in classes) + ")"
+    return "".join(f"[{re.escape(''.join(allowed))}]" for allowed in _leading_characters(keywords))
 
 
 def _guard_pass_rate(keywords: Collection[str]) -> float:

@@ -1,24 +1,17 @@
-"""Arithmetic on short arrays of a known length, written out so that it runs as generated code."""
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+"""Dot products of vectors that are held as columns or as arrays."""
 
+from collections.abc import Sequence
 
-def dot_product(left: str, right: str, length: int) -> Column:
-    """The dot product of two array columns."""
-    terms = [f"{left}[{index}] * {right}[{index}]" for index in range(length)]
-    return F.expr(" + ".join(["0D", *terms]))
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def weighted_sum(vector: str, weight: str, length: int) -> Column:
-    """Aggregate: the sum of a group's vectors, each times the SQL expression ``weight``."""
-    entries = [f"sum({vector}[{index}] * ({weight}))" for index in range(length)]
-    return F.expr(f"array({', '.join(entries)})")
+def dot_product(left: Sequence[str], right: Sequence[str]) -> Column:
+    """The dot product of two vectors, each given as one column per entry."""
+    return F.expr(" + ".join(["0D", *(f"{a} * {b}" for a, b in zip(left, right, strict=True))]))
 
 
-def to_unit_length(frame: DataFrame, vector: str, length: int) -> DataFrame:
-    """Scale the column ``vector`` to length 1; a zero vector stays as it is."""
-    norm = F.sqrt(dot_product(vector, vector, length))
-    scaled = F.transform(vector, lambda entry: entry / F.col("_norm"))
-    with_norm = frame.withColumn("_norm", F.when(norm > 0, norm).otherwise(1.0))
-    return with_norm.withColumn(vector, scaled).drop("_norm")
+def array_dot_product(left: Column, right: Column) -> Column:
+    """The dot product of two arrays of the same length."""
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

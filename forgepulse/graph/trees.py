@@ -5,40 +5,40 @@ from pyspark.sql import functions as F
 
 from forgepulse.plans.lineage import materialize_with, release
 
+_JUMPS_PER_STEP = 3
+
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """Add to each ``node`` and ``parent`` the ``root`` where its chain ends, and its ``depth``.
 
-    Every step lets a node take over its ancestor's ancestor, which doubles its reach, so a chain
-    of length n takes about log2(n) steps. While any chain that ends is unfinished, each step
-    finishes at least one. The nodes left after a step without progress therefore lead into a
-    cycle, and get nulls.
+    In a jump a node takes over its ancestor's ancestor. Every step multiplies how far a jump
+    reaches, so the steps grow with the logarithm of the longest chain. While any chain that ends
+    is unfinished, each step finishes at least one. The nodes left after a step without progress
+    therefore lead into a cycle, and get nulls.
     """
-    unfinished = F.count_if(~F.col("done"))
-    state, measured = materialize_with(
-        parents.selectExpr("node", "parent", "parent AS ancestor", "1L AS depth", "false AS done"),
-        unfinished=unfinished,
+    state, left = _stored(
+        parents.selectExpr("node", "parent", "parent AS ancestor", "1L AS depth", "false AS done")
     )
-    before = None
-    while measured["unfinished"] not in (0, before):
-        before = measured["unfinished"]
+    left_before = None
+    while left not in (0, left_before):
         above = state.selectExpr("node AS ancestor", "struct(ancestor, depth, done) AS above")
-        jumped = (
-            state.where("NOT done")
-            .join(above, "ancestor", "left")
-            .selectExpr(
+        climbing = state.where("NOT done")
+        for _ in range(_JUMPS_PER_STEP):
+            climbing = climbing.join(above, "ancestor", "left").selectExpr(
                 "node",
                 "parent",
                 "coalesce(above.ancestor, ancestor) AS ancestor",
                 "depth + coalesce(above.depth, 0) AS depth",
                 "coalesce(above.done, true) AS done",
             )
-        )
-        advanced, measured = materialize_with(
-            jumped.unionByName(state.where("done")), unfinished=unfinished
-        )
-        release(state)
-        state = advanced
+        previous, left_before = state, left
+        state, left = _stored(climbing.unionByName(state.where("done")))
+        release(previous)
     return state.selectExpr(
         "node", "parent", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth"
     )
+
+
+def _stored(state: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = materialize_with(state, unfinished=F.count_if(~F.col("done")))
+    return stored, measured["unfinished"]

@@ -6,15 +6,16 @@ sign vector, takes the weighted sum of its neighbours' vectors a few times, and
 all stages. Each stage is one join, so no single machine has to hold the whole model.
 """
 
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_person
 from forgepulse.functions.literals import constant
-from forgepulse.functions.vectors import dot_product, to_unit_length, weighted_sum
+from forgepulse.functions.vectors import array_dot_product
 from forgepulse.graph.edges import both_ways
 from forgepulse.plans.joins import repeated_join
 from forgepulse.plans.lineage import materialize, materialize_with
@@ -42,28 +43,25 @@ def embed_repos(kept: DataFrame, dimensions: int = 64, stages: int = 3) -> DataF
         .agg(F.log1p(F.count("*")).alias("weight"))
     )
     degrees = edges.groupBy("source").agg(F.count("*").alias("neighbours"))
-    stage = materialize(
-        visits.selectExpr("repo_name AS source").distinct().join(degrees, "source", "left").fillna(0)
-    ).withColumn("vector", _random_signs("source", dimensions))
+    repos = visits.selectExpr("repo_name AS source").distinct().join(degrees, "source", "left")
+    stage = materialize(repos.fillna(0).withColumn("vector", _random_signs("source", dimensions)))
     all_stages = stage
     with repeated_join(edges, "source") as along_edges:
         for _ in range(stages):
             # A repository that everyone passes through says little about any one neighbour.
-            received = weighted_sum("vector", "weight / sqrt(neighbours)", dimensions)
+            received = Summarizer.sum(F.col("vector"), F.expr("weight / sqrt(neighbours)"))
             stage = materialize(
                 along_edges(stage)
                 .groupBy(F.col("target").alias("source"))
-                .agg(F.count("*").alias("neighbours"), received.alias("vector"))
-                .transform(to_unit_length, "vector", dimensions)
+                .agg(F.count("*").alias("neighbours"), received.alias("sum"))
+                .transform(_sum_to_unit_vector)
             )
             all_stages = all_stages.unionByName(stage)
     return (
-        all_stages.groupBy(F.col("source").alias("repo_name"))
-        .agg(
-            F.max("neighbours").alias("neighbours"),
-            weighted_sum("vector", "1", dimensions).alias("vector"),
-        )
-        .transform(to_unit_length, "vector", dimensions)
+        all_stages.groupBy(F.col("source").alias("repo_name"), "neighbours")
+        .agg(Summarizer.sum(F.col("vector")).alias("sum"))
+        .transform(_sum_to_unit_vector)
+        .withColumn("vector", vector_to_array(F.col("vector")))
     )
 
 
@@ -84,10 +82,10 @@ def most_similar(embeddings: DataFrame, repo_name: str, count: int = 10) -> Data
     found = embeddings.where(is_query).first()
     if found is None:
         raise KeyError(f"{repo_name!r} has no vector")
+    similarity = array_dot_product(F.col("vector"), constant(found.vector, "array<double>"))
     return (
         embeddings.where(~is_query)
-        .withColumn("query", constant(found.vector, "array<double>"))
-        .select("repo_name", dot_product("vector", "query", len(found.vector)).alias("similarity"))
+        .select("repo_name", similarity.alias("similarity"))
         .orderBy(F.desc("similarity"), "repo_name")
         .limit(count)
     )
@@ -101,4 +99,8 @@ def repo_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _random_signs(name: str, dimensions: int) -> Column:
     """A unit vector whose signs come from hashing the name, and so are the same on every run."""
     entry = f"if(hash(position, {name}) < 0, -1, 1) / sqrt({dimensions})"
-    return F.expr(f"transform(sequence(1, {dimensions}), position -> {entry})")
+    return array_to_vector(F.expr(f"transform(sequence(1, {dimensions}), position -> {entry})"))
+
+
+def _sum_to_unit_vector(frame: DataFrame) -> DataFrame:
+    return Normalizer(inputCol="sum", outputCol="vector").transform(frame).drop("sum")

@@ -12,16 +12,13 @@ from forgepulse.plans.lineage import materialize
 from forgepulse.plans.ranking import top_per_group
 from forgepulse.rules import Vocabulary
 
-# Similarities that agree to this many decimals count as equal, and the higher total wins.
-_TIE_DECIMALS = 6
-_MODELS = "array<struct<username: string, vector: array<double>, norm: double>>"
-
 
 def topic_vectors(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each person's ``total`` score, their ``vector`` of scores per topic, and its ``norm``."""
+    """Each person's ``total`` score, their score in each topic, and the ``norm`` of those."""
+    axes = _axes(vocabulary)
     entries = [
-        F.expr(f"sum(if(array_contains(topics, {topic_id}), score, 0))")
-        for topic_id in vocabulary.topic_names
+        F.expr(f"sum(if(array_contains(topics, {topic.topic_id}), score, 0))").alias(axis)
+        for axis, topic in zip(axes, vocabulary.topics)
     ]
     return (
         scored.where(by_person())
@@ -29,8 +26,8 @@ def topic_vectors(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .agg(F.sum("event_score").alias("score"))
         .withColumn("topics", topics_of("repo_name", vocabulary))
         .groupBy("username")
-        .agg(F.sum("score").alias("total"), F.array(*entries).cast("array<double>").alias("vector"))
-        .withColumn("norm", F.sqrt(dot_product("vector", "vector", len(entries))))
+        .agg(F.sum("score").alias("total"), *entries)
+        .withColumn("norm", F.sqrt(dot_product(axes, axes)))
     )
 
 
@@ -39,24 +36,24 @@ def closest_to_top_people(
 ) -> DataFrame:
     """For each of the ``model_count`` top people, the ``per_model`` nearest others by cosine.
 
-    Only the models' vectors are collected. Everyone is compared with them where their row lies,
-    and each task passes on no more than its own best ``per_model`` for a model.
+    Similarities that agree to six decimals count as equal, and the higher total wins. Only the
+    models' vectors are collected. Everyone is compared with them where their row lies, and each
+    task passes on no more than its own best ``per_model`` for a model.
     """
     people = materialize(topic_vectors(scored, vocabulary))
-    models = people.orderBy(F.desc("total"), "username").drop("total").take(model_count)
-    dot = dot_product("vector", "model.vector", len(vocabulary.topics))
-    compared = (
-        people.withColumn("model", F.explode(constant([row.asDict() for row in models], _MODELS)))
-        .select(
-            F.col("model.username").alias("model_username"),
-            "username",
-            "total",
-            F.try_divide(dot, F.expr("norm * model.norm")).alias("similarity"),
-        )
-        .where("similarity > 0 AND username <> model_username")
+    top = people.orderBy(F.desc("total"), "username").take(model_count)
+    models = constant([row.asDict() for row in top], f"array<{people.schema.simpleString()}>")
+    axes = _axes(vocabulary)
+    dot = dot_product(axes, [f"model.{axis}" for axis in axes])
+    compared = people.withColumn("model", F.explode(models)).select(
+        F.col("model.username").alias("model_username"),
+        "username",
+        "total",
+        F.try_divide(dot, F.expr("norm * model.norm")).alias("similarity"),
     )
-    order = [F.round("similarity", _TIE_DECIMALS).desc(), F.desc("total"), "username"]
-    closest = top_per_group(compared, ["model_username"], order, per_model)
+    others = compared.where("similarity > 0 AND username <> model_username")
+    order = [F.expr("floor(similarity * 1e6 + 0.5)").desc(), F.desc("total"), "username"]
+    closest = top_per_group(others, ["model_username"], order, per_model)
     return closest.select("model_username", "rank", "username", "similarity")
 
 
@@ -64,3 +61,8 @@ def lookalike_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the twenty top people, the ten others with the most similar technology mix."""
     data = Dataset(spark, data_dir)
     return closest_to_top_people(data.scored(), data.rules.vocabulary)
+
+
+def _axes(vocabulary: Vocabulary) -> list[str]:
+    """One column per topic: plain columns compile to much leaner code than an array does."""
+    return [f"topic_{position}" for position in range(len(vocabulary.topics))]

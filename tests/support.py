@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from forgepulse.definitions import with_shared_views
 from forgepulse.operators.scoring import flatten, score_archive
 from forgepulse.rules import BUILTIN_RULES, ScoringRules, Tier, TierLadder, Topic, Vocabulary
 
@@ -35,7 +36,8 @@ RULES = ScoringRules(
     weights=BUILTIN_RULES.weights,
 )
 
-_TEXT, _ID, _TIME, _FLAG, _REAL = pa.string(), pa.int64(), pa.timestamp("us"), pa.bool_(), pa.float64()
+_TEXT, _ID, _FLAG, _REAL = pa.string(), pa.int64(), pa.bool_(), pa.float64()
+_TIME = pa.timestamp("us")
 _ACCOUNT = pa.struct({"id": _ID, "login": _TEXT})
 _EVENT = {
     "event_id": _ID,
@@ -199,6 +201,11 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[str], list[t
         return list(relation.columns), [str(kind) for kind in relation.types], relation.fetchall()
 
 
+def ask(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the shared views."""
+    return run_sql(with_shared_views(statement), data_dir)[2]
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Same columns, types and rows as the statement, in any order; floats to nine digits."""
     names, types, expected = run_sql(statement, data_dir)
