@@ -1,5 +1,7 @@
 """Score years of archive into the store in steps, so that a stop costs one step at most."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,13 @@ class Backfill:
         for start in range(0, len(pending), shards_per_step):
             shards = pending[start : start + shards_per_step]
             written = self._store.replace(score_shards(archive, self._rules, shards), shards)
-            sizes = archive.where(F.col("shard").isin(shards)).groupBy("shard").count()
-            read = dict(sizes.collect())
+            read, stored = _shard_sizes(archive, shards), _shard_sizes(self._store.read(), shards)
+            if stored.total() != written:
+                raise ReconciliationError(f"wrote {written} rows but found {stored.total()}")
             self._ledger.append(
                 rules=self._rules.fingerprint,
                 shards={
-                    shard: {"source_rows": read.get(shard, 0), "scored_rows": written.get(shard, 0)}
+                    shard: {"source_rows": read[shard], "scored_rows": stored[shard]}
                     for shard in shards
                 },
             )
@@ -70,3 +73,8 @@ class Backfill:
         }
         current = self._rules.fingerprint
         return {shard: counts for shard, (rules, counts) in latest.items() if rules == current}
+
+
+def _shard_sizes(table: DataFrame, shards: list[str]) -> Counter[str]:
+    sizes = table.where(F.col("shard").isin(shards)).groupBy("shard").count()
+    return Counter(dict(sizes.collect()))

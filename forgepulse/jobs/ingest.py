@@ -35,7 +35,7 @@ def ingest_dumps(spark: SparkSession, source: str, archive: str, quarantine: str
     """
     with split_lines(read_dumps(spark, source)) as (events, rejects):
         Quarantine(spark, quarantine).put(rejects, source)
-        PartitionedTable(spark, archive, schemas.ARCHIVE).load(events)
+        PartitionedTable(spark, archive, schemas.ARCHIVE).replace(events)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

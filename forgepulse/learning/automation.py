@@ -28,7 +28,7 @@ _FIRST_MINUTES = 3
 
 def account_features(events: DataFrame) -> DataFrame:
     """Each user's ``event_count`` and features. Pauses are measured within a user's day."""
-    one_day = Window.partitionBy("username", F.to_date("created_at")).orderBy("created_at")
+    one_day = Window.partitionBy("username", "day").orderBy("created_at")
     pause, events_seen = F.col("pause"), F.sum("events")
     starts_day = F.isnotnull("created_at") & F.isnull("previous")
     # One extra case in each denominator keeps a single coincidence from counting as a habit.
@@ -40,6 +40,7 @@ def account_features(events: DataFrame) -> DataFrame:
             F.count("*").alias("events"),
             *(F.count_if(of_type(*types)).alias(family) for family, types in _FAMILIES.items()),
         )
+        .withColumn("day", F.to_date("created_at"))
         .withColumn("previous", F.lag("created_at").over(one_day))
         .withColumn("pause", seconds_between("previous", "created_at"))
         .withColumn("pause_before", F.lag(pause).over(one_day))

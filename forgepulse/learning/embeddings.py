@@ -6,78 +6,55 @@ sign vector, takes the weighted sum of its neighbours' vectors a few times, and
 all stages. Each stage is one join, so no single machine has to hold the whole model.
 """
 
-from pyspark.ml.feature import PCA, Normalizer
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_person
 from forgepulse.functions.literals import constant
-from forgepulse.functions.vectors import array_dot_product
+from forgepulse.functions.vectors import array_dot_product, dot_product
 from forgepulse.graph.edges import both_ways
-from forgepulse.plans.joins import repeated_join
 from forgepulse.plans.lineage import materialize, materialize_with
 from forgepulse.plans.timelines import consecutive_pairs
 
 
-def embed_repos(kept: DataFrame, dimensions: int = 64, stages: int = 3) -> DataFrame:
+def embed_repos(kept: DataFrame, dimensions: int = 48, stages: int = 3) -> DataFrame:
     """A unit ``vector`` for every repository, and the number of ``neighbours`` that shaped it.
 
     A repository without neighbours keeps its random start, which is far from all other vectors.
     """
-    visits = materialize(
-        kept.groupBy(
-            F.when(by_person(), F.col("username")).alias("username"),
-            "repo_name",
-            F.to_date("created_at").alias("day"),
-        ).agg(F.min("created_at").alias("at"))
-    )
-    moves = consecutive_pairs(visits.dropna(), "username", "repo_name").selectExpr(
-        "repo_name AS source", "next_item AS target"
-    )
-    edges = materialize(
-        both_ways(moves.where("source <> target"))
-        .groupBy("source", "target")
-        .agg(F.log1p(F.count("*")).alias("weight"))
-    )
-    degrees = edges.groupBy("source").agg(F.count("*").alias("neighbours"))
-    repos = visits.selectExpr("repo_name AS source").distinct().join(degrees, "source", "left")
-    stage = materialize(repos.fillna(0).withColumn("vector", _random_signs("source", dimensions)))
-    all_stages = stage
-    with repeated_join(edges, "source") as along_edges:
-        for _ in range(stages):
-            # A repository that everyone passes through says little about any one neighbour.
-            received = Summarizer.sum(F.col("vector"), F.expr("weight / sqrt(neighbours)"))
-            stage = materialize(
-                along_edges(stage)
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.count("*").alias("neighbours"), received.alias("sum"))
-                .transform(_sum_to_unit_vector)
-            )
-            all_stages = all_stages.unionByName(stage)
-    return (
-        all_stages.groupBy(F.col("source").alias("repo_name"), "neighbours")
-        .agg(Summarizer.sum(F.col("vector")).alias("sum"))
-        .transform(_sum_to_unit_vector)
-        .withColumn("vector", vector_to_array(F.col("vector")))
-    )
+    repos, edges = _visit_graph(kept)
+    axes = [f"axis_{position}" for position in range(dimensions)]
+    # The signs come from hashing the name, and so are the same on every run.
+    signs = [f"if(hash({seed}, source) < 0, -1D, 1D) AS {axis}" for seed, axis in enumerate(axes)]
+    stage = all_stages = materialize(repos.selectExpr("*", *signs, f"sqrt({dimensions}) AS norm"))
+    for _ in range(stages):
+        # A repository that everyone passes through says little about any one neighbour.
+        passed_on = edges.join(stage, "source").selectExpr(
+            "target AS source", "1 AS neighbours", "weight / sqrt(neighbours) / norm AS scale", *axes
+        )
+        stage = materialize(_scaled_sums(passed_on, axes, F.sum("neighbours")))
+        all_stages = all_stages.unionByName(stage)
+    unit_stages = all_stages.withColumn("scale", 1 / F.col("norm"))
+    totals = materialize(_scaled_sums(unit_stages, axes, F.max("neighbours")))
+    unit = F.transform(F.array(*axes), lambda entry: entry / F.col("norm"))
+    return totals.select(F.col("source").alias("repo_name"), "neighbours", unit.alias("vector"))
 
 
 def with_map_coordinates(embeddings: DataFrame) -> DataFrame:
     """Add ``map_x`` and ``map_y``: each vector along the two directions in which all vary most."""
-    stored, measured = materialize_with(embeddings, repos=F.count("*"))
-    if measured["repos"] < 2:
-        return stored.withColumns({"map_x": F.lit(0.0), "map_y": F.lit(0.0)})
-    vectors = stored.withColumn("features", array_to_vector(F.col("vector")))
+    if len(embeddings.take(2)) < 2:
+        return embeddings.withColumns({"map_x": F.lit(0.0), "map_y": F.lit(0.0)})
+    vectors = embeddings.withColumn("features", array_to_vector(F.col("vector")))
     projected = PCA(k=2, inputCol="features", outputCol="point").fit(vectors).transform(vectors)
     point = vector_to_array(F.col("point"))
-    return projected.select(*stored.columns, point[0].alias("map_x"), point[1].alias("map_y"))
+    return projected.select(*embeddings.columns, point[0].alias("map_x"), point[1].alias("map_y"))
 
 
 def most_similar(embeddings: DataFrame, repo_name: str, count: int = 10) -> DataFrame:
-    """The ``count`` repositories whose vectors have the highest cosine with that of ``repo_name``."""
+    """The ``count`` repositories whose vectors are closest by cosine to that of ``repo_name``."""
     is_query = F.col("repo_name") == repo_name
     found = embeddings.where(is_query).first()
     if found is None:
@@ -96,11 +73,31 @@ def repo_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_map_coordinates(embed_repos(Dataset(spark, data_dir).kept()))
 
 
-def _random_signs(name: str, dimensions: int) -> Column:
-    """A unit vector whose signs come from hashing the name, and so are the same on every run."""
-    entry = f"if(hash(position, {name}) < 0, -1, 1) / sqrt({dimensions})"
-    return array_to_vector(F.expr(f"transform(sequence(1, {dimensions}), position -> {entry})"))
+def _visit_graph(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All repositories as ``source`` with their ``neighbours``, and the weighted edges."""
+    visits = materialize(
+        kept.groupBy(
+            F.when(by_person(), F.col("username")).alias("username"),
+            "repo_name",
+            F.to_date("created_at").alias("day"),
+        ).agg(F.min("created_at").alias("at"))
+    )
+    moves = consecutive_pairs(visits.dropna(), "username", "repo_name").selectExpr(
+        "repo_name AS source", "next_item AS target"
+    )
+    edges = materialize(
+        both_ways(moves.where("source <> target"))
+        .groupBy("source", "target")
+        .agg(F.log1p(F.count("*")).alias("weight"))
+    )
+    degrees = edges.groupBy("source").agg(F.count("*").alias("neighbours"))
+    repos = visits.selectExpr("repo_name AS source").distinct().join(degrees, "source", "left")
+    return repos.fillna(0), edges
 
 
-def _sum_to_unit_vector(frame: DataFrame) -> DataFrame:
-    return Normalizer(inputCol="sum", outputCol="vector").transform(frame).drop("sum")
+def _scaled_sums(vectors: DataFrame, axes: list[str], neighbours: Column) -> DataFrame:
+    """Per ``source``, the sum of its vectors times their ``scale``, and the ``norm`` of that."""
+    entries = [F.expr(f"sum({axis} * scale) AS {axis}") for axis in axes]
+    summed = vectors.groupBy("source").agg(neighbours.alias("neighbours"), *entries)
+    # Vectors that cancel out exactly are left at zero instead of being divided by it.
+    return summed.withColumn("norm", F.greatest(F.sqrt(dot_product(axes, axes)), F.lit(1e-12)))

@@ -26,14 +26,11 @@ def cluster_people(kept: DataFrame, personas: int = 5, attempts: int = 3) -> Dat
         .agg(*(share_if(of_type(*types)).alias(share) for share, types in _SHARES.items()))
     )
     mixes, measured = materialize_with(people.groupBy(*_SHARES).count(), mixes=F.count("*"))
-    if not measured["mixes"]:
-        return people.withColumn("persona", F.lit(0))
-    points = mixes.withColumn("features", array_to_vector(F.array(*_SHARES)))
-    k_means = KMeans(k=personas, weightCol="count", tol=0.005)
-    models = [k_means.setSeed(attempt).fit(points) for attempt in range(attempts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    return people.withColumn("persona", _nearest(centres))
+    if measured["mixes"] > personas:
+        centres = _fit_centres(mixes, personas, attempts)
+    else:
+        centres = [list(mix) for mix in mixes.select(*_SHARES).collect()]
+    return people.withColumn("persona", _nearest(sorted(centres)) if centres else F.lit(0))
 
 
 def user_personas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +38,14 @@ def user_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_people(Dataset(spark, data_dir).kept())
 
 
+def _fit_centres(mixes: DataFrame, personas: int, attempts: int) -> list[list[float]]:
+    points = mixes.withColumn("features", array_to_vector(F.array(*_SHARES)))
+    k_means = KMeans(k=personas, weightCol="count", tol=0.005)
+    models = [k_means.setSeed(attempt).fit(points) for attempt in range(attempts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     def distance(centre: list[float]) -> str:
         return " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(_SHARES, centre))

@@ -55,27 +55,23 @@ class PartitionedTable(_Table):
         table = self._conformed(self.spark.read.schema(self.schema).parquet(self.path))
         return table if partitions is None else table.where(F.col(self.column).isin(*partitions))
 
-    def load(self, rows: DataFrame) -> None:
-        """Replace whichever partitions ``rows`` has, and leave the others' files untouched."""
-        self._overwrite_partitions(self._balanced(rows), [self.column])
+    def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
+        """Replace each partition that ``rows`` has, and empty those of ``partitions`` it lacks.
 
-    def replace(self, rows: DataFrame, partitions: Collection[str]) -> dict[str, int]:
-        """Make ``rows`` the whole content of ``partitions``, and return the size of each.
-
-        A named partition that gets no row is emptied. ``rows`` must lie in the named partitions
-        and must not be read from this table: :meth:`rewrite` is for that.
+        The files of other partitions are not touched. ``rows`` must not be read from this table:
+        :meth:`rewrite` is for that. Returns the number of rows written.
         """
-        if not partitions:
-            return {}
         observation = Observation()
-        sizes = [F.expr(f"count_if({self.column} = '{each}') AS `{each}`") for each in set(partitions)]
-        self._overwrite_partitions(self._balanced(rows).observe(observation, *sizes), [self.column])
+        measures = F.count("*").alias("rows"), F.collect_set(self.column).alias("partitions")
+        # Rebalancing gathers a small partition into one file and cuts a large one into many.
+        balanced = self._conformed(rows).hint("rebalance", self.column)
+        self._overwrite_partitions(balanced.observe(observation, *measures), [self.column])
         written = observation.get
-        if emptied := {value for value, size in written.items() if not size}:
+        if emptied := set(partitions) - set(written["partitions"]):
             for value in emptied.intersection(self.partitions()):
                 folder = f"{self.path}/{self.column}={value}"
                 self._empty.drop(self.column).write.parquet(folder, mode="overwrite")
-        return written
+        return written["rows"]
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str], **details: Any) -> None:
         """:meth:`replace` for ``rows`` that derive from these same partitions.
@@ -100,10 +96,6 @@ class PartitionedTable(_Table):
             self._rewrites.append(details=last["details"])
         return last.get("details", {})
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a small partition into one file and cuts a large one into many."""
-        return self._conformed(rows).hint("rebalance", self.column)
-
 
 class VersionedTable(_Table):
     """A table that is published whole: readers get the previous version until a new one is done.

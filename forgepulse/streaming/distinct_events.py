@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from forgepulse.operators.scoring import EVENT_COLUMNS, SCORED_COLUMNS
+from forgepulse.operators.scoring import SCORED_COLUMNS
 from forgepulse.sources import schemas
 from forgepulse.streaming.base import StreamJob
+from forgepulse.streaming.repeats import without_repeats
 
 
 class DistinctEvents(StreamJob):
@@ -19,6 +20,5 @@ class DistinctEvents(StreamJob):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/events")
 
     def _writer(self) -> DataStreamWriter:
-        events = self._scored().select("event_id", *SCORED_COLUMNS)
-        distinct = events.dropDuplicates(["event_id", *EVENT_COLUMNS])
+        distinct = without_repeats(self._scored().select("event_id", *SCORED_COLUMNS))
         return distinct.writeStream.format("parquet").option("path", f"{self.folder}/events")

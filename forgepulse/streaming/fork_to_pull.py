@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from forgepulse.functions.activity import FORK, PULL_REQUEST, by_person, of_type
 from forgepulse.functions.calendar import day_index
 from forgepulse.streaming.base import StreamJob
+from forgepulse.streaming.repeats import without_repeats
 
 _SCHEMA = "username string, repo_name string, forked_at timestamp_ntz, pull_at timestamp_ntz"
 
@@ -35,7 +36,7 @@ class ForkToPull(StreamJob):
             return (
                 events.where(of_type(event_type))
                 .select("username", "repo_name", F.col("created_at").alias(name))
-                .dropDuplicates()
+                .transform(without_repeats)
                 .withColumn("period", F.floor(day_index(name) / self.max_days))
             )
 
