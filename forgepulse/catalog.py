@@ -22,7 +22,6 @@ from forgepulse.operators import (
     monthly,
     profiles,
     pull_requests,
-    renames,
     repos,
     sketches,
     skill_levels,
@@ -73,6 +72,8 @@ REPORTS_BY_SUBJECT = {
     "The talent pool": (
         profiles.talent_map,
         profiles.employer_talent,
+        profiles.employer_moves,
+        mobility.owner_scorecard,
         mobility.owner_talent_flows,
         mobility.tier_transitions,
         mobility.cohort_retention,
@@ -88,13 +89,14 @@ REPORTS_BY_SUBJECT = {
     "Repositories": (
         repos.repo_catalog,
         repos.repo_key_people,
-        renames.repo_name_history,
+        repos.repo_name_history,
         repos.engagement_funnel,
         repos.star_bursts,
         audiences.related_repos,
     ),
     "Vocabulary upkeep": (
         keywords.keyword_hits,
+        keywords.keyword_precision,
         keywords.keyword_false_positives,
         keywords.keyword_near_misses,
         keywords.keyword_discovery,
@@ -114,6 +116,7 @@ REPORTS_BY_SUBJECT = {
         components.contributor_components,
         distances.elite_distance,
         forks.fork_lineage,
+        forks.fork_family_scores,
         affinity.ai_affinity_spread,
         audiences.approx_similar_users,
     ),

@@ -70,7 +70,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load whole months of raw dumps into the archive."""
-    ingest_dumps(spark, args.dumps, args.archive, args.quarantine)
+    ingest_dumps(spark, args.dumps, args.archive, args.quarantine, args.months)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +120,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load an export into an event table and a table of user scores and tiers."""
-    TalentTables(spark, args.output).load(Export(spark, args.export, args.months), _rules(spark, args))
+    export = Export(spark, args.export, args.months)
+    TalentTables(spark, args.output).load(export, _rules(spark, args))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,6 +162,7 @@ def _month_range(text: str) -> MonthRange:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgepulse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    months = {"type": _month_range, "metavar": "yyyyMM[-yyyyMM]"}
 
     def add(name: str, run: Callable, *paths: str, scores: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -171,23 +173,19 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--rules", metavar="PATH", help="folder of rule tables (default: built-in rules)"
             )
-            command.add_argument(
-                "--months",
-                type=_month_range,
-                default=STUDY_PERIOD,
-                metavar="yyyyMM[-yyyyMM]",
-                help=f"default: {STUDY_PERIOD.first}-{STUDY_PERIOD.last}",
-            )
+            period = f"default: {STUDY_PERIOD.first}-{STUDY_PERIOD.last}"
+            command.add_argument("--months", **months, default=STUDY_PERIOD, help=period)
         return command
 
     commands.add_parser("list", help="List the reports.")
     report = add("report", _report, "data", scores=False)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="see the command 'list'")
     report.add_argument("--save", metavar="PATH", help="a new folder for the whole result")
-    add("ingest", _ingest, "dumps", "archive", "quarantine", scores=False)
+    ingest = add("ingest", _ingest, "dumps", "archive", "quarantine", scores=False)
+    ingest.add_argument("--months", **months, required=True, help="the months to replace")
     add("merge", _merge, "deliveries", "archive", scores=False)
     monthly_run = add("monthly-run", _monthly_run, "dumps", "output")
-    monthly_run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
+    monthly_run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage")
     add("backfill", _backfill, "archive", "store")
     add("refresh", _refresh, "archive", "store")
     add("purge", _purge, "profiles", "store", scores=False)

@@ -2,6 +2,7 @@
 
 import json
 import zlib
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def constant_map(entries: Mapping, key_type: str, value_type: str) -> Column:
+    """A small mapping as one literal, whatever the type of its keys."""
+    keys = constant(list(entries), f"array<{key_type}>")
+    return F.map_from_arrays(keys, constant(list(entries.values()), f"array<{value_type}>"))
+
+
 def look_up(key: Column, table: dict[str, object], value_type: str) -> Column:
     """The value of ``key`` in a non-empty ``table``, or null.
 

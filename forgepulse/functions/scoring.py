@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forgepulse.functions.literals import constant
+from forgepulse.functions.literals import constant, constant_map
 from forgepulse.functions.matching import contains_any, keywords_in, labels_in
 from forgepulse.rules import DEFAULT_WEIGHT, NO_TIER, TierLadder, Vocabulary
 
 
 def type_weight(event_type: Column | str, weights: Mapping[str, int]) -> Column:
     """What an event of this type is worth; types compare exactly and unknown ones weigh 1."""
-    listed = F.try_element_at(constant(dict(weights), "map<string, int>"), event_type)
+    listed = F.try_element_at(constant_map(weights, "string", "int"), event_type)
     return F.coalesce(listed, F.lit(DEFAULT_WEIGHT))
 
 
@@ -56,5 +56,4 @@ def topics_of(repo_name: Column | str, vocabulary: Vocabulary) -> Column:
 
 def topic_name(topic_id: Column, vocabulary: Vocabulary) -> Column:
     """The name of the topic with this id."""
-    names = constant(vocabulary.topic_names, "map<string, string>").cast("map<bigint, string>")
-    return names[topic_id]
+    return constant_map(vocabulary.topic_names, "bigint", "string")[topic_id]

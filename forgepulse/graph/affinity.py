@@ -29,7 +29,7 @@ def spread_affinity(
     )
     unknown = links.where("NOT known").drop("known")
     people_count = F.count("*").alias("people_count")
-    repos = materialize(unknown.groupBy("repo_name").agg(people_count, F.lit(0.0).alias("affinity")))
+    repos = unknown.groupBy("repo_name").agg(people_count, F.lit(0.0).alias("affinity"))
     with (
         repeated_join(materialize(unknown.join(people, "username")), "repo_name") as to_people,
         repeated_join(unknown, "username") as to_repos,

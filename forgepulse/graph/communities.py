@@ -44,7 +44,8 @@ class _Level:
         volume = totals["volume"]
         if not volume:
             return cls(edges, groups, 0, 0.0)
-        return cls(edges, groups, volume, totals["inside"] / volume - int(totals["squares"]) / volume**2)
+        modularity = totals["inside"] / volume - int(totals["squares"]) / volume**2
+        return cls(edges, groups, volume, modularity)
 
 
 def find_communities(edges: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def talent_networks(links: DataFrame) -> DataFrame:
             F.sum("anchored").alias("repo_count"),
         )
     )
-    return members.join(networks, "part").select("username", "network", "people_count", "repo_count")
+    return members.join(networks, "part").drop("part", "anchored")
 
 
 def contributor_components(spark: SparkSession, data_dir: str) -> DataFrame:

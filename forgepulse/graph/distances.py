@@ -26,7 +26,10 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     people = materialize(seeds.selectExpr("username", "username AS seed").distinct())
     repos = links.select("repo_name").limit(0)
     reached = people.withColumn("hops", F.lit(0))
-    with repeated_join(links, "username") as to_repos, repeated_join(links, "repo_name") as to_people:
+    with (
+        repeated_join(links, "username") as to_repos,
+        repeated_join(links, "repo_name") as to_people,
+    ):
         for hops in count(1):
             repos, found = _next_level(to_repos(people), "repo_name", before=repos)
             if found:

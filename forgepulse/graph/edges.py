@@ -26,8 +26,9 @@ def code_reviews(events: DataFrame) -> DataFrame:
 
 def fork_parents(events: DataFrame) -> DataFrame:
     """Each fork (``node``) with the repository it was copied from, the lowest id if in doubt."""
+    fields = "forkee struct<id: bigint>"
     return (
-        with_json_object(events.where(of_type(FORK)), "payload", "body", "forkee struct<id: bigint>")
+        with_json_object(events.where(of_type(FORK)), "payload", "body", fields)
         .where("body.forkee.id <> repo_id")
         .groupBy(F.col("body.forkee.id").alias("node"))
         .agg(F.min("repo_id").alias("parent"))

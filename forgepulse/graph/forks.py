@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
+from forgepulse.functions.aggregates import sum_if
 from forgepulse.graph.edges import fork_parents
 from forgepulse.graph.trees import find_roots
 from forgepulse.operators.scoring import flatten
@@ -11,10 +12,9 @@ from forgepulse.operators.scoring import flatten
 
 def trace_forks(events: DataFrame, scored: DataFrame) -> DataFrame:
     """Each fork made in ``events`` with its parent, root, depth and its score in ``scored``."""
-    scores = scored.groupBy(F.col("repo_id").alias("node")).agg(F.sum("event_score").alias("score"))
     return (
         find_roots(fork_parents(events))
-        .join(scores, "node", "left")
+        .join(_repo_scores(scored), "node", "left")
         .selectExpr(
             "node AS fork_id",
             "parent AS parent_id",
@@ -29,3 +29,34 @@ def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fork traced to its original repository, so that work on copies can be credited."""
     data = Dataset(spark, data_dir)
     return trace_forks(flatten(data.archive()), data.scored())
+
+
+def family_totals(events: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per original repository, its own score and that of all forks that descend from it.
+
+    A repository whose origin is unknown or circular is an original.
+    """
+    origins = find_roots(fork_parents(events)).select("node", "root")
+    is_fork = F.isnotnull("root")
+    return (
+        _repo_scores(scored)
+        .join(origins, "node", "left")
+        .groupBy(F.coalesce("root", "node").alias("root_id"))
+        .agg(
+            F.count("root").alias("active_forks"),
+            sum_if(~is_fork, "score").alias("own_score"),
+            sum_if(is_fork, "score").alias("fork_score"),
+            F.sum("score").alias("family_score"),
+        )
+    )
+
+
+def fork_family_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each original repository's score once the engagement with its forks is credited to it."""
+    data = Dataset(spark, data_dir)
+    return family_totals(flatten(data.archive()), data.scored())
+
+
+def _repo_scores(scored: DataFrame) -> DataFrame:
+    repos = scored.where(F.isnotnull("repo_id")).groupBy(F.col("repo_id").alias("node"))
+    return repos.agg(F.sum("event_score").alias("score"))

@@ -32,7 +32,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     stranded = totals["dead_ends"] / totals["nodes"]
     with repeated_join(edges, "source") as along_edges:
         for _ in range(iterations):
-            shares = ranks.where(~is_dead_end).selectExpr("node AS source", "rank / out_degree AS sent")
+            senders = ranks.where(~is_dead_end)
+            shares = senders.selectExpr("node AS source", "rank / out_degree AS sent")
             received = along_edges(shares).selectExpr("target AS node", "sent")
             for_everyone = (1 - damping + damping * stranded) / totals["nodes"]
             rank = F.coalesce(F.sum("sent"), F.lit(0.0)) * damping + for_everyone
@@ -49,5 +50,6 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 def review_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """People ranked by their influence in the code review network of AI projects."""
-    ranks = page_rank(code_reviews(Dataset(spark, data_dir).kept()))
-    return ranks.selectExpr("node AS username", "in_degree AS authors_reviewed", "rank AS influence")
+    return page_rank(code_reviews(Dataset(spark, data_dir).kept())).selectExpr(
+        "node AS username", "in_degree AS authors_reviewed", "rank AS influence"
+    )

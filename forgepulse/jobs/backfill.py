@@ -51,7 +51,7 @@ class Backfill:
             )
 
     def audit(self) -> DataFrame:
-        """Rows read, rows stored and score per shard, once the store is seen to match the record."""
+        """Rows read, rows stored and score per shard, after checking them against the record."""
         if pending := self.pending():
             raise ReconciliationError(f"shards are not finished: {', '.join(pending)}")
         shards, finished = self._months.shards, self._finished()
@@ -61,7 +61,7 @@ class Backfill:
         for shard in shards:
             rows, score = stored.get(shard, (0, 0.0))
             if rows != (recorded := finished[shard]["scored_rows"]):
-                raise ReconciliationError(f"shard {shard} has {rows} rows, recorded were {recorded}")
+                raise ReconciliationError(f"shard {shard} has {rows} rows instead of {recorded}")
             report.append({"shard": shard, **finished[shard], "total_score": score})
         return constant_rows(self._store.spark, report, f"{_RECORD}, total_score double")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
+from forgepulse.months import MonthRange
 from forgepulse.plans.lineage import scratch_folder
 from forgepulse.sources import schemas
 from forgepulse.sources.dumps import parse_lines, read_dumps, rejected, split_lines
@@ -26,14 +27,17 @@ class Quarantine:
         return self._table.read().drop("load")
 
 
-def ingest_dumps(spark: SparkSession, source: str, archive: str, quarantine: str) -> None:
+def ingest_dumps(
+    spark: SparkSession, source: str, archive: str, quarantine: str, only: MonthRange | None = None
+) -> None:
     """Load the dumps at ``source``; every line ends up in ``archive`` or in ``quarantine``.
 
     An event goes to the shard of its own time, whatever its file is called. Each month that occurs
-    is replaced and the others are left alone, so ``source`` must hold all dumps of its months; a
-    few stragglers are added with :mod:`forgepulse.jobs.merge` instead.
+    is replaced and the others are left alone, so ``source`` must hold all dumps of its months.
+    When adding to an archive, name those months in ``only``: a straggler from another month then
+    goes to the quarantine instead of taking the place of that whole month.
     """
-    with split_lines(read_dumps(spark, source)) as (events, rejects):
+    with split_lines(read_dumps(spark, source), only) as (events, rejects):
         Quarantine(spark, quarantine).put(rejects, source)
         PartitionedTable(spark, archive, schemas.ARCHIVE).replace(events)
 

@@ -40,7 +40,7 @@ def merge_deliveries(archive: PartitionedTable, deliveries: DataFrame) -> list[s
         .selectExpr("event_id", "shard", "stored_delivery >= delivery_id AS is_current")
     )
     settled = found.where("is_current")
-    outdated = found.join(settled, "event_id", "left_anti")
+    outdated = found.distinct().join(settled, "event_id", "left_anti")
     incoming = winners.where("NOT withdrawn").join(settled, "event_id", "left_anti")
     changed = outdated.select("shard").union(incoming.select("shard")).distinct()
     shards = sorted(row.shard for row in changed.collect())

@@ -30,7 +30,7 @@ class TalentTables:
     def load(self, export: Export, rules: ScoringRules) -> None:
         """Bring both tables up to ``export``; a table that already reflects it is left alone.
 
-        An export that has lost or gained rows on its way is refused, and the tables stay as they are.
+        An export that has lost or gained rows on its way is refused and changes nothing.
         """
         manifest = export.manifest()
 

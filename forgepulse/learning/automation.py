@@ -61,11 +61,12 @@ def account_features(events: DataFrame) -> DataFrame:
 
 def detect_automation(events: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
     """Train on the reviewed logins, save the model, and score every person and reviewed login."""
-    verdicts = labels.select(F.col("login").alias("username"), training_label("automated"), "holdout")
+    login = F.col("login").alias("username")
+    verdicts = labels.select(login, training_label("automated"), F.lit(True).alias("is_reviewed"))
     accounts = materialize(
         account_features(events)
         .join(verdicts, "username", "full")
-        .where(by_person() | F.isnotnull("holdout"))
+        .where(by_person() | F.col("is_reviewed"))
         .fillna(0)
     )
     train(accounts, _FEATURES, model_path)

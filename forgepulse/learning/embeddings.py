@@ -16,7 +16,7 @@ from forgepulse.functions.activity import by_person
 from forgepulse.functions.literals import constant
 from forgepulse.functions.vectors import array_dot_product, dot_product
 from forgepulse.graph.edges import both_ways
-from forgepulse.plans.lineage import materialize, materialize_with
+from forgepulse.plans.lineage import materialize
 from forgepulse.plans.timelines import consecutive_pairs
 
 
@@ -33,9 +33,9 @@ def embed_repos(kept: DataFrame, dimensions: int = 48, stages: int = 3) -> DataF
     for _ in range(stages):
         # A repository that everyone passes through says little about any one neighbour.
         passed_on = edges.join(stage, "source").selectExpr(
-            "target AS source", "1 AS neighbours", "weight / sqrt(neighbours) / norm AS scale", *axes
+            "target AS source", "weight / sqrt(neighbours) / norm AS scale", *axes
         )
-        stage = materialize(_scaled_sums(passed_on, axes, F.sum("neighbours")))
+        stage = materialize(_scaled_sums(passed_on, axes, F.count("*")))
         all_stages = all_stages.unionByName(stage)
     unit_stages = all_stages.withColumn("scale", 1 / F.col("norm"))
     totals = materialize(_scaled_sums(unit_stages, axes, F.max("neighbours")))

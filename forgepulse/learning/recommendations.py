@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_person, repo_owner
 from forgepulse.functions.calendar import dated_before
-from forgepulse.functions.literals import constant
+from forgepulse.functions.literals import constant, constant_map
 from forgepulse.functions.scoring import topics_of
 from forgepulse.months import STUDY_PERIOD
 from forgepulse.plans.lineage import materialize
@@ -48,9 +48,9 @@ def recommend_repos(
     age = F.datediff(F.lit(as_of), F.to_date("arrived_at"))
     # Whole millionths add up exactly, so equal repositories tie the same way on every run.
     popularity = F.sum(F.ceil(F.pow(0.5, age / half_life_days) * 1e6))
-    stock = _on_shelves(history.groupBy("repo_name").agg(popularity.alias("popularity")), vocabulary)
+    repos = history.groupBy("repo_name").agg(popularity.alias("popularity"))
     places = number_rows(
-        stock.withColumn("obscurity", -F.col("popularity")),
+        _on_shelves(repos, vocabulary).withColumn("obscurity", -F.col("popularity")),
         [*_SHELF, "obscurity", "repo_name"],
         "place",
     )
@@ -62,7 +62,7 @@ def recommend_repos(
         )
     )
     interests = materialize(_on_shelves(history, vocabulary).groupBy("username", *_SHELF).count())
-    appeal = constant(_kind_shares(history, vocabulary), "map<string, double>")[F.col("kind")]
+    appeal = constant_map(_kind_shares(history, vocabulary), "string", "double")[F.col("kind")]
     candidates = (
         interests.join(shelves, _SHELF)
         .where("count <= back - front")

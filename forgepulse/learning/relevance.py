@@ -33,7 +33,10 @@ def repo_words(events: DataFrame) -> DataFrame:
     payload_text = F.concat_ws(
         " ",
         "texts.commits.message",
-        *(f"texts.{part}.{field}" for part in ("pull_request", "issue") for field in ("title", "body")),
+        "texts.pull_request.title",
+        "texts.pull_request.body",
+        "texts.issue.title",
+        "texts.issue.body",
         "texts.comment.body",
         "texts.ref",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_person
-from forgepulse.functions.aggregates import score_totals, sum_if
+from forgepulse.functions.aggregates import score_totals, share_if, sum_if
 from forgepulse.functions.calendar import dated_in
 from forgepulse.functions.literals import constant_rows
 from forgepulse.functions.matching import contains_any, contains_any_word, labels_in
@@ -20,6 +20,8 @@ from forgepulse.rules import Vocabulary
 
 SEPARATORS = "-_./"
 
+_Z_95 = 1.96
+
 
 def keyword_yield(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """What every keyword matches; ``sole_event_count`` is what no other keyword would."""
@@ -175,3 +177,26 @@ def keyword_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technology's adoption by quarter, to see which are emerging and which are fading."""
     data = Dataset(spark, data_dir)
     return quarterly_adoption(data.kept(), data.vocabulary)
+
+
+def labelled_precision(labels: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per keyword, the share of its hand-labelled repositories that really are about AI.
+
+    ``precision_at_most`` is the upper end of the 95% Wilson interval: where even that is low, the
+    keyword is a poor one and not merely short of labels. Held-out labels are not looked at.
+    """
+    share, slack = F.col("precision"), _Z_95**2 / F.col("labelled_repos")
+    margin = F.sqrt(slack * share * (1 - share) + slack * slack / 4)
+    return (
+        labels.where("NOT holdout")
+        .withColumn("keyword", F.explode(keywords_of("repo_name", vocabulary)))
+        .groupBy("keyword")
+        .agg(F.count("*").alias("labelled_repos"), share_if(F.col("about_ai")).alias("precision"))
+        .withColumn("precision_at_most", (share + slack / 2 + margin) / (1 + slack))
+    )
+
+
+def keyword_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each keyword is right according to the hand labels, to find the ones to drop."""
+    data = Dataset(spark, data_dir)
+    return labelled_precision(data.table("repo_labels"), data.vocabulary)

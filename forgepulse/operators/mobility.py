@@ -83,9 +83,7 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_owner_moves(scored: DataFrame) -> DataFrame:
     """People whose *home*, the owner where their hands-on work scores most, changes in a year."""
     homes = (
-        scored.where(by_person() & hands_on() & F.col("created_at").isNotNull())
-        .groupBy("username", F.year("created_at").alias("year"), repo_owner().alias("owner"))
-        .agg(F.sum("event_score").alias("score"))
+        _work_by_owner_year(scored)
         .groupBy("username", "year")
         .agg(
             F.min_by("owner", F.struct(-F.col("score"), "owner")).alias("to_owner"),
@@ -104,3 +102,32 @@ def yearly_owner_moves(scored: DataFrame) -> DataFrame:
 def owner_talent_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How contributors move between the owners of AI repositories from year to year."""
     return yearly_owner_moves(Dataset(spark, data_dir).scored())
+
+
+def yearly_owner_totals(scored: DataFrame) -> DataFrame:
+    """Per owner and year: hands-on people, those new to it, those kept from the year before."""
+    year_before = F.lag("year").over(Window.partitionBy("owner", "username").orderBy("year"))
+    return (
+        _work_by_owner_year(scored)
+        .withColumn("years_away", F.col("year") - year_before)
+        .groupBy("owner", "year")
+        .agg(
+            F.count("*").alias("people_count"),
+            F.count_if(F.isnull("years_away")).alias("new_people"),
+            F.count_if(F.col("years_away") == 1).alias("retained_people"),
+            F.sum("score").alias("total_score"),
+        )
+    )
+
+
+def owner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contributors each owner of AI repositories attracts and keeps, year by year."""
+    return yearly_owner_totals(Dataset(spark, data_dir).scored())
+
+
+def _work_by_owner_year(scored: DataFrame) -> DataFrame:
+    return (
+        scored.where(by_person() & hands_on() & F.col("created_at").isNotNull())
+        .groupBy("username", F.year("created_at").alias("year"), repo_owner().alias("owner"))
+        .agg(F.sum("event_score").alias("score"))
+    )

@@ -1,20 +1,22 @@
 """Engagement joined with public profiles: who can be hired, where people live and work.
 
-Profiles are looked up repeatedly, so a login has a history of rows. Both sides are reduced to a
-row per login before they meet, except in the as-of join, which is split by day instead.
+Profiles are looked up repeatedly, so a login has a history of rows. It is reduced to the latest
+row before a join, or split by day where the history itself matters.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_person, hands_on
-from forgepulse.functions.aggregates import sums
+from forgepulse.functions.aggregates import score_totals, sums
 from forgepulse.functions.calendar import dated_before, dated_in
 from forgepulse.functions.scoring import tier_name
 from forgepulse.months import STUDY_PERIOD, MonthRange
+from forgepulse.plans.lineage import materialize
+from forgepulse.plans.periods import validity_periods
 from forgepulse.plans.timelines import totals_as_of
 from forgepulse.rules import ELITE_TIER, TierLadder
 
@@ -106,8 +108,7 @@ def talent_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_by_employer(scored: DataFrame, profiles: DataFrame) -> DataFrame:
     """Credit each event to the company that its person's profile named at that moment."""
-    company = F.regexp_replace(F.trim(F.lower("company")), "^@", "")
-    employer = F.when(company != "", company).otherwise(UNKNOWN_EMPLOYER)
+    employer = F.coalesce(_employer(), F.lit(UNKNOWN_EMPLOYER))
     changes = profiles.groupBy(
         F.col("login").alias("username"), F.col("fetched_at").alias("at")
     ).agg(F.max_by(employer, "fetch_id").alias("employer"))
@@ -127,3 +128,36 @@ def employer_talent(spark: SparkSession, data_dir: str) -> DataFrame:
     """AI engagement per year, credited to the company that each person named at the time."""
     data = Dataset(spark, data_dir)
     return engagement_by_employer(data.scored(), data.table("user_profiles"))
+
+
+def job_changes(scored: DataFrame, profiles: DataFrame) -> DataFrame:
+    """AI-engaged people whose profile went from naming one company to naming another.
+
+    A move counts in the year of the look-up that first saw it, and look-ups without a company are
+    passed over. ``total_score`` is the lifetime score of those who moved.
+    """
+    named = profiles.withColumn("employer", _employer())
+    jobs = materialize(validity_periods(named, "login", "employer", "fetched_at", "fetch_id"))
+    left = jobs.selectExpr("login", "version + 1 AS version", "employer AS from_employer")
+    people = materialize(
+        scored.where(by_person()).groupBy(F.col("username").alias("login")).agg(*score_totals())
+    )
+    return (
+        jobs.join(left, ["login", "version"])
+        .selectExpr("login", "year(valid_from) AS year", "from_employer", "employer AS to_employer")
+        .distinct()
+        .join(people, "login")
+        .groupBy("year", "from_employer", "to_employer")
+        .agg(F.count("*").alias("people_count"), *sums("total_score"))
+    )
+
+
+def employer_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which companies gain and lose AI talent to which others, year by year."""
+    data = Dataset(spark, data_dir)
+    return job_changes(data.scored(), data.table("user_profiles"))
+
+
+def _employer() -> Column:
+    """The profile's company in lower case, without outer spaces or a leading @; null if blank."""
+    return F.nullif(F.regexp_replace(F.trim(F.lower("company")), "^@", ""), F.lit(""))

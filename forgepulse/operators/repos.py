@@ -1,4 +1,4 @@
-"""Reports per AI repository. A repository is its name as written, so case variants are apart."""
+"""Reports per repository. Names are taken as written, so variants in case stay apart."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,12 +14,13 @@ from forgepulse.functions.activity import (
     of_type,
 )
 from forgepulse.functions.calendar import seconds_between
-from forgepulse.functions.scoring import keywords_of, tier_name, type_weight
-from forgepulse.operators.scoring import with_tier
+from forgepulse.functions.scoring import in_vocabulary, keywords_of, tier_name, type_weight
+from forgepulse.operators.scoring import flatten, with_tier
 from forgepulse.plans.lineage import materialize
+from forgepulse.plans.periods import validity_periods
 from forgepulse.plans.ranking import standings, top_per_group
 from forgepulse.plans.timelines import funnel_times
-from forgepulse.rules import ScoringRules, TierLadder
+from forgepulse.rules import ScoringRules, TierLadder, Vocabulary
 
 _SECONDS_PER_DAY = 86_400
 
@@ -144,3 +145,16 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of unlabelled repositories per tier, for checking the rules by hand."""
     data = Dataset(spark, data_dir)
     return sample_unlabelled(data.kept(), data.table("repo_labels"), data.ladder)
+
+
+def name_periods(events: DataFrame, vocabulary: Vocabulary, ladder: TierLadder) -> DataFrame:
+    """The names of each repository id over time, with the multiplier of those that match."""
+    periods = validity_periods(events, "repo_id", "repo_name", "created_at", "event_id")
+    multiplier = F.when(in_vocabulary("repo_name", vocabulary), F.col("multiplier"))
+    return with_tier(periods, ladder).select(*periods.columns, multiplier.alias("multiplier"))
+
+
+def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's names over time, since a rename can change whether and how it scores."""
+    data = Dataset(spark, data_dir)
+    return name_periods(flatten(data.archive()), data.vocabulary, data.ladder)

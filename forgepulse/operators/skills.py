@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_person
-from forgepulse.functions.literals import constant, no_rows
+from forgepulse.functions.literals import constant_map, no_rows
 from forgepulse.functions.scoring import topic_name
 from forgepulse.operators.scoring import per_topic
 from forgepulse.plans.lineage import materialize_with
@@ -29,8 +29,8 @@ def _skill_sets(kept: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, int
         people=F.count("*"),
         **{f"pool_{each}": F.count_if(F.array_contains("skills", each)) for each in topic_ids},
     )
-    pools = constant({each: totals[f"pool_{each}"] for each in topic_ids}, "map<string, bigint>")
-    return skills, totals["people"], pools.cast("map<bigint, double>")
+    pools = {each: totals[f"pool_{each}"] for each in topic_ids}
+    return skills, totals["people"], constant_map(pools, "bigint", "double")
 
 
 def pool_overlaps(kept: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -70,7 +70,7 @@ def frequent_skill_sets(
     needed = max(min_people, -(-people * min_percent // 100))
     if needed > people:
         return no_rows(kept.sparkSession, _BUNDLES)
-    # The miner takes a share and rounds it up to a count; half a person absorbs the float error.
+    # The miner turns the share into the next whole count; half a person absorbs float error.
     model = FPGrowth(itemsCol="skills", minSupport=(needed - 0.5) / people).fit(skills)
     support = F.col("freq") / people
     by_chance = F.aggregate("items", F.lit(1.0), lambda chance, each: chance * pool[each] / people)

@@ -1,5 +1,6 @@
-WITH proposed AS (SELECT rule_id, lower(trim(keyword, ' ')) AS term, multiplier FROM draft_keywords),
-repos AS (
+WITH proposed AS (
+    SELECT rule_id, lower(trim(keyword, ' ')) AS term, multiplier FROM draft_keywords
+), repos AS (
     SELECT DISTINCT repo_name, repo_name NOT IN (SELECT repo_name FROM name_tiers) AS is_new
     FROM filed
 ), reach AS (

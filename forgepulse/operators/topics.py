@@ -140,13 +140,13 @@ def topic_inequality(scored: DataFrame, vocabulary: Vocabulary, top_percent: int
     All three are exact and follow from how many people stand above each distinct total, so no
     two people are ever compared.
     """
-    totals = materialize(total_by_user_topic(scored.where(by_person()), vocabulary).drop("username"))
+    totals = total_by_user_topic(scored.where(by_person()), vocabulary).drop("username")
     score, holders, above, people = map(F.col, ("score", "holders", "rows_above", "group_rows"))
     below = people - above - holders
     in_top = F.greatest(F.lit(0), F.least(holders, F.ceil(people * top_percent / 100) - above))
     topic_score = F.sum(score * holders)
     return (
-        standings(totals, ["topic_id"], "score")
+        standings(materialize(totals), ["topic_id"], "score")
         .groupBy(topic_name(F.col("topic_id"), vocabulary).alias("topic"))
         .agg(
             F.sum(holders).alias("people_count"),

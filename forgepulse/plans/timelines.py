@@ -112,7 +112,7 @@ def consecutive_pairs(events: DataFrame, key: str, item: str) -> DataFrame:
         .withColumn("next_item", F.lead(item).over(one_day))
         .withColumn("_inner", F.lag(item).over(one_day).isNotNull() & F.isnotnull("next_item"))
     )
-    # A day's first and last rows meet those of the key's other days; inner rows stay with their day.
+    # A day's first and last rows meet those of other days; inner rows stay with their day.
     across_days = Window.partitionBy(key, F.expr("if(_inner, _day, NULL)")).orderBy("at", item)
     following = F.coalesce("next_item", F.lead(item).over(across_days))
     return visits.select(key, item, following.alias("next_item")).where("next_item IS NOT NULL")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from forgepulse.months import STUDY_PERIOD, MonthRange
 from forgepulse.operators.scoring import score_archive
 from forgepulse.rules import ScoringRules
+from forgepulse.session import temporary_settings
 from forgepulse.sources.archive import stream_archive
 
 # State that never expires must not live on the heap. The session's own choices take precedence.
@@ -25,7 +26,8 @@ class StreamJob(ABC):
     """Reads the files that arrive in ``inbox`` and keeps its tables and checkpoint in ``folder``.
 
     A job that is started again on the same folder goes on where it stopped, and no file counts
-    twice. ``files_per_batch`` limits the size of a batch.
+    twice. ``files_per_batch`` limits the size of a batch. ``state_partitions`` is fixed by the
+    first run, and is by default the session's number of shuffle partitions.
     """
 
     spark: SparkSession
@@ -34,6 +36,7 @@ class StreamJob(ABC):
     rules: ScoringRules
     months: MonthRange = STUDY_PERIOD
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -56,15 +59,12 @@ class StreamJob(ABC):
         return score_archive(archive, self.rules, self.months)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts, so they can be restored right away.
-        defaults = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in defaults:
-            self.spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
+        with temporary_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-        finally:
-            for name in defaults:
-                self.spark.conf.unset(name)
 
 
 @dataclass

@@ -43,4 +43,4 @@ class TopicTrends(StreamJob):
         return totals.writeStream.outputMode("complete").foreachBatch(self._publish)
 
     def _publish(self, totals: DataFrame, batch_id: int) -> None:
-        self.table.publish(totals.hint("rebalance"), batch=batch_id)
+        self.table.publish(totals, batch=batch_id)

@@ -69,8 +69,8 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
         draft_keywords=_draft(),
         user_profiles=[_profile(dice, number) for number in dice.sample(range(1000), 200)],
         places=[
-            {"spelling": spelling, "city": city, "country": "Erewhon", "latitude": 1.5, "longitude": x}
-            for spelling, city, x in [("åby", "Åby", 2.0), ("aaby", "Åby", 2.0), ("ur", "Ur", 3.0)]
+            {"spelling": text, "city": city, "country": "Erewhon", "latitude": 1.5, "longitude": x}
+            for text, city, x in [("åby", "Åby", 2.0), ("aaby", "Åby", 2.0), ("ur", "Ur", 3.0)]
         ],
         account_labels=[
             {"login": login, "automated": dice.random() < 0.4, "holdout": dice.random() < 0.3}
@@ -153,9 +153,9 @@ def _lines(dice: Random) -> list[dict]:
 
 def _draft() -> list[dict]:
     rules = [
-        *((" LoRA ", None), ("lora", 4.0), ("c++", 2.0), ("%", 0.5), ("agent.*", 3.0), ("web", 0.5)),
-        *(("tuner", 0.0), ("tuner", 2.5), ("site", -1.0), (None, 2.0), ("  ", None), ("ÜBUNG", 6.0)),
-        *(("(", 1.0), ("\tlora", 1.0), ("a", 0.25)),
+        *((" LoRA ", None), ("lora", 4.0), ("c++", 2.0), ("%", 0.5), ("agent.*", 3.0)),
+        *(("tuner", 0.0), ("tuner", 2.5), ("site", -1.0), (None, 2.0), ("  ", None)),
+        *(("web", 0.5), ("ÜBUNG", 6.0), ("(", 1.0), ("\tlora", 1.0), ("a", 0.25)),
     ]
     return [
         {"rule_id": number, "keyword": keyword, "multiplier": multiplier}

@@ -192,19 +192,6 @@ def files_in(folder: str | Path) -> dict[str, int]:
     }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping_at(function: str) -> Iterator[None]:
     """Cut the block short, as a crash would, when it calls the function with this dotted name."""

@@ -15,7 +15,7 @@ def repos_of() -> dict[str, set[str]]:
     dice = Random(4)
     names = [f"repo{number}" for number in range(60)]
     people = {f"dev{n}": set(dice.sample(names[:25], dice.randint(1, 5))) for n in range(70)}
-    people |= {f"fan{n}": {"famous", *dice.sample(names[:6], dice.randint(2, 5))} for n in range(40)}
+    people |= {f"fan{n}": {"hit", *dice.sample(names[:6], dice.randint(2, 5))} for n in range(40)}
     people |= {f"hub{n}": set(dice.sample(names, size)) for n, size in enumerate((60, 55, 40, 12))}
     people |= {f"ring{n}": set(names[30:35]) for n in range(5)}
     return people | {"just in": set(names[40:46]), "its match": set(names[40:50])}
@@ -57,5 +57,7 @@ def test_every_similar_pair_of_people_is_found_once(links, repos_of, threshold):
 
 
 def test_two_people_on_every_repository_do_not_make_the_search_quadratic(spark):
-    links = spark.range(100_000).selectExpr("string(id % 2) AS username", "string(id div 2) AS repo_name")
+    links = spark.range(100_000).selectExpr(
+        "string(id % 2) AS username", "string(id div 2) AS repo_name"
+    )
     assert closest_audiences(links).where("jaccard = 1").count() == 50_000 * 5

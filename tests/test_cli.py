@@ -31,14 +31,15 @@ def test_a_month_goes_from_dumps_to_tables(spark, tmp_path):
     def run(command: str, *options: str, **paths: str) -> None:
         main([command, *options, *(f"--{name}={tmp_path}/{path}" for name, path in paths.items())])
 
+    closed = {"fetch_id": 1, "login": "ana", "fetched_at": at("2025-01-01"), "is_open": False}
     write_dataset(
         tmp_path / "side",
         event_deliveries=[delivery(1, event("bo", "x/vllm", event_id=2))],
-        user_profiles=[{"fetch_id": 1, "login": "ana", "fetched_at": at("2025-01-01"), "is_open": False}],
+        user_profiles=[closed],
     )
     (tmp_path / "dumps").mkdir()
     (tmp_path / "dumps" / "a.json").write_text(dump_line(repo="x/ollama"))
-    run("ingest", dumps="dumps", archive="archive", quarantine="bad")
+    run("ingest", "--months=202402", dumps="dumps", archive="archive", quarantine="bad")
     run("backfill", "--months=202402", archive="archive", store="store")
     run("merge", deliveries="side/event_deliveries.parquet", archive="archive")
     run("refresh", "--months=202402", archive="archive", store="store")

@@ -13,8 +13,9 @@ from forgepulse.jobs import dashboard
 from forgepulse.jobs.export import export_archive
 from forgepulse.jobs.talent_tables import TalentTables
 from forgepulse.operators.scoring import SCORED_COLUMNS
+from forgepulse.session import temporary_settings
 from forgepulse.sources.exports import Export
-from tests.support import RULES, archive, at, bag, event, files_in, rows, scored, settings
+from tests.support import RULES, archive, at, bag, event, files_in, rows, scored
 
 # Made-up logins that a careless CSV round trip would change.
 TRICKY_TEXTS = [
@@ -27,7 +28,9 @@ TRICKY_TEXTS = [
 def test_both_exports_survive_the_round_trip(spark, tmp_path):
     times = [None, "2024-03-10 02:30:00.000001", "0001-01-01", "9999-12-31 23:59:59.999999"]
     events = [
-        event(text, f"{text}/lora", text, time, shard="202402") for text in TRICKY_TEXTS for time in times
+        event(text, f"{text}/lora", text, time, shard="202402")
+        for text in TRICKY_TEXTS
+        for time in times
     ]
     export = export_archive(archive(spark, events), RULES, str(tmp_path))
     expected = bag(scored(spark, events), *SCORED_COLUMNS)
@@ -39,13 +42,13 @@ def test_files_in_name_order_ascend_in_time_and_a_rerun_replaces_them(spark, tmp
     times = [at("2024-01-01") + timedelta(hours=step * 37 % 500) for step in range(500)]
     events = [event(time=str(time)) for time in times] + [event(time=None)]
     export_archive(archive(spark, [event("stale")]), RULES, str(tmp_path))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export = export_archive(archive(spark, events), RULES, str(tmp_path))
     assert export.csv_path.endswith("_202101_202603")
     files = sorted(Path(export.csv_path).glob("part-*"))
-    written = [row["created_at"] for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    written = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert len(files) > 1
-    assert [at(text) for text in written] == [None, *sorted(times)]
+    assert [at(row["created_at"]) for row in written] == [None, *sorted(times)]
 
 
 def test_loading_an_export_twice_changes_nothing(spark, tmp_path):

@@ -14,13 +14,18 @@ from forgepulse.sources.archive import read_archive
 from forgepulse.sources.dumps import accepted, parse_lines
 from tests.support import RULES, ask, at, bag, dump_line, files_in, rows, stopping_at
 
+CUT_OFF = '{"type":"PushEvent","actor":'
+
 
 @pytest.fixture
 def dumps(tmp_path):
     folder = tmp_path / "dumps"
     folder.mkdir()
-    plain = [dump_line(payload={"size": 2}), '{"type":"PushEvent","actor":', "", dump_line(time=None)]
-    zipped = [dump_line("zoë", time="2024-03-01T01:00:00.5+02:00"), dump_line(time="2024-03-05T00:00:00Z")]
+    plain = [dump_line(payload={"size": 2}), CUT_OFF, "", dump_line(time=None)]
+    zipped = [
+        dump_line("zoë", time="2024-03-01T01:00:00.5+02:00"),
+        dump_line(time="2024-03-05T00:00:00Z"),
+    ]
     (folder / "2019-01.json").write_text("\n".join(plain) + "\n")
     (folder / "2024-03.json.gz").write_bytes(gzip.compress("\n".join(zipped).encode()))
     return folder
@@ -40,9 +45,10 @@ def test_every_line_reaches_the_archive_or_the_quarantine(spark, dumps, tmp_path
         (at("2024-02-29 23:00:00.5"), "202402", "zoë", None),
         (at("2024-03-05"), "202403", "ana", None),
     ]
-    assert sorted(rows(Quarantine(spark, f"{tmp_path}/bad").read(), "reason", "line", "file_name")) == [
+    rejects = Quarantine(spark, f"{tmp_path}/bad").read()
+    assert sorted(rows(rejects, "reason", "line", "file_name")) == [
         ("blank", "", "2019-01.json"),
-        ("malformed", '{"type":"PushEvent","actor":', "2019-01.json"),
+        ("malformed", CUT_OFF, "2019-01.json"),
         ("undated", dump_line(time=None), "2019-01.json"),
     ]
 
@@ -60,6 +66,13 @@ def test_a_rerun_replaces_its_months_and_rejects_and_nothing_else(spark, dumps,
     assert rows(Quarantine(spark, places[2]).read()) == []
 
 
+def test_a_straggler_cannot_replace_a_month_that_was_not_named(spark, dumps, tmp_path):
+    archive, quarantine = f"{tmp_path}/archive", f"{tmp_path}/bad"
+    ingest_dumps(spark, str(dumps), archive, quarantine, only=MonthRange("202403", "202403"))
+    assert rows(read_archive(spark, archive), "shard") == [("202403",)]
+    assert bag(Quarantine(spark, quarantine).read(), "reason")[("other_month",)] == 2
+
+
 def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, dumps, tmp_path):
     arguments = (spark, str(dumps), f"{tmp_path}/out", STUDY_PERIOD, RULES)
     assert rows(run_monthly_scoring(*arguments, until="ingest")) == []
@@ -74,7 +87,8 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, dumps, tmp
     ]
     finished = files_in(tmp_path / "out")
     run_monthly_scoring(*arguments)
-    assert ingested.items() < scored.items() < finished.items() == files_in(tmp_path / "out").items()
+    assert ingested.items() < scored.items() < finished.items()
+    assert files_in(tmp_path / "out") == finished
 
 
 def test_changed_rules_or_dumps_redo_the_stages_they_feed(spark, dumps, tmp_path):

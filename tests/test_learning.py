@@ -20,7 +20,8 @@ from forgepulse.learning.relevance import rate_relevance, repo_relevance_classif
 from forgepulse.operators.scoring import flatten
 from tests.support import RULES, ask, bag, event, flat, rows, scored, table
 
-VISITS = "SELECT DISTINCT username, repo_name FROM kept WHERE by_person AND created_at {} '2025-10-01'"
+VISITS = """SELECT DISTINCT username, repo_name FROM kept
+            WHERE by_person AND created_at {} TIMESTAMP '2025-10-01'"""
 
 
 def area_under_curve(scores: dict, verdicts: list[tuple]) -> float:
@@ -53,7 +54,8 @@ def test_automation_covers_all_accounts_and_ignores_held_out_verdicts(spark, awk
     flipped = with_holdout_flipped(data.table("account_labels"), "automated")
     again = detect_automation(flatten(data.archive()), flipped, str(tmp_path / "model"))
     expected = """SELECT username, count(event_id)
-                  FROM (SELECT username FROM flat WHERE by_person UNION SELECT login FROM account_labels)
+                  FROM (SELECT username FROM flat WHERE by_person
+                        UNION SELECT login FROM account_labels)
                   LEFT JOIN flat USING (username) GROUP BY username"""
     assert bag(result, "username", "event_count") == Counter(ask(awkward_dir, expected))
     chances = dict(rows(result, "username", "probability"))
@@ -97,7 +99,8 @@ def test_lapses_are_predicted(spark, large_dir):
 
 def test_lapse_facts_are_exact_and_later_events_do_not_leak(spark, awkward_dir, tmp_path):
     result = lapse_prediction(spark, awkward_dir)
-    expected = """SELECT username, count(*) FILTER (month BETWEEN '2025-07' AND '2025-12') AS recent,
+    expected = """SELECT username,
+                         count(*) FILTER (month BETWEEN '2025-07' AND '2025-12') AS recent,
                          count(*) FILTER (month BETWEEN '2026-01' AND '2026-03') = 0
                   FROM (SELECT *, strftime(created_at, '%Y-%m') AS month FROM kept WHERE by_person)
                   GROUP BY username HAVING recent > 0"""
@@ -118,7 +121,8 @@ def test_personas_explain_most_of_the_variation(spark, sample_dir):
 
 def test_personas_of_fewer_mixes_than_clusters(spark):
     kinds = ["PushEvent", "PullRequestReviewEvent", "pushevent", None]
-    kept = flat(spark, [event(login, kind=kind) for login in ("a", "b", "c[bot]") for kind in kinds])
+    events = [event(login, kind=kind) for login in ("a", "b", "c[bot]") for kind in kinds]
+    kept = flat(spark, events)
     assert sorted(rows(cluster_people(kept))) == [(login, 0.25, 0.25, 0, 0, 0) for login in "ab"]
 
 
@@ -152,7 +156,8 @@ def test_everyone_gets_ten_new_repositories_or_all_that_are_left(spark, awkward_
 
 
 def test_forecast_keeps_up_with_the_last_quarters_mean(spark, large_dir):
-    monthly = "SELECT topic, strftime(created_at, '%Y-%m'), sum(event_score) FROM tagged GROUP BY ALL"
+    monthly = """SELECT topic, strftime(created_at, '%Y-%m'), sum(event_score)
+                 FROM tagged GROUP BY ALL"""
     truth = Counter({(topic, month): score for topic, month, score in ask(large_dir, monthly)})
     result = rows(topic_forecast(spark, large_dir))
     assert len(result) == 17 * 3

@@ -1,6 +1,7 @@
 """The generated patterns agree with plain substring search."""
 
 import re
+from itertools import product
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -21,10 +22,13 @@ ALPHABET = "aaabb1.-^]\\[&(| \né😀"
 @example(keywords=["ab", "abab", "bab", "b"], fillers=["a", "ab"])
 @example(keywords=["😀a\n", "a😀😀b"], fillers=["😀", ""])
 def test_matchers_agree_with_substring_search(spark, keywords, fillers):
-    texts = {left + word + right for word in ["", *keywords] for left in fillers for right in fillers}
+    texts = set(map("".join, product(fillers, ["", *keywords], fillers)))
     text = F.col("text")
     result = frame(spark, [(each,) for each in texts], "text").select(
-        text, contains_any(text, keywords), keywords_in(text, keywords), contains_any_word(text, keywords)
+        text,
+        contains_any(text, keywords),
+        keywords_in(text, keywords),
+        contains_any_word(text, keywords),
     )
     for each, matches, found, stands_alone in rows(result):
         assert found == sorted({word for word in keywords if word in each})

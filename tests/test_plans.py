@@ -16,7 +16,8 @@ from forgepulse.plans.joins import repeated_join, tiled_join
 from forgepulse.plans.lineage import materialize, materialize_with, release, shared_folder
 from forgepulse.plans.ranking import median_of_standings, number_rows, sort_globally, standings
 from forgepulse.plans.timelines import consecutive_pairs, merge_spans, totals_as_of
-from tests.support import at, bag, frame, plan_of, rows, settings
+from forgepulse.session import temporary_settings
+from tests.support import at, bag, frame, plan_of, rows
 
 START = at("2024-03-09")
 
@@ -63,7 +64,7 @@ def test_standings_and_medians_hold_for_any_spread_of_values(spark):
 
 def test_a_flood_of_equal_rows_is_sorted_and_numbered_by_several_tasks(spark):
     values = spark.range(6000, numPartitions=12).selectExpr("if(id % 2 = 0, 7, 6000 - id) AS x")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_share(sort_globally(values, ["x"])) < 0.3
         numbered = sorted(rows(number_rows(values, ["x"], "position")))
     assert numbered == list(enumerate(sorted(row.x for row in values.collect()), start=1))
@@ -94,7 +95,7 @@ def test_a_join_of_materialized_tables_has_its_hot_key_split_adaptively(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
     }
-    with settings(spark, at_toy_scale):
+    with temporary_settings(spark, at_toy_scale):
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
 

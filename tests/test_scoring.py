@@ -101,11 +101,12 @@ def test_user_tiers_and_bands(golden):
 
 
 def test_a_late_row_counts_in_the_month_it_happened(golden):
-    assert rows(total_by_user_month(golden).where("username = 'cy'")) == [("cy", "2020-12", 1, 1, 1)]
+    months = total_by_user_month(golden).where("username = 'cy'")
+    assert rows(months) == [("cy", "2020-12", 1, 1, 1)]
 
 
 def test_each_skill_level_takes_its_own_evidence(spark):
-    steward = [event("L6", "x/agent-hub", "ReleaseEvent", f"2024-0{month}-01") for month in (1, 2, 3)]
+    steward = [event("L6", "x/agent-hub", "ReleaseEvent", f"2024-0{n}-01") for n in (1, 2, 3)]
     events = [
         *[event("L1", "x/agent-hub", "WatchEvent")] * 9,
         *[event("L2", "x/agent-hub")] * 2,

@@ -64,7 +64,8 @@ def test_refresh_replaces_or_empties_only_the_named_shards(spark, store):
     changed = archive(spark, [event("cy", time="2024-01-01"), event("cy", time="2024-03-01")])
     for _ in range(2):
         refresh_shards(store, changed, RULES, ["202402", "202403"])
-        assert sorted(rows(store.read(), "shard", "username")) == [("202401", "ana"), ("202403", "cy")]
+        stored = sorted(rows(store.read(), "shard", "username"))
+        assert stored == [("202401", "ana"), ("202403", "cy")]
     assert january(store) == untouched
 
 
@@ -128,8 +129,8 @@ def test_purge_erases_closed_accounts_from_the_files(spark, store):
     untouched = january(store)
     look_ups = [("ana", 1, 9, False), ("ana", 2, 1, True), ("bo", 1, 2, True), ("bo", 1, 3, False)]
     profiles = [
-        {"login": login, "fetched_at": at(f"2025-01-0{day}"), "fetch_id": number, "is_open": is_open}
-        for login, day, number, is_open in look_ups
+        {"login": login, "fetched_at": at(f"2025-01-0{day}"), "fetch_id": n, "is_open": is_open}
+        for login, day, n, is_open in look_ups
     ]
     closed = closed_logins(table(spark, "user_profiles", profiles))
     assert sorted(rows(purge_logins(store, closed))) == [
@@ -147,7 +148,7 @@ def test_purge_erases_closed_accounts_from_the_files(spark, store):
 def test_user_table_applies_each_shard_once_even_after_a_stop(spark, tmp_path):
     users = UserTable(spark, str(tmp_path), RULES)
     users.apply(archive(spark, EVENTS), ["202401", "202402"])
-    march = archive(spark, [*EVENTS[3:], event("bo", time="2024-03-09"), event("cy", time="2024-03-09")])
+    march = archive(spark, EVENTS[3:] + [event(login, time="2024-03-09") for login in ("bo", "cy")])
     with stopping_at("forgepulse.sources.tables.VersionedTable.publish"):
         users.apply(march, ["202403"])
     assert users.apply(march, ["202402", "202403"]) == ["202403"]

@@ -40,7 +40,8 @@ def replay_last_batch(job) -> None:
 
 def test_scored_lines_are_appended_exactly_once(new_job):
     job = new_job(streaming.ScoredLines, files_per_batch=1)
-    Path(job.inbox, "1.json").write_text("\n".join([dump_line(), dump_line(), dump_line(repo="a/b")]))
+    lines = [dump_line(), dump_line(), dump_line(repo="a/b")]
+    Path(job.inbox, "1.json").write_text("\n".join(lines))
     job.catch_up()
     # A made-up cut-off line follows the event.
     Path(job.inbox, "2.json").write_text(dump_line("bo", time="2024-03-01T00:30:00+01:00") + "\n{")
