@@ -25,7 +25,7 @@ from forgepulse.operators import (
     repos,
     sketches,
     skill_levels,
-    skills,
+    skill_sets,
     topics,
     users,
 )
@@ -82,8 +82,8 @@ REPORTS_BY_SUBJECT = {
         topics.topic_summary,
         sketches.approx_active_users,
         topics.score_concentration,
-        skills.topic_overlap,
-        skills.skill_bundles,
+        skill_sets.topic_overlap,
+        skill_sets.skill_bundles,
         keywords.keyword_adoption,
     ),
     "Repositories": (

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from forgepulse import streaming
 from forgepulse.catalog import REPORTS, REPORTS_BY_SUBJECT
-from forgepulse.dataset import Dataset
+from forgepulse.dataset import MONTHS_SETTING, Dataset
 from forgepulse.jobs.backfill import Backfill
 from forgepulse.jobs.dashboard import open_dashboard, publish_headlines
 from forgepulse.jobs.export import export_archive
@@ -20,7 +20,7 @@ from forgepulse.jobs.talent_tables import TalentTables
 from forgepulse.jobs.user_table import UserTable
 from forgepulse.months import STUDY_PERIOD, MonthRange
 from forgepulse.rules import BUILTIN_RULES, ScoringRules
-from forgepulse.session import build_session
+from forgepulse.session import build_session, temporary_settings
 from forgepulse.sources.archive import read_archive
 from forgepulse.sources.exports import Export
 from forgepulse.sources.schemas import INPUT_TABLES
@@ -61,13 +61,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, and save it as Parquet or show its first rows."""
-    result = REPORTS[args.name](spark, args.data)
+    with temporary_settings(spark, {MONTHS_SETTING: str(args.months)} if args.months else {}):
+        result = REPORTS[args.name](spark, args.data)
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(truncate=False)
 
 
+def _save_rules(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the built-in rules as a dataset's rule tables, to use or to edit."""
+    Dataset(spark, args.data).save_rules(BUILTIN_RULES)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load whole months of raw dumps into the archive."""
     ingest_dumps(spark, args.dumps, args.archive, args.quarantine, args.months)
@@ -152,9 +158,8 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> ScoringRules:
 
 
 def _month_range(text: str) -> MonthRange:
-    first, dash, last = text.partition("-")
     try:
-        return MonthRange(first, last if dash else first)
+        return MonthRange.parse(text)
     except ValueError as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
@@ -163,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgepulse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     months = {"type": _month_range, "metavar": "yyyyMM[-yyyyMM]"}
+    period = f"default: {STUDY_PERIOD}"
 
     def add(name: str, run: Callable, *paths: str, scores: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -173,14 +179,15 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--rules", metavar="PATH", help="folder of rule tables (default: built-in rules)"
             )
-            period = f"default: {STUDY_PERIOD.first}-{STUDY_PERIOD.last}"
             command.add_argument("--months", **months, default=STUDY_PERIOD, help=period)
         return command
 
     commands.add_parser("list", help="List the reports.")
     report = add("report", _report, "data", scores=False)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="see the command 'list'")
+    report.add_argument("--months", **months, help=period)
     report.add_argument("--save", metavar="PATH", help="a new folder for the whole result")
+    add("save-rules", _save_rules, "data", scores=False)
     ingest = add("ingest", _ingest, "dumps", "archive", "quarantine", scores=False)
     ingest.add_argument("--months", **months, required=True, help="the months to replace")
     add("merge", _merge, "deliveries", "archive", scores=False)

@@ -5,12 +5,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.functions.literals import constant_rows
+from forgepulse.months import STUDY_PERIOD, MonthRange
 from forgepulse.operators.scoring import events_in, keep_matching, score_archive
 from forgepulse.rules import ScoringRules, TierLadder, Vocabulary
 from forgepulse.sources.archive import read_archive
-from forgepulse.sources.rule_tables import load_ladder, load_rules, load_vocabulary
+from forgepulse.sources.rule_tables import load_ladder, load_rules, load_vocabulary, rule_rows
 from forgepulse.sources.schemas import INPUT_TABLES
 
+MONTHS_SETTING = "spark.forgepulse.months"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -24,11 +28,16 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """An input table, read with its declared schema."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
 
     def archive(self) -> DataFrame:
         """Every shard of the event archive."""
-        return read_archive(self.spark, f"{self.folder}/archive_events.parquet")
+        return read_archive(self.spark, self._path("archive_events"))
+
+    @cached_property
+    def months(self) -> MonthRange:
+        """The study period, which the session's ``spark.forgepulse.months`` can move."""
+        return MonthRange.parse(self.spark.conf.get(MONTHS_SETTING, str(STUDY_PERIOD)))
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
@@ -44,7 +53,7 @@ class Dataset:
 
     def events(self) -> DataFrame:
         """The flat events filed in the study period, on any repository."""
-        return events_in(self.archive())
+        return events_in(self.archive(), self.months)
 
     def kept(self) -> DataFrame:
         """Those of :meth:`events` whose repository is in the vocabulary."""
@@ -52,4 +61,12 @@ class Dataset:
 
     def scored(self) -> DataFrame:
         """The kept events with their scores."""
-        return score_archive(self.archive(), self.rules)
+        return score_archive(self.archive(), self.rules, self.months)
+
+    def save_rules(self, rules: ScoringRules) -> None:
+        """Write ``rules`` as the folder's rule tables; tables that exist are not replaced."""
+        for name, rows in rule_rows(rules).items():
+            constant_rows(self.spark, rows, INPUT_TABLES[name]).write.parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -9,6 +9,7 @@ under their names. Each lies in the ``sql`` folder of its report's package and m
 from importlib.resources import files
 
 from forgepulse.rules import ScoringRules
+from forgepulse.sources.rule_tables import rule_rows
 
 
 def definition(package: str, name: str, rules: ScoringRules | None = None) -> str:
@@ -24,26 +25,14 @@ def with_shared_views(statement: str) -> str:
 
 
 def _rule_tables(rules: ScoringRules) -> str:
-    tables = {
-        "topic_keywords(keyword, topic_id, topic)": [
-            (keyword, topic.topic_id, topic.name)
-            for topic in rules.vocabulary.topics
-            for keyword in topic.keywords
-        ],
-        "tier_keywords(keyword, tier, multiplier)": [
-            (keyword, tier.name, tier.multiplier)
-            for tier in rules.ladder.tiers
-            for keyword in tier.keywords
-        ],
-        "event_weights(event_type, weight)": list(rules.weights.items()),
-    }
     return ",\n".join(
-        f"{table} AS (VALUES {', '.join(map(_row, rows))})" for table, rows in tables.items()
+        f"{table}({', '.join(rows[0])}) AS (VALUES {', '.join(map(_row, rows))})"
+        for table, rows in rule_rows(rules).items()
     )
 
 
-def _row(values: tuple) -> str:
-    return f"({', '.join(map(_literal, values))})"
+def _row(row: dict) -> str:
+    return f"({', '.join(map(_literal, row.values()))})"
 
 
 def _literal(value: str | float) -> str:

@@ -32,7 +32,7 @@ class Backfill:
         finished = self._finished()
         return [shard for shard in self._months.shards if shard not in finished]
 
-    def run(self, archive: DataFrame, shards_per_step: int = 36) -> None:
+    def run(self, archive: DataFrame, shards_per_step: int = 6) -> None:
         """Score the pending shards, replacing whatever an unfinished attempt left of them."""
         self._store.recover()
         pending = self.pending()

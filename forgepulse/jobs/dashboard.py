@@ -84,5 +84,5 @@ def dashboard_publish(
     """The monthly headline figures, published to ``output`` or a scratch folder and read back."""
     data = Dataset(spark, data_dir)
     dashboard = open_dashboard(spark, output or scratch_folder(spark, "dashboard"))
-    publish_headlines(dashboard, data.archive(), data.rules)
+    publish_headlines(dashboard, data.archive(), data.rules, data.months)
     return dashboard.read()

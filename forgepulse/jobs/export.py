@@ -28,4 +28,4 @@ def export_scored_events(
     """
     data = Dataset(spark, data_dir)
     folder = output or scratch_folder(spark, "export")
-    return export_archive(data.archive(), data.rules, folder).read_csv()
+    return export_archive(data.archive(), data.rules, folder, data.months).read_csv()

@@ -46,7 +46,7 @@ def run_monthly_scoring(
         ),
     }
     dumps = _listing_digest(spark, source)
-    settings = f"{dumps} {months.first} {months.last} {rules.fingerprint}"
+    settings = f"{dumps} {months} {rules.fingerprint}"
     inputs = [dumps, settings, settings]
     ledger = Ledger(spark, f"{output}/_stages")
     for position, stage in enumerate(STAGES[: STAGES.index(until) + 1]):

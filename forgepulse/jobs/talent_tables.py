@@ -55,8 +55,9 @@ def talent_table_load(
     """
     data = Dataset(spark, data_dir)
     folder = output or scratch_folder(spark, "talent")
+    export = export_archive(data.archive(), data.rules, f"{folder}/export", data.months)
     tables = TalentTables(spark, f"{folder}/tables")
-    tables.load(export_archive(data.archive(), data.rules, f"{folder}/export"), data.rules)
+    tables.load(export, data.rules)
     return tables.users.read()
 
 

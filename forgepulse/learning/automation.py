@@ -78,7 +78,7 @@ def automation_classifier(
 ) -> DataFrame:
     """How likely each unmarked account is to be automated, to keep those off talent lists.
 
-    The model is saved to ``output``, by default a scratch folder.
+    The model is saved to the new folder ``output``, by default a scratch folder.
     """
     data = Dataset(spark, data_dir)
     model_path = output or scratch_folder(spark, "automation-model")

@@ -27,7 +27,7 @@ def train(
     preparation: Sequence[Transformer] = (),
     penalty: float = 0.001,
 ) -> None:
-    """Fit a logistic regression to the rows that have a boolean ``label``, and save it.
+    """Fit a logistic regression to the rows that have a boolean ``label``; save it to a new path.
 
     The features should be of about the same scale, since one L2 ``penalty`` applies to all.
     Nothing can be learned without examples of both kinds, and the model then says 0.5 throughout.
@@ -44,7 +44,7 @@ def train(
             regParam=penalty, standardization=False, maxIter=50, tol=1e-4, probabilityCol="chances"
         )
         stages.append(regression.fit(PipelineModel(stages).transform(labelled)))
-    PipelineModel(stages).write().overwrite().save(model_path)
+    PipelineModel(stages).save(model_path)
     release(labelled)
 
 

@@ -12,7 +12,7 @@ from forgepulse.dataset import Dataset
 from forgepulse.functions.calendar import dated_in, month_index, month_label
 from forgepulse.functions.literals import constant, constant_rows
 from forgepulse.functions.scoring import topic_name
-from forgepulse.months import STUDY_PERIOD, MonthRange
+from forgepulse.months import MonthRange
 from forgepulse.operators.scoring import per_topic
 from forgepulse.plans.lineage import materialize
 from forgepulse.rules import Vocabulary
@@ -23,7 +23,7 @@ _REPLAYED_MONTHS = 24
 
 
 def forecast_topics(
-    scored: DataFrame, vocabulary: Vocabulary, months: MonthRange = STUDY_PERIOD, horizon: int = 3
+    scored: DataFrame, vocabulary: Vocabulary, months: MonthRange, horizon: int = 3
 ) -> DataFrame:
     """Forecast the last ``horizon`` of ``months`` from the ones before, beside what happened."""
     origin = months.last_index - horizon
@@ -55,7 +55,7 @@ def forecast_topics(
 def topic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technology category's engagement forecast one quarter ahead, next to what happened."""
     data = Dataset(spark, data_dir)
-    return forecast_topics(data.scored(), data.rules.vocabulary)
+    return forecast_topics(data.scored(), data.rules.vocabulary, data.months)
 
 
 def _monthly_series(scored: DataFrame, vocabulary: Vocabulary, months: MonthRange) -> DataFrame:

@@ -13,7 +13,7 @@ from forgepulse.functions.aggregates import sum_if
 from forgepulse.functions.calendar import dated_before
 from forgepulse.functions.literals import constant
 from forgepulse.learning.classifier import train, with_probability
-from forgepulse.months import STUDY_PERIOD, MonthRange
+from forgepulse.months import MonthRange
 from forgepulse.plans.lineage import materialize, scratch_folder
 
 _SPANS = "array<struct<age: int, recent: date, start: date, end: date>>"
@@ -29,8 +29,8 @@ _FEATURES = (
 
 def predict_lapses(
     kept: DataFrame,
+    span: MonthRange,
     model_path: str,
-    span: MonthRange = STUDY_PERIOD.latest(3),
     recent_months: int = 6,
     training_spans: int = 4,
 ) -> DataFrame:
@@ -50,10 +50,11 @@ def predict_lapses(
 def lapse_prediction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """How likely each recently active person is to drop out in the last quarter of the period.
 
-    The model is saved to ``output``, by default a scratch folder.
+    The model is saved to the new folder ``output``, by default a scratch folder.
     """
+    data = Dataset(spark, data_dir)
     model_path = output or scratch_folder(spark, "lapse-model")
-    return predict_lapses(Dataset(spark, data_dir).kept(), model_path)
+    return predict_lapses(data.kept(), data.months.latest(3), model_path)
 
 
 def _snapshots(kept: DataFrame, spans: list[MonthRange], recent_months: int) -> DataFrame:

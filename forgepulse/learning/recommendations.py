@@ -17,7 +17,6 @@ from forgepulse.functions.activity import by_person, repo_owner
 from forgepulse.functions.calendar import dated_before
 from forgepulse.functions.literals import constant, constant_map
 from forgepulse.functions.scoring import topics_of
-from forgepulse.months import STUDY_PERIOD
 from forgepulse.plans.lineage import materialize
 from forgepulse.plans.ranking import number_rows, top_per_group
 from forgepulse.rules import Vocabulary
@@ -29,11 +28,7 @@ _PLACES_PER_ROW = 1000
 
 
 def recommend_repos(
-    kept: DataFrame,
-    vocabulary: Vocabulary,
-    as_of: date = STUDY_PERIOD.latest(6).start,
-    count: int = 10,
-    half_life_days: int = 365,
+    kept: DataFrame, vocabulary: Vocabulary, as_of: date, count: int = 10, half_life_days: int = 365
 ) -> DataFrame:
     """For each person with events before ``as_of``, ``count`` repositories that are new to them.
 
@@ -86,7 +81,7 @@ def recommend_repos(
 def repo_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten AI repositories for each person, learned from all but the period's last six months."""
     data = Dataset(spark, data_dir)
-    return recommend_repos(data.kept(), data.vocabulary)
+    return recommend_repos(data.kept(), data.vocabulary, data.months.latest(6).start)
 
 
 def _on_shelves(repos: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -77,7 +77,7 @@ def repo_relevance_classifier(
 ) -> DataFrame:
     """How likely each repository is to be about AI, beside what the keyword filter says.
 
-    The model is saved to ``output``, by default a scratch folder.
+    The model is saved to the new folder ``output``, by default a scratch folder.
     """
     data = Dataset(spark, data_dir)
     model_path = output or scratch_folder(spark, "relevance-model")

@@ -39,6 +39,15 @@ class MonthRange:
         if self.first_index > self.last_index:
             raise ValueError(f"month range starts at {self.first}, after its end {self.last}")
 
+    def __str__(self) -> str:
+        return f"{self.first}-{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> "MonthRange":
+        """The range written ``yyyyMM-yyyyMM``, or ``yyyyMM`` for a single month."""
+        first, dash, last = text.partition("-")
+        return cls(first, last if dash else first)
+
     @property
     def first_index(self) -> int:
         return index_of(self.first)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
 from forgepulse.functions.calendar import dated_in, midnight, month_index, shard_index
-from forgepulse.months import STUDY_PERIOD, MonthRange
+from forgepulse.months import MonthRange
 from forgepulse.operators.scoring import flatten
 from forgepulse.plans.lineage import materialize
 
@@ -37,7 +37,7 @@ def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outages(
-    archive: DataFrame, deliveries: DataFrame, months: MonthRange = STUDY_PERIOD, min_hours: int = 6
+    archive: DataFrame, deliveries: DataFrame, months: MonthRange, min_hours: int = 6
 ) -> DataFrame:
     """Runs of ``min_hours`` or more clock hours without any event, and the events sent for them.
 
@@ -77,4 +77,4 @@ def outages(
 def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages that depress monthly scores, and how many events were delivered for them since."""
     data = Dataset(spark, data_dir)
-    return outages(data.archive(), data.table("event_deliveries"))
+    return outages(data.archive(), data.table("event_deliveries"), data.months)

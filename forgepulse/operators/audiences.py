@@ -123,27 +123,42 @@ def _similar_sets(links: DataFrame, sets: DataFrame, min_jaccard: float) -> Data
         .join(repos, "repo_name")
         .select("set", "bitmap", "repo_name", "rarity")
     )
-    prefixes = materialize(
-        standings(members, ["set"], "rarity", F.max("bitmap").alias("bitmap"))
-        .where(F.col("rows_above") <= F.col("group_rows") * (1 - min_jaccard + _SLACK))
-        .selectExpr("rarity", "floor(-rarity) AS audience", "set", "group_rows AS size", "bitmap")
-        .where("audience > 1")
+    return (
+        _count_shared(_candidate_sets(members, min_jaccard), members, "repo_name")
+        .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
+        .where(F.col("jaccard") >= min_jaccard)
     )
+
+
+def _candidate_sets(members: DataFrame, min_jaccard: float) -> DataFrame:
+    """A superset of the similar pairs, with the smaller set of each as ``set_a``.
+
+    Similar sets share at least ``overlap`` times the sum of their sizes. That is at least
+    ``min_jaccard`` of the larger set and twice ``overlap`` of the smaller, which gives the two
+    prefixes in which they must meet.
+    """
+    overlap = min_jaccard / (1 + min_jaccard) - _SLACK
+    remaining, size = F.col("remaining"), F.col("size")
+    long_prefixes = materialize(
+        standings(members, ["set"], "rarity", F.max("bitmap").alias("bitmap"))
+        .withColumns({"size": F.col("group_rows"), "remaining": F.expr("group_rows - rows_above")})
+        .where(remaining >= size * (min_jaccard - _SLACK))
+        .select("rarity", "set", "size", "remaining", "bitmap")
+    )
+    short_prefixes = long_prefixes.where(remaining >= size * 2 * overlap)
+    buckets = materialize(short_prefixes.groupBy("rarity").count())
+    smaller = _side(short_prefixes, "a", "rarity").join(buckets, "rarity")
+    larger = _side(long_prefixes, "b", "rarity").join(buckets, "rarity")
     # Each bit in which two bitmaps differ proves a member that only one of the sets has.
-    apart = F.expr("greatest(bit_count(bitmap_a ^ bitmap_b), abs(size_a - size_b))")
-    allowed = F.expr("size_a + size_b") * ((1 - min_jaccard) / (1 + min_jaccard) + _SLACK)
-    sides = [_side(prefixes, side, "rarity", "audience") for side in "ab"]
-    candidates = (
-        tiled_join(*sides, "rarity", "audience")
-        .where((apart <= allowed) & F.expr("set_a < set_b"))
+    by_bitmaps = F.expr("(size_a + size_b - bit_count(bitmap_a ^ bitmap_b)) / 2")
+    shared_at_most = F.least("remaining_a", "remaining_b", by_bitmaps)
+    return (
+        tiled_join(smaller, larger, "rarity", "count")
+        .where(shared_at_most >= F.expr("size_a + size_b") * overlap)
+        .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
         .select("set_a", "set_b", "size_a", "size_b")
         .distinct()
     )
-    return (
-        _count_shared(candidates, members, "repo_name")
-        .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
-        .where(F.col("jaccard") >= min_jaccard)
-    )
 
 
 def _with_hubs(
@@ -189,10 +204,7 @@ def _linked_by_hubs(
     smallest give the highest index. So sets are compared and not repositories, and a set offers
     only its ``finalists``, of which there is one more than a repository can use.
     """
-    if min_shared > 1:
-        prefixes = members.where("username <> busiest")
-    else:
-        prefixes = members
+    prefixes = members.where("username <> busiest") if min_shared > 1 else members
     columns = prefixes.select("username", "reach", "set", "size")
     sides = [_side(columns, side, "username", "reach") for side in "ab"]
     candidates = tiled_join(*sides, "username", "reach").drop("username", "reach").distinct()

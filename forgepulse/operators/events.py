@@ -7,7 +7,7 @@ from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_bot
 from forgepulse.functions.aggregates import score_totals, sum_if
 from forgepulse.functions.scoring import tier_name, type_weight
-from forgepulse.months import STUDY_PERIOD, MonthRange
+from forgepulse.months import MonthRange
 from forgepulse.operators.scoring import (
     EVENT_COLUMNS,
     SCORED_COLUMNS,
@@ -28,20 +28,20 @@ def scored_events(
     spark: SparkSession,
     data_dir: str,
     *,
-    months: MonthRange = STUDY_PERIOD,
+    months: MonthRange | None = None,
     rules: ScoringRules | None = None,
 ) -> DataFrame:
     """One scored row per event on an AI repository, in time order.
 
-    The rules come from the folder's rule tables unless they are given, so the same job can score
-    any vocabulary.
+    Unless they are given, the shards are those of the study period and the rules come from the
+    folder's rule tables, so the same job can score any vocabulary.
     """
     data = Dataset(spark, data_dir)
-    return in_time_order(score_archive(data.archive(), rules or data.rules, months))
+    return in_time_order(score_archive(data.archive(), rules or data.rules, months or data.months))
 
 
 def scored_events_builtin(
-    spark: SparkSession, data_dir: str, *, months: MonthRange = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, *, months: MonthRange | None = None
 ) -> DataFrame:
     """The scored events under the built-in rules, for a folder that holds only the archive."""
     return scored_events(spark, data_dir, months=months, rules=BUILTIN_RULES)

@@ -14,9 +14,10 @@ from forgepulse.functions.calendar import dated_in
 from forgepulse.functions.literals import constant_rows
 from forgepulse.functions.matching import contains_any, contains_any_word, labels_in
 from forgepulse.functions.scoring import in_vocabulary, keywords_of
-from forgepulse.months import STUDY_PERIOD, MonthRange
+from forgepulse.months import MonthRange
 from forgepulse.plans.lineage import materialize, materialize_with
 from forgepulse.rules import Vocabulary
+from forgepulse.sources.rule_tables import vocabulary_rows
 
 SEPARATORS = "-_./"
 
@@ -40,11 +41,7 @@ def keyword_yield(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             sum_if(F.size("keywords") == 1, "event_count").alias("sole_event_count"),
         )
     )
-    listed = [
-        {"keyword": keyword, "topic": topic.name}
-        for topic in vocabulary.topics
-        for keyword in topic.keywords
-    ]
+    listed = vocabulary_rows(vocabulary)
     keywords = constant_rows(scored.sparkSession, listed, "keyword string, topic string")
     return keywords.join(hits, "keyword", "left").fillna(0)
 
@@ -138,9 +135,7 @@ def keyword_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return favoured_tokens(data.events(), data.vocabulary)
 
 
-def quarterly_adoption(
-    kept: DataFrame, vocabulary: Vocabulary, months: MonthRange = STUDY_PERIOD
-) -> DataFrame:
+def quarterly_adoption(kept: DataFrame, vocabulary: Vocabulary, months: MonthRange) -> DataFrame:
     """Active, new and cumulative people per keyword, from its first quarter to the last."""
     quarter = F.col("quarter")
     counts = (
@@ -176,7 +171,7 @@ def quarterly_adoption(
 def keyword_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technology's adoption by quarter, to see which are emerging and which are fading."""
     data = Dataset(spark, data_dir)
-    return quarterly_adoption(data.kept(), data.vocabulary)
+    return quarterly_adoption(data.kept(), data.vocabulary, data.months)
 
 
 def labelled_precision(labels: DataFrame, vocabulary: Vocabulary) -> DataFrame:

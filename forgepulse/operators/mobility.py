@@ -7,12 +7,12 @@ from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_person, by_user, hands_on, repo_owner
 from forgepulse.functions.calendar import dated_in, month_index, month_label
 from forgepulse.functions.scoring import tier_name
-from forgepulse.months import STUDY_PERIOD, MonthRange
+from forgepulse.months import MonthRange
 from forgepulse.operators.scoring import with_tier
 from forgepulse.rules import TierLadder
 
 
-def retention_by_cohort(kept: DataFrame, months: MonthRange = STUDY_PERIOD) -> DataFrame:
+def retention_by_cohort(kept: DataFrame, months: MonthRange) -> DataFrame:
     """Of the people first seen in each month, the share active in every later month."""
     active = (
         kept.where(by_person() & dated_in(months))
@@ -40,12 +40,11 @@ def retention_by_cohort(kept: DataFrame, months: MonthRange = STUDY_PERIOD) -> D
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many newcomers to AI projects are still active in each later month."""
-    return retention_by_cohort(Dataset(spark, data_dir).kept())
+    data = Dataset(spark, data_dir)
+    return retention_by_cohort(data.kept(), data.months)
 
 
-def yearly_tier_moves(
-    kept: DataFrame, ladder: TierLadder, months: MonthRange = STUDY_PERIOD
-) -> DataFrame:
+def yearly_tier_moves(kept: DataFrame, ladder: TierLadder, months: MonthRange) -> DataFrame:
     """Users by their highest tier in one calendar year of ``months`` and in the next.
 
     A year without events has the tier ``NONE``, so joining and leaving are moves too. ``share``
@@ -77,7 +76,7 @@ def yearly_tier_moves(
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users climb, fall, join and leave between tiers from one year to the next."""
     data = Dataset(spark, data_dir)
-    return yearly_tier_moves(data.kept(), data.ladder)
+    return yearly_tier_moves(data.kept(), data.ladder, data.months)
 
 
 def yearly_owner_moves(scored: DataFrame) -> DataFrame:

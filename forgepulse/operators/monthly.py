@@ -12,7 +12,7 @@ from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_person, by_user
 from forgepulse.functions.aggregates import sum_if
 from forgepulse.functions.calendar import dated_before, dated_in, month_index, month_label
-from forgepulse.months import STUDY_PERIOD, MonthRange
+from forgepulse.months import MonthRange
 from forgepulse.plans.ranking import top_per_group
 
 
@@ -46,7 +46,7 @@ def user_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_leaders(user_monthly_scores(spark, data_dir))
 
 
-def trailing_scores(scored: DataFrame, months: MonthRange = STUDY_PERIOD) -> DataFrame:
+def trailing_scores(scored: DataFrame, months: MonthRange) -> DataFrame:
     """Scores over the last 1, 3 and 12 months, for each month up to a year after any activity."""
     active = F.col("active")
     age = F.col("month") - active
@@ -71,10 +71,11 @@ def trailing_scores(scored: DataFrame, months: MonthRange = STUDY_PERIOD) -> Dat
 
 def user_rolling_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's trailing three-month and twelve-month score, idle months included."""
-    return trailing_scores(Dataset(spark, data_dir).scored())
+    data = Dataset(spark, data_dir)
+    return trailing_scores(data.scored(), data.months)
 
 
-def activity_streaks(kept: DataFrame, months: MonthRange = STUDY_PERIOD) -> DataFrame:
+def activity_streaks(kept: DataFrame, months: MonthRange) -> DataFrame:
     """Each user's runs of consecutive active months: their number, the longest and the current."""
     # Along a run, the month and its position among the user's months rise together.
     run = F.col("month") - F.row_number().over(Window.partitionBy("username").orderBy("month"))
@@ -98,12 +99,11 @@ def activity_streaks(kept: DataFrame, months: MonthRange = STUDY_PERIOD) -> Data
 
 def user_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's runs of active months, which tell sustained engagement from one-off activity."""
-    return activity_streaks(Dataset(spark, data_dir).kept())
+    data = Dataset(spark, data_dir)
+    return activity_streaks(data.kept(), data.months)
 
 
-def biggest_gains(
-    scored: DataFrame, recent: MonthRange = STUDY_PERIOD.latest(3), count: int = 100
-) -> DataFrame:
+def biggest_gains(scored: DataFrame, recent: MonthRange, count: int = 100) -> DataFrame:
     """The ``count`` people whose score grew most from the span before ``recent`` to ``recent``."""
     earlier = recent.shifted(-len(recent.shards))
     order = [F.desc("gain"), F.asc("username")]
@@ -126,4 +126,5 @@ def biggest_gains(
 
 def rising_talent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred people whose engagement grew most in the latest quarter."""
-    return biggest_gains(Dataset(spark, data_dir).scored())
+    data = Dataset(spark, data_dir)
+    return biggest_gains(data.scored(), data.months.latest(3))

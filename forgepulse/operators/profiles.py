@@ -14,7 +14,7 @@ from forgepulse.functions.activity import by_person, hands_on
 from forgepulse.functions.aggregates import score_totals, sums
 from forgepulse.functions.calendar import dated_before, dated_in
 from forgepulse.functions.scoring import tier_name
-from forgepulse.months import STUDY_PERIOD, MonthRange
+from forgepulse.months import MonthRange
 from forgepulse.plans.lineage import materialize
 from forgepulse.plans.periods import validity_periods
 from forgepulse.plans.timelines import totals_as_of
@@ -35,10 +35,7 @@ def latest_profiles(profiles: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def hireable_contributors(
-    scored: DataFrame,
-    profiles: DataFrame,
-    recent: MonthRange = STUDY_PERIOD.latest(12),
-    half_life_days: int = 180,
+    scored: DataFrame, profiles: DataFrame, recent: MonthRange, half_life_days: int = 180
 ) -> DataFrame:
     """Open, hireable people with hands-on work in ``recent``, as seen at the end of that range.
 
@@ -67,7 +64,7 @@ def hireable_contributors(
 def candidate_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sourcing list of hireable recent contributors, with a score that favours recent work."""
     data = Dataset(spark, data_dir)
-    return hireable_contributors(data.scored(), data.table("user_profiles"))
+    return hireable_contributors(data.scored(), data.table("user_profiles"), data.months.latest(12))
 
 
 def people_by_city(

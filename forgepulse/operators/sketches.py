@@ -59,12 +59,12 @@ def approx_active_users(
 ) -> DataFrame:
     """Estimated distinct users per topic by month, year and overall.
 
-    The monthly summaries are stored in ``output``, by default a scratch folder, and every figure
-    is answered from that table.
+    The monthly summaries are stored in the new folder ``output``, by default a scratch folder, and
+    every figure is answered from that table.
     """
     data = Dataset(spark, data_dir)
     output = output or scratch_folder(spark, "user-summaries")
-    summarise_users(data.kept(), data.vocabulary).write.parquet(output, mode="overwrite")
+    summarise_users(data.kept(), data.vocabulary).write.parquet(output)
     return users_by_period(spark.read.schema(USER_SUMMARY).parquet(output))
 
 

@@ -80,11 +80,12 @@ def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_by_user_topic(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ``score`` of each ``username`` in each ``topic_id`` in which they have an event."""
-    return (
-        per_topic(scored.where(by_user()), vocabulary)
-        .groupBy("username", "topic_id")
+    repos = (
+        scored.where(by_user())
+        .groupBy("username", "repo_name")
         .agg(F.sum("event_score").alias("score"))
     )
+    return per_topic(repos, vocabulary).groupBy("username", "topic_id").agg(*sums("score"))
 
 
 def specialisations(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -12,6 +12,7 @@ from forgepulse.functions.strict_json import with_json_object
 from forgepulse.months import MonthRange
 
 _LINE = "line string"
+_HUGE_GZIP_BYTES = 64 << 20
 _FIELDS = (
     "id string, type string, actor struct<id: bigint, login: string>, "
     "repo struct<id: bigint, name: string>, org struct<id: bigint, login: string>, "
@@ -22,7 +23,7 @@ _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 def read_dumps(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` and ``file_name`` of every line of the dumps at ``path``."""
-    return _with_file_name(spark.read.schema(_LINE).text(path, lineSep="\n"))
+    return _in_even_parts(spark.read.schema(_LINE).text(path, lineSep="\n"))
 
 
 def stream_dumps(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def stream_dumps(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = spark.readStream.schema(_LINE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_name(reader.text(path, lineSep="\n"))
+    return _in_even_parts(reader.text(path, lineSep="\n"))
 
 
 def parse_lines(lines: DataFrame, months: MonthRange | None = None) -> DataFrame:
@@ -89,8 +90,16 @@ def split_lines(
         parsed.unpersist()
 
 
-def _with_file_name(lines: DataFrame) -> DataFrame:
-    return lines.select("_metadata.file_name", "line")
+def _in_even_parts(lines: DataFrame) -> DataFrame:
+    """Name each line's file, and deal out the lines of very large gzip files.
+
+    Only one task can unpack such a file, but parsing is most of the work and can be shared. Both
+    branches select their files from the listing, so each file is still read once.
+    """
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    is_huge = name.endswith(".gz") & (size > _HUGE_GZIP_BYTES)
+    huge, ordinary = (lines.where(chosen).select(name, "line") for chosen in (is_huge, ~is_huge))
+    return ordinary.union(huge.hint("rebalance"))
 
 
 def _utc_clock_time(text: Column) -> Column:

@@ -13,23 +13,28 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Location(spark, path)
+        self._known = sum(name.endswith(".json") for name in self._folder.names())
 
     def records(self) -> list[dict[str, Any]]:
         """All records, oldest first."""
-        return [self._read(name) for name in self._names()]
+        return [self._read(number) for number in range(self._size())]
 
     def last(self) -> dict[str, Any]:
         """The newest record, empty if there is none."""
-        names = self._names()
-        return self._read(names[-1]) if names else {}
+        size = self._size()
+        return self._read(size - 1) if size else {}
 
     def append(self, **record: Any) -> None:
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
-        self._folder.child(f"{number:09d}.json").create_text(json.dumps(record))
+        self._file(self._size()).create_text(json.dumps(record))
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+    def _size(self) -> int:
+        """Looks only past the known records, so a long-running stream never lists them again."""
+        while self._file(self._known).exists():
+            self._known += 1
+        return self._known
 
-    def _read(self, name: str) -> dict[str, Any]:
-        return json.loads(self._folder.child(name).read_text())
+    def _file(self, number: int) -> Location:
+        return self._folder.child(f"{number:09d}.json")
+
+    def _read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._file(number).read_text())

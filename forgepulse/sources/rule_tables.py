@@ -1,4 +1,4 @@
-"""Turn hand-kept rule tables into rule values.
+"""Turn hand-kept rule tables into rule values, and back.
 
 Rules become constants of the query plan, so scoring needs neither a join nor a shuffle. That
 suits settings of a few hundred rows, and their size is checked before anything is collected.
@@ -49,6 +49,31 @@ def load_rules(
     )
 
 
+def rule_rows(rules: ScoringRules) -> dict[str, list[dict]]:
+    """The rows of the three tables from which :func:`load_rules` would load ``rules``."""
+    return {
+        "topic_keywords": vocabulary_rows(rules.vocabulary),
+        "tier_keywords": [
+            {"keyword": keyword, "tier": tier.name, "multiplier": tier.multiplier}
+            for tier in rules.ladder.tiers
+            for keyword in tier.keywords
+        ],
+        "event_weights": [
+            {"event_type": event_type, "weight": weight}
+            for event_type, weight in rules.weights.items()
+        ],
+    }
+
+
+def vocabulary_rows(vocabulary: Vocabulary) -> list[dict]:
+    """One row for each keyword of each topic."""
+    return [
+        {"keyword": keyword, "topic_id": topic.topic_id, "topic": topic.name}
+        for topic in vocabulary.topics
+        for keyword in topic.keywords
+    ]
+
+
 def _vocabulary(rows: Iterable[Row]) -> Vocabulary:
     return Vocabulary(tuple(Topic(*group) for group in _keywords_by(rows, "topic_id", "topic")))
 

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from forgepulse.definitions import with_shared_views
 from forgepulse.operators.scoring import flatten, score_archive
 from forgepulse.rules import BUILTIN_RULES, ScoringRules, Tier, TierLadder, Topic, Vocabulary
+from forgepulse.sources.rule_tables import rule_rows
 
 RULES = ScoringRules(
     vocabulary=Vocabulary(
@@ -150,24 +151,9 @@ def frame(spark: SparkSession, rows, *columns: str) -> DataFrame:
     return _to_spark(spark, data)
 
 
-def write_dataset(folder: Path, rules: ScoringRules = RULES, **tables: list[dict]) -> str:
+def write_dataset(folder: Path, **tables: list[dict]) -> str:
     """Write a full set of input tables: the rules, the given rows, and otherwise empty ones."""
-    contents = {
-        "event_weights": [
-            {"event_type": kind, "weight": weight} for kind, weight in rules.weights.items()
-        ],
-        "topic_keywords": [
-            {"keyword": keyword, "topic_id": topic.topic_id, "topic": topic.name}
-            for topic in rules.vocabulary.topics
-            for keyword in topic.keywords
-        ],
-        "tier_keywords": [
-            {"keyword": keyword, "tier": tier.name, "multiplier": tier.multiplier}
-            for tier in rules.ladder.tiers
-            for keyword in tier.keywords
-        ],
-        **tables,
-    }
+    contents = rule_rows(RULES) | tables
     folder.mkdir(parents=True, exist_ok=True)
     for name in _TABLES:
         pq.write_table(arrow_table(name, contents.get(name, [])), folder / f"{name}.parquet")

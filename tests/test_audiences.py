@@ -61,3 +61,10 @@ def test_two_people_on_every_repository_do_not_make_the_search_quadratic(spark):
         "string(id % 2) AS username", "string(id div 2) AS repo_name"
     )
     assert closest_audiences(links).where("jaccard = 1").count() == 50_000 * 5
+
+
+def test_a_crowd_on_the_same_three_repositories_is_not_paired_up(spark):
+    links = spark.range(500_000).selectExpr(
+        "string(id div 5) AS username", "if(id % 5 < 3, string(id % 5), 'own' || id) AS repo_name"
+    )
+    assert similar_people(links).isEmpty()

@@ -7,7 +7,7 @@ from forgepulse.cli import main
 from forgepulse.jobs.dashboard import open_dashboard
 from forgepulse.jobs.scored_store import open_store
 from forgepulse.jobs.talent_tables import TalentTables
-from tests.support import at, delivery, dump_line, event, rows, write_dataset
+from tests.support import archive, at, delivery, dump_line, event, rows, write_dataset
 
 
 def test_list_describes_every_report(capsys):
@@ -21,6 +21,18 @@ def test_a_report_is_saved_whole(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/hits").count() == 8
 
 
+def test_a_report_runs_on_saved_rules_for_any_months(spark, tmp_path):
+    events = [event(repo="x/vllm", time=time) for time in ("2026-03-01", "2026-06-01")]
+    archive(spark, events).write.partitionBy("shard").parquet(f"{tmp_path}/archive_events.parquet")
+    main(["save-rules", f"--data={tmp_path}"])
+    options = [f"--data={tmp_path}", "--months=202604-202607", f"--save={tmp_path}/out"]
+    main(["report", "user_rolling_scores", *options])
+    assert sorted(rows(spark.read.parquet(f"{tmp_path}/out"))) == [
+        ("ana", "2026-06", 50.0, 50.0, 50.0),
+        ("ana", "2026-07", 0.0, 50.0, 50.0),
+    ]
+
+
 def test_an_invalid_month_range_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["monthly-run", "--dumps", "a", "--output", "b", "--months", "202403-202401"])

@@ -10,8 +10,9 @@ from forgepulse import STUDY_PERIOD, Dataset, MonthRange
 from forgepulse.jobs.ingest import Quarantine, ingest_dumps
 from forgepulse.jobs.monthly_run import run_monthly_scoring
 from forgepulse.operators.scoring import EVENT_COLUMNS, flatten
+from forgepulse.session import temporary_settings
 from forgepulse.sources.archive import read_archive
-from forgepulse.sources.dumps import accepted, parse_lines
+from forgepulse.sources.dumps import accepted, parse_lines, read_dumps
 from tests.support import RULES, ask, at, bag, dump_line, files_in, rows, stopping_at
 
 CUT_OFF = '{"type":"PushEvent","actor":'
@@ -53,6 +54,16 @@ def test_every_line_reaches_the_archive_or_the_quarantine(spark, dumps, tmp_path
     ]
 
 
+def test_the_lines_of_a_huge_gzip_file_are_shared_among_tasks(spark, dumps, monkeypatch):
+    numbers = [str(number) for number in range(5000)]
+    (dumps / "huge.json.gz").write_bytes(gzip.compress("\n".join(numbers).encode()))
+    monkeypatch.setattr("forgepulse.sources.dumps._HUGE_GZIP_BYTES", 1000)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = rows(read_dumps(spark, str(dumps)).selectExpr("*", "spark_partition_id()"))
+    assert len(lines) == 5000 + 6
+    assert len({task for name, _, task in lines if name == "huge.json.gz"}) == 8
+
+
 def test_a_rerun_replaces_its_months_and_rejects_and_nothing_else(spark, dumps, tmp_path):
     places = (str(dumps), f"{tmp_path}/archive", f"{tmp_path}/bad")
     ingest_dumps(spark, *places)

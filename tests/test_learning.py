@@ -106,7 +106,8 @@ def test_lapse_facts_are_exact_and_later_events_do_not_leak(spark, awkward_dir,
                   GROUP BY username HAVING recent > 0"""
     assert bag(result, "username", "recent_events", "lapsed") == Counter(ask(awkward_dir, expected))
     past = Dataset(spark, awkward_dir).kept().where(dated_before(date(2026, 1, 1)))
-    blind = dict(rows(predict_lapses(past, str(tmp_path / "m")), "username", "probability"))
+    again = predict_lapses(past, MonthRange("202601", "202603"), str(tmp_path / "model"))
+    blind = dict(rows(again, "username", "probability"))
     assert dict(rows(result, "username", "probability")) == pytest.approx(blind, abs=1e-5)
 
 
@@ -152,7 +153,7 @@ def test_everyone_gets_ten_new_repositories_or_all_that_are_left(spark, awkward_
         assert sorted(offers) == list(range(1, min(10, len(everything - known)) + 1))
         assert len(set(offers.values()) & (everything - known)) == len(offers)
     past = Dataset(spark, awkward_dir).kept().where(dated_before(date(2025, 10, 1)))
-    assert bag(recommend_repos(past, RULES.vocabulary)) == Counter(result)
+    assert bag(recommend_repos(past, RULES.vocabulary, date(2025, 10, 1))) == Counter(result)
 
 
 def test_forecast_keeps_up_with_the_last_quarters_mean(spark, large_dir):
