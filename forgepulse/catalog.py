@@ -13,7 +13,6 @@ from forgepulse.learning import (
 )
 from forgepulse.operators import (
     archive_health,
-    audiences,
     drafts,
     events,
     keywords,
@@ -22,7 +21,9 @@ from forgepulse.operators import (
     monthly,
     profiles,
     pull_requests,
+    related_repos,
     repos,
+    similar_people,
     sketches,
     skill_levels,
     skill_sets,
@@ -92,7 +93,7 @@ REPORTS_BY_SUBJECT = {
         repos.repo_name_history,
         repos.engagement_funnel,
         repos.star_bursts,
-        audiences.related_repos,
+        related_repos.related_repos,
     ),
     "Vocabulary upkeep": (
         keywords.keyword_hits,
@@ -118,7 +119,7 @@ REPORTS_BY_SUBJECT = {
         forks.fork_lineage,
         forks.fork_family_scores,
         affinity.ai_affinity_spread,
-        audiences.approx_similar_users,
+        similar_people.approx_similar_users,
     ),
     "Models": (
         automation.automation_classifier,

@@ -1,9 +1,9 @@
 """Tight groups in the code review network, found by merging for modularity.
 
-Everyone starts alone. On each level every group picks the neighbouring group to which it is most
-strongly tied for that group's size, provided that the two are tied more strongly than chance would
-have it. The picks are merged and the graph is contracted, until modularity stops rising. Groups
-only ever merge along edges, so each is connected, and ties go by hash, so results repeat.
+Everyone starts alone. On each level every group picks the neighbouring group whose edges to it
+exceed what chance would give by the most standard deviations. The picks are merged and the graph is
+contracted, until modularity stops rising. Groups only ever merge along edges, so each is connected,
+and ties go by hash, so results repeat.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,8 @@ from forgepulse.graph.edges import both_ways, code_reviews, relabel, undirected
 from forgepulse.graph.trees import find_roots
 from forgepulse.plans.lineage import materialize, materialize_with
 
+_MIN_GAIN = 1e-4
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -56,7 +58,7 @@ def find_communities(edges: DataFrame) -> DataFrame:
     while (merges := _pick_merges(level)) is not None:
         contracted = undirected(relabel(level.edges, merges, "source", "target"))
         coarser = _Level.of(contracted.groupBy("source", "target").agg(*sums("weight")))
-        if coarser.modularity <= level.modularity:
+        if coarser.modularity < level.modularity + _MIN_GAIN:
             break
         level, members = coarser, relabel(members, merges, "part")
     members = materialize(members)
@@ -72,22 +74,24 @@ def developer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pick_merges(level: _Level) -> DataFrame | None:
     """The new ``label`` of each group that merges, or nothing if no merge would pay."""
-    picks, measured = materialize_with(
-        both_ways(
-            level.edges.where("source <> target")
-            .join(level.groups.selectExpr("node AS source", "double(volume) AS near"), "source")
-            .join(level.groups.selectExpr("node AS target", "double(volume) AS far"), "target")
-            .selectExpr(
-                "source",
-                "target",
-                f"weight / near * {level.total_volume} / far AS lift",
-                "xxhash64(source, target) AS lot",
-            )
-            .where("lift > 1")
+    ties = (
+        level.edges.where("source <> target")
+        .join(level.groups.selectExpr("node AS source", "volume AS near"), "source")
+        .join(level.groups.selectExpr("node AS target", "volume AS far"), "target")
+        .withColumn("by_chance", F.expr("double(near) * far") / level.total_volume)
+        .where("weight > by_chance")
+        .selectExpr(
+            "source",
+            "target",
+            "(weight - by_chance) / sqrt(by_chance) AS surprise",
+            "xxhash64(source, target) AS lot",
         )
+    )
+    picks, measured = materialize_with(
+        both_ways(ties)
         .groupBy("source")
-        .agg(F.max_by("target", F.struct("lift", "lot", "target")).alias("target"))
-        # Both ends rate an edge alike, so picks form trees but for pairs that pick each other.
+        .agg(F.max_by("target", F.struct("surprise", "lot", "target")).alias("target"))
+        # Both ends rate an edge alike, so picks form trees once each mutual pick is made one-way.
         .groupBy(F.least("source", "target"), F.greatest("source", "target"))
         .agg(F.max("source").alias("node"), F.min("target").alias("parent"))
         .select("node", "parent"),

@@ -21,22 +21,30 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     One breadth-first search runs from all seeds at once and steps from people to repositories
     and back, so a repository's contributors are never paired up. A level can only touch the
-    levels next to it, so the one before is all that has to be excluded. Ties go to the first login.
+    levels next to it, so only the last two have to be excluded. Ties go to the first login.
     """
-    people = materialize(seeds.selectExpr("username", "username AS seed").distinct())
-    repos = links.select("repo_name").limit(0)
-    reached = people.withColumn("hops", F.lit(0))
+    level = materialize(seeds.selectExpr("username", "username AS seed", "0 AS hops").distinct())
+    reached = last_two = level
     with (
         repeated_join(links, "username") as to_repos,
         repeated_join(links, "repo_name") as to_people,
     ):
         for hops in count(1):
-            repos, found = _next_level(to_repos(people), "repo_name", before=repos)
-            if found:
-                people, found = _next_level(to_people(repos), "username", before=people)
-            if not found:
+            repos = to_repos(level).groupBy("repo_name").agg(F.min("seed").alias("seed"))
+            # Known people keep their lower distance here, which tells them from the new ones.
+            newcomers, measured = materialize_with(
+                to_people(repos)
+                .select("username", "seed", F.lit(hops).alias("hops"))
+                .unionByName(last_two)
+                .groupBy("username")
+                .agg(F.min("seed").alias("seed"), F.min("hops").alias("hops"))
+                .where(F.col("hops") == hops),
+                found=F.count("*"),
+            )
+            if not measured["found"]:
                 return reached
-            reached = reached.unionByName(people.withColumn("hops", F.lit(hops)))
+            level, last_two = newcomers, level.unionByName(newcomers)
+            reached = reached.unionByName(newcomers)
             if hops % _LEVELS_PER_UNION == 0:
                 reached = materialize(reached)
 
@@ -57,9 +65,3 @@ def elite_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many introductions separate each contributor from someone on a top-tier repository."""
     data = Dataset(spark, data_dir)
     return distance_to_keywords(contributions(data.events()), data.ladder.keywords_of(ELITE_TIER))
-
-
-def _next_level(touched: DataFrame, key: str, before: DataFrame) -> tuple[DataFrame, int]:
-    level = touched.groupBy(key).agg(F.min("seed").alias("seed")).join(before, key, "left_anti")
-    stored, measured = materialize_with(level, size=F.count("*"))
-    return stored, measured["size"]

@@ -7,10 +7,15 @@ from forgepulse.functions.activity import BOT_SUFFIX, FORK, REVIEW, by_person, h
 from forgepulse.functions.strict_json import with_json_object
 
 
+def visits(events: DataFrame) -> DataFrame:
+    """The *links*: each person and repository that have an event together, once."""
+    linking = events.where(by_person() & F.col("repo_name").isNotNull())
+    return linking.select("username", "repo_name").distinct()
+
+
 def contributions(events: DataFrame) -> DataFrame:
-    """Each person and repository joined by hands-on work, once."""
-    work = events.where(by_person() & hands_on() & F.col("repo_name").isNotNull())
-    return work.select("username", "repo_name").distinct()
+    """The links that come from hands-on work."""
+    return visits(events.where(hands_on()))
 
 
 def code_reviews(events: DataFrame) -> DataFrame:

@@ -40,15 +40,7 @@ def recommend_repos(
         .groupBy("username", "repo_name")
         .agg(F.min("created_at").alias("arrived_at"))
     )
-    age = F.datediff(F.lit(as_of), F.to_date("arrived_at"))
-    # Whole millionths add up exactly, so equal repositories tie the same way on every run.
-    popularity = F.sum(F.ceil(F.pow(0.5, age / half_life_days) * 1e6))
-    repos = history.groupBy("repo_name").agg(popularity.alias("popularity"))
-    places = number_rows(
-        _on_shelves(repos, vocabulary).withColumn("obscurity", -F.col("popularity")),
-        [*_SHELF, "obscurity", "repo_name"],
-        "place",
-    )
+    places = _stock_shelves(history, vocabulary, as_of, half_life_days)
     shelves = materialize(
         places.groupBy(*_SHELF).agg(
             F.min("place").alias("front"),
@@ -56,17 +48,21 @@ def recommend_repos(
             F.sum("popularity").alias("shelf_popularity"),
         )
     )
-    interests = materialize(_on_shelves(history, vocabulary).groupBy("username", *_SHELF).count())
-    appeal = constant_map(_kind_shares(history, vocabulary), "string", "double")[F.col("kind")]
+    interests = materialize(
+        _on_shelves(history, vocabulary)
+        .groupBy("username", *_SHELF)
+        .agg(F.count("*").alias("known"))
+    )
+    kind_share = constant_map(_kind_shares(history, vocabulary), "string", "double")[F.col("kind")]
     candidates = (
         interests.join(shelves, _SHELF)
-        .where("count <= back - front")
+        .where("front + known <= back")
         .select(
             "username",
-            (appeal * F.col("count") / F.col("shelf_popularity")).alias("appeal"),
+            (kind_share * F.col("known") / F.col("shelf_popularity")).alias("appeal"),
             "front",
-            # The person may know ``count`` of the shelf's repositories, so look that much further.
-            F.least("back", F.expr("front + count") + (count - 1)).alias("back"),
+            # The repositories that the person knows may all be at the front, so look past them.
+            F.least("back", F.expr("front + known") + (count - 1)).alias("back"),
         )
         .transform(_each_place)
         .join(places.select("place", "repo_name", "popularity"), "place")
@@ -84,6 +80,18 @@ def repo_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_repos(data.kept(), data.vocabulary, data.months.latest(6).start)
 
 
+def _stock_shelves(
+    history: DataFrame, vocabulary: Vocabulary, as_of: date, half_life_days: int
+) -> DataFrame:
+    """Give each repository a ``place`` on its shelves: consecutive, the most popular in front."""
+    age = F.datediff(F.lit(as_of), F.to_date("arrived_at"))
+    # Whole millionths add up exactly, so equal repositories tie the same way on every run.
+    popularity = F.sum(F.floor(F.pow(0.5, age / half_life_days) * 1e6) + 1).alias("popularity")
+    stock = _on_shelves(history.groupBy("repo_name").agg(popularity), vocabulary)
+    order = [*_SHELF, F.desc("popularity"), "repo_name"]
+    return number_rows(stock, order, "place")
+
+
 def _on_shelves(repos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Repeat each row for every ``kind`` and ``shelf`` on which its repository stands."""
 

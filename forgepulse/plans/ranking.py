@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from forgepulse.functions.literals import constant
 from forgepulse.plans.lineage import materialize
 
+Order = Sequence[Column | str]
+
 # A band holds the values that lie within about 0.4% of each other.
 _BANDS_PER_LOG_UNIT = 256
 # ``monotonically_increasing_id`` counts a partition's rows in its lowest 33 bits.
 _ROW_BITS = 33
 
 
-def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence, count: int) -> DataFrame:
+def top_per_group(frame: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group in ``order``, with their ``rank`` from 1.
 
     Spark applies the limit before the shuffle too, so a task sends ``count`` rows per group.
@@ -78,8 +80,8 @@ def median_of_standings(value: str) -> Column:
     return (value_at(F.floor(middle)) + value_at(F.ceil(middle))) / 2
 
 
-def sort_globally(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls first, reading ``frame`` once and spreading ties over tasks.
+def sort_globally(frame: DataFrame, order: Order) -> DataFrame:
+    """Sort all rows, reading ``frame`` once and spreading ties over tasks.
 
     A range sort runs its input twice, the first time to sample it. Passing each input partition
     through a plain shuffle lets both passes read the surviving rows instead of repeating a costly
@@ -93,7 +95,7 @@ def sort_globally(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Put a first column ``name`` that counts the rows from 1 in ``order``, without gaps.
 
     Each sorted range numbers its own rows. Only the size of each range is collected, to shift

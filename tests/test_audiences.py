@@ -6,7 +6,8 @@ from random import Random
 
 import pytest
 
-from forgepulse.operators.audiences import closest_audiences, similar_people
+from forgepulse.operators.related_repos import closest_audiences
+from forgepulse.operators.similar_people import similar_people
 from tests.support import bag, frame
 
 
