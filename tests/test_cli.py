@@ -1,5 +1,8 @@
 """The commands, used one after another as an operator would."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from forgepulse.catalog import REPORTS
@@ -16,6 +19,11 @@ def test_list_describes_every_report(capsys):
     assert listed == list(REPORTS)
 
 
+def test_the_documentation_lists_every_report():
+    text = (Path(__file__).parent.parent / "REPORTS.md").read_text()
+    assert re.findall(r"^\| \[`(\w+)`\]", text, re.MULTILINE) == list(REPORTS)
+
+
 def test_a_report_is_saved_whole(spark, awkward_dir, tmp_path):
     main(["report", "keyword_hits", "--data", awkward_dir, "--save", f"{tmp_path}/hits"])
     assert spark.read.parquet(f"{tmp_path}/hits").count() == 8
