@@ -2,9 +2,8 @@
 
 Of the deliveries for an event id, the one with the highest ``delivery_id`` wins. It takes the
 place of every archive row with that id, in whichever shard, or only removes them if it is a
-withdrawal. Merged rows carry their ``delivery_id``, so a delivery is never applied twice and an
-older one never undoes a newer correction. A withdrawal leaves no row behind, so it only holds
-against deliveries that are merged with it or before it.
+withdrawal. Merged rows carry their ``delivery_id`` and withdrawals are remembered by their ids, so
+deliveries can be merged in any order, in any number of runs, and more than once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,9 @@ from pyspark.sql import functions as F
 from forgepulse.plans.lineage import materialize, release
 from forgepulse.plans.ranking import top_per_group
 from forgepulse.sources import schemas
-from forgepulse.sources.tables import PartitionedTable
+from forgepulse.sources.tables import PartitionedTable, VersionedTable
+
+_WITHDRAWALS = "event_id bigint, delivery_id bigint"
 
 
 def open_archive(spark: SparkSession, path: str) -> PartitionedTable:
@@ -31,23 +32,38 @@ def merge_deliveries(archive: PartitionedTable, deliveries: DataFrame) -> list[s
 
     Finding those shards reads only the archive's id columns. No other shard is written.
     """
+    if not archive.exists():
+        raise FileNotFoundError(f"there is no archive to merge into at {archive.path}")
     archive.recover()
-    winners = materialize(winning_deliveries(deliveries))
+    withdrawals = VersionedTable(archive.spark, f"{archive.path}/_withdrawals", _WITHDRAWALS)
+    remembered = withdrawals.read().withColumn("withdrawn", F.lit(True))
+    winners = materialize(
+        winning_deliveries(deliveries.unionByName(remembered, allowMissingColumns=True))
+    )
     found = materialize(
         archive.read()
         .selectExpr("event_id", "shard", "delivery_id AS stored_delivery")
         .join(winners.select("event_id", "delivery_id"), "event_id")
         .selectExpr("event_id", "shard", "stored_delivery >= delivery_id AS is_current")
     )
-    settled = found.where("is_current")
-    outdated = found.distinct().join(settled, "event_id", "left_anti")
-    incoming = winners.where("NOT withdrawn").join(settled, "event_id", "left_anti")
+    current = found.where("is_current")
+    outdated = found.distinct().join(current, "event_id", "left_anti")
+    in_force = winners.join(current, "event_id", "left_anti")
+    _remember(withdrawals, in_force.where("withdrawn"))
+    incoming = in_force.where("NOT withdrawn")
     changed = outdated.select("shard").union(incoming.select("shard")).distinct()
     shards = sorted(row.shard for row in changed.collect())
     if shards:
-        stale_ids = materialize(outdated.select("event_id").distinct())
+        stale_ids = materialize(outdated.select("event_id"))
         staying = archive.read(shards).join(stale_ids, "event_id", "left_anti")
         archive.rewrite(staying.unionByName(incoming.select(staying.columns)), shards)
         release(stale_ids)
     release(winners, found)
     return shards
+
+
+def _remember(table: VersionedTable, withdrawals: DataFrame) -> None:
+    """Make ``withdrawals`` the content of ``table``, unless they already are."""
+    digest = withdrawals.agg(F.bit_xor(F.xxhash64("delivery_id"))).first()[0]
+    if digest != table.details().get("digest"):
+        table.publish(withdrawals, digest=digest)

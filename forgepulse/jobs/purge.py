@@ -19,6 +19,8 @@ def purge_logins(store: PartitionedTable, logins: DataFrame) -> DataFrame:
 
     Returns, per shard, the rows removed and the rows and score that the store then holds.
     """
+    if not store.exists():
+        raise FileNotFoundError(f"there is no store to purge at {store.path}")
     store.recover()
     logins = materialize(logins)
     removed = store.read().join(logins, "username", "left_semi").groupBy("shard").count().collect()

@@ -47,12 +47,14 @@ class UserTable:
             return []
         step = str(len(steps))
         known = self._pairs.read([str(earlier) for earlier in range(len(steps))])
-        pairs = materialize(self._pair_totals(archive, new).join(known, _PAIR, "left"))
-        self._pairs.replace(pairs.where("step IS NULL").withColumn("step", F.lit(step)), [step])
-        changes = pairs.withColumn("repo_count", F.expr("bigint(step IS NULL)"))
-        current = self.read()
+        pairs = materialize(self._pair_totals(archive, new))
+        unseen = pairs.join(known, _PAIR, "left_anti")
+        self._pairs.replace(unseen.withColumn("step", F.lit(step)), [step])
+        new_repos = self._pairs.read([step]).selectExpr("username", "1L AS repo_count")
         totals = (
-            current.unionByName(changes.select(current.columns))
+            self.read()
+            .unionByName(pairs, allowMissingColumns=True)
+            .unionByName(new_repos, allowMissingColumns=True)
             .groupBy("username")
             .agg(
                 *sums("total_score", "event_count", "repo_count"),

@@ -11,9 +11,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most this many keys can each hold more than one such part of a table.
+# A key is hot from a thousandth of the rows on, so no more than this many are ever collected.
 _MAX_HOT_KEYS = 1000
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 50_000
 _ROWS_PER_TILE = 500
 
 
@@ -28,10 +28,10 @@ def repeated_join(
     each. ``links`` should be materialized: lost cache blocks are rebuilt from it.
     """
     total = links.count()
-    partitions = max(1, min(_shuffle_partitions(links), total // rows_per_task))
+    partitions = min(_shuffle_partitions(links), total // rows_per_task + 2)
     hot_rows = max(rows_per_task, total // _MAX_HOT_KEYS)
     lanes = F.lit(1)
-    if partitions > 1:
+    if total > hot_rows:
         hot = links.groupBy(key).count().where(F.col("count") > hot_rows).collect()
         lanes = F.when(F.col(key).isin([row[key] for row in hot]), partitions).otherwise(1)
     salted = (

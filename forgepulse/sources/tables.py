@@ -23,6 +23,9 @@ class _Table:
         self.schema = schema
         self._empty = no_rows(spark, schema)
 
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._empty.columns)
 
@@ -50,7 +53,7 @@ class PartitionedTable(_Table):
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""
-        if not Location(self.spark, self.path).exists():
+        if not self.exists():
             return self._empty
         table = self._conformed(self.spark.read.schema(self.schema).parquet(self.path))
         return table if partitions is None else table.where(F.col(self.column).isin(*partitions))
@@ -142,7 +145,7 @@ class BatchTable(_Table):
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        if not Location(self.spark, self.path).exists():
+        if not self.exists():
             return self._empty
         stored = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
         return self._conformed(stored)

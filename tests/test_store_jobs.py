@@ -113,6 +113,16 @@ def test_merge_inserts_moves_and_deletes_and_then_has_nothing_to_do(spark, store
     assert files_in(stored_archive.path) == merged
 
 
+def test_a_withdrawal_holds_against_an_older_delivery_in_a_later_merge(spark, stored_archive):
+    def is_stored_after(sent: dict) -> bool:
+        merge_deliveries(stored_archive, table(spark, "event_deliveries", [sent]))
+        return not stored_archive.read().where("event_id = 1").isEmpty()
+
+    assert not is_stored_after(delivery(5, EVENTS[0], withdrawn=True))
+    assert not is_stored_after(delivery(4, EVENTS[0]))
+    assert is_stored_after(delivery(6, EVENTS[0]))
+
+
 def test_a_merge_that_stops_while_swapping_shards_loses_no_row(spark, stored_archive):
     deliveries = table(spark, "event_deliveries", DELIVERIES)
     with stopping_at("forgepulse.sources.tables.PartitionedTable.replace"):
@@ -145,6 +155,13 @@ def test_purge_erases_closed_accounts_from_the_files(spark, store):
     assert files_in(store.path) == purged and january(store) == untouched
 
 
+def test_a_mistyped_path_is_not_reported_as_purged_or_merged(spark, store):
+    with pytest.raises(FileNotFoundError):
+        purge_logins(store, closed_logins(table(spark, "user_profiles", [])))
+    with pytest.raises(FileNotFoundError):
+        merge_deliveries(open_archive(spark, store.path), table(spark, "event_deliveries", []))
+
+
 def test_user_table_applies_each_shard_once_even_after_a_stop(spark, tmp_path):
     users = UserTable(spark, str(tmp_path), RULES)
     users.apply(archive(spark, EVENTS), ["202401", "202402"])

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from forgepulse import streaming
-from tests.support import RULES, arrow_table, at, bag, dump_line, event, files_in, rows
+from tests.support import RULES, archive, arrow_table, at, bag, dump_line, event, files_in, rows
 
 
 @pytest.fixture
@@ -16,16 +16,9 @@ def new_job(spark, tmp_path):
     return lambda kind, **more: kind(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", RULES, **more)
 
 
-def deliver(job, *events: dict) -> None:
-    """Put a file into the inbox, under a hidden name until it is complete."""
-    draft = Path(job.inbox, ".draft")
-    pq.write_table(arrow_table("archive_events", events), draft)
-    draft.rename(draft.with_name(f"{uuid.uuid4()}.parquet"))
-
-
 def feed(job, *events: dict) -> None:
     """Deliver one file, and start the job afresh for it."""
-    deliver(job, *events)
+    pq.write_table(arrow_table("archive_events", events), f"{job.inbox}/{uuid.uuid4()}.parquet")
     job.catch_up()
 
 
@@ -144,11 +137,13 @@ def test_a_closed_month_never_changes(new_job):
     assert sorted(rows(job.late_events.read(), "username")) == [("late",), ("resent",)]
 
 
-def test_a_running_job_takes_up_new_files_and_leaves_the_session_as_it_was(spark, new_job):
+def test_a_running_job_takes_up_a_shard_folder_and_leaves_the_session_alone(spark, new_job):
     job, before = new_job(streaming.DistinctEvents), spark.conf.getAll
+    shard = Path(job.inbox).with_name("finished")
+    archive(spark, [event()]).drop("shard").write.parquet(str(shard))
     query = job.start("100 milliseconds")
     try:
-        deliver(job, event())
+        shard.rename(Path(job.inbox, "shard=202402"))
         query.processAllAvailable()
     finally:
         query.stop()
