@@ -1,6 +1,7 @@
 """Run a report, a batch job or a stream from the command line."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,8 @@ _SHOWN_SHARDS = 240
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     if args.command == "list":
         _list_reports()
     else:

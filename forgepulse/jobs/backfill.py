@@ -1,5 +1,6 @@
 """Score years of archive into the store in steps, so that a stop costs one step at most."""
 
+import logging
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,15 @@ from forgepulse.sources.tables import PartitionedTable
 
 _RECORD = "shard string, source_rows bigint, scored_rows bigint"
 
+_log = logging.getLogger(__name__)
+
 
 class Backfill:
-    """Fills a scored store, and records each shard's row counts once its files are complete."""
+    """Fills a scored store, and records each shard's row counts once its files are complete.
+
+    The record describes the store as the backfill left it. A later refresh or purge changes the
+    counts, so extend a store that is in use by a backfill of the new months only.
+    """
 
     def __init__(
         self, store: PartitionedTable, rules: ScoringRules, months: MonthRange = STUDY_PERIOD
@@ -49,6 +56,7 @@ class Backfill:
                     for shard in shards
                 },
             )
+            _log.info("stored %d events of shards %s to %s", written, shards[0], shards[-1])
 
     def audit(self) -> DataFrame:
         """Rows read, rows stored and score per shard, after checking them against the record."""

@@ -1,5 +1,7 @@
 """One restartable run from raw dumps to monthly engagement scores per user."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.jobs.ingest import ingest_dumps
@@ -17,6 +19,8 @@ _MONTHLY = (
     "username string, month string, total_score double, event_count bigint, repo_count bigint"
 )
 
+_log = logging.getLogger(__name__)
+
 
 def run_monthly_scoring(
     spark: SparkSession,
@@ -50,11 +54,14 @@ def run_monthly_scoring(
     inputs = [dumps, settings, settings]
     ledger = Ledger(spark, f"{output}/_stages")
     for position, stage in enumerate(STAGES[: STAGES.index(until) + 1]):
-        if ledger.last().get("finished", [])[: position + 1] != inputs[: position + 1]:
-            # Whatever this stage and the later ones made before is void from here on.
-            ledger.append(finished=inputs[:position])
-            actions[stage]()
-            ledger.append(finished=inputs[: position + 1])
+        if ledger.last().get("finished", [])[: position + 1] == inputs[: position + 1]:
+            _log.info("stage %s is up to date", stage)
+            continue
+        # Whatever this stage and the later ones made before is void from here on.
+        ledger.append(finished=inputs[:position])
+        actions[stage]()
+        ledger.append(finished=inputs[: position + 1])
+        _log.info("stage %s finished", stage)
     return monthly.read(months.labels)
 
 
