@@ -20,7 +20,7 @@ _ROW_BITS = 33
 def top_per_group(frame: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group in ``order``, with their ``rank`` from 1.
 
-    Spark applies the limit before the shuffle too, so a task sends ``count`` rows per group.
+    Spark applies a limit of up to 1,000 before the shuffle too, so a hot group is cut down early.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)
