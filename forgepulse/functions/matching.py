@@ -37,8 +37,8 @@ def scan_for_any(text: Column, keywords: Collection[str]) -> Column:
     """:func:`contains_any` for a filter that sees the whole archive.
 
     A large vocabulary that starts with nearly every letter defeats the guard. Arrow's automaton
-    takes the same time whatever the keywords are, and beats the JVM on such a vocabulary about
-    eight times over, transfer included. All other vocabularies stay in generated JVM code.
+    takes the same time whatever the keywords are, and beats the JVM on such a vocabulary
+    several times over, transfer included. All other vocabularies stay in generated JVM code.
     """
     if len(keywords) <= _FEW_KEYWORDS or _guard_pass_rate(keywords) < 0.5:
         return contains_any(text, keywords)

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.session import shuffle_partitions
+
 # A key is hot from a thousandth of the rows on, so no more than this many are ever collected.
 _MAX_HOT_KEYS = 1000
 _ROWS_PER_TASK = 50_000
@@ -28,7 +30,7 @@ def repeated_join(
     each. ``links`` should be materialized: lost cache blocks are rebuilt from it.
     """
     total = links.count()
-    partitions = min(_shuffle_partitions(links), total // rows_per_task + 2)
+    partitions = min(shuffle_partitions(links.sparkSession), total // rows_per_task + 2)
     hot_rows = max(rows_per_task, total // _MAX_HOT_KEYS)
     lanes = F.lit(1)
     if total > hot_rows:
@@ -51,7 +53,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFr
 
     The column ``size``, equal on both sides, is about the number of left rows with that key.
     """
-    partitions = _shuffle_partitions(left)
+    partitions = shuffle_partitions(left.sparkSession)
     lanes = F.least(F.ceil(F.col(size) / _ROWS_PER_TILE), F.lit(partitions)).cast("int")
     # A fixed number of partitions, since adaptive execution would merge them by their small input.
     tiles = _dealt_over(left, lanes).repartition(partitions, key, "_lane")
@@ -66,7 +68,3 @@ def _dealt_over(frame: DataFrame, lanes: Column) -> DataFrame:
 
 def _copied_to(frame: DataFrame, lanes: Column) -> DataFrame:
     return frame.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

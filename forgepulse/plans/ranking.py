@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.literals import constant
 from forgepulse.plans.lineage import materialize
+from forgepulse.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -89,7 +90,7 @@ def sort_globally(frame: DataFrame, order: Order) -> DataFrame:
     """
     return (
         frame.withColumn("_origin", F.spark_partition_id())
-        .repartition("_origin")
+        .repartitionById(shuffle_partitions(frame.sparkSession), "_origin")
         .orderBy(*order, "_origin")
         .drop("_origin")
     )
