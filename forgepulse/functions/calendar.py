@@ -25,8 +25,9 @@ def month_index(time: Column | str) -> Column:
 
 
 def shard_index(shard: Column | str) -> Column:
-    """Index of a month written ``yyyyMM``."""
-    return F.substring(shard, 1, 4).cast("int") * 12 + F.substring(shard, 5, 2).cast("int") - 1
+    """Index of a month written ``yyyyMM``; null if the text is no such thing."""
+    year, month = (F.substring(shard, *part).try_cast("int") for part in ((1, 4), (5, 2)))
+    return year * 12 + month - 1
 
 
 def month_label(index: Column, separator: str = "-") -> Column:

@@ -9,6 +9,7 @@ deliveries can be merged in any order, in any number of runs, and more than once
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.plans.joins import hot_keys, salted_join
 from forgepulse.plans.lineage import materialize, release
 from forgepulse.plans.ranking import top_per_group
 from forgepulse.sources import schemas
@@ -40,13 +41,12 @@ def merge_deliveries(archive: PartitionedTable, deliveries: DataFrame) -> list[s
     winners = materialize(
         winning_deliveries(deliveries.unionByName(remembered, allowMissingColumns=True))
     )
+    stored = archive.read().selectExpr("event_id", "shard", "delivery_id AS stored_delivery")
+    hot = hot_keys(stored, "event_id", stored.count())
     found = materialize(
-        archive.read()
-        .selectExpr("event_id", "shard", "delivery_id AS stored_delivery")
-        .join(winners.select("event_id", "delivery_id"), "event_id")
-        .selectExpr("event_id", "shard", "stored_delivery >= delivery_id AS is_current")
+        salted_join(stored, winners.select("event_id", "delivery_id"), "event_id", hot, "inner")
     )
-    current = found.where("is_current")
+    current = found.where("stored_delivery >= delivery_id")
     outdated = found.distinct().join(current, "event_id", "left_anti")
     in_force = winners.join(current, "event_id", "left_anti")
     _remember(withdrawals, in_force.where("withdrawn"))
@@ -55,7 +55,7 @@ def merge_deliveries(archive: PartitionedTable, deliveries: DataFrame) -> list[s
     shards = sorted(row.shard for row in changed.collect())
     if shards:
         stale_ids = materialize(outdated.select("event_id"))
-        staying = archive.read(shards).join(stale_ids, "event_id", "left_anti")
+        staying = salted_join(archive.read(shards), stale_ids, "event_id", hot, "left_anti")
         archive.rewrite(staying.unionByName(incoming.select(staying.columns)), shards)
         release(stale_ids)
     release(winners, found)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.literals import constant_rows
 from forgepulse.operators.profiles import latest_profiles
+from forgepulse.plans.joins import hot_keys, salted_join
 from forgepulse.plans.lineage import materialize, release
 from forgepulse.sources.tables import PartitionedTable
 
@@ -23,9 +24,12 @@ def purge_logins(store: PartitionedTable, logins: DataFrame) -> DataFrame:
         raise FileNotFoundError(f"there is no store to purge at {store.path}")
     store.recover()
     logins = materialize(logins)
-    removed = store.read().join(logins, "username", "left_semi").groupBy("shard").count().collect()
+    stored = store.read()
+    hot = hot_keys(stored, "username", stored.count())
+    doomed = salted_join(stored.select("shard", "username"), logins, "username", hot, "left_semi")
+    removed = doomed.groupBy("shard").count().collect()
     if shards := [row.shard for row in removed]:
-        store.rewrite(store.read(shards).join(logins, "username", "left_anti"), shards)
+        store.rewrite(salted_join(store.read(shards), logins, "username", hot, "left_anti"), shards)
     release(logins)
     removals = constant_rows(
         store.spark,

@@ -1,8 +1,8 @@
-"""Joins whose hot keys are salted over many tasks.
+"""Joins whose hot keys are salted: their rows are dealt out over *lanes* that join apart.
 
-A one-off join of two materialized tables can leave its hot keys to adaptive execution. These are
-the two cases that cannot: a table that keeps its partitioning over many joins, and a join whose
-output, not its input, is lopsided.
+Most joins of two materialized tables can leave hot keys to adaptive execution. It goes by the
+bytes that enter a shuffle, though, and so misses a flood of equal rows that compress to nothing, a
+table that keeps its partitioning over many joins, and a join whose output is what is lopsided.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,29 +13,48 @@ from pyspark.sql import functions as F
 
 from forgepulse.session import shuffle_partitions
 
-# A key is hot from a thousandth of the rows on, so no more than this many are ever collected.
-_MAX_HOT_KEYS = 1000
+# A key is hot from one part in this many, which bounds both the hot keys and the lanes they need.
+_PARTS = 1000
+_SAMPLE_ROWS = 200_000
 _ROWS_PER_TASK = 50_000
 _ROWS_PER_TILE = 500
 
 
+def hot_keys(table: DataFrame, key: str, total: int, min_rows: int = _ROWS_PER_TASK) -> list:
+    """The keys that hold ``min_rows`` and a thousandth of a stored table's ``total`` rows.
+
+    They are estimated from a sample, since a mistake costs only time.
+    """
+    if total <= min_rows:
+        return []
+    fraction = min(1.0, _SAMPLE_ROWS / total)
+    counts = table.select(key).sample(fraction, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") > max(min_rows, total / _PARTS) * fraction)
+    return [row[key] for row in hot.collect()]
+
+
+def salted_join(table: DataFrame, values: DataFrame, key: str, hot: list, how: str) -> DataFrame:
+    """An inner, left, semi or anti join that deals the rows of the ``hot`` keys out in turn.
+
+    ``table`` should be read from files, whose fixed order makes a retried task deal the same way.
+    """
+    lanes = _lanes(key, hot, shuffle_partitions(table.sparkSession))
+    dealt = table.withColumn("_lane", (F.monotonically_increasing_id() % lanes).cast("int"))
+    return dealt.join(_copied_to(values, lanes), [key, "_lane"], how).drop("_lane")
+
+
 @contextmanager
 def repeated_join(
     links: DataFrame, key: str, rows_per_task: int = _ROWS_PER_TASK
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins ``links`` with a table that has one row per ``key``.
+    """Yield a function that joins the distinct ``links`` with a table that has one row per ``key``.
 
-    The links are partitioned, sorted and cached once, so each join moves only the other table.
-    The rows of a hot key are dealt out over all partitions, and its one partner row is copied to
-    each. ``links`` should be materialized: lost cache blocks are rebuilt from it.
+    The links are salted, partitioned, sorted and cached once, so each join moves only the other
+    table. ``links`` should be materialized: lost cache blocks are rebuilt from it.
     """
     total = links.count()
     partitions = min(shuffle_partitions(links.sparkSession), total // rows_per_task + 2)
-    hot_rows = max(rows_per_task, total // _MAX_HOT_KEYS)
-    lanes = F.lit(1)
-    if total > hot_rows:
-        hot = links.groupBy(key).count().where(F.col("count") > hot_rows).collect()
-        lanes = F.when(F.col(key).isin([row[key] for row in hot]), partitions).otherwise(1)
+    lanes = _lanes(key, hot_keys(links, key, total, rows_per_task), partitions)
     salted = (
         _dealt_over(links, lanes)
         .repartition(partitions, key, "_lane")
@@ -61,6 +80,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFr
     return tiles.join(copies, [key, "_lane"]).drop("_lane")
 
 
+def _lanes(key: str, hot: list, partitions: int) -> Column:
+    is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(hot))
+    return F.when(is_hot, min(partitions, _PARTS)).otherwise(1)
+
+
 def _dealt_over(frame: DataFrame, lanes: Column) -> DataFrame:
     """Give each row one lane by its content, so that a retried task deals the same way."""
     return frame.withColumn("_lane", F.pmod(F.xxhash64(*frame.columns), lanes).cast("int"))

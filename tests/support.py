@@ -110,7 +110,7 @@ def event(
         "org": None,
         "payload": json.dumps(payload) if isinstance(payload, dict) else payload,
         "created_at": at(time),
-        "shard": shard or (f"{at(time):%Y%m}" if time else "202402"),
+        "shard": shard or (time[:7].replace("-", "") if time else "202402"),
     }
 
 

@@ -12,7 +12,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from forgepulse.plans.joins import repeated_join, tiled_join
+from forgepulse.plans.joins import hot_keys, repeated_join, salted_join, tiled_join
 from forgepulse.plans.lineage import materialize, materialize_with, release, shared_folder
 from forgepulse.plans.ranking import median_of_standings, number_rows, sort_globally, standings
 from forgepulse.plans.timelines import consecutive_pairs, merge_spans, totals_as_of
@@ -70,6 +70,20 @@ def test_a_flood_of_equal_rows_is_sorted_and_numbered_by_several_tasks(spark):
     assert numbered == list(enumerate(sorted(row.x for row in values.collect()), start=1))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_equal_rows_and_nulls(spark, how):
+    keys = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    copies = spark.range(6000, numPartitions=16).selectExpr(keys)
+    values = spark.range(3000).toDF("key")
+    hot = hot_keys(copies, "key", 6000, min_rows=100)
+    assert set(hot) == {0, None}
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, {**shuffled, "spark.sql.shuffle.partitions": "32"}):
+        joined = salted_join(copies, values, "key", hot, how)
+        assert bag(joined) == bag(copies.join(values, "key", how))
+        assert largest_share(joined) < 0.25
+
+
 def test_a_repeated_join_spreads_a_hot_key_and_loses_no_row(spark):
     links = spark.range(6000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS other")
     values = spark.range(5000).selectExpr("id AS key", "-id AS value")
