@@ -29,6 +29,7 @@ from forgepulse.operators import (
     skill_sets,
     topics,
     users,
+    working_hours,
 )
 
 REPORTS_BY_SUBJECT = {
@@ -69,6 +70,8 @@ REPORTS_BY_SUBJECT = {
         topics.topic_experts,
         lookalikes.lookalike_candidates,
         pull_requests.pull_request_record,
+        pull_requests.code_review_record,
+        working_hours.user_working_hours,
     ),
     "The talent pool": (
         profiles.talent_map,

@@ -1,27 +1,30 @@
-"""Authors' track records, read from the payloads of pull request events."""
+"""Track records in writing and in reviewing pull requests, read from event payloads."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
-from forgepulse.functions.activity import PULL_REQUEST, of_type
+from forgepulse.functions.activity import PULL_REQUEST, REVIEW, by_person, of_type
 from forgepulse.functions.aggregates import sum_if
 from forgepulse.functions.calendar import seconds_between
 from forgepulse.functions.strict_json import with_json_object
 from forgepulse.plans.lineage import materialize
 from forgepulse.plans.ranking import median_of_standings, standings
 
-_PAYLOAD = (
+_UPDATE = (
     "action string, pull_request struct<id: string, user: struct<login: string>, merged: boolean, "
     "additions: bigint, base: struct<repo: struct<language: string>>>"
 )
+_REVIEW = (
+    "review struct<state: string>, pull_request struct<id: string, user: struct<login: string>>"
+)
 _SECONDS_PER_HOUR = 3600
 
 
 def pull_request_updates(events: DataFrame) -> DataFrame:
     """The readable pull request events, with ``username`` being the author and not the actor."""
     return (
-        with_json_object(events.where(of_type(PULL_REQUEST)), "payload", "body", _PAYLOAD)
+        with_json_object(events.where(of_type(PULL_REQUEST)), "payload", "body", _UPDATE)
         .selectExpr(
             "body.pull_request.user.login AS username",
             "body.pull_request.id AS pull_id",
@@ -59,11 +62,7 @@ def author_records(updates: DataFrame) -> DataFrame:
         sum_if(is_merge, "additions").alias("merged_additions"),
         F.sort_array(F.collect_set(language)).alias("languages"),
     )
-    speed = (
-        standings(facts.where(is_merge & (F.col("hours") >= 0)), ["username"], "hours")
-        .groupBy(author)
-        .agg(median_of_standings("hours").alias("median_merge_hours"))
-    )
+    speed = _median_hours(facts.where(is_merge), "median_merge_hours")
     return totals.join(speed, "username", "left").select(
         author, "pull_count", "merged_count", "merged_additions", "median_merge_hours", "languages"
     )
@@ -72,3 +71,49 @@ def author_records(updates: DataFrame) -> DataFrame:
 def pull_request_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's record in AI repositories: pull requests, merges, speed and languages."""
     return author_records(pull_request_updates(Dataset(spark, data_dir).kept()))
+
+
+def review_records(events: DataFrame) -> DataFrame:
+    """Per person: others' pull requests reviewed and approved, and the median hours to respond.
+
+    A response takes from the opening of a request to the person's first review of it. Requests
+    whose opening is missing or comes later have no response time.
+    """
+    reviews = materialize(
+        with_json_object(events.where(of_type(REVIEW) & by_person()), "payload", "body", _REVIEW)
+        .groupBy(
+            "username",
+            F.col("body.pull_request.user.login").alias("author"),
+            F.col("body.pull_request.id").alias("pull_id"),
+        )
+        .agg(
+            F.min("created_at").alias("reviewed_at"),
+            F.bool_or(F.col("body.review.state") == "approved").alias("approved"),
+        )
+        .where("author <> username AND pull_id IS NOT NULL")
+    )
+    openings = materialize(
+        pull_request_updates(events)
+        .where("action = 'opened'")
+        .groupBy(F.col("username").alias("author"), "pull_id")
+        .agg(F.min("created_at").alias("opened_at"))
+    )
+    responses = reviews.join(openings, ["author", "pull_id"]).select(
+        "username", (seconds_between("opened_at", "reviewed_at") / _SECONDS_PER_HOUR).alias("hours")
+    )
+    totals = reviews.groupBy("username").agg(
+        F.count("*").alias("reviewed_pulls"), F.count_if("approved").alias("approved_pulls")
+    )
+    speed = _median_hours(materialize(responses), "median_response_hours")
+    return totals.join(speed, "username", "left")
+
+
+def code_review_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's record of reviewing others' work in AI repositories, a sign of seniority."""
+    return review_records(Dataset(spark, data_dir).kept())
+
+
+def _median_hours(durations: DataFrame, name: str) -> DataFrame:
+    """Each user's median of the ``hours`` that are not negative."""
+    places = standings(durations.where("hours >= 0"), ["username"], "hours")
+    return places.groupBy("username").agg(median_of_standings("hours").alias(name))

@@ -32,7 +32,7 @@ MOMENTS = [
     *("2001-01-01 00:00", "2020-12-31 23:30", "2021-01-01 00:00", "2021-12-31 23:30"),
     *("2022-02-01 00:00", "2023-11-05 01:00", "2024-02-29 23:30", "2024-03-10 02:00"),
     *("2024-03-11 00:00", "2025-03-31 23:30", "2025-09-30 23:30", "2025-12-31 23:30"),
-    *("2026-03-02 00:00", "2026-03-31 23:30"),
+    *("2026-03-02 00:00", "2026-03-31 23:30", "1582-10-10 00:00", "9998-12-01 00:00"),
 ]
 SHIFTS = [
     *(timedelta(0), timedelta(0), timedelta(microseconds=1), timedelta(microseconds=-1)),
