@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.months import MonthRange
+from forgepulse.session import temporary_settings
 from forgepulse.sources.files import Location
 from forgepulse.sources.schemas import SCORED_EVENT
 
 # A file stays within the row limit of a spreadsheet.
 _ROWS_PER_FILE = 1_000_000
+# The sorted rows are cached for both formats; without this, each shuffle partition is a file.
+_SIZE_CACHE_ADAPTIVELY = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _MANIFEST = "_manifest.json"
 # RFC 4180 quoting with nothing trimmed. A null is an empty field, and empty text is "".
 _CSV_FORMAT = {
@@ -44,7 +47,8 @@ class Export:
 
     def write(self, ordered: DataFrame) -> Manifest:
         """Replace the export. Its files, in name order, keep the order of ``ordered``."""
-        ordered.persist()
+        with temporary_settings(self.spark, _SIZE_CACHE_ADAPTIVELY):
+            ordered.persist()
         try:
             manifest = Manifest(uuid.uuid4().hex, ordered.count())
             options = {"maxRecordsPerFile": _ROWS_PER_FILE}
