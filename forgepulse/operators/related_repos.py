@@ -24,11 +24,14 @@ def closest_audiences(
     many pairs per link. People with more are hubs. ``max_reach`` changes the cost, not the result.
     """
     links = materialize(links)
+    audiences = links.groupBy("repo_name").agg(F.count("*").alias("audience"))
+    # Most repositories have too few people to share ``min_shared`` with any other.
+    sizes = materialize(audiences.where(F.col("audience") >= min_shared))
+    links = materialize(links.join(sizes, "repo_name", "left_semi"))
     people, overall = materialize_with(
         links.groupBy("username").agg(F.count("*").alias("reach")).where("reach > 1"),
         hubs=F.count_if(F.col("reach") > max_reach),
     )
-    sizes = materialize(links.groupBy("repo_name").agg(F.count("*").alias("audience")))
     direct = links.join(people.where(F.col("reach") <= max_reach), "username", "left_semi")
     pairs = (
         as_side(direct, "a", "username")

@@ -70,10 +70,12 @@ class WorkSessions(StreamJob):
 
     def _affected_months(self, reached: set[str]) -> set[str]:
         """The ``reached`` months, and those in which a session ends that runs through one."""
+        if not reached:
+            return reached
         began, ended = month_of("started_at"), F.col("month")
         runs_through = F.exists(
             constant(sorted(reached), "array<string>"), lambda month: month.between(began, ended)
         )
-        later = [month for month in self.table.partitions() if reached and month > min(reached)]
-        others = self.table.read(set(later) - reached).where((began < ended) & runs_through)
+        later = {month for month in self.table.partitions() if month > min(reached)}
+        others = self.table.read(later - reached).where((began < ended) & runs_through)
         return reached | {row.month for row in others.select("month").distinct().collect()}
