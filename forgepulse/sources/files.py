@@ -17,6 +17,10 @@ class Location:
     def child(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that lack the Hadoop settings."""
+        return self._storage.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._storage.exists(self._handle)
 
