@@ -1,5 +1,7 @@
 """NumPy steps on ragged data: one flat array, cut into groups by ``offsets`` as in Arrow."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -20,6 +22,15 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Ranges of consecutive items whose sizes add up to ``limit`` at most, or of one large item."""
+    edges, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, np.searchsorted(edges, edges[start] + limit, "right") - 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each group, 0 for an empty one."""
     kind = np.float64 if values.dtype.kind == "f" else np.int64
@@ -35,6 +46,13 @@ def maxima(values: np.ndarray, offsets: np.ndarray, empty: float) -> np.ndarray:
     return largest
 
 
+def argmaxima(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The position of the first largest value of each group that is not empty."""
+    group = owners(offsets)
+    tops = np.flatnonzero(values == maxima(values, offsets, 0.0)[group])
+    return tops[run_offsets(group[tops])[:-1]]
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs of consecutive rows that are equal in all columns."""
     edge = np.ones(len(columns[0]) + 1, bool)

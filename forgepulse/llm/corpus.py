@@ -1,8 +1,12 @@
-"""The corpus tables, and the identity of their rows."""
+"""The corpus tables, the identity of their rows, and the working space of jobs on them."""
+
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.session import temporary_settings
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark`` and ``conversations``."""
@@ -24,3 +28,15 @@ def unused_name(frame: DataFrame, wanted: str) -> str:
     while wanted in taken:
         wanted += "_"
     return wanted
+
+
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """For steps as large as the corpus: compress what each stores, then free its shuffle files.
+
+    A stored step is never computed again, so nothing needs those files after a lost executor.
+    """
+    settings = {
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return temporary_settings(spark, settings)

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm.arrays import lists_of, merge_overlaps, struct_of, sums
 from forgepulse.llm.corpus import read_table
-from forgepulse.llm.texts import Spans, Texts, byte_class, map_texts
+from forgepulse.llm.texts import LETTERS, Spans, Texts, map_texts
 
-_LETTERS = byte_class(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100)))
 _FINDINGS = (
     "n_words long, n_hit long, item_ids array<string>, spans array<struct<start:long, end:long>>"
 )
@@ -62,7 +61,7 @@ def index_benchmark(
         raise ValueError(f"the benchmark has {size} bytes, more than max_bytes={max_bytes}")
 
     table = items.toArrow()
-    words = Texts.of(table["text"].combine_chunks()).lowered().words(_LETTERS)
+    words = Texts.of(table["text"].combine_chunks()).lowered().words(LETTERS)
     normal, places = _normal_form(words)
     holders = defaultdict(set)
     for item_id, first, end in zip(table["item_id"].to_pylist(), words.offsets, words.offsets[1:]):
@@ -122,7 +121,7 @@ def _normal_form(words: Spans) -> tuple[str, np.ndarray]:
 def _scan(
     texts: Texts, automaton: ahocorasick.Automaton, widths: np.ndarray, item_ids: list[tuple]
 ) -> pa.Array:
-    words = texts.lowered().words(_LETTERS)
+    words = texts.lowered().words(LETTERS)
     normal, places = _normal_form(words)
     matches = chain.from_iterable(automaton.iter(normal) if len(widths) else ())
     last_spaces, windows = np.fromiter(matches, np.int64).reshape(-1, 2).T

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from forgepulse.llm.arrays import (
     binaries_of,
     offsets_of,
+    portions,
     ranges,
     scramble,
     unpack_binaries,
@@ -33,6 +34,7 @@ def byte_class(members: bytes) -> np.ndarray:
 
 
 NOT_SPACE = ~byte_class(WHITE_SPACE)
+LETTERS = byte_class(bytes(byte for byte in range(256) if byte > 0x7F or chr(byte).isalnum()))
 STARTS_CODE_POINT = ~byte_class(bytes(range(0x80, 0xC0)))
 
 
@@ -131,12 +133,7 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
 
 def pieces(column: pa.Array) -> Iterator[slice]:
     """Row ranges that hold at most ``PIECE_BYTES``, or else a single longer value."""
-    edges = offsets_of(pc.binary_length(column).fill_null(0).to_numpy() + 1)
-    start = 0
-    while start < len(column):
-        stop = max(start + 1, np.searchsorted(edges, edges[start] + PIECE_BYTES, "right") - 1)
-        yield slice(start, stop)
-        start = stop
+    return portions(pc.binary_length(column).fill_null(0).to_numpy() + 1, PIECE_BYTES)
 
 
 def in_pieces(column: pa.Array) -> Iterator[Texts]:
