@@ -10,26 +10,25 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from forgepulse.llm.arrays import run_offsets, scramble
+from forgepulse.llm.arrays import scramble
 from forgepulse.llm.training import minimise
 
 LONGEST_WORD = 16
 
 _ORDER = 3
 _DECAY = 0.6
-_GAP_MASK = np.uint64(31)
-_WORDS_AT_ONCE = 512
+_CODE_BITS = 20
+_WORDS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class Landmarks:
     """A few words that stand in for all: any word is described by its kernel values against them.
 
-    ``profiles`` has a row for each of the ``subsequences`` that occur in landmarks, and a column
-    for each landmark. ``whitening`` is the inverse square root of their kernel matrix.
+    ``profiles`` has a column for each landmark, and a row for each of the ``subsequences`` that
+    they have and one for all others. ``whitening`` is the inverse square root of their kernel
+    matrix.
     """
 
     subsequences: np.ndarray
@@ -38,22 +37,22 @@ class Landmarks:
 
     @classmethod
     def of(cls, words: Sequence[str]) -> "Landmarks":
-        parts = [(chosen[rows], codes, values) for chosen, rows, codes, values in _profiles(words)]
-        landmark, codes, values = map(np.concatenate, zip(*parts))
-        subsequences, row = np.unique(codes, return_inverse=True)
-        profiles = np.zeros((len(subsequences), len(words)), np.float32)
-        profiles[row, landmark] = values
-        scales, axes = np.linalg.eigh(profiles.T @ profiles)
+        entries = list(_each_profile(words))
+        subsequences = np.unique(np.concatenate([codes for _, codes, _ in entries]))
+        profiles = np.zeros((len(subsequences) + 1, len(words)), np.float32)
+        for landmark, codes, values in entries:
+            profiles[np.searchsorted(subsequences, codes), landmark] = values
+        unwhitened = cls(subsequences, profiles, np.eye(len(words)))
+        scales, axes = np.linalg.eigh(unwhitened.similarities(words))
         stable = scales > 1e-3
         return cls(subsequences, profiles, axes[:, stable] / np.sqrt(scales[stable]))
 
     def similarities(self, words: Sequence[str]) -> np.ndarray:
         """The kernel value, from 0 to 1, of each word with each landmark."""
+        row_of = _table(self.subsequences, np.arange(len(self.subsequences), dtype=np.int32), -1)
         kernel = np.zeros((len(words), self.profiles.shape[1]), np.float32)
-        for chosen, rows, codes, values in _profiles(words):
-            dense = np.zeros((len(chosen), len(self.subsequences) + 1), np.float32)
-            dense[rows, _places(codes, self.subsequences)] = values
-            kernel[chosen] = dense[:, :-1] @ self.profiles
+        for word, codes, values in _each_profile(words):
+            kernel[word] = np.einsum("s,sl->l", values, self.profiles[row_of[codes]])
         return kernel
 
     def embed(self, words: Sequence[str]) -> np.ndarray:
@@ -65,60 +64,74 @@ class Landmarks:
 class KernelMachine:
     """A fitted machine, its sum over the landmarks folded into one weight per subsequence."""
 
-    subsequences: np.ndarray
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def constant(cls, margin: float) -> "KernelMachine":
+        return cls(np.zeros(1 << _CODE_BITS, np.float32), margin)
+
     @classmethod
     def fit(
         cls, landmarks: Landmarks, vectors: np.ndarray, signs: np.ndarray, costs: np.ndarray
     ) -> "KernelMachine":
         """Minimise the squared hinge loss of embedded words with ``signs`` of 1 and -1."""
-        signed = np.hstack([vectors, np.ones((len(vectors), 1))]) * signs[:, None]
+        signed = np.column_stack([vectors * signs[:, None], signs]).astype(np.float32)
 
         def objective(plane: np.ndarray) -> tuple[float, np.ndarray]:
-            slack = np.maximum(1 - signed @ plane, 0)
-            return plane @ plane / 2 + costs @ slack**2, plane - 2 * (costs * slack) @ signed
+            slack = np.maximum(1 - np.einsum("wd,d->w", signed, plane.astype(np.float32)), 0)
+            pull = np.einsum("w,wd->d", (costs * slack).astype(np.float32), signed)
+            return plane @ plane / 2 + costs @ slack**2, plane - 2 * pull
 
         plane = minimise(objective, np.zeros(signed.shape[1]))
-        weights = landmarks.profiles @ (landmarks.whitening @ plane[:-1]).astype(np.float32)
-        return cls(landmarks.subsequences, weights, plane[-1])
+        weights = landmarks.profiles[:-1] @ (landmarks.whitening @ plane[:-1]).astype(np.float32)
+        return cls(_table(landmarks.subsequences, weights, 0), plane[-1])
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
-        weights, margins = np.append(self.weights, 0), np.full(len(words), self.bias)
-        for chosen, rows, codes, values in _profiles(words):
-            terms = values * weights[_places(codes, self.subsequences)]
-            margins[chosen] += np.bincount(rows, terms)
+        margins = np.full(len(words), self.bias)
+        for chosen, starts, codes, values in _profiles(words):
+            margins[chosen] += np.add.reduceat(values * self.weights.take(codes), starts)
         return margins
 
 
-def _places(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The position of each code among the ``known``, or -1."""
-    return pc.index_in(codes, pa.array(known)).fill_null(-1).to_numpy()
+def _table(codes: np.ndarray, values: np.ndarray, default: int) -> np.ndarray:
+    table = np.full(1 << _CODE_BITS, default, values.dtype)
+    table[codes] = values
+    return table
+
+
+def _each_profile(words: Sequence[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for chosen, starts, codes, values in _profiles(words):
+        yield from zip(chosen, np.split(codes, starts[1:]), np.split(values, starts[1:]))
 
 
 def _profiles(words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
     """The sparse unit vectors whose dot product is the kernel, for words of one length at a time.
 
-    Yields the positions of those words, and for each entry its row among them, the hash of its
-    subsequence and its value. Words are framed by spaces, so that their ends count.
+    Yields the positions of those words, where the entries of each start, and for every entry the
+    hash of its subsequence and its value. Words are framed by spaces, so that their ends count.
     """
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    lengths, gap_bits = np.fromiter(map(len, words), np.int64, len(words)), 32 - _CODE_BITS
     for length in np.unique(lengths[lengths > 0]):
         picks = np.array(list(combinations(range(length + 2), _ORDER)))
-        gaps = (picks[:, -1] - picks[:, 0] + 1 - _ORDER).astype(np.uint64)
-        decays = _DECAY ** np.arange(length)
+        gaps = (picks[:, -1] - picks[:, 0] + 1 - _ORDER).astype(np.uint32)
+        decays = _DECAY ** np.arange(length, dtype=np.float32)
         alike = np.flatnonzero(lengths == length)
         for chosen in np.split(alike, range(_WORDS_AT_ONCE, len(alike), _WORDS_AT_ONCE)):
             framed = np.array([f" {words[index]} " for index in chosen])
-            characters = framed.view(np.uint32).reshape(len(chosen), -1).astype(np.uint64)
-            hashes = sum(
-                scramble(characters * _ORDER + place).take(picks[:, place], axis=1)
-                for place in range(_ORDER)
-            )
-            entries = np.sort(hashes & ~_GAP_MASK | gaps, axis=1).reshape(-1)
-            codes, rows = entries & ~_GAP_MASK, np.repeat(np.arange(len(chosen)), len(picks))
-            firsts = run_offsets(rows, codes)[:-1]
-            values = np.add.reduceat(decays[(entries & _GAP_MASK).view(np.int64)], firsts)
-            rows = rows[firsts]
-            yield chosen, rows, codes[firsts], values / np.sqrt(np.bincount(rows, values**2))[rows]
+            characters = framed.view(np.uint32).reshape(len(chosen), -1)
+            # An occurrence has its hash in the high bits and its gap in the low ones, so that one
+            # sort brings all occurrences of a subsequence together.
+            occurrences = gaps
+            for place in range(_ORDER):
+                hashes = scramble(characters * _ORDER + place).astype(np.uint32) << gap_bits
+                occurrences = occurrences + hashes.take(picks[:, place], axis=1)
+            occurrences.sort(axis=1)
+            codes, is_new = occurrences >> gap_bits, np.ones(occurrences.shape, bool)
+            is_new[:, 1:] = codes[:, 1:] != codes[:, :-1]
+            entry = np.cumsum(is_new) - 1
+            values = np.bincount(entry, decays.take(occurrences & (1 << gap_bits) - 1).ravel())
+            starts = entry[:: len(picks)]
+            norms = np.sqrt(np.add.reduceat(values**2, starts))
+            values /= np.repeat(norms, np.diff(starts, append=len(values)))
+            yield chosen, starts, codes[is_new], values.astype(np.float32)

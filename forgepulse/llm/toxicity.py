@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.llm.arrays import argmaxima, maxima, offsets_of, ranges
+from forgepulse.llm.arrays import argmaxima, maxima, offsets_of, seen_before, sums
 from forgepulse.llm.corpus import read_table
 from forgepulse.llm.string_kernel import LONGEST_WORD, KernelMachine, Landmarks
 from forgepulse.llm.texts import LETTERS, NOT_SPACE, Spans, Texts, in_pieces, map_texts, recall
@@ -27,10 +27,12 @@ from forgepulse.llm.training import Calibration, Sample, draw_sample, in_fold, p
 _SENTENCE_END = r"[.!?]\s|\n"
 _NOT_LETTERS = re.compile(r"[\W_]+")
 _CLEAN_MARGIN = -1.0
-_ROUNDS = 4
-_NEGATIVES_PER_ROUND = 1000
+# A word tells if it is this many times as common in toxic texts, by this log-likelihood ratio.
+_LEAST_EXCESS, _SIGNIFICANT = 5, 8.0
+_REFITS = 3
+_NEW_NEGATIVES = 2000
 _DISGUISES_PER_WITNESS = 3
-_COST = 10.0
+_COST = 4.0
 
 
 @dataclass(frozen=True)
@@ -66,12 +68,12 @@ def fit_toxicity(
     """Learn ``labels.toxic`` from a sample of at most ``max_rows`` texts and ``max_bytes``.
 
     A labelled text may be one sentence or many. All sentences of a clean text are clean. Of a toxic
-    text, the sentence with the word that is most typical of toxic texts is taken as the toxic one,
-    and the others are left out. Unless both classes have words, all texts get the same score, and
-    without labels that is just under one half, so that nothing is rejected.
+    text, the worst sentence is toxic, and so is any with a word that is significantly more common
+    in toxic texts; the others are left out. Unless both classes have words, all texts get the same
+    score. Without labels that is just under one half, so that nothing is rejected.
     """
     fitting, spare = draw_sample(documents, labels, "toxic", max_rows, max_bytes).split()
-    undecided = KernelMachine(np.zeros(0, np.uint64), np.zeros(0), _CLEAN_MARGIN)
+    undecided = KernelMachine.constant(_CLEAN_MARGIN)
     if not len(fitting):
         return ToxicityModel(undecided, Calibration(0.01, 0.0))
     machine, memo = _fit_machine(_Sentences.of(fitting), landmarks) or undecided, {}
@@ -98,35 +100,52 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Sentences:
-    """Labelled sentences, their words given as positions in ``vocabulary``.
+    """The sentences of a sample, their words given as positions in ``vocabulary``.
 
-    The ``toxic`` ones are kept apart by ``offsets``; of the ``clean`` ones only the distinct words
-    matter. A word's ``suspicion`` is how many more toxic than clean texts have it, as a ratio.
+    Of the clean sentences only the distinct ``clean`` words matter. The ``accused`` words of toxic
+    texts are kept in order, with the offsets of their sentences and texts. For each word, ``uses``
+    counts its independent uses in toxic texts, and ``evidence`` is the log-likelihood ratio for it
+    being more common there.
     """
 
     vocabulary: np.ndarray
-    suspicion: np.ndarray
-    toxic: np.ndarray
-    offsets: np.ndarray
     clean: np.ndarray
+    accused: np.ndarray
+    by_sentence: np.ndarray
+    by_text: np.ndarray
+    uses: np.ndarray
+    evidence: np.ndarray
 
     @classmethod
     def of(cls, sample: Sample) -> "_Sentences":
-        sentences = pc.split_pattern_regex(sample.texts, _SENTENCE_END)
+        ordered = sample.take(np.argsort(~sample.labels, kind="stable"))
+        sentences = pc.split_pattern_regex(ordered.texts, _SENTENCE_END)
         vocabulary, words, by_sentence = _numbered_words(sentences.flatten())
-        by_text = by_sentence[sentences.offsets.to_numpy()]
-        holders = np.zeros((2, len(vocabulary)))
-        for label, start, end in zip(sample.labels, by_text, by_text[1:]):
-            holders[int(label), words[start:end]] += 1
-        suspicion = holders[1] / (holders[0] + 1)
+        toxic_texts = sentences.offsets.to_numpy()[: sample.labels.sum() + 1]
+        by_sentence, by_text = by_sentence[: toxic_texts[-1] + 1], by_sentence[toxic_texts]
+        accused, clean = np.split(words, by_text[-1:])
 
-        counts = np.diff(by_text)[sample.labels]
-        accused = ranges(by_text[:-1][sample.labels], counts)
-        worst = accused[argmaxima(suspicion[words[accused]], offsets_of(counts))]
-        guilty = np.searchsorted(by_sentence, worst, "right") - 1
-        sizes = np.diff(by_sentence)[guilty]
-        toxic = words[ranges(by_sentence[guilty], sizes)]
-        return cls(vocabulary, suspicion, toxic, offsets_of(sizes), np.flatnonzero(holders[0]))
+        seen = np.stack([_independent_uses(part, len(vocabulary)) for part in (accused, clean)])
+        shares = (seen.sum(axis=1) + 1) / (seen.sum() + 2)
+        expected = np.outer(shares, np.maximum(seen.sum(axis=0), 1))
+        ratio = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
+        evidence = np.where(seen[0] > _LEAST_EXCESS * seen[1] * shares[0] / shares[1], ratio, 0)
+        return cls(vocabulary, np.unique(clean), accused, by_sentence, by_text, seen[0], evidence)
+
+    def witnesses(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words that score highest in the toxic sentences, and the uses that support each."""
+        tops = argmaxima(scores[self.accused], self.by_sentence)
+        telling = sums(self.evidence[self.accused] >= _SIGNIFICANT, self.by_sentence) > 0
+        worst = argmaxima(scores[self.accused], self.by_text)
+        chosen = np.union1d(tops[telling[np.diff(self.by_sentence) > 0]], worst)
+        words, sentences = np.unique(self.accused[chosen], return_counts=True)
+        return words, np.clip(self.uses[words], 1, sentences)
+
+
+def _independent_uses(words: np.ndarray, vocabulary_size: int) -> np.ndarray:
+    """How often each word has new neighbours on both sides, so that copied text counts once."""
+    new_pair = ~seen_before(words, np.roll(words, -1))
+    return np.bincount(words[new_pair & np.roll(new_pair, 1)], minlength=vocabulary_size)
 
 
 def _numbered_words(sentences: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,35 +163,37 @@ def _numbered_words(sentences: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nda
         readings = pa.array(known, pa.list_(pa.int32())).take(coded.indices)
         words.append(readings.flatten().to_numpy())
         counts.append(np.diff(readings.offsets.to_numpy()[tokens.offsets]))
-    return np.array(list(numbers), object), np.concatenate(words), offsets_of(np.concatenate(counts))
+    vocabulary = np.array(list(numbers), object)
+    return vocabulary, np.concatenate(words), offsets_of(np.concatenate(counts))
 
 
 def _fit_machine(sentences: _Sentences, landmark_count: int) -> KernelMachine | None:
-    """Choose witnesses and fit in turn, each round adding the clean words that score highest."""
-    if not len(sentences.toxic) or not len(sentences.clean):
+    """Choose witnesses and fit in turn, each time adding the clean words that score highest."""
+    if not len(sentences.accused) or not len(sentences.clean):
         return None
     random = np.random.default_rng(0)
-    vocabulary, scores = sentences.vocabulary, sentences.suspicion
-    unused = random.permutation(sentences.clean)
-    machine, negatives = None, []
-    for _ in range(_ROUNDS):
+    vocabulary, scores = sentences.vocabulary, sentences.evidence
+    unused, negatives, machine = random.permutation(sentences.clean), sentences.clean[:0], None
+    for _ in range(_REFITS):
         if machine:
             scores = machine.margins(vocabulary)
             unused = unused[np.argsort(-scores[unused], kind="stable")]
-        witnesses = sentences.toxic[argmaxima(scores[sentences.toxic], sentences.offsets)]
-        witnesses, support = np.unique(witnesses, return_counts=True)
-        fresh, unused = np.split(unused, [_NEGATIVES_PER_ROUND])
-        if not machine:
-            typical = witnesses[np.argsort(-support, kind="stable")[: landmark_count // 2]]
-            landmarks = Landmarks.of(vocabulary[np.append(typical, fresh)[:landmark_count]])
-        negatives.append(landmarks.embed(vocabulary[fresh]))
+        negatives = np.append(unused[:_NEW_NEGATIVES], negatives)
+        unused = unused[_NEW_NEGATIVES:]
+        witnesses, support = sentences.witnesses(scores)
+        typical = witnesses[np.argsort(-support, kind="stable")[: landmark_count // 2]]
+        chosen = np.append(typical, random.permutation(negatives))[:landmark_count]
+        landmarks = Landmarks.of(vocabulary[chosen])
+
         insults = [form for word in vocabulary[witnesses] for form in _disguises(word, random)]
-        vectors = np.vstack([landmarks.embed(insults), *negatives])
-        signs, costs = -np.ones(len(vectors)), np.full(len(vectors), _COST)
-        signs[: len(insults)] = 1
         # A word that stands for only a sentence or two may have been accused by chance.
-        costs[: len(insults)] *= np.repeat((support / (support + 2)) ** 2, 1 + _DISGUISES_PER_WITNESS)
-        machine = KernelMachine.fit(landmarks, vectors, signs, costs)
+        trust = np.repeat((support / (support + 2)) ** 2, 1 + _DISGUISES_PER_WITNESS)
+        machine = KernelMachine.fit(
+            landmarks,
+            landmarks.embed([*insults, *vocabulary[negatives]]),
+            signs=np.repeat([1, -1], [len(insults), len(negatives)]),
+            costs=_COST * np.append(trust, np.ones(len(negatives))),
+        )
     return machine
 
 
