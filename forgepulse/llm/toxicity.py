@@ -159,7 +159,7 @@ def _numbered_words(sentences: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nda
     for texts in in_pieces(sentences):
         tokens = texts.lowered().words(LETTERS)
         coded = tokens.strings().dictionary_encode()
-        known = recall(memo, coded.dictionary.to_pylist(), number)
+        known = recall(memo, _listed(coded.dictionary), number)
         readings = pa.array(known, pa.list_(pa.int32())).take(coded.indices)
         words.append(readings.flatten().to_numpy())
         counts.append(np.diff(readings.offsets.to_numpy()[tokens.offsets]))
@@ -204,6 +204,11 @@ def _disguises(word: str, random: np.random.Generator) -> list[str]:
     return [word, *(word[:at] + chr(letter) + word[at:] for at, letter in zip(places, letters))]
 
 
+def _listed(tokens: pa.Array) -> list[bytes]:
+    """Several times faster than ``to_pylist``, which makes an Arrow scalar of each value first."""
+    return tokens.to_numpy(zero_copy_only=False).tolist()
+
+
 def _readings(token: bytes) -> list[str]:
     """A token's letters in lower case; a very long token gives overlapping parts."""
     word = _NOT_LETTERS.sub("", token.decode(errors="replace").lower())
@@ -236,7 +241,7 @@ def _text_margins(machine: KernelMachine, texts: Texts, memo: dict) -> np.ndarra
     worst = np.full(len(texts), _CLEAN_MARGIN)
     for tokens in (words, _torn_words(words)):
         coded = tokens.strings().dictionary_encode()
-        margins = np.array(recall(memo, coded.dictionary.to_pylist(), margins_of))
+        margins = np.array(recall(memo, _listed(coded.dictionary), margins_of))
         found = maxima(margins[coded.indices.to_numpy()], tokens.offsets, _CLEAN_MARGIN)
         worst = np.maximum(worst, found)
     return worst
