@@ -32,13 +32,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """About 20,000 events with all their side tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """About 200,000 events: enough to measure the quality of a model or an estimate."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +51,9 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Rule tables, and not a single event."""
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+def _sample_folder(name: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the samples {name}", pytrace=False)
+    return os.path.join(root, name)

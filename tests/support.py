@@ -6,7 +6,9 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from pkgutil import resolve_name
 from unittest import mock
 
 import duckdb
@@ -178,13 +180,53 @@ def files_in(folder: str | Path) -> dict[str, int]:
     }
 
 
+def logins_on_disk(folder: str | Path) -> set[str | None]:
+    """Every ``username`` in any data file below ``folder``, whether a table shows it or not."""
+    tables = (pq.ParquetFile(file).read() for file in Path(folder).rglob("part-*"))
+    return {login for data in tables for login in data.to_pydict().get("username", ())}
+
+
+def rows_written(folder: str | Path, before: dict[str, int]) -> list[dict]:
+    """The rows of the files that are new since :func:`files_in`; no old file may have changed."""
+    now = files_in(folder)
+    assert before.items() <= now.items()
+    new = (pq.ParquetFile(Path(folder, name)).read() for name in now.keys() - before.keys())
+    return [row for data in new for row in data.to_pylist()]
+
+
 @contextmanager
-def stopping_at(function: str) -> Iterator[None]:
-    """Cut the block short, as a crash would, when it calls the function with this dotted name."""
-    with mock.patch(function, side_effect=InterruptedError), pytest.raises(InterruptedError):
+def stopping_at(function: str, call: int = 1) -> Iterator[None]:
+    """Cut the block short, as a crash would, at that ``call`` of the function with this name."""
+    original, calls = resolve_name(function), count(1)
+
+    def stop(*arguments, **options):
+        if next(calls) == call:
+            raise InterruptedError
+        return original(*arguments, **options)
+
+    with mock.patch(function, stop), pytest.raises(InterruptedError):
         yield
 
 
+@contextmanager
+def results_of(function: str) -> Iterator[list]:
+    """Collect what the function with this dotted name returns during the block."""
+    original, results = resolve_name(function), []
+
+    def record(*arguments, **options):
+        results.append(original(*arguments, **options))
+        return results[-1]
+
+    with mock.patch(function, record):
+        yield results
+
+
+def largest_share(result: DataFrame) -> float:
+    """The share of all rows that the busiest task produces."""
+    sizes = bag(result.selectExpr("spark_partition_id()"))
+    return max(sizes.values()) / sizes.total()
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

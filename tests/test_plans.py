@@ -17,16 +17,11 @@ from forgepulse.plans.lineage import materialize, materialize_with, release, sha
 from forgepulse.plans.ranking import median_of_standings, number_rows, sort_globally, standings
 from forgepulse.plans.timelines import consecutive_pairs, merge_spans, totals_as_of
 from forgepulse.session import temporary_settings
-from tests.support import at, bag, frame, plan_of, rows
+from tests.support import at, bag, frame, largest_share, plan_of, rows
 
 START = at("2024-03-09")
 
 
-def largest_share(result) -> float:
-    sizes = Counter(row[0] for row in result.select(F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
-
-
 def test_intermediate_tables_live_in_the_configured_folder_until_released(spark):
     stored, measured = materialize_with(spark.range(5), total=F.sum("id"))
     folder = Path(urlparse(stored.inputFiles()[0]).path).parent
