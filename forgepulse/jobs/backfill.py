@@ -41,7 +41,6 @@ class Backfill:
 
     def run(self, archive: DataFrame, shards_per_step: int = 6) -> None:
         """Score the pending shards, replacing whatever an unfinished attempt left of them."""
-        self._store.recover()
         pending = self.pending()
         for start in range(0, len(pending), shards_per_step):
             shards = pending[start : start + shards_per_step]

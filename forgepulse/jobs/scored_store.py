@@ -28,5 +28,4 @@ def refresh_shards(
     store: PartitionedTable, archive: DataFrame, rules: ScoringRules, shards: Collection[str]
 ) -> None:
     """Score ``shards`` anew. One that has no kept event any more loses its old rows."""
-    store.recover()
     store.replace(score_shards(archive, rules, shards), shards)

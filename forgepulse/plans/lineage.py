@@ -8,6 +8,7 @@ keys adaptively.
 
 import tempfile
 import uuid
+from pathlib import Path
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -29,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forgepulse-"))
+    own = Location(spark, Path(tempfile.gettempdir(), _RUN_FOLDER).as_uri())
+    own.create_until_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 

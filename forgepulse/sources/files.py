@@ -30,6 +30,18 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._handle))
 
+    def data_files(self) -> dict[str, int]:
+        """The name and size of each file in this folder that Spark would read."""
+        entries = self._storage.listStatus(self._handle)
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+    def move_to(self, target: "Location") -> None:
+        """Move this file, making the target's folder if need be. Never replaces a file."""
+        self._storage.mkdirs(target._handle.getParent())
+        if target.exists() or not self._storage.rename(self._handle, target._handle):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def read_text(self) -> str:
         stream = self._storage.open(self._handle)
         try:

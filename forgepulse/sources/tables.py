@@ -5,16 +5,22 @@ A table has a single writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
+from itertools import accumulate, count
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.literals import no_rows
+from forgepulse.functions.literals import constant_map, no_rows
+from forgepulse.plans.ranking import top_per_group
 from forgepulse.sources.files import Location
 from forgepulse.sources.ledger import Ledger
 
+_STAGED = "_redo/rows"
+_MOST_LAYERS = 8
+
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -38,12 +44,16 @@ class _Table:
 
 
 class PartitionedTable(_Table):
-    """One folder per value of a text ``column``, such as a month; folders are replaced whole."""
+    """One folder per value of a text ``column``, such as a month.
+
+    A change that could not simply be repeated is first staged inside the table, and its steps are
+    recorded. Every write begins by settling such a change if it was stopped, whichever job made it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str = "shard") -> None:
         super().__init__(spark, path, schema)
         self.column = column
-        self._rewrites = Ledger(spark, f"{path}/_rewrites")
+        self._changes = Ledger(spark, f"{path}/_rewrites")
 
     def partitions(self) -> list[str]:
         """The values that have a folder, ascending."""
@@ -51,11 +61,22 @@ class PartitionedTable(_Table):
         names = Location(self.spark, self.path).names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each data file, by partition."""
+        folders = {value: self._location(f"{self.column}={value}") for value in self.partitions()}
+        return {value: list(folder.data_files().values()) for value, folder in folders.items()}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only the named partitions."""
+        """The whole table, or only the named partitions.
+
+        A rewrite that was stopped half-way through its partitions is read as if it had finished.
+        """
         if not self.exists():
             return self._empty
         table = self._conformed(self.spark.read.schema(self.schema).parquet(self.path))
+        if (change := self._changes.last()).get("step") == "swap":
+            others = table.where(~F.col(self.column).isin(change["partitions"]))
+            table = others.unionByName(self._read_folder(_STAGED))
         return table if partitions is None else table.where(F.col(self.column).isin(*partitions))
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
@@ -64,40 +85,106 @@ class PartitionedTable(_Table):
         The files of other partitions are not touched. ``rows`` must not be read from this table:
         :meth:`rewrite` is for that. Returns the number of rows written.
         """
+        self.recover()
+        return self._swap(rows, partitions)
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        check: Callable[[DataFrame], None] | None = None,
+        files: Mapping[str, int] | None = None,
+    ) -> None:
+        """:meth:`replace` for ``rows`` that derive from these same partitions.
+
+        A stop in the middle of replacing would lose the input, so the rows are staged first. If
+        ``check`` raises on that copy, the table stays as it was. ``files`` may give the number of
+        files for each partition. Call :meth:`recover` before reading the rows.
+        """
+        if "step" in self._changes.last():
+            raise RuntimeError("a stopped change must be recovered before rows are read to rewrite")
+        self._stage(self._conformed(rows), check)
+        self._changes.append(step="swap", partitions=sorted(partitions), files=files)
+        self._settle(own_copy=True)
+
+    def append(self, rows: DataFrame, **details: Any) -> None:
+        """Add ``rows`` as new files. A stopped append is later finished or undone as a whole."""
+        self.recover()
+        self._stage(self._conformed(rows).hint("rebalance", self.column), partition_by=self.column)
+        added = dict(self._read_folder(_STAGED).groupBy(self.column).count().collect())
+        self._changes.append(step="add", rows=added, details=details)
+        self._settle(own_copy=True)
+
+    def appends(self) -> list[dict[str, Any]]:
+        """The ``details`` and the ``rows`` per partition of every append that counts, in order."""
+        return [change for change in self._changes.records() if change.get("step") == "add"]
+
+    def recover(self) -> None:
+        """Finish a change that was stopped after staging, and clear away what any had staged."""
+        if "step" in self._changes.last():
+            self._settle(own_copy=False)
+
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def _stage(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        partition_by: str | None = None,
+    ) -> None:
+        # Recorded before the first byte is written, so that a half-written copy is found too.
+        self._changes.append(step="stage")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._location(_STAGED).path, "overwrite", partition_by)
+        if check:
+            try:
+                check(self._read_folder(_STAGED))
+            except Exception:
+                self._settle(own_copy=True)
+                raise
+
+    def _settle(self, own_copy: bool) -> None:
+        change, staged = self._changes.last(), self._location(_STAGED)
+        if change["step"] == "swap":
+            self._swap(self._read_folder(_STAGED), change["partitions"], change["files"])
+            self._changes.append(step="clear")
+        elif change["step"] == "add":
+            for folder in (name for name in staged.names() if name.startswith(f"{self.column}=")):
+                for file in (f"{folder}/{name}" for name in staged.child(folder).data_files()):
+                    staged.child(file).move_to(self._location(file))
+        if own_copy:
+            staged.discard()
+        else:
+            self._make_empty(staged)
+        self._changes.append()
+
+    def _swap(
+        self, rows: DataFrame, partitions: Collection[str], files: Mapping[str, int] | None = None
+    ) -> int:
+        rows = self._conformed(rows)
+        # Rebalancing gathers a small partition into one file and cuts a large one into many.
+        balanced = self._dealt_to(files, rows) if files else rows.hint("rebalance", self.column)
         observation = Observation()
         measures = F.count("*").alias("rows"), F.collect_set(self.column).alias("partitions")
-        # Rebalancing gathers a small partition into one file and cuts a large one into many.
-        balanced = self._conformed(rows).hint("rebalance", self.column)
         self._overwrite_partitions(balanced.observe(observation, *measures), [self.column])
         written = observation.get
         if emptied := set(partitions) - set(written["partitions"]):
             for value in emptied.intersection(self.partitions()):
-                folder = f"{self.path}/{self.column}={value}"
-                self._empty.drop(self.column).write.parquet(folder, mode="overwrite")
+                self._make_empty(self._location(f"{self.column}={value}"))
         return written["rows"]
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str], **details: Any) -> None:
-        """:meth:`replace` for ``rows`` that derive from these same partitions.
+    def _dealt_to(self, files: Mapping[str, int], staged: DataFrame) -> DataFrame:
+        """One task for each file. Staged rows have a fixed order, so a retry deals them alike."""
+        firsts = dict(zip(files, accumulate(files.values(), initial=0)))
+        own = F.col(self.column)
+        first, size = (constant_map(numbers, "string", "int")[own] for numbers in (firsts, files))
+        file = first + F.pmod(F.hash(F.monotonically_increasing_id()), size)
+        dealt = staged.withColumn("_file", file).repartitionById(sum(files.values()), "_file")
+        return dealt.drop("_file")
 
-        A stop in the middle of replacing would lose the input, so the rows are first saved beside
-        the table, and :meth:`recover` can finish from that copy.
-        """
-        copy = f"_redo/{uuid.uuid4().hex}"
-        self._conformed(rows).write.parquet(f"{self.path}/{copy}")
-        self._rewrites.append(copy=copy, partitions=sorted(partitions), details=details)
-        self.recover()
-        Location(self.spark, f"{self.path}/{copy}").discard()
-
-    def recover(self) -> dict[str, Any]:
-        """Finish the last :meth:`rewrite` if it was stopped, and return its ``details``.
-
-        Call this before reading the rows for the next one.
-        """
-        last = self._rewrites.last()
-        if "copy" in last:
-            self.replace(self._read_folder(last["copy"]), last["partitions"])
-            self._rewrites.append(details=last["details"])
-        return last.get("details", {})
+    def _make_empty(self, folder: Location) -> None:
+        self._empty.drop(self.column).write.parquet(folder.path, mode="overwrite")
 
 
 class VersionedTable(_Table):
@@ -155,3 +242,80 @@ class BatchTable(_Table):
         balanced = self._conformed(rows).hint("rebalance", *self._partition_by)
         batch = balanced.withColumn("batch", F.lit(batch_id))
         self._overwrite_partitions(batch, [*self._partition_by, "batch"])
+
+
+class KeyedTable(_Table):
+    """A table with one row per key, for which a change costs its own size and not the table's.
+
+    Each change is a layer of rows over the earlier ones, and reading takes a key's newest row.
+    When layers pile up, the small ones are merged, and a larger one joins them only once they have
+    grown to half its size. A row is therefore rewritten only logarithmically often. The folders of
+    merged layers are used again for later ones, so read the table afresh after it has changed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, schema)
+        self._keys = list(keys)
+        self._states = Ledger(spark, f"{path}/_layers")
+
+    def details(self) -> dict[str, Any]:
+        """What was recorded with the last change."""
+        return self._states.last().get("details", {})
+
+    def read(self) -> DataFrame:
+        return self._current(self._stacked(self._layers()))
+
+    def matching(self, probes: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows that agree with a row of ``probes``, whose columns are some of the key's.
+
+        Other rows are dropped before the layers are resolved. ``where`` reaches the scan, so if it
+        holds for a row it must hold for all that have replaced that row.
+        """
+        stacked = self._stacked(self._layers()).where(F.lit(True) if where is None else where)
+        return self._current(stacked.join(probes, probes.columns, "left_semi"))
+
+    def upsert(self, rows: DataFrame, deleted: Column | None = None, **details: Any) -> None:
+        """Insert or replace ``rows``, and remove those that are ``deleted``, all or nothing."""
+        changes = rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
+        layers = self._layers()
+        if (layer := self._write_layer(changes))["rows"]:
+            layers.append(layer)
+        self._states.append(layers=layers, details=details)
+        if len(layers) > _MOST_LAYERS:
+            self._states.append(layers=self._compacted(layers), details=details)
+
+    def _layers(self) -> list[dict[str, Any]]:
+        return self._states.last().get("layers", [])
+
+    def _stacked(self, layers: list[dict[str, Any]]) -> DataFrame:
+        schema = f"{self.schema}, _deleted boolean"
+        reader = self.spark.read.schema(schema)
+        frames = (
+            reader.parquet(f"{self.path}/{layer['folder']}").withColumn("_layer", F.lit(height))
+            for height, layer in enumerate(layers)
+        )
+        return reduce(DataFrame.union, frames, no_rows(self.spark, f"{schema}, _layer int"))
+
+    def _newest(self, stacked: DataFrame) -> DataFrame:
+        return top_per_group(stacked, self._keys, [F.desc("_layer")], 1)
+
+    def _current(self, stacked: DataFrame) -> DataFrame:
+        return self._conformed(self._newest(stacked).where("NOT _deleted"))
+
+    def _compacted(self, layers: list[dict[str, Any]]) -> list[dict[str, Any]]:
+        sizes, start = [layer["rows"] for layer in layers], len(layers) - 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        merged = self._newest(self._stacked(layers[start:]))
+        # A deletion has to be kept only while there is a layer below it.
+        needed = merged if start else merged.where("NOT _deleted")
+        return [*layers[:start], self._write_layer(needed)]
+
+    def _write_layer(self, rows: DataFrame) -> dict[str, Any]:
+        in_use = {layer["folder"] for layer in self._layers()}
+        folder = next(name for name in map("layer-{}".format, count()) if name not in in_use)
+        observation = Observation()
+        balanced = rows.select(*self._empty.columns, "_deleted").hint("rebalance")
+        counted = balanced.observe(observation, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        return {"folder": folder, **observation.get}

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from forgepulse.functions.activity import by_user
 from forgepulse.functions.aggregates import score_totals
 from forgepulse.functions.calendar import month_of
-from forgepulse.plans.lineage import materialize_with, release
-from forgepulse.sources.tables import PartitionedTable
+from forgepulse.sources.tables import KeyedTable
 from forgepulse.streaming.base import StreamJob
 
 _SCHEMA = (
@@ -21,13 +20,13 @@ _SCHEMA = (
 class MonthlyScores(StreamJob):
     """Keep each user's score per month up to date; a late event updates the month it happened in.
 
-    The stream emits the new totals of the user-months that changed, and only their months are
-    rewritten. Totals replace rows and are not added to them, so a replayed batch does no harm.
+    The stream emits the new totals of the user-months that changed, and only those rows are
+    written. Totals replace rows and are not added to them, so a replayed batch does no harm.
     """
 
     @cached_property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/scores", _SCHEMA, "month")
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/scores", _SCHEMA, ["username", "month"])
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -42,9 +41,4 @@ class MonthlyScores(StreamJob):
         return totals.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.recover()
-        changed, seen = materialize_with(batch, months=F.collect_set("month"))
-        if months := seen["months"]:
-            unchanged = self.table.read(months).join(changed, ["username", "month"], "left_anti")
-            self.table.rewrite(unchanged.unionByName(changed), months, batch=batch_id)
-        release(changed)
+        self.table.upsert(batch, batch=batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from forgepulse.functions.activity import by_person
 from forgepulse.functions.scoring import tier_name
 from forgepulse.plans.lineage import materialize, release
-from forgepulse.sources.tables import BatchTable, VersionedTable
+from forgepulse.sources.tables import BatchTable, KeyedTable
 from forgepulse.streaming.base import WholeShardJob
 
 _ALERTS = "username string, shard string, old_tier string, new_tier string, score_so_far double"
@@ -19,9 +19,9 @@ _STANDINGS = "username string, tier_rank int, score double"
 class TierPromotions(WholeShardJob):
     """Append an alert for each shard after which a person's highest tier is new or has risen.
 
-    A batch is reduced to a row per person and shard before it meets the stored standings, so a
-    very active person costs no more than anyone else. The standings are published last and name
-    their batch, so a batch that was stopped earlier is redone from the same starting point.
+    A batch is reduced to a row per person and shard, so a very active person costs no more than
+    anyone else. It meets and changes the standings of its own people only. Those are written last
+    and name their batch, so a batch that was stopped earlier is redone from the same start.
     """
 
     @cached_property
@@ -29,8 +29,8 @@ class TierPromotions(WholeShardJob):
         return BatchTable(self.spark, f"{self.folder}/alerts", _ALERTS)
 
     @cached_property
-    def standings(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/standings", _STANDINGS)
+    def standings(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/standings", _STANDINGS, ["username"])
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -45,8 +45,9 @@ class TierPromotions(WholeShardJob):
             return
         combined = (F.max("tier_rank").alias("tier_rank"), F.sum("score").alias("score"))
         steps = materialize(batch.groupBy("username", "shard").agg(*combined))
+        stored = self.standings.matching(steps.select("username"))
         # A stored standing has no shard, which sorts it before the batch's shards.
-        history = self.standings.read().unionByName(steps, allowMissingColumns=True)
+        history = stored.unionByName(steps, allowMissingColumns=True)
         in_order = Window.partitionBy("username").orderBy("shard")
         best_before = F.max("tier_rank").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         rises = (
@@ -57,5 +58,5 @@ class TierPromotions(WholeShardJob):
             .withColumn("new_tier", tier_name("tier_rank", self.rules.ladder))
         )
         self.alerts.write(rises, batch_id)
-        self.standings.publish(history.groupBy("username").agg(*combined), batch=batch_id)
+        self.standings.upsert(history.groupBy("username").agg(*combined), batch=batch_id)
         release(steps)

@@ -10,18 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forgepulse.functions.activity import by_person
 from forgepulse.functions.aggregates import score_totals
-from forgepulse.functions.calendar import month_of
-from forgepulse.functions.literals import constant
-from forgepulse.plans.lineage import materialize_with, release
+from forgepulse.plans.lineage import materialize, materialize_with, release
 from forgepulse.plans.timelines import merge_spans
-from forgepulse.sources.tables import PartitionedTable
+from forgepulse.sources.tables import KeyedTable
 from forgepulse.streaming.base import StreamJob
 
 _SCHEMA = (
     "username string, started_at timestamp_ntz, ended_at timestamp_ntz, event_count bigint, "
-    "total_score double, month string"
+    "total_score double"
 )
-_SHORTEST_MONTH = timedelta(days=28)
+_KEY = ["username", "started_at"]
 
 
 @dataclass
@@ -29,22 +27,22 @@ class WorkSessions(StreamJob):
     """Keep a table of sessions, where a pause of more than ``gap`` starts a new one.
 
     A late event may extend any session or join two, so none is ever final and the table itself is
-    the state. It is filed by the month in which a session ends. A batch is merged with the months
-    that it can affect, and only those are rewritten.
+    the state. A batch is merged with the sessions of its own people that it could reach, and only
+    those that change are written.
     """
 
     gap: timedelta = timedelta(minutes=30)
 
     def __post_init__(self) -> None:
-        if not timedelta(0) <= self.gap <= _SHORTEST_MONTH:
-            raise ValueError("the gap must lie between zero and 28 days")
+        if self.gap < timedelta(0):
+            raise ValueError("the gap must not be negative")
 
     @cached_property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/sessions", _SCHEMA, "month")
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/sessions", _SCHEMA, _KEY)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read()
 
     def _writer(self) -> DataStreamWriter:
         events = self._scored().where(by_person() & F.col("created_at").isNotNull())
@@ -52,30 +50,21 @@ class WorkSessions(StreamJob):
         return moments.writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.recover().get("batch") == batch_id:
+        if self.table.details().get("batch") == batch_id:
             return
         time = F.col("started_at")
         instants, reach = materialize_with(
             batch.groupBy("username", time).agg(*score_totals()).withColumn("ended_at", time),
-            before=F.collect_set(month_of(time - F.lit(self.gap))),
-            during=F.collect_set(month_of(time)),
-            after=F.collect_set(month_of(time + F.lit(self.gap))),
+            since=F.min(time - F.lit(self.gap)).cast("string"),
         )
-        if months := self._affected_months(set().union(*reach.values())):
-            spans = self.table.read(months).drop("month").unionByName(instants)
-            sessions = merge_spans(spans, "username", self.gap, ("event_count", "total_score"))
-            filed = sessions.withColumn("month", month_of("ended_at"))
-            self.table.rewrite(filed, months, batch=batch_id)
-        release(instants)
-
-    def _affected_months(self, reached: set[str]) -> set[str]:
-        """The ``reached`` months, and those in which a session ends that runs through one."""
-        if not reached:
-            return reached
-        began, ended = month_of("started_at"), F.col("month")
-        runs_through = F.exists(
-            constant(sorted(reached), "array<string>"), lambda month: month.between(began, ended)
+        # A session's end only ever moves on, so this holds for all later versions of a row.
+        recent = F.col("ended_at") >= F.lit(reach["since"]).cast("timestamp_ntz")
+        stored = materialize(self.table.matching(instants.select("username").distinct(), recent))
+        spans = stored.withColumn("new", F.lit(0)).unionByName(instants.withColumn("new", F.lit(1)))
+        merged = materialize(
+            merge_spans(spans, "username", self.gap, ("event_count", "total_score", "new"))
         )
-        later = {month for month in self.table.partitions() if month > min(reached)}
-        others = self.table.read(later - reached).where((began < ended) & runs_through)
-        return reached | {row.month for row in others.select("month").distinct().collect()}
+        absorbed = stored.join(merged, _KEY, "left_anti")
+        changes = merged.where("new > 0").unionByName(absorbed, allowMissingColumns=True)
+        self.table.upsert(changes, deleted=F.isnull("new"), batch=batch_id)
+        release(instants, stored, merged)

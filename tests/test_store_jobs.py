@@ -9,11 +9,25 @@ from pyspark.sql import functions as F
 from forgepulse import MonthRange
 from forgepulse.errors import ReconciliationError
 from forgepulse.jobs.backfill import Backfill
+from forgepulse.jobs.ingest import ingest_dumps
 from forgepulse.jobs.merge import merge_deliveries, open_archive
 from forgepulse.jobs.purge import closed_logins, purge_logins
 from forgepulse.jobs.scored_store import open_store, refresh_shards
 from forgepulse.jobs.user_table import UserTable
-from tests.support import RULES, archive, at, delivery, event, files_in, rows, stopping_at, table
+from tests.support import (
+    RULES,
+    archive,
+    at,
+    delivery,
+    dump_line,
+    event,
+    files_in,
+    frame,
+    logins_on_disk,
+    rows,
+    stopping_at,
+    table,
+)
 
 QUARTER = MonthRange("202401", "202403")
 EVENTS = [
@@ -125,7 +139,7 @@ def test_a_withdrawal_holds_against_an_older_delivery_in_a_later_merge(spark, st
 
 def test_a_merge_that_stops_while_swapping_shards_loses_no_row(spark, stored_archive):
     deliveries = table(spark, "event_deliveries", DELIVERIES)
-    with stopping_at("forgepulse.sources.tables.PartitionedTable.replace"):
+    with stopping_at("forgepulse.sources.tables.PartitionedTable._swap"):
         merge_deliveries(stored_archive, deliveries)
     # The worst moment: a shard's old files are gone and its new ones are not there yet.
     for file in Path(stored_archive.path, "shard=202403").glob("part-*"):
@@ -134,6 +148,35 @@ def test_a_merge_that_stops_while_swapping_shards_loses_no_row(spark, stored_arc
     assert merged_rows(stored_archive) == MERGED
 
 
+def test_an_ingest_between_a_stopped_merge_and_its_rerun_is_kept(spark, stored_archive, tmp_path):
+    deliveries = table(spark, "event_deliveries", [delivery(1, event("late", event_id=999))])
+    with stopping_at("forgepulse.sources.tables.PartitionedTable._swap"):
+        merge_deliveries(stored_archive, deliveries)
+    (tmp_path / "dump.json").write_text("\n".join([dump_line()] * 100))
+    ingest_dumps(spark, f"{tmp_path}/dump.json", stored_archive.path, f"{tmp_path}/bad")
+    merge_deliveries(stored_archive, deliveries)
+    assert stored_archive.read(["202402"]).count() == 101
+
+
+@pytest.mark.parametrize(
+    ("step", "call"),
+    [
+        *(("ledger.Ledger.append", call) for call in range(1, 5)),
+        ("tables.PartitionedTable._swap", 1),
+        ("files.Location.discard", 1),
+    ],
+)
+def test_no_file_keeps_a_purged_login_after_a_stop_at_any_step(spark, store, step, call):
+    events = archive(spark, [event(login) for login in ("ana", "bo", "cy")])
+    refresh_shards(store, events, RULES, QUARTER.shards)
+    ana, bo = (frame(spark, [(login,)], "username") for login in ("ana", "bo"))
+    with stopping_at(f"forgepulse.sources.{step}", call):
+        purge_logins(store, ana)
+    for closed in (ana, bo):
+        purge_logins(open_store(spark, store.path), closed)
+    assert logins_on_disk(store.path) == {"cy"}
+
+
 def test_purge_erases_closed_accounts_from_the_files(spark, store):
     refresh_shards(store, archive(spark, EVENTS), RULES, QUARTER.shards)
     untouched = january(store)
