@@ -4,6 +4,8 @@
 follows the first value, and returns the leading fields of text that was cut off.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,14 @@ def with_json_object(frame: DataFrame, text: str, name: str, fields: str) -> Dat
     declared is null and leaves the others intact.
 
     The text is parsed as the first item of a two-item array; the parser gets to the second item
-    only if the first is complete and has nothing after it.
+    only if the first is complete and has nothing after it. That item holds a number drawn for this
+    call, so a text cannot bring its own.
     """
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END}":true}}]'))
-    parsed = F.from_json(wrapped, f"array<struct<{fields}, {_END} boolean>>", _STANDARD_JSON)
+    marker = secrets.randbits(62)
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END}":"{marker}"}}]'))
+    parsed = F.from_json(wrapped, f"array<struct<{fields}, {_END} string>>", _STANDARD_JSON)
     items = F.col(name)
-    complete = (F.size(items) == 2) & F.get(items, 1)[_END]
+    complete = (F.size(items) == 2) & (F.get(items, 1)[_END] == str(marker))
     # Filters are not pushed through a generator, so each text is parsed a single time.
     parsed_once = frame.withColumn(name, F.explode(F.array(parsed)))
     return parsed_once.withColumn(name, F.when(complete, F.get(items, 0)))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
+from forgepulse.functions.calendar import filed_in
 from forgepulse.months import MonthRange
-from forgepulse.plans.lineage import scratch_folder
+from forgepulse.plans.lineage import materialize_with, release, scratch_folder
 from forgepulse.sources import schemas
 from forgepulse.sources.dumps import parse_lines, read_dumps, rejected, split_lines
 from forgepulse.sources.tables import PartitionedTable
@@ -28,18 +29,27 @@ class Quarantine:
 
 
 def ingest_dumps(
-    spark: SparkSession, source: str, archive: str, quarantine: str, only: MonthRange | None = None
-) -> None:
-    """Load the dumps at ``source``; every line ends up in ``archive`` or in ``quarantine``.
-
-    An event goes to the shard of its own time, whatever its file is called. Each month that occurs
-    is replaced and the others are left alone, so ``source`` must hold all dumps of its months.
-    When adding to an archive, name those months in ``only``: a straggler from another month then
-    goes to the quarantine instead of taking the place of that whole month.
+    spark: SparkSession,
+    source: str,
+    archive: str,
+    quarantine: str,
+    months: MonthRange | None = None,
+) -> list[str]:
+    """Load the dumps at ``source``; every event ends up in ``archive``, the rest in ``quarantine``.
+
+    An event goes to the shard of its own time, whatever its file is called. Each of ``months`` that
+    occurs is replaced, so ``source`` must hold all its dumps; without a range, that goes for every
+    month that occurs.
+
+    An event of another month is a straggler. It is added to its shard unless the shard has it
+    already, copy for copy, so a rerun changes nothing. It is also remembered, and put back when
+    its own month is named in a later load. Returns the shards to which stragglers were added.
     """
-    with split_lines(read_dumps(spark, source), only) as (events, rejects):
+    table = PartitionedTable(spark, archive, schemas.ARCHIVE)
+    with split_lines(read_dumps(spark, source)) as (events, rejects):
         Quarantine(spark, quarantine).put(rejects, source)
-        PartitionedTable(spark, archive, schemas.ARCHIVE).replace(events)
+        table.replace(events.where(filed_in(months)) if months else events)
+        return _add_stragglers(table, events.where(~filed_in(months)), months) if months else []
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -50,3 +60,29 @@ def ingest_rejects(spark: SparkSession, data_dir: str, *, output: str | None = N
     quarantine = Quarantine(spark, output or scratch_folder(spark, "quarantine"))
     quarantine.put(rejected(parse_lines(Dataset(spark, data_dir).table("archive_lines"))), data_dir)
     return quarantine.read()
+
+
+def _add_stragglers(archive: PartitionedTable, arrived: DataFrame, months: MonthRange) -> list[str]:
+    memory = PartitionedTable(archive.spark, f"{archive.path}/_stragglers", archive.schema)
+    missing, shards = _missing_from(archive, arrived.unionByName(memory.read(months.shards)))
+    if shards:
+        unknown, _ = _missing_from(memory, missing)
+        memory.append(unknown)
+        archive.append(missing)
+        release(unknown)
+    release(missing)
+    return shards
+
+
+def _missing_from(table: PartitionedTable, events: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The copies among ``events`` that ``table`` lacks, stored, and their shards."""
+    offered, seen = materialize_with(events, shards=F.collect_set("shard"))
+    if not seen["shards"]:
+        return offered, []
+    # Only the stored rows of the same moments are compared in full.
+    moments = offered.select("created_at").distinct()
+    rivals = table.read(seen["shards"]).join(moments, "created_at", "left_semi")
+    lacking = offered.exceptAll(rivals.select(offered.columns))
+    missing, seen = materialize_with(lacking, shards=F.collect_set("shard"))
+    release(offered)
+    return missing, sorted(seen["shards"])

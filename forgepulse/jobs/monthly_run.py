@@ -34,23 +34,27 @@ def run_monthly_scoring(
 
     ``output`` gets the tables ``archive``, ``quarantine``, ``scored_events`` and
     ``monthly_scores``. A stage replaces its months, so one that was cut short is simply repeated.
-    A finished stage is skipped as long as its inputs stay the same: the dump files and, after
-    ingest, also the months and the rules.
+    A finished stage is skipped as long as its inputs stay the same: the dump files, the months
+    and, after ingest, also the rules.
+
+    No month outside ``months`` loses a row. Events of such a month are added to its archive shard,
+    and count in the scores once that month is run.
     """
     if until not in STAGES:
         raise ValueError(f"unknown stage {until!r}; the stages are {', '.join(STAGES)}")
     archive = open_archive(spark, f"{output}/archive")
     store = open_store(spark, f"{output}/scored_events")
     monthly = PartitionedTable(spark, f"{output}/monthly_scores", _MONTHLY, "month")
+    quarantine = f"{output}/quarantine"
     actions = {
-        "ingest": lambda: ingest_dumps(spark, source, archive.path, f"{output}/quarantine"),
+        "ingest": lambda: ingest_dumps(spark, source, archive.path, quarantine, months),
         "score": lambda: refresh_shards(store, archive.read(), rules, months.shards),
         "aggregate": lambda: monthly.replace(
             total_by_user_month(store.read(months.shards)), months.labels
         ),
     }
-    dumps = _listing_digest(spark, source)
-    settings = f"{dumps} {months} {rules.fingerprint}"
+    dumps = f"{_listing_digest(spark, source)} {months}"
+    settings = f"{dumps} {rules.fingerprint}"
     inputs = [dumps, settings, settings]
     ledger = Ledger(spark, f"{output}/_stages")
     for position, stage in enumerate(STAGES[: STAGES.index(until) + 1]):

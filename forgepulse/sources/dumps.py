@@ -7,9 +7,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.calendar import EPOCH, dated_in, midnight, shard_of
+from forgepulse.functions.calendar import EPOCH, midnight, shard_of
 from forgepulse.functions.strict_json import with_json_object
-from forgepulse.months import MonthRange
 
 _LINE = "line string"
 _HUGE_GZIP_BYTES = 64 << 20
@@ -21,8 +20,8 @@ _FIELDS = (
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 
-def read_dumps(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line`` and ``file_name`` of every line of the dumps at ``path``."""
+def read_dumps(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The ``line`` and ``file_name`` of every line of the dumps at ``path``, or at several."""
     return _in_even_parts(spark.read.schema(_LINE).text(path, lineSep="\n"))
 
 
@@ -34,12 +33,11 @@ def stream_dumps(spark: SparkSession, path: str, files_per_batch: int | None = N
     return _in_even_parts(reader.text(path, lineSep="\n"))
 
 
-def parse_lines(lines: DataFrame, months: MonthRange | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per line, with an archive ``event`` or else the ``reason`` to reject the line.
 
     A line is an event if it is one JSON object with a real ISO 8601 ``created_at``, which becomes
     UTC and decides the shard. Any other field may be missing or oddly shaped, and is then null.
-    If ``months`` are given, events of other months are rejected too.
     """
     reason = (
         F.when(F.col("line").rlike(r"\A[ \t]*\z"), "blank")
@@ -47,8 +45,6 @@ def parse_lines(lines: DataFrame, months: MonthRange | None = None) -> DataFrame
         .when(F.isnull("raw.created_at"), "undated")
         .when(F.isnull("created_at"), "bad_date")
     )
-    if months:
-        reason = reason.when(~dated_in(months), "other_month")
     event = F.struct(
         F.expr("try_cast(raw.id AS bigint)").alias("event_id"),
         *(f"raw.{field}" for field in ("type", "actor", "repo", "org", "payload")),
@@ -79,11 +75,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def split_lines(
-    lines: DataFrame, months: MonthRange | None = None
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+def split_lines(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Yield the events and the rejects of ``lines``, parsed once for both."""
-    parsed = parse_lines(lines, months).persist(StorageLevel.DISK_ONLY)
+    parsed = parse_lines(lines).persist(StorageLevel.DISK_ONLY)
     try:
         yield accepted(parsed), rejected(parsed)
     finally:

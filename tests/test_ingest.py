@@ -13,7 +13,7 @@ from forgepulse.operators.scoring import EVENT_COLUMNS, flatten
 from forgepulse.session import temporary_settings
 from forgepulse.sources.archive import read_archive
 from forgepulse.sources.dumps import accepted, parse_lines, read_dumps
-from tests.support import RULES, ask, at, bag, dump_line, files_in, rows, stopping_at
+from tests.support import RULES, ask, at, bag, dump_line, files_in, frame, rows, stopping_at
 
 CUT_OFF = '{"type":"PushEvent","actor":'
 
@@ -77,11 +77,48 @@ def test_a_rerun_replaces_its_months_and_rejects_and_nothing_else(spark, dumps,
     assert rows(Quarantine(spark, places[2]).read()) == []
 
 
-def test_a_straggler_cannot_replace_a_month_that_was_not_named(spark, dumps, tmp_path):
-    archive, quarantine = f"{tmp_path}/archive", f"{tmp_path}/bad"
-    ingest_dumps(spark, str(dumps), archive, quarantine, only=MonthRange("202403", "202403"))
-    assert rows(read_archive(spark, archive), "shard") == [("202403",)]
-    assert bag(Quarantine(spark, quarantine).read(), "reason")[("other_month",)] == 2
+@pytest.fixture
+def two_months(tmp_path) -> dict[str, tuple[str, MonthRange]]:
+    """Dumps of 100 events in February, and of two in March of which one is February's in UTC."""
+    february = [dump_line(id=str(number // 2)) for number in range(100)]
+    march = [dump_line(time=time) for time in ("2024-03-01T00:30:00+01:00", "2024-03-02T00:00:00Z")]
+    dumps = {"202402": february, "202403": march}
+    for shard, lines in dumps.items():
+        (tmp_path / shard).mkdir()
+        (tmp_path / shard / "dump.json").write_text("\n".join(lines))
+    return {shard: (str(tmp_path / shard), MonthRange(shard, shard)) for shard in dumps}
+
+
+def test_a_straggler_joins_its_own_month_however_runs_are_repeated(spark, two_months, tmp_path):
+    def run(month: str) -> list[tuple]:
+        source, months = two_months[month]
+        scores = run_monthly_scoring(spark, source, f"{tmp_path}/out", months, RULES)
+        return rows(scores, "event_count")
+
+    assert run("202402") == [(100,)]
+    for month, scored in [("202403", 1), ("202402", 101), ("202403", 1)]:
+        assert run(month) == [(scored,)]
+        shards = bag(read_archive(spark, f"{tmp_path}/out/archive"), "shard")
+        assert shards == {("202402",): 101, ("202403",): 1}
+    assert rows(Quarantine(spark, f"{tmp_path}/out/quarantine").read()) == []
+
+
+def test_dumps_that_the_archive_has_are_not_added_as_stragglers(spark, two_months, tmp_path):
+    places = (two_months["202402"][0], f"{tmp_path}/archive", f"{tmp_path}/bad")
+    ingest_dumps(spark, *places)
+    assert ingest_dumps(spark, *places, two_months["202403"][1]) == []
+    (tmp_path / "202402" / "more.json").write_text(dump_line(id="0"))
+    with stopping_at("forgepulse.sources.files.Location.move_to", call=2):
+        ingest_dumps(spark, *places, two_months["202403"][1])
+    ingest_dumps(spark, *places, two_months["202403"][1])
+    assert read_archive(spark, places[1]).count() == 101
+
+
+def test_a_line_cannot_pass_for_complete_by_closing_the_parsers_array(spark):
+    start = '{"created_at":"2024-02-10T12:00:00Z"},{"_end_of_text":'
+    crafted = [("a.json", f"{start}{marker}}}] junk") for marker in ("true", '"1"')]
+    lines = frame(spark, crafted, "file_name", "line")
+    assert rows(parse_lines(lines), "reason") == [("malformed",)] * 2
 
 
 def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, dumps, tmp_path):
