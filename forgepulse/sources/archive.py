@@ -19,7 +19,16 @@ def stream_archive(spark: SparkSession, path: str, files_per_batch: int | None =
 
     Leave ``files_per_batch`` unset for consumers that need each shard in a single batch.
     """
-    reader = spark.readStream.schema(schemas.ARCHIVE)
+    return _stream(spark, path, schemas.ARCHIVE, files_per_batch)
+
+
+def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    """The files of late events, corrections and withdrawals that arrive in ``path``."""
+    return _stream(spark, path, schemas.INPUT_TABLES["event_deliveries"], files_per_batch)
+
+
+def _stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -5,6 +5,7 @@ RocksDB or in the job's own tables.
 """
 
 from forgepulse.streaming.base import StreamJob
+from forgepulse.streaming.corrections import ScoreCorrections
 from forgepulse.streaming.distinct_events import DistinctEvents
 from forgepulse.streaming.fork_to_pull import ForkToPull
 from forgepulse.streaming.month_close import MonthClose
@@ -19,6 +20,7 @@ __all__ = [
     "ForkToPull",
     "MonthClose",
     "MonthlyScores",
+    "ScoreCorrections",
     "ScoredLines",
     "StreamJob",
     "TierPromotions",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forgepulse.months import STUDY_PERIOD, MonthRange
-from forgepulse.operators.scoring import score_archive
+from forgepulse.operators.scoring import events_in, score_events
 from forgepulse.rules import ScoringRules
 from forgepulse.session import temporary_settings
 from forgepulse.sources.archive import stream_archive
@@ -54,9 +54,11 @@ class StreamJob(ABC):
         """Process the files that have arrived so far, and stop."""
         self._launch(self._writer().trigger(availableNow=True)).awaitTermination()
 
+    def _events(self) -> DataFrame:
+        return events_in(stream_archive(self.spark, self.inbox, self.files_per_batch), self.months)
+
     def _scored(self) -> DataFrame:
-        archive = stream_archive(self.spark, self.inbox, self.files_per_batch)
-        return score_archive(archive, self.rules, self.months)
+        return score_events(self._events(), self.rules)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}

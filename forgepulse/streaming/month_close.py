@@ -2,14 +2,14 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forgepulse.functions.aggregates import sum_if, sums
 from forgepulse.functions.calendar import month_of, shard_of
-from forgepulse.operators.scoring import SCORED_COLUMNS
-from forgepulse.plans.lineage import materialize_with, release
+from forgepulse.operators.scoring import EVENT_COLUMNS, score_events
+from forgepulse.plans.lineage import materialize, release
 from forgepulse.sources import schemas
 from forgepulse.sources.tables import BatchTable, VersionedTable
 from forgepulse.streaming.base import WholeShardJob
@@ -39,8 +39,7 @@ class MonthClose(WholeShardJob):
         return self.figures.read()
 
     def _writer(self) -> DataStreamWriter:
-        events = self._scored().where(F.col("created_at").isNotNull())
-        return events.select(*SCORED_COLUMNS, "shard").writeStream.foreachBatch(self._book)
+        return self._events().select(*EVENT_COLUMNS, "shard").writeStream.foreachBatch(self._book)
 
     def _book(self, batch: DataFrame, batch_id: int) -> None:
         books = self.figures.details()
@@ -48,9 +47,12 @@ class MonthClose(WholeShardJob):
             return
         closed_through = books.get("closed_through", "")
         own_shard, late = shard_of("created_at"), F.col("late")
-        events, newest = materialize_with(
-            batch.withColumn("late", (own_shard < F.col("shard")) | (own_shard <= closed_through)),
-            shard=F.max("shard"),
+        # Taken before any filter, since a shard closes its month even without a kept event.
+        newest = Observation()
+        events = materialize(
+            score_events(batch.observe(newest, F.max("shard").alias("shard")), self.rules)
+            .where(F.col("created_at").isNotNull())
+            .withColumn("late", (own_shard < F.col("shard")) | (own_shard <= closed_through))
         )
         self.late_events.write(events.where(late), batch_id)
         entries = events.groupBy(month_of("created_at").alias("month")).agg(
@@ -62,6 +64,6 @@ class MonthClose(WholeShardJob):
         self.figures.publish(
             self.read().unionByName(entries).groupBy("month").agg(*sums(*entries.columns[1:])),
             batch=batch_id,
-            closed_through=max(closed_through, newest["shard"] or ""),
+            closed_through=max(closed_through, newest.get["shard"] or ""),
         )
         release(events)

@@ -5,9 +5,26 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from forgepulse import streaming
-from tests.support import RULES, archive, arrow_table, at, bag, dump_line, event, files_in, rows
+from forgepulse.sources.tables import KeyedTable
+from tests.support import (
+    RULES,
+    archive,
+    arrow_table,
+    at,
+    bag,
+    delivery,
+    dump_line,
+    event,
+    files_in,
+    frame,
+    rows,
+    rows_written,
+    stopping_at,
+    table,
+)
 
 
 @pytest.fixture
@@ -16,9 +33,9 @@ def new_job(spark, tmp_path):
     return lambda kind, **more: kind(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", RULES, **more)
 
 
-def feed(job, *events: dict) -> None:
+def feed(job, *arrivals: dict, kind: str = "archive_events") -> None:
     """Deliver one file, and start the job afresh for it."""
-    pq.write_table(arrow_table("archive_events", events), f"{job.inbox}/{uuid.uuid4()}.parquet")
+    pq.write_table(arrow_table(kind, arrivals), f"{job.inbox}/{uuid.uuid4()}.parquet")
     job.catch_up()
 
 
@@ -48,18 +65,19 @@ def test_scored_lines_are_appended_exactly_once(new_job):
     assert all(name.startswith("shard=202402/") for name in files_in(job.store.path))
 
 
-def test_a_late_event_updates_only_its_own_month(new_job):
+def test_a_late_event_writes_only_its_own_users_month(new_job):
     job = new_job(streaming.MonthlyScores)
     feed(job, event(time="2021-01-20"), event("bo", time="2021-01-05"), event(), event(time=None))
-    february = files_in(f"{job.table.path}/month=2024-02")
+    before = files_in(job.table.path)
     feed(job, event(time="2021-01-10", shard="202603"))
+    [written] = rows_written(job.table.path, before)
+    assert (written["username"], written["month"]) == ("ana", "2021-01")
     replay_last_batch(job)
     assert sorted(rows(job.read())) == [
         ("ana", "2021-01", 20.0, 2, at("2021-01-20")),
         ("ana", "2024-02", 10.0, 1, at("2024-02-10 12:00")),
         ("bo", "2021-01", 10.0, 1, at("2021-01-05")),
     ]
-    assert files_in(f"{job.table.path}/month=2024-02") == february
 
 
 def test_copies_are_dropped_across_restarts_shards_and_nulls(new_job):
@@ -115,6 +133,63 @@ def test_late_events_join_and_extend_sessions_across_a_month_end(new_job):
     ]
 
 
+@pytest.mark.parametrize("kind", [streaming.TierPromotions, streaming.WorkSessions])
+def test_one_event_against_a_large_table_writes_one_row(new_job, kind):
+    job = new_job(kind)
+    feed(job, *(event(f"dev{number}") for number in range(2000)), event("dev7", time="2024-02-20"))
+    before = files_in(job.folder)
+    feed(job, event("dev7", time="2024-02-10 12:10", shard="202403"))
+    assert [row["username"] for row in rows_written(job.folder, before)] == ["dev7"]
+
+
+def test_a_keyed_table_merges_small_layers_and_spares_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("forgepulse.sources.tables._MOST_LAYERS", 2)
+    stored = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    expected = dict.fromkeys(range(100), 0)
+    stored.upsert(frame(spark, expected.items(), "key", "value"))
+    large = files_in(tmp_path)
+    for changes in [{1: -1}, {2: 5}, {1: 6, 100: 7}, {2: -1}, dict.fromkeys(range(3, 90), -1)]:
+        assert large.items() <= files_in(tmp_path).items()
+        stored.upsert(frame(spark, changes.items(), "key", "value"), deleted=F.col("value") < 0)
+        expected = {key: value for key, value in (expected | changes).items() if value >= 0}
+        assert sorted(rows(stored.read())) == sorted(expected.items())
+    assert len(stored.read().inputFiles()) == 1 and len(list(tmp_path.glob("layer-*"))) == 4
+
+
+def test_corrections_take_back_what_they_supersede_in_any_order(spark, new_job):
+    job = new_job(streaming.ScoreCorrections)
+    events = [event(), event(), event("bo", event_id=2), event("cy", event_id=3)]
+    job.seed(archive(spark, events))
+    batches = [
+        [delivery(5, event("ana", "x/tuner", time="2024-03-01")), delivery(7, events[2], True)],
+        [delivery(4, event("stale")), delivery(6, events[2]), delivery(8, event("cy", event_id=9))],
+        [delivery(9, event("dee")), delivery(10, event("cy", event_id=9), withdrawn=True)],
+    ]
+    for batch in batches:
+        feed(job, *batch, kind="event_deliveries")
+        job.seed(archive(spark, events))
+    replay_last_batch(job)
+    assert sorted(rows(job.movements())) == [
+        ("ana", "2024-02", 20.0, 2, 0.0, 0),
+        ("bo", "2024-02", 10.0, 1, 0.0, 0),
+        ("cy", "2024-02", 10.0, 1, 10.0, 1),
+        ("dee", "2024-02", 0.0, 0, 10.0, 1),
+    ]
+
+
+def test_a_correction_that_stops_between_its_two_writes_counts_once(spark, new_job):
+    job = new_job(streaming.ScoreCorrections)
+    with pytest.raises(RuntimeError, match="seed"):
+        job.catch_up()
+    job.seed(archive(spark, [event()]))
+    batch = table(spark, "event_deliveries", [delivery(1, event(repo="x/tuner"))])
+    with stopping_at("forgepulse.sources.tables.KeyedTable.upsert", call=2):
+        job._correct(batch, 0)
+    job._correct(batch, 0)
+    assert rows(job.read()) == [("ana", "2024-02", 20.0, 1)]
+    assert rows(job.delivered.read(), "delivery_id") == [(1,)]
+
+
 def test_forks_match_pull_requests_whichever_comes_first(new_job):
     job = new_job(streaming.ForkToPull)
     times = ["2024-01-31 23:59", "2024-02-01", "2024-03-02", "2024-03-02 00:00:00.000001"]
@@ -137,6 +212,13 @@ def test_a_closed_month_never_changes(new_job):
     assert sorted(rows(job.late_events.read(), "username")) == [("late",), ("resent",)]
 
 
+def test_a_shard_without_a_kept_event_closes_its_month_too(new_job):
+    job = new_job(streaming.MonthClose)
+    feed(job, event(repo="web/shop"))
+    feed(job, event("resent"))
+    assert rows(job.read()) == [("2024-02", 0, 0.0, 1, 10.0)]
+
+
 def test_a_running_job_takes_up_a_shard_folder_and_leaves_the_session_alone(spark, new_job):
     job, before = new_job(streaming.DistinctEvents), spark.conf.getAll
     shard = Path(job.inbox).with_name("finished")
