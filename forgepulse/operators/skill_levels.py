@@ -19,7 +19,7 @@ from forgepulse.functions.calendar import month_index
 from forgepulse.functions.literals import constant
 from forgepulse.rules import TierLadder
 
-TIER_OF_LEVEL = ("VIBE/USER", "VIBE/USER", "BUILDER", "AGENTIC", "ELITE", "ELITE")
+BAND_OF_LEVEL = ("VIBE/USER", "VIBE/USER", "BUILDER", "AGENTIC", "ELITE", "ELITE")
 
 _FOLLOWER, _WORKER, _EXPERT, _STEWARD = 1, 2, 5, 6
 _LEVEL_OF_WORK = {"BUILDER": 3, "AGENTIC": 4, "ELITE": _EXPERT}
@@ -31,7 +31,8 @@ def assign_levels(
     """Place each user on the ladder, beside the evidence for the placement.
 
     Working "repeatedly" takes ``min_events`` events, and having "stayed" takes work on L5
-    repositories in ``min_months`` different months.
+    repositories in ``min_months`` different months. ``level_band`` names the part of the ladder in
+    which the level lies, and is not the tier of the user's repositories.
     """
     levels = [_LEVEL_OF_WORK.get(tier.name, _WORKER) for tier in ladder.ranked]
     level_of_event = F.get(constant(levels, "array<int>"), "tier_rank")
@@ -62,7 +63,7 @@ def assign_levels(
     return users.select(
         "username",
         F.concat(F.lit("L"), step.cast("string")).alias("level"),
-        F.element_at(constant(list(TIER_OF_LEVEL), "array<string>"), step).alias("tier"),
+        F.element_at(constant(list(BAND_OF_LEVEL), "array<string>"), step).alias("level_band"),
         "work_events",
         "elite_months",
         "steward_events",

@@ -18,6 +18,6 @@ WITH evidence AS (
     FROM evidence
 )
 SELECT username, 'L' || step AS level,
-       ['VIBE/USER', 'VIBE/USER', 'BUILDER', 'AGENTIC', 'ELITE', 'ELITE'][step] AS tier,
+       ['VIBE/USER', 'VIBE/USER', 'BUILDER', 'AGENTIC', 'ELITE', 'ELITE'][step] AS level_band,
        work_events, elite_months, steward_events, total_score
 FROM placed

@@ -6,5 +6,4 @@ SELECT username, count(*) AS active_hours, step::INT AS start_hour,
        count(*) FILTER ((hour(began) - step + 24) % 24 < 8) / count(*) AS span_share
 FROM active, range(24) steps(step)
 GROUP BY username, step
-HAVING count(*) >= 10
 QUALIFY row_number() OVER (PARTITION BY username ORDER BY span_share DESC, step) = 1

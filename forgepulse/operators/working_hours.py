@@ -7,11 +7,12 @@ from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_person
 
 
-def busiest_hours(events: DataFrame, span_hours: int = 8, min_hours: int = 10) -> DataFrame:
+def busiest_hours(events: DataFrame, span_hours: int = 8) -> DataFrame:
     """The UTC hour at which each person's busiest ``span_hours`` start, and their share.
 
-    A clock hour counts once however many events it has, so one burst cannot decide. People who
-    were active in fewer than ``min_hours`` are left out, and the earliest start wins a tie.
+    A clock hour counts once however many events it has, so one burst cannot decide. Everyone with
+    a dated event has a row, and ``active_hours`` says how much evidence it rests on. The earliest
+    start wins a tie.
     """
     if not 1 <= span_hours <= 24:
         raise ValueError("a span must last from 1 to 24 hours")
@@ -31,7 +32,6 @@ def busiest_hours(events: DataFrame, span_hours: int = 8, min_hours: int = 10) -
             F.min_by("start", F.struct(-covered, "start")).alias("start_hour"),
             (F.max(covered) * span_hours / F.sum(covered)).alias("span_share"),
         )
-        .where(F.col("active_hours") >= min_hours)
     )
 
 
