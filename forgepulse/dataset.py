@@ -1,19 +1,22 @@
 """A folder of input tables, and the views of it from which most reports start."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.functions.literals import constant_rows
 from forgepulse.months import STUDY_PERIOD, MonthRange
-from forgepulse.operators.scoring import events_in, keep_matching, score_archive
+from forgepulse.operators.scoring import events_in, keep_matching, score_archive, with_tier
 from forgepulse.rules import ScoringRules, TierLadder, Vocabulary
 from forgepulse.sources.archive import read_archive
 from forgepulse.sources.rule_tables import load_ladder, load_rules, load_vocabulary, rule_rows
-from forgepulse.sources.schemas import INPUT_TABLES
+from forgepulse.sources.schemas import INPUT_TABLES, SCORED_STORE
+from forgepulse.sources.tables import PartitionedTable
 
 MONTHS_SETTING = "spark.forgepulse.months"
+MATCHER_SETTING = "spark.forgepulse.matcher"
+STORE_SETTING = "spark.forgepulse.store"
 
 
 @dataclass(frozen=True)
@@ -21,6 +24,10 @@ class Dataset:
     """The tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
 
     Tables are opened on first use, so the folder needs only those that a report reads.
+
+    If the session's ``spark.forgepulse.store`` names a scored store, the kept and scored events
+    come from there instead of from the archive. The store must have been scored under the folder's
+    rules. It holds no ids and no payloads, so a report that needs those cannot run on it.
     """
 
     spark: SparkSession
@@ -41,7 +48,7 @@ class Dataset:
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
-        return load_vocabulary(self.table("topic_keywords"))
+        return self._with_matcher(load_vocabulary(self.table("topic_keywords")))
 
     @cached_property
     def ladder(self) -> TierLadder:
@@ -49,7 +56,8 @@ class Dataset:
 
     @cached_property
     def rules(self) -> ScoringRules:
-        return load_rules(*map(self.table, ("topic_keywords", "tier_keywords", "event_weights")))
+        rules = load_rules(*map(self.table, ("topic_keywords", "tier_keywords", "event_weights")))
+        return replace(rules, vocabulary=self._with_matcher(rules.vocabulary))
 
     def events(self) -> DataFrame:
         """The flat events filed in the study period, on any repository."""
@@ -57,10 +65,14 @@ class Dataset:
 
     def kept(self) -> DataFrame:
         """Those of :meth:`events` whose repository is in the vocabulary."""
+        if self._store:
+            return self._store.read(self.months.shards)
         return keep_matching(self.events(), self.vocabulary)
 
     def scored(self) -> DataFrame:
         """The kept events with their scores."""
+        if self._store:
+            return with_tier(self.kept(), self.rules.ladder)
         return score_archive(self.archive(), self.rules, self.months)
 
     def save_rules(self, rules: ScoringRules) -> None:
@@ -68,5 +80,16 @@ class Dataset:
         for name, rows in rule_rows(rules).items():
             constant_rows(self.spark, rows, INPUT_TABLES[name]).write.parquet(self._path(name))
 
+    @cached_property
+    def _store(self) -> PartitionedTable | None:
+        if not (path := self.spark.conf.get(STORE_SETTING, None)):
+            return None
+        if not (store := PartitionedTable(self.spark, path, SCORED_STORE)).exists():
+            raise FileNotFoundError(f"there is no scored store at {path}")
+        return store
+
+    def _with_matcher(self, vocabulary: Vocabulary) -> Vocabulary:
+        return replace(vocabulary, matcher=self.spark.conf.get(MATCHER_SETTING, vocabulary.matcher))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -6,7 +6,6 @@ keywords are merged into a prefix tree, behind a *guard* that rules most positio
 first three characters.
 """
 
-import math
 import re
 from collections.abc import Collection, Iterable
 from itertools import groupby
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 from forgepulse.functions.literals import constant, look_up
 
 _GUARD_LENGTH = 3
-_ALPHABET_SIZE = 26
-_FEW_KEYWORDS = 64
 
 
 def contains_any(text: Column, keywords: Collection[str]) -> Column:
@@ -33,14 +30,14 @@ def contains_any(text: Column, keywords: Collection[str]) -> Column:
     return text.rlike(f"{_guard(keywords)}(?<=(?={_prefix_tree(keywords)}){step_back})")
 
 
-def scan_for_any(text: Column, keywords: Collection[str]) -> Column:
-    """:func:`contains_any` for a filter that sees the whole archive.
+def scan_for_any(text: Column, keywords: Collection[str], matcher: str) -> Column:
+    """:func:`contains_any` for a filter that sees the whole archive, by the chosen ``matcher``.
 
-    A large vocabulary that starts with nearly every letter defeats the guard. Arrow's automaton
-    takes the same time whatever the keywords are, and beats the JVM on such a vocabulary
-    several times over, transfer included. All other vocabularies stay in generated JVM code.
+    ``jvm`` stays in generated code. A large vocabulary that starts with nearly every letter defeats
+    its guard, though. ``arrow`` runs an automaton that takes the same time whatever the keywords
+    are, and on such a vocabulary is several times faster, transfer included.
     """
-    if len(keywords) <= _FEW_KEYWORDS or _guard_pass_rate(keywords) < 0.5:
+    if matcher == "jvm" or not keywords:
         return contains_any(text, keywords)
     pattern = _prefix_tree(keywords)
 
@@ -101,8 +98,3 @@ def _leading_characters(keywords: Collection[str]) -> list[list[str]]:
 
 def _guard(keywords: Collection[str]) -> str:
     return "".join(f"[{re.escape(''.join(allowed))}]" for allowed in _leading_characters(keywords))
-
-
-def _guard_pass_rate(keywords: Collection[str]) -> float:
-    """Roughly the share of positions in a run of random letters that get past the guard."""
-    return math.prod(len(allowed) / _ALPHABET_SIZE for allowed in _leading_characters(keywords))

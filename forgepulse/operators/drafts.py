@@ -80,7 +80,7 @@ def rescore_under_draft(events: DataFrame, rules: ScoringRules, draft: TierLadde
         return F.round(F.sum(admitted), _SCORE_DECIMALS)
 
     users = materialize(
-        events.where(by_user() & scan_for_any(name, {*current, *proposed}))
+        events.where(by_user() & scan_for_any(name, {*current, *proposed}, rules.vocabulary.matcher))
         .groupBy("username", "repo_name")
         .agg(F.sum(type_weight("event_type", rules.weights)).alias("weight"))
         .groupBy("username")

@@ -37,7 +37,7 @@ def events_in(archive: DataFrame, months: MonthRange = STUDY_PERIOD) -> DataFram
 
 def keep_matching(events: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rows whose lower-cased ``repo_name``, owner included, contains a keyword."""
-    return events.where(scan_for_any(F.lower("repo_name"), vocabulary.keywords))
+    return events.where(scan_for_any(F.lower("repo_name"), vocabulary.keywords, vocabulary.matcher))
 
 
 def with_tier(frame: DataFrame, ladder: TierLadder) -> DataFrame:

@@ -107,4 +107,4 @@ _TOPICS = (
     )),
 )
 
-BUILTIN_RULES = ScoringRules(Vocabulary(_TOPICS), TierLadder(_TIERS), _WEIGHTS)
+BUILTIN_RULES = ScoringRules(Vocabulary(_TOPICS, matcher="arrow"), TierLadder(_TIERS), _WEIGHTS)

@@ -7,13 +7,14 @@ word boundaries and no wildcards, and their punctuation counts.
 import hashlib
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 BASE_TIER = "BASE"
 ELITE_TIER = "ELITE"
 NO_TIER = "NONE"
 BASE_MULTIPLIER = 1.0
 DEFAULT_WEIGHT = 1
+MATCHERS = ("jvm", "arrow")
 
 
 def _check_keywords(owner: str, keywords: tuple[str, ...]) -> None:
@@ -37,11 +38,17 @@ class Topic:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The topics whose keywords make a repository count as an AI project."""
+    """The topics whose keywords make a repository count as an AI project.
+
+    ``matcher`` names the engine that searches the archive for them. It changes only the speed.
+    """
 
     topics: tuple[Topic, ...]
+    matcher: str = field(default="jvm", compare=False)
 
     def __post_init__(self) -> None:
+        if self.matcher not in MATCHERS:
+            raise ValueError(f"the matcher must be one of {', '.join(MATCHERS)}")
         if len(set(self.topic_names.values())) < len(self.topics):
             raise ValueError("every topic needs an id and a name of its own")
 

@@ -7,9 +7,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from forgepulse import BUILTIN_RULES
+from forgepulse import BUILTIN_RULES, Dataset
+from forgepulse.dataset import MATCHER_SETTING
 from forgepulse.functions.matching import contains_any, contains_any_word, keywords_in, scan_for_any
-from tests.support import frame, plan_of, rows
+from forgepulse.session import temporary_settings
+from forgepulse.sources.rule_tables import rule_rows
+from tests.support import event, frame, plan_of, rows, write_dataset
 
 ALPHABET = "aaabb1.-^]\\[&(| \né😀"
 
@@ -42,8 +45,18 @@ def test_a_dense_vocabulary_is_scanned_by_arrow_with_the_same_result(spark):
     keywords = [*BUILTIN_RULES.vocabulary.keywords, "c++ (new)", "übung", "a\\b", "tab\t#&~"]
     texts = [variant for word in keywords for variant in (f"x/{word}y", word[:-1], word[1:])]
     result = frame(spark, [(each,) for each in [*texts, "llamaxcpp", "", None]], "text").select(
-        "text", scan_for_any(F.col("text"), keywords)
+        "text", scan_for_any(F.col("text"), keywords, "arrow")
     )
     assert "ArrowEvalPython" in plan_of(result)
     for each, matches in rows(result):
         assert matches == (None if each is None else any(word in each for word in keywords))
+
+
+def test_the_matcher_is_a_setting_and_not_a_matter_of_size(spark, tmp_path):
+    events = [event(repo="x/vllm"), event(repo="web/shop")]
+    folder = write_dataset(tmp_path, archive_events=events, **rule_rows(BUILTIN_RULES))
+    in_jvm = Dataset(spark, folder).scored()
+    with temporary_settings(spark, {MATCHER_SETTING: "arrow"}):
+        by_arrow = Dataset(spark, folder).scored()
+    assert "Python" not in plan_of(in_jvm) and "ArrowEvalPython" in plan_of(by_arrow)
+    assert rows(in_jvm) == rows(by_arrow) != []
