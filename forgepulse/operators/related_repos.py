@@ -1,61 +1,73 @@
 """The repositories whose audiences overlap most, found exactly.
 
-One person with a hundred thousand repositories links ten billion pairs of them. Such *hubs* count
-in full here, but their repositories are never paired up: see :func:`_linked_by_hubs`.
+Counting shared people is multiplying the table of links by itself, and is done in tiles.
+Repositories are dealt into blocks. A person sends a tile one row, with their repositories in its
+two blocks; the tile counts in memory and passes on only each repository's best few. Pairs of
+repositories are never rows, so an account on a million of them does not flood a shuffle.
 """
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.dataset import Dataset
 from forgepulse.graph.edges import visits
-from forgepulse.plans.joins import tiled_join
+from forgepulse.plans.joins import spread_join, tiled_join
 from forgepulse.plans.lineage import materialize, materialize_with
-from forgepulse.plans.ranking import top_per_group
-from forgepulse.plans.sets import as_side, count_shared, set_fingerprint
+from forgepulse.plans.ranking import number_rows, top_per_group
+from forgepulse.plans.sets import as_side
+from forgepulse.session import shuffle_partitions
+
+# Tasks carry the code for a tile, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LINKS_PER_TILE = 5000
+# A block's tiles go to this many tasks, and each merges its tiles' best before the next shuffle.
+_LANES = 16
+_PAIRS_AT_ONCE = 1 << 21
 
 
 def closest_audiences(
-    links: DataFrame, count: int = 5, min_shared: int = 2, max_reach: int = 100
+    links: DataFrame, count: int = 5, min_shared: int = 2, block_size: int = 1024
 ) -> DataFrame:
     """For each repository in ``links``, the ``count`` others with the highest Jaccard index.
 
-    A person with up to ``max_reach`` repositories links them directly, which makes at most that
-    many pairs per link. People with more are hubs. ``max_reach`` changes the cost, not the result.
+    They must share ``min_shared`` people, one at least, and ties go by name. A tile holds up to
+    ``block_size`` squared counts, which changes the cost and not the result.
     """
     links = materialize(links)
-    audiences = links.groupBy("repo_name").agg(F.count("*").alias("audience"))
     # Most repositories have too few people to share ``min_shared`` with any other.
-    sizes = materialize(audiences.where(F.col("audience") >= min_shared))
-    links = materialize(links.join(sizes, "repo_name", "left_semi"))
-    people, overall = materialize_with(
-        links.groupBy("username").agg(F.count("*").alias("reach")).where("reach > 1"),
-        hubs=F.count_if(F.col("reach") > max_reach),
+    audiences, overall = materialize_with(
+        links.groupBy("repo_name")
+        .agg(F.count("*").alias("audience"))
+        .where(F.col("audience") >= min_shared),
+        repos=F.count("*"),
+        links=F.zeroifnull(F.sum("audience")),
     )
-    direct = links.join(people.where(F.col("reach") <= max_reach), "username", "left_semi")
-    pairs = (
-        as_side(direct, "a", "username")
-        .join(as_side(direct, "b", "username"), "username")
-        .where("repo_name_a <> repo_name_b")
-        .groupBy("repo_name_a", "repo_name_b")
-        .agg(F.count("*").alias("shared"))
-    )
-    if overall["hubs"]:
-        hub_links = materialize(links.join(people.where(F.col("reach") > max_reach), "username"))
-        pairs = _with_hubs(pairs, hub_links, sizes, count, min_shared)
-    scored = (
-        pairs.where(F.col("shared") >= min_shared)
-        .join(as_side(sizes, "a"), "repo_name_a")
-        .join(as_side(sizes, "b"), "repo_name_b")
-        .selectExpr(
-            "repo_name_a AS repo_name",
-            "repo_name_b AS related_name",
-            "shared AS shared_people",
-            "shared / (audience_a + audience_b - shared) AS jaccard",
+    repos = number_rows(audiences, ["repo_name"], "number")
+    tiles = overall["links"] // _LINKS_PER_TILE
+    blocks = max(overall["repos"] // block_size, math.isqrt(tiles)) + 1
+    best_of_tiles = (
+        _tile_rows(spread_join(links, repos, "repo_name", by="username"), blocks)
+        .withColumn("lane", F.col("block_b") % _LANES)
+        .repartition(shuffle_partitions(links.sparkSession), "block_a", "lane")
+        .groupBy("block_a", "lane", "block_b")
+        .applyInArrow(
+            lambda tile: _best_in_tile(tile, count, min_shared),
+            "number bigint, related bigint, shared_people bigint, jaccard double",
         )
     )
-    closest = top_per_group(scored, ["repo_name"], [F.desc("jaccard"), "related_name"], count)
-    return closest.select("repo_name", "rank", "related_name", "shared_people", "jaccard")
+    closest = top_per_group(best_of_tiles, ["number"], [F.desc("jaccard"), "related"], count)
+    return (
+        closest.join(repos, "number")
+        .join(repos.selectExpr("number AS related", "repo_name AS related_name"), "related")
+        .select("repo_name", "rank", "related_name", "shared_people", "jaccard")
+    )
 
 
 def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,63 +75,84 @@ def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return closest_audiences(visits(Dataset(spark, data_dir).kept()))
 
 
-def _with_hubs(
-    pairs: DataFrame, hub_links: DataFrame, sizes: DataFrame, count: int, min_shared: int
-) -> DataFrame:
-    """Add the hubs to the ``shared`` people of ``pairs``, and the pairs that hubs alone make."""
-    repos = materialize(
-        hub_links.groupBy("repo_name")
-        .agg(
-            set_fingerprint("username").alias("set"),
-            F.count("*").alias("size"),
-            F.max_by("username", F.struct("reach", "username")).alias("busiest"),
-        )
-        .join(sizes, "repo_name")
+def _tile_rows(numbered_links: DataFrame, blocks: int) -> DataFrame:
+    """Per two blocks, the lists of repositories that someone has in both, and how many people do."""
+    lists = materialize(
+        numbered_links.groupBy("username", (F.col("number") % blocks).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "audience"))).alias("repos"))
+        .withColumn("reach", F.expr("sum(size(repos)) OVER (PARTITION BY username)"))
+        .where("reach > 1")
     )
-    finalists = materialize(top_per_group(repos, ["set"], ["audience", "repo_name"], count + 1))
-    members = materialize(hub_links.join(finalists.where("rank = 1"), "repo_name"))
-    pair = ["repo_name_a", "repo_name_b"]
-    direct = materialize(pairs)
-    hub_sets = repos.select("repo_name", "set", "size")
-    direct_with_hubs = count_shared(
-        direct.withColumnRenamed("shared", "directly")
-        .join(as_side(hub_sets, "a"), "repo_name_a")
-        .join(as_side(hub_sets, "b"), "repo_name_b"),
-        members,
-        "username",
-    ).selectExpr(*pair, "directly + shared AS shared")
-    # Each part counts some of a pair's people, and one of them counts all.
+    sides = (as_side(lists, side, "username", "reach") for side in "ab")
+    # A popular repository's visitors bring the same few lists, which collapse before the shuffle.
     return (
-        direct.unionByName(direct_with_hubs)
-        .unionByName(_linked_by_hubs(repos, finalists, members, count, min_shared))
-        .groupBy(*pair)
-        .agg(F.max("shared").alias("shared"))
+        tiled_join(*sides, "username", "reach")
+        .groupBy("block_a", "block_b", "repos_a", "repos_b")
+        .agg(F.count("*").alias("people"))
     )
 
 
-def _linked_by_hubs(
-    repos: DataFrame, finalists: DataFrame, members: DataFrame, count: int, min_shared: int
-) -> DataFrame:
-    """The pairs that hubs alone could put among a repository's closest, with the hubs they share.
+class _Side:
+    """One block of a tile: its repositories, and for each link the ``row`` and ``repo`` it joins."""
 
-    Sets of hubs are compared, not repositories. Of all partners that share the same number of hubs
-    with a repository, those with the smallest audience give the highest index, so only the first
-    ``count`` of them can matter, and one more in case the repository itself is among them. Two
-    sets that share two hubs also meet without their busiest one, so the search leaves it out.
-    """
-    prefixes = members.where("username <> busiest") if min_shared > 1 else members
-    columns = prefixes.select("username", "reach", "set", "size")
-    sides = [as_side(columns, side, "username", "reach") for side in "ab"]
-    candidates = tiled_join(*sides, "username", "reach").drop("username", "reach").distinct()
-    partners = (
-        count_shared(candidates, members, "username")
-        .where(F.col("shared") >= min_shared)
-        .join(as_side(finalists.select("set", "audience", "repo_name"), "b"), "set_b")
-    )
-    offers = top_per_group(partners, ["set_a", "shared"], ["audience_b", "repo_name_b"], count + 1)
-    return (
-        as_side(repos.select("set", "repo_name"), "a")
-        .join(materialize(offers), "set_a")
-        .where("repo_name_a <> repo_name_b")
-        .select("repo_name_a", "repo_name_b", "shared")
+    def __init__(self, lists: pa.ChunkedArray) -> None:
+        lists = lists.combine_chunks()
+        numbers, audiences = (field.to_numpy() for field in lists.flatten().flatten())
+        self.numbers, first, self.repo = np.unique(numbers, return_index=True, return_inverse=True)
+        self.audiences, self.row = audiences[first], lists.value_parent_indices().to_numpy()
+
+    def keep_contenders(self, count: int) -> None:
+        """Of repositories with the same people here, only ``count`` with least audience can lead.
+
+        This is what keeps a tile cheap when a few accounts are on every repository.
+        """
+        marks = np.random.default_rng(0).integers(1 << 63, size=(self.row[-1] + 1, 2))
+        people = np.zeros((len(self.numbers), 2), np.int64)
+        np.bitwise_xor.at(people, self.repo, marks[self.row])
+        order = np.lexsort((self.audiences, *people.T))
+        kept = np.ones(len(order), bool)
+        kept[order[count:]] = (people[order[count:]] != people[order[:-count]]).any(axis=1)
+        self.row, self.repo = self.row[kept[self.repo]], self.repo[kept[self.repo]]
+        self.repo = np.cumsum(kept)[self.repo] - 1
+        self.numbers, self.audiences = self.numbers[kept], self.audiences[kept]
+
+
+def _best_in_tile(tile: pa.Table, count: int, min_shared: int) -> pa.Table:
+    ours, theirs = _Side(tile["repos_a"]), _Side(tile["repos_b"])
+    # One more than needed, in case a repository is among its own contenders.
+    theirs.keep_contenders(count + 1)
+    shared = _count_shared(ours, theirs, tile["people"].to_numpy())
+    shared[ours.numbers[:, None] == theirs.numbers] = 0
+    linked = np.flatnonzero(shared.max(axis=1) >= min_shared)
+    shared = shared[linked]
+    either = ours.audiences[linked, None] + theirs.audiences - shared
+    jaccard = np.where(shared >= min_shared, shared / either, 0)
+
+    last = min(count, len(theirs.numbers))
+    cut = np.partition(jaccard, -last, axis=1)[:, -last, None]
+    # Columns are in name order, so of those that tie at the cut the first ones win.
+    ties = (jaccard == cut) & (cut > 0)
+    rows, columns = np.nonzero((jaccard > cut) | ties & (ties.cumsum(axis=1) <= count))
+    return pa.table(
+        {
+            "number": ours.numbers[linked[rows]],
+            "related": theirs.numbers[columns],
+            "shared_people": shared[rows, columns],
+            "jaccard": jaccard[rows, columns],
+        }
     )
+
+
+def _count_shared(ours: _Side, theirs: _Side, people: np.ndarray) -> np.ndarray:
+    """The people that each of our repositories shares with each of theirs."""
+    shared = np.zeros((len(ours.numbers), len(theirs.numbers)), np.int64)
+    starts = np.searchsorted(theirs.row, ours.row)
+    sizes = np.searchsorted(theirs.row, ours.row, "right") - starts
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_AT_ONCE)) + 1
+    for links in np.split(np.arange(len(sizes)), cuts):
+        counts = sizes[links]
+        shifts = starts[links] + counts - counts.cumsum()
+        partners = np.arange(counts.sum()) + np.repeat(shifts, counts)
+        cells = np.repeat(ours.repo[links] * shared.shape[1], counts) + theirs.repo[partners]
+        np.add.at(shared.reshape(-1), cells, np.repeat(people[ours.row[links]], counts))
+    return shared

@@ -1,10 +1,14 @@
-"""The pairs of people whose sets of repositories are nearly the same, none missing.
+"""The pairs of people whose sets of repositories are nearly the same.
 
-This is a prefix-filter join (Xiao et al., WWW 2008). With every set ordered from its rarest member,
-two sets that share k members must already meet outside their k - 1 most common ones, so a popular
-repository's audience is not paired up. People with equal sets are compared as one.
+Two sets are compared only if they agree in a band of min-hashes, which alike sets nearly always do
+and others seldom. Within a band they must also pass an exact prefix filter (Xiao et al., WWW 2008):
+sets that share k members meet outside their k - 1 most common ones, so a crowd that shares only
+popular repositories is not paired up. People with equal sets are compared as one, and every pair
+that is returned has been counted exactly.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +21,21 @@ from forgepulse.plans.sets import as_side, count_shared, set_fingerprint
 
 # Keeps float error from tightening a bound that is a whole number in exact arithmetic.
 _SLACK = 1e-9
+# A band is as wide as it can be while a pair at the threshold still agrees in it this often.
+_LEAST_AGREEMENT = 1 / 8
+_WIDEST_BAND = 8
+
 
+def similar_people(
+    links: DataFrame, min_jaccard: float = 0.6, min_repos: int = 4, miss_rate: float = 0.02
+) -> DataFrame:
+    """The pairs of people in ``links`` whose sets of repositories reach ``min_jaccard``.
 
-def similar_people(links: DataFrame, min_jaccard: float = 0.6, min_repos: int = 4) -> DataFrame:
-    """All pairs of people in ``links`` whose sets of repositories reach ``min_jaccard``."""
+    A pair exactly at the threshold is missed with a chance of ``miss_rate``, closer ones far more
+    rarely, and equal sets never.
+    """
+    if not 0 < min_jaccard <= 1 or not 0 < miss_rate < 1:
+        raise ValueError("min_jaccard must lie in (0, 1], and miss_rate in (0, 1)")
     links = materialize(links)
     people = materialize(
         links.groupBy("username")
@@ -41,7 +56,7 @@ def similar_people(links: DataFrame, min_jaccard: float = 0.6, min_repos: int =
     )
     owners = people.select("set", "username").join(sets.select("set", "owners"), "set")
     offered = (
-        _similar_sets(links, sets, min_jaccard)
+        _similar_sets(links, sets, min_jaccard, miss_rate)
         .unionByName(twins)
         .join(as_side(sets.select("set", "owners"), "a"), "set_a")
         .join(as_side(people.select("set", "username"), "b"), "set_b")
@@ -63,7 +78,9 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_people(visits(Dataset(spark, data_dir).kept()))
 
 
-def _similar_sets(links: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
+def _similar_sets(
+    links: DataFrame, sets: DataFrame, min_jaccard: float, miss_rate: float
+) -> DataFrame:
     """The pairs of different ``sets`` that reach ``min_jaccard``, each pair once."""
     # One order for all sets: by audience, with a fraction from the name's hash to break ties.
     popularity = F.expr("count(*) + shiftrightunsigned(xxhash64(repo_name), 32) / pow(2, 32)")
@@ -73,15 +90,32 @@ def _similar_sets(links: DataFrame, sets: DataFrame, min_jaccard: float) -> Data
         .join(repos, "repo_name")
         .select("set", "bitmap", "repo_name", "rarity")
     )
+    bands = _shared_bands(members, min_jaccard, miss_rate)
     return (
-        count_shared(_candidate_sets(members, min_jaccard), members, "repo_name")
+        count_shared(_candidate_sets(members, bands, min_jaccard), members, "repo_name")
         .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
         .where(F.col("jaccard") >= min_jaccard)
     )
 
 
-def _candidate_sets(members: DataFrame, min_jaccard: float) -> DataFrame:
-    """A superset of the similar pairs, with the smaller set of each as ``set_a``.
+def _shared_bands(members: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
+    """For each ``set``, the hashes of those of its min-hash ``bands`` that another set has too."""
+    widths = range(2, _WIDEST_BAND + 1)
+    width = max((each for each in widths if min_jaccard**each >= _LEAST_AGREEMENT), default=1)
+    count = math.ceil(math.log(miss_rate) / math.log(max(1 - min_jaccard**width, miss_rate)))
+    minima = [f"min(xxhash64({seed}, member))" for seed in range(count * width)]
+    hashes = (f"xxhash64({', '.join(minima[band::count])})" for band in range(count))
+    bands = materialize(
+        members.withColumn("member", F.xxhash64("repo_name"))
+        .groupBy("set")
+        .agg(F.expr(f"explode(array({', '.join(hashes)})) AS band"))
+    )
+    shared = materialize(bands.groupBy("band").count().where("count > 1"))
+    return bands.join(shared, "band").groupBy("set").agg(F.collect_list("band").alias("bands"))
+
+
+def _candidate_sets(members: DataFrame, bands: DataFrame, min_jaccard: float) -> DataFrame:
+    """A superset of the similar pairs that share a band, with the smaller set as ``set_a``.
 
     Similar sets share at least ``overlap`` times the sum of their sizes. That is at least
     ``min_jaccard`` of the larger set and twice ``overlap`` of the smaller, which gives the two
@@ -93,17 +127,19 @@ def _candidate_sets(members: DataFrame, min_jaccard: float) -> DataFrame:
         standings(members, ["set"], "rarity", F.max("bitmap").alias("bitmap"))
         .withColumns({"size": F.col("group_rows"), "remaining": F.expr("group_rows - rows_above")})
         .where(remaining >= size * (min_jaccard - _SLACK))
-        .select("rarity", "set", "size", "remaining", "bitmap")
+        .join(bands, "set")
+        .withColumn("band", F.explode("bands"))
+        .select(F.xxhash64("band", "rarity").alias("bucket"), "set", "size", "remaining", "bitmap")
     )
     short_prefixes = long_prefixes.where(remaining >= size * 2 * overlap)
-    buckets = materialize(short_prefixes.groupBy("rarity").count())
-    smaller = as_side(short_prefixes, "a", "rarity").join(buckets, "rarity")
-    larger = as_side(long_prefixes, "b", "rarity").join(buckets, "rarity")
+    buckets = materialize(short_prefixes.groupBy("bucket").count())
+    smaller = as_side(short_prefixes, "a", "bucket").join(buckets, "bucket")
+    larger = as_side(long_prefixes, "b", "bucket").join(buckets, "bucket")
     # Each bit in which two bitmaps differ proves a member that only one of the sets has.
     by_bitmaps = F.expr("(size_a + size_b - bit_count(bitmap_a ^ bitmap_b)) / 2")
     shared_at_most = F.least("remaining_a", "remaining_b", by_bitmaps)
     return (
-        tiled_join(smaller, larger, "rarity", "count")
+        tiled_join(smaller, larger, "bucket", "count")
         .where(shared_at_most >= F.expr("size_a + size_b") * overlap)
         .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
         .select("set_a", "set_b", "size_a", "size_b")

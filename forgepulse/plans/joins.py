@@ -43,6 +43,18 @@ def salted_join(table: DataFrame, values: DataFrame, key: str, hot: list, how: s
     return dealt.join(_copied_to(values, lanes), [key, "_lane"], how).drop("_lane")
 
 
+def spread_join(table: DataFrame, values: DataFrame, key: str, by: str) -> DataFrame:
+    """An inner join with one row of ``values`` per key, for which hot keys need not be known.
+
+    Every key's rows are dealt over lanes by the hash of ``by``, and a value is copied to just the
+    lanes that ask for it. ``table`` is read twice, so it should be stored.
+    """
+    lane = F.pmod(F.xxhash64(by), F.lit(min(shuffle_partitions(table.sparkSession), _PARTS)))
+    dealt = table.withColumn("_lane", lane)
+    copies = dealt.select(key, "_lane").distinct().join(values, key)
+    return dealt.join(copies, [key, "_lane"]).drop("_lane")
+
+
 @contextmanager
 def repeated_join(
     links: DataFrame, key: str, rows_per_task: int = _ROWS_PER_TASK

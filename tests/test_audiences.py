@@ -6,9 +6,10 @@ from random import Random
 
 import pytest
 
+from forgepulse.definitions import definition
 from forgepulse.operators.related_repos import closest_audiences
-from forgepulse.operators.similar_people import similar_people
-from tests.support import bag, frame
+from forgepulse.operators.similar_people import approx_similar_users, similar_people
+from tests.support import bag, frame, results_of, rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -22,14 +23,12 @@ def repos_of() -> dict[str, set[str]]:
     return people | {"just in": set(names[40:46]), "its match": set(names[40:50])}
 
 
-@pytest.fixture(scope="module")
-def links(spark, repos_of):
+def links_of(spark, repos_of: dict[str, set[str]]):
     pairs = [(login, repo) for login, repos in repos_of.items() for repo in repos]
     return frame(spark, pairs, "username", "repo_name")
 
 
-@pytest.mark.parametrize(("max_reach", "min_shared"), [(100, 2), (10, 2), (1, 2), (10, 1)])
-def test_closest_audiences_do_not_depend_on_who_is_a_hub(links, repos_of, max_reach, min_shared):
+def closest_by_brute_force(repos_of: dict[str, set[str]], min_shared: int) -> Counter:
     audiences = defaultdict(set)
     for login, repos in repos_of.items():
         for repo in repos:
@@ -43,18 +42,56 @@ def test_closest_audiences_do_not_depend_on_who_is_a_hub(links, repos_of, max_re
         )
         for rank, (negated, other, shared) in enumerate(others[:5], start=1):
             expected.append((repo, rank, other, shared, -negated))
-    assert bag(closest_audiences(links, 5, min_shared, max_reach)) == Counter(expected)
+    return Counter(expected)
+
+
+@pytest.mark.parametrize(("block_size", "min_shared"), [(999, 2), (10, 2), (1, 2), (9, 1), (25, 3)])
+def test_closest_audiences_do_not_depend_on_the_tiling(spark, repos_of, block_size, min_shared):
+    found = closest_audiences(links_of(spark, repos_of), 5, min_shared, block_size)
+    assert bag(found) == closest_by_brute_force(repos_of, min_shared)
+
+
+def test_crawlers_on_many_repositories_cost_rows_in_proportion_to_their_links(spark):
+    dice = Random(5)
+    for size in (500, 2000):
+        names = [f"repo{number}" for number in range(size)]
+        crawlers = {f"crawler{n}": set(dice.sample(names, size * 3 // 10)) for n in range(40)}
+        with (
+            results_of("forgepulse.operators.related_repos.tiled_join") as into_tiles,
+            results_of("pyspark.sql.group.GroupedData.applyInArrow") as out_of_tiles,
+        ):
+            found = bag(closest_audiences(links_of(spark, crawlers)))
+        assert into_tiles[0].count() + out_of_tiles[0].count() < 25 * size
+        assert found == closest_by_brute_force(crawlers, 2)
 
 
-@pytest.mark.parametrize("threshold", [0.6, 0.3])
-def test_every_similar_pair_of_people_is_found_once(links, repos_of, threshold):
+@pytest.mark.parametrize("threshold", [0.6, 0.3, 1.0])
+def test_every_similar_pair_of_people_is_found_once(spark, repos_of, threshold):
     eligible = sorted((login, repos) for login, repos in repos_of.items() if len(repos) >= 4)
     expected = [
         (first, second, len(a & b), len(a & b) / len(a | b))
         for (first, a), (second, b) in combinations(eligible, 2)
         if len(a & b) / len(a | b) >= threshold
     ]
-    assert bag(similar_people(links, threshold)) == Counter(expected)
+    found = similar_people(links_of(spark, repos_of), threshold, miss_rate=1e-4)
+    assert bag(found) == Counter(expected)
+
+
+@pytest.mark.parametrize("dataset", ["awkward_dir", "large_dir", "empty_dir"])
+def test_the_report_has_only_true_pairs_and_nine_in_ten_of_them(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    exact = run_sql(definition("forgepulse.operators", "approx_similar_users"), data_dir)[2]
+    found = bag(approx_similar_users(spark, data_dir))
+    assert found <= Counter(exact) and found.total() >= 0.9 * len(exact)
+
+
+def test_people_who_all_draw_from_a_few_repositories_are_rarely_compared(spark):
+    links = spark.range(160_000).selectExpr(
+        "string(id div 8) AS username", "string(pmod(xxhash64(id), 200)) AS repo_name"
+    )
+    with results_of("forgepulse.operators.similar_people.tiled_join") as joins:
+        assert all(index >= 0.6 for (index,) in rows(similar_people(links.distinct()), "jaccard"))
+    assert joins[0].count() < 2_000_000
 
 
 def test_two_people_on_every_repository_do_not_make_the_search_quadratic(spark):
