@@ -51,6 +51,6 @@ def hands_on() -> Column:
     return of_type(*HANDS_ON_TYPES)
 
 
-def repo_owner() -> Column:
+def repo_owner(name: str = "repo_name") -> Column:
     """The lower-cased repository name before its first slash, or all of it without one."""
-    return F.substring_index(F.lower("repo_name"), "/", 1)
+    return F.substring_index(F.lower(name), "/", 1)

@@ -1,8 +1,9 @@
 """Forecast each topic's monthly score by exponential smoothing with a common growth rate.
 
 A topic's *level* is the mean of its past months, the older ones weighing less. How fast they fade,
-and by what factor scores outgrow the level some months on, are both fitted by replaying the recent
-past of all topics together, since a single topic's series is too noisy for that.
+and by what factor scores outgrow the level some months on, are both fitted by replaying the whole
+past of all topics together, since a single topic's series is too noisy for that. The errors of
+recent months count most.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,23 +20,30 @@ from forgepulse.rules import Vocabulary
 
 _HALF_LIVES = [1.0, 2.0, 3.0, 4.0, 6.0, 9.0]
 _MONTHLY_GROWTH_RATES = [rate / 100 for rate in range(-10, 21)]
-_REPLAYED_MONTHS = 24
 
 
 def forecast_topics(
-    scored: DataFrame, vocabulary: Vocabulary, months: MonthRange, horizon: int = 3
+    scored: DataFrame,
+    vocabulary: Vocabulary,
+    months: MonthRange,
+    horizon: int = 3,
+    error_half_life: float = 12,
 ) -> DataFrame:
-    """Forecast the last ``horizon`` of ``months`` from the ones before, beside what happened."""
+    """Forecast the last ``horizon`` of ``months`` from the ones before, beside what happened.
+
+    In the fit, the weight of a past error halves every ``error_half_life`` months.
+    """
     origin = months.last_index - horizon
     if origin < months.first_index:
         raise ValueError("a forecast needs at least one month of history")
     outlooks = materialize(_outlooks(_monthly_series(scored, vocabulary, months), origin, horizon))
-    replays = outlooks.where(F.col("target").between(origin - _REPLAYED_MONTHS + 1, origin))
+    replays = outlooks.where(F.col("target") <= origin)
+    recency = F.pow(0.5, (origin - F.col("target")) / error_half_life)
     forecast = F.expr("level * pow(1 + growth, target - centre)")
     best = (
         replays.withColumn("growth", F.explode(constant(_MONTHLY_GROWTH_RATES, "array<double>")))
         .groupBy("half_life", "growth")
-        .agg(F.round(F.sum(F.abs(forecast - F.col("actual"))), 3).alias("error"))
+        .agg(F.round(F.sum(recency * F.abs(forecast - F.col("actual"))), 3).alias("error"))
         .orderBy("error", F.abs("growth"), "growth", "half_life")
         .first()
     )

@@ -3,8 +3,9 @@
 Repositories stand on *shelves*: one for each owner, one for each topic, and one for all. A person
 picks a kind of shelf, then a shelf of that kind in proportion to their own history, then a
 repository in proportion to its recent popularity there. How often each kind is picked is learned
-from the second repository that people went to. A repository scores by its likeliest shelf, so
-the exact best ones lie at the front of the person's shelves and no others need to be scored.
+from all moves that people made from one repository to their next. A repository scores by its
+likeliest shelf, so the exact best ones lie at the front of the person's shelves and no others need
+to be scored. Everyone looks at the same few shelves and fronts, so both joins are salted.
 """
 
 from datetime import date
@@ -15,15 +16,16 @@ from pyspark.sql import functions as F
 from forgepulse.dataset import Dataset
 from forgepulse.functions.activity import by_person, repo_owner
 from forgepulse.functions.calendar import dated_before
-from forgepulse.functions.literals import constant, constant_map
+from forgepulse.functions.literals import constant_map
 from forgepulse.functions.scoring import topics_of
+from forgepulse.plans.joins import spread_join
 from forgepulse.plans.lineage import materialize
 from forgepulse.plans.ranking import number_rows, top_per_group
+from forgepulse.plans.timelines import consecutive_pairs
 from forgepulse.rules import Vocabulary
 
 # From the narrowest kind of shelf to the widest.
 _KINDS = ("owner", "topic", "all")
-_SHELF = ["kind", "shelf"]
 _PLACES_PER_ROW = 1000
 
 
@@ -42,7 +44,7 @@ def recommend_repos(
     )
     places = _stock_shelves(history, vocabulary, as_of, half_life_days)
     shelves = materialize(
-        places.groupBy(*_SHELF).agg(
+        places.groupBy("shelf").agg(
             F.min("place").alias("front"),
             F.max("place").alias("back"),
             F.sum("popularity").alias("shelf_popularity"),
@@ -50,12 +52,12 @@ def recommend_repos(
     )
     interests = materialize(
         _on_shelves(history, vocabulary)
-        .groupBy("username", *_SHELF)
+        .groupBy("username", "kind", "shelf")
         .agg(F.count("*").alias("known"))
     )
     kind_share = constant_map(_kind_shares(history, vocabulary), "string", "double")[F.col("kind")]
-    candidates = (
-        interests.join(shelves, _SHELF)
+    reaches = materialize(
+        spread_join(interests, shelves, "shelf", by="username")
         .where("front + known <= back")
         .select(
             "username",
@@ -64,8 +66,9 @@ def recommend_repos(
             # The repositories that the person knows may all be at the front, so look past them.
             F.least("back", F.expr("front + known") + (count - 1)).alias("back"),
         )
-        .transform(_each_place)
-        .join(places.select("place", "repo_name", "popularity"), "place")
+    )
+    candidates = (
+        spread_join(_each_place(reaches), places, "place", by="username")
         .groupBy("username", "repo_name")
         .agg(F.max(F.expr("appeal * popularity")).alias("score"))
         .join(history, ["username", "repo_name"], "left_anti")
@@ -88,7 +91,7 @@ def _stock_shelves(
     # Whole millionths add up exactly, so equal repositories tie the same way on every run.
     popularity = F.sum(F.floor(F.pow(0.5, age / half_life_days) * 1e6) + 1).alias("popularity")
     stock = _on_shelves(history.groupBy("repo_name").agg(popularity), vocabulary)
-    order = [*_SHELF, F.desc("popularity"), "repo_name"]
+    order = ["shelf", F.desc("popularity"), "repo_name"]
     return number_rows(stock, order, "place")
 
 
@@ -96,7 +99,8 @@ def _on_shelves(repos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Repeat each row for every ``kind`` and ``shelf`` on which its repository stands."""
 
     def shelf(kind: str, name: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), name.cast("string").alias("shelf"))
+        label = F.concat(F.lit(f"{kind}/"), name.cast("string"))
+        return F.struct(F.lit(kind).alias("kind"), label.alias("shelf"))
 
     by_topic = F.transform(topics_of("repo_name", vocabulary), lambda each: shelf("topic", each))
     others = F.array(shelf("owner", repo_owner()), shelf("all", F.lit("")))
@@ -104,23 +108,19 @@ def _on_shelves(repos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _kind_shares(history: DataFrame, vocabulary: Vocabulary) -> dict[str, float]:
-    """How often each kind is the narrowest shelf that holds both of a person's first two."""
-    first_two = top_per_group(history, ["username"], ["arrived_at", "repo_name"], 2)
-    width = F.array_position(constant(list(_KINDS), "array<string>"), F.col("kind"))
-    moves = dict(
-        _on_shelves(first_two, vocabulary)
-        .groupBy("username", *_SHELF)
-        .count()
-        .where("count = 2")
-        .groupBy("username")
-        .agg(F.min(width).alias("width"))
-        .groupBy("width")
-        .count()
-        .collect()
+    """How often each kind is the narrowest shelf that holds both ends of a person's move."""
+    arrivals = history.withColumnRenamed("arrived_at", "at")
+    ends = ("repo_name", "next_item")
+    narrowest = (
+        F.when(repo_owner(ends[0]) == repo_owner(ends[1]), "owner")
+        .when(F.arrays_overlap(*(topics_of(end, vocabulary) for end in ends)), "topic")
+        .otherwise("all")
     )
+    steps = consecutive_pairs(arrivals, "username", "repo_name")
+    moves = dict(steps.select(narrowest.alias("kind")).groupBy("kind").count().collect())
     # One imagined move of each kind keeps every share above zero.
     total = sum(moves.values()) + len(_KINDS)
-    return {kind: (moves.get(width, 0) + 1) / total for width, kind in enumerate(_KINDS, start=1)}
+    return {kind: (moves.get(kind, 0) + 1) / total for kind in _KINDS}
 
 
 def _each_place(ranges: DataFrame) -> DataFrame:

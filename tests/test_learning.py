@@ -18,7 +18,8 @@ from forgepulse.learning.personas import cluster_people, user_personas
 from forgepulse.learning.recommendations import recommend_repos, repo_recommendations
 from forgepulse.learning.relevance import rate_relevance, repo_relevance_classifier
 from forgepulse.operators.scoring import flatten
-from tests.support import RULES, ask, bag, event, flat, rows, scored, table
+from forgepulse.session import temporary_settings
+from tests.support import RULES, ask, bag, event, flat, largest_share, results_of, rows, scored
 
 VISITS = """SELECT DISTINCT username, repo_name FROM kept
             WHERE by_person AND created_at {} TIMESTAMP '2025-10-01'"""
@@ -156,6 +157,17 @@ def test_everyone_gets_ten_new_repositories_or_all_that_are_left(spark, awkward_
     assert bag(recommend_repos(past, RULES.vocabulary, date(2025, 10, 1))) == Counter(result)
 
 
+def test_no_task_gets_everyone_who_looks_at_the_same_shelf_or_place(spark):
+    kept = flat(spark, [event(f"dev{n}", "x/lora" if n else "x/lora-2") for n in range(3000)])
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with (
+        temporary_settings(spark, shuffled),
+        results_of("forgepulse.learning.recommendations.spread_join") as joins,
+    ):
+        assert recommend_repos(kept, RULES.vocabulary, date(2025, 1, 1)).count() == 3000
+        assert len(joins) == 2 and max(map(largest_share, joins)) < 0.3
+
+
 def test_forecast_keeps_up_with_the_last_quarters_mean(spark, large_dir):
     monthly = """SELECT topic, strftime(created_at, '%Y-%m'), sum(event_score)
                  FROM tagged GROUP BY ALL"""
