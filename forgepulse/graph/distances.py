@@ -1,6 +1,7 @@
 """Degrees of separation from the people who work on top-tier repositories."""
 
-from itertools import count
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,44 +10,28 @@ from forgepulse.dataset import Dataset
 from forgepulse.functions.matching import contains_any
 from forgepulse.graph.edges import contributions
 from forgepulse.plans.joins import repeated_join
-from forgepulse.plans.lineage import materialize, materialize_with
+from forgepulse.plans.lineage import materialize, materialize_with, release
 from forgepulse.rules import ELITE_TIER
 
 # The levels found so far are merged this often, so that a long chain does not make a huge union.
 _LEVELS_PER_UNION = 32
+# The graph is cut down after this many hops at least, once they have settled this share of it.
+_HOPS_PER_GRAPH = 3
+_SETTLED_SHARE = 0.25
 
 
 def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """For everyone who can reach one of the ``seeds``: the ``hops`` to, and name of, the nearest.
 
     One breadth-first search runs from all seeds at once and steps from people to repositories
-    and back, so a repository's contributors are never paired up. A level can only touch the
-    levels next to it, so only the last two have to be excluded. Ties go to the first login.
+    and back, so a repository's contributors are never paired up. Ties go to the first login.
     """
-    level = materialize(seeds.selectExpr("username", "username AS seed", "0 AS hops").distinct())
-    reached = last_two = level
-    with (
-        repeated_join(links, "username") as to_repos,
-        repeated_join(links, "repo_name") as to_people,
-    ):
-        for hops in count(1):
-            repos = to_repos(level).groupBy("repo_name").agg(F.min("seed").alias("seed"))
-            # Known people keep their lower distance here, which tells them from the new ones.
-            newcomers, measured = materialize_with(
-                to_people(repos)
-                .select("username", "seed", F.lit(hops).alias("hops"))
-                .unionByName(last_two)
-                .groupBy("username")
-                .agg(F.min("seed").alias("seed"), F.min("hops").alias("hops"))
-                .where(F.col("hops") == hops),
-                found=F.count("*"),
-            )
-            if not measured["found"]:
-                return reached
-            level, last_two = newcomers, level.unionByName(newcomers)
-            reached = reached.unionByName(newcomers)
-            if hops % _LEVELS_PER_UNION == 0:
-                reached = materialize(reached)
+    reached = materialize(seeds.selectExpr("username", "username AS seed", "0 AS hops").distinct())
+    for hops, level in enumerate(_levels_beyond(reached, links), start=1):
+        reached = reached.unionByName(level)
+        if hops % _LEVELS_PER_UNION == 0:
+            reached = materialize(reached)
+    return reached
 
 
 def distance_to_keywords(links: DataFrame, keywords: list[str]) -> DataFrame:
@@ -65,3 +50,59 @@ def elite_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many introductions separate each contributor from someone on a top-tier repository."""
     data = Dataset(spark, data_dir)
     return distance_to_keywords(contributions(data.events()), data.ladder.keywords_of(ELITE_TIER))
+
+
+def _levels_beyond(level: DataFrame, links: DataFrame) -> Iterator[DataFrame]:
+    """The people at each further distance from ``level``, for as long as there are any.
+
+    A person is settled once all their repositories have been visited. Their links are removed from
+    time to time, so the late, small levels of a search do not join against the whole graph.
+    """
+    links, people = _connecting(links)
+    hops, level_size = 0, level.count()
+    while True:
+        settled, settled_size, last_two = [], 0, level
+        with (
+            repeated_join(links, "username") as to_repos,
+            repeated_join(links, "repo_name") as to_people,
+        ):
+            while not _worth_cutting(len(settled), settled_size / max(people, 1)):
+                hops += 1
+                repos = to_repos(level).groupBy("repo_name").agg(F.min("seed").alias("seed"))
+                settled.append(level.select("username"))
+                settled_size += level_size
+                newcomers, level_size = _newcomers(to_people(repos), last_two, hops)
+                if not level_size:
+                    return
+                yield newcomers
+                level, last_two = newcomers, level.unionByName(newcomers)
+        larger, done = links, reduce(DataFrame.union, settled)
+        links, people = _connecting(links.join(done, "username", "left_anti"))
+        release(larger)
+
+
+def _worth_cutting(hops: int, settled_share: float) -> bool:
+    return hops >= _LEVELS_PER_UNION or hops >= _HOPS_PER_GRAPH and settled_share >= _SETTLED_SHARE
+
+
+def _connecting(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links to repositories with more than one person, stored, and about how many people."""
+    shared = materialize(links.groupBy("repo_name").count().where("count > 1"))
+    stored, measured = materialize_with(
+        links.join(shared, "repo_name", "left_semi"), people=F.approx_count_distinct("username")
+    )
+    release(shared)
+    return stored, measured["people"]
+
+
+def _newcomers(visitors: DataFrame, last_two: DataFrame, hops: int) -> tuple[DataFrame, int]:
+    """A level touches only those next to it, whose people keep their lower distance here."""
+    newcomers, measured = materialize_with(
+        visitors.select("username", "seed", F.lit(hops).alias("hops"))
+        .unionByName(last_two)
+        .groupBy("username")
+        .agg(F.min("seed").alias("seed"), F.min("hops").alias("hops"))
+        .where(F.col("hops") == hops),
+        found=F.count("*"),
+    )
+    return newcomers, measured["found"]

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from forgepulse.graph.communities import developer_communities, find_communities
 from forgepulse.graph.components import talent_networks
 from forgepulse.graph.distances import distance_to_keywords
 from forgepulse.graph.trees import find_roots
+from forgepulse.plans.joins import repeated_join
 from tests.support import ask, bag, frame, rows
 
 REVIEW_PAIRS = """SELECT DISTINCT least(username, author), greatest(username, author)
@@ -37,6 +39,21 @@ def test_distance_runs_along_a_chain_and_ties_go_to_the_first_login(spark):
     ]
 
 
+def test_the_search_joins_ever_fewer_links_as_it_advances(spark):
+    crowd = [(f"fan{number}", repo) for number in range(500) for repo in ("x/top", "x/docs")]
+    links = frame(spark, [*crowd, ("dev000", "x/docs"), *chain(10)], "username", "repo_name")
+    sizes = []
+
+    def noting_size(joined, key):
+        sizes.append(joined.count())
+        return repeated_join(joined, key)
+
+    with mock.patch("forgepulse.graph.distances.repeated_join", noting_size):
+        found = dict(rows(distance_to_keywords(links, ["top"]), "username", "hops"))
+    assert [found[f"dev{number:03}"] for number in range(10)] == list(range(1, 11))
+    assert sizes[::2] == [1019, 14, 8, 2]
+
+
 def test_deep_chains_reach_their_root_and_cycles_do_not(spark):
     deep = [(node, node - 1) for node in range(1, 500)]
     endless = list(pairwise([1005, 1004, 1000, 1001, 1002, 1003, 1000]))
