@@ -40,7 +40,7 @@ class TalentTables:
 
         origin = {"export": manifest.export_id}
         if self.events.details() != origin:
-            self.events.publish(export.read_csv(), check_size, **origin)
+            self.events.publish(export.read_parquet(), check_size, **origin)
         origin["rules"] = rules.fingerprint
         if self.users.details() != origin:
             self.users.publish(_user_standing(self.events.read(), rules.ladder), **origin)

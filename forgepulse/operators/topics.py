@@ -37,20 +37,31 @@ def summarise_topics(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Totals at four grains: topic and month, topic, month, and overall.
 
     Each row also joins a null topic that stands for all topics, so the last two grains count an
-    event once without a second scan.
+    event once without a second scan. Events are first reduced to the distinct users and the
+    distinct repositories of each topic and month, and only those are rolled up.
     """
     topic_id, month = F.col("topic_id"), F.col("month")
+    member = [topic_id, F.col("username"), F.col("repo_name")]
     topics_and_all = F.array_append(topics_of("repo_name", vocabulary), F.lit(None).cast("bigint"))
+    measures = sums("total_score", "event_count")
     cells = (
-        scored.groupBy("username", "repo_name", month_index("created_at").alias("month"))
-        .agg(*score_totals())
+        scored.withColumn("month", month_index("created_at"))
         .withColumn("topic_id", F.explode(topics_and_all))
-        .groupingSets([[topic_id, month], [topic_id]], topic_id, month)
+        .selectExpr(
+            "topic_id",
+            "month",
+            "stack(2, username, NULL, 0D, 0, NULL, repo_name, event_score, 1)"
+            " AS (username, repo_name, total_score, event_count)",
+        )
+        .groupBy(*member, month)
+        .agg(*measures)
+        .groupingSets([[*member, month], member], *member, month)
+        .agg((F.grouping("month") == 0).alias("by_month"), *measures)
+        .groupBy(topic_id, month, "by_month")
         .agg(
-            (F.grouping("month") == 0).alias("by_month"),
-            *sums("total_score", "event_count"),
-            F.count_distinct("username").alias("user_count"),
-            F.count_distinct("repo_name").alias("repo_count"),
+            *measures,
+            F.count("username").alias("user_count"),
+            F.count("repo_name").alias("repo_count"),
         )
     )
     by_topic, by_month = topic_id.isNotNull(), F.col("by_month")
@@ -78,6 +89,22 @@ def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_topics(data.scored(), data.rules.vocabulary)
 
 
+def total_by_topic_month(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Events and score per ``topic`` and ``month``; undated events belong to no month."""
+    repos = (
+        scored.where(F.isnotnull("created_at"))
+        .groupBy("repo_name", month_index("created_at").alias("month"))
+        .agg(*score_totals())
+    )
+    topic = topic_name(F.col("topic_id"), vocabulary).alias("topic")
+    return (
+        per_topic(repos, vocabulary)
+        .groupBy("topic_id", "month")
+        .agg(*sums("event_count", "total_score"))
+        .select(topic, month_label(F.col("month")).alias("month"), "event_count", "total_score")
+    )
+
+
 def total_by_user_topic(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ``score`` of each ``username`` in each ``topic_id`` in which they have an event."""
     repos = (

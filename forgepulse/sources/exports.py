@@ -4,17 +4,15 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.months import MonthRange
-from forgepulse.session import temporary_settings
 from forgepulse.sources.files import Location
 from forgepulse.sources.schemas import SCORED_EVENT
 
 # A file stays within the row limit of a spreadsheet.
 _ROWS_PER_FILE = 1_000_000
-# The sorted rows are cached for both formats; without this, each shuffle partition is a file.
-_SIZE_CACHE_ADAPTIVELY = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _MANIFEST = "_manifest.json"
 # RFC 4180 quoting with nothing trimmed. A null is an empty field, and empty text is "".
 _CSV_FORMAT = {
@@ -46,22 +44,25 @@ class Export:
         self.parquet_path = f"{folder}/parquet/{prefix}_{months.first}_{months.last}"
 
     def write(self, ordered: DataFrame) -> Manifest:
-        """Replace the export. Its files, in name order, keep the order of ``ordered``."""
-        with temporary_settings(self.spark, _SIZE_CACHE_ADAPTIVELY):
-            ordered.persist()
-        try:
-            manifest = Manifest(uuid.uuid4().hex, ordered.count())
-            options = {"maxRecordsPerFile": _ROWS_PER_FILE}
-            ordered.write.options(**options, **_CSV_FORMAT).csv(self.csv_path, mode="overwrite")
-            ordered.write.options(**options).parquet(self.parquet_path, mode="overwrite")
-        finally:
-            ordered.unpersist()
+        """Replace the export. Its files, in name order, keep the order of ``ordered``.
+
+        The rows are computed once, for the Parquet files, and each of those then becomes a CSV file.
+        """
+        observation = Observation()
+        counted = ordered.observe(observation, F.count("*").alias("rows"))
+        writer = counted.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(self.parquet_path, mode="overwrite")
+        manifest = Manifest(uuid.uuid4().hex, observation.get["rows"])
+        if manifest.rows:
+            self._copy_to_csv()
+        else:
+            self.read_parquet().write.options(**_CSV_FORMAT).csv(self.csv_path, mode="overwrite")
         self._manifest_file().create_text(json.dumps(vars(manifest)))
         return manifest
 
     def manifest(self) -> Manifest:
         if not self._manifest_file().exists():
-            raise FileNotFoundError(f"there is no finished export at {self.csv_path}")
+            raise FileNotFoundError(f"there is no finished export at {self.parquet_path}")
         return Manifest(**json.loads(self._manifest_file().read_text()))
 
     def read_csv(self) -> DataFrame:
@@ -73,5 +74,22 @@ class Export:
     def read_parquet(self) -> DataFrame:
         return self.spark.read.schema(SCORED_EVENT).parquet(self.parquet_path)
 
+    def _copy_to_csv(self) -> None:
+        """Tasks read blocks of files in any order, so each CSV file is named after its block."""
+        stem = F.substring_index("_metadata.file_name", ".", 1)
+        start = F.lpad(F.col("_metadata.file_block_start").cast("string"), 15, "0")
+        block = F.concat_ws("-", stem, start)
+        rows = self.read_parquet().select("*", block.alias("block"), "_metadata.row_index")
+        writer = rows.sortWithinPartitions("block", "row_index").drop("row_index").write
+        writer = writer.options(**_CSV_FORMAT, partitionOverwriteMode="static", maxRecordsPerFile=0)
+        writer.partitionBy("block").csv(self.csv_path, mode="overwrite")
+        export = Location(self.spark, self.csv_path)
+        for name in export.names():
+            if name.startswith("block="):
+                folder = export.child(name)
+                [file] = folder.data_files()
+                folder.child(file).move_to(export.child(f"{name.removeprefix('block=')}.csv"))
+                folder.discard()
+
     def _manifest_file(self) -> Location:
-        return Location(self.spark, f"{self.csv_path}/{_MANIFEST}")
+        return Location(self.spark, f"{self.parquet_path}/{_MANIFEST}")

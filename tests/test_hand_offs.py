@@ -51,6 +51,19 @@ def test_files_in_name_order_ascend_in_time_and_a_rerun_replaces_them(spark, tmp
     assert [at(row["created_at"]) for row in written] == [None, *sorted(times)]
 
 
+def test_csv_keeps_the_order_when_parquet_files_are_read_in_blocks(spark, tmp_path):
+    texts = ("string(id) AS username", "'' AS event_type", "'' AS repo_name")
+    rest = ("CAST(NULL AS timestamp_ntz) AS created_at", "1D AS event_score")
+    export = Export(spark, str(tmp_path), STUDY_PERIOD)
+    small = {"parquet.block.size": "4096", "spark.sql.files.maxPartitionBytes": "8192"}
+    with temporary_settings(spark, small):
+        assert export.write(spark.range(0, 9000, 1, 2).selectExpr(*texts, *rest)).rows == 9000
+    files = sorted(Path(export.csv_path).glob("part-*"))
+    written = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert len(files) > 2
+    assert [int(row["username"]) for row in written] == list(range(9000))
+
+
 def test_loading_an_export_twice_changes_nothing(spark, tmp_path):
     events = [event("ana", "x/tuner"), event("ana", time=None), event("bo", time=None), event(None)]
     export = export_archive(archive(spark, events), RULES, f"{tmp_path}/export")
@@ -71,7 +84,7 @@ def test_a_missing_or_damaged_export_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         tables.load(Export(spark, f"{tmp_path}/export", STUDY_PERIOD), RULES)
     export = export_archive(archive(spark, [event()]), RULES, f"{tmp_path}/export")
-    max(Path(export.csv_path).glob("part-*"), key=lambda file: file.stat().st_size).unlink()
+    max(Path(export.parquet_path).glob("part-*"), key=lambda file: file.stat().st_size).unlink()
     with pytest.raises(ReconciliationError):
         tables.load(export, RULES)
     assert rows(tables.events.read()) == []
