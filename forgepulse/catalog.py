@@ -12,6 +12,7 @@ from forgepulse.learning import (
     relevance,
 )
 from forgepulse.operators import (
+    adopters,
     archive_health,
     drafts,
     events,
@@ -67,6 +68,7 @@ REPORTS_BY_SUBJECT = {
     "Sourcing": (
         profiles.candidate_shortlist,
         monthly.rising_talent,
+        adopters.early_adopters,
         topics.topic_experts,
         lookalikes.lookalike_candidates,
         pull_requests.pull_request_record,
@@ -136,3 +138,27 @@ REPORTS_BY_SUBJECT = {
 }
 
 REPORTS = {report.__name__: report for group in REPORTS_BY_SUBJECT.values() for report in group}
+
+# These need nothing of an event that the scored store lacks, so they can run on it.
+STORE_REPORTS = (
+    "user_scores",
+    "user_tiers",
+    "user_skill_levels",
+    "user_percentiles",
+    "user_monthly_scores",
+    "user_rolling_scores",
+    "user_streaks",
+    "user_leaderboard",
+    "user_topic_profile",
+    "user_working_hours",
+    "candidate_shortlist",
+    "rising_talent",
+    "early_adopters",
+    "topic_experts",
+    "talent_map",
+    "cohort_retention",
+    "topic_summary",
+    "topic_overlap",
+    "score_concentration",
+    "keyword_adoption",
+)

@@ -2,15 +2,29 @@
 
 from datetime import date
 
+import pytest
+
 from forgepulse import MonthRange
-from forgepulse.operators.archive_health import outages
+from forgepulse.graph.affinity import spread_affinity
+from forgepulse.graph.forks import family_totals
+from forgepulse.graph.influence import page_rank
+from forgepulse.operators.adopters import adoption_leads
+from forgepulse.operators.archive_health import outages, shard_defects
 from forgepulse.operators.drafts import draft_ladder, rescore_under_draft
-from forgepulse.operators.mobility import retention_by_cohort
-from forgepulse.operators.monthly import activity_streaks, biggest_gains
-from forgepulse.operators.profiles import hireable_contributors
+from forgepulse.operators.keywords import labelled_precision
+from forgepulse.operators.mobility import retention_by_cohort, yearly_owner_totals
+from forgepulse.operators.monthly import (
+    activity_streaks,
+    biggest_gains,
+    monthly_leaders,
+    total_by_user_month,
+)
+from forgepulse.operators.profiles import hireable_contributors, job_changes
+from forgepulse.operators.pull_requests import review_records
 from forgepulse.operators.repos import name_periods, star_spikes, star_to_pull_funnel
-from forgepulse.operators.topics import topic_inequality
-from tests.support import RULES, archive, at, delivery, event, flat, rows, scored, table
+from forgepulse.operators.topics import summarise_topics, topic_inequality
+from forgepulse.operators.working_hours import busiest_hours
+from tests.support import RULES, archive, at, delivery, event, flat, frame, rows, scored, table
 
 WINTER = MonthRange("202311", "202403")
 
@@ -100,3 +114,129 @@ def test_totals_that_differ_only_by_float_error_share_a_rank(spark):
     events = flat(spark, [*events, event("bo", "web/0"), event("cy")])
     moves = rows(rescore_under_draft(events, RULES, draft_ladder(draft)))
     assert sorted(moves) == [("ana", 0, 1, 2, 1), ("bo", 0, 1, 2, 1), ("cy", 10, 0, 1, 3)]
+
+
+def test_shard_defects_are_counted_by_kind(spark):
+    blank = event(None, None, None, None, event_id=2)
+    misfiled = [event(time=time, shard="202402") for time in ("2024-01-31", "2024-03-01")]
+    assert rows(shard_defects(archive(spark, [event(), blank, blank, *misfiled]))) == [
+        ("202402", 5, 2, 2, 2, 2, 2, 1, 1, at("2024-01-31"), at("2024-03-01"))
+    ]
+
+
+def test_leaders_tie_by_login_and_each_month_has_its_own(spark):
+    events = [event(login) for login in ("bo", "Cy", "ana", "ana", None, None, None)]
+    monthly = total_by_user_month(scored(spark, events + active_in("bo", "2024-03")))
+    assert sorted(rows(monthly_leaders(monthly, count=2))) == [
+        ("2024-02", 1, "ana", 20.0),
+        ("2024-02", 2, "Cy", 10.0),
+        ("2024-03", 1, "bo", 10.0),
+    ]
+
+
+def test_an_event_in_two_topics_counts_once_in_the_totals(spark):
+    events = [event("ana", "x/agent-lora"), event("ana", time=None), event(None)]
+    assert sorted(rows(summarise_topics(scored(spark, events), RULES.vocabulary))) == [
+        ("all", "all", "all", 30.0, 3, 1, 2),
+        ("month", "all", "2024-02", 20.0, 2, 1, 2),
+        ("month", "all", "unknown", 10.0, 1, 1, 1),
+        ("topic", "Agents", "all", 10.0, 1, 1, 1),
+        ("topic", "Tuning, evals", "all", 30.0, 3, 1, 2),
+        ("topic_month", "Agents", "2024-02", 10.0, 1, 1, 1),
+        ("topic_month", "Tuning, evals", "2024-02", 20.0, 2, 1, 2),
+        ("topic_month", "Tuning, evals", "unknown", 10.0, 1, 1, 1),
+    ]
+
+
+def test_rank_flows_to_reviewers_and_from_dead_ends_to_everyone(spark):
+    edges = frame(spark, [("a", "b"), ("a", "c"), ("b", "c")], "source", "target")
+    ranks = dict(rows(page_rank(edges, iterations=1, damping=0.5), "node", "rank"))
+    # Each gets 1/6 by teleport and 1/18 from c; b gets 1/12 from a, and c that and 1/6 from b.
+    assert ranks == pytest.approx({"a": 8 / 36, "b": 11 / 36, "c": 17 / 36})
+
+
+def test_affinity_fades_with_each_step_from_a_known_repository(spark):
+    pairs = [("ana", "x/lora"), ("ana", "near"), ("bo", "near"), ("bo", "far"), ("cy", "apart")]
+    links = frame(spark, pairs, "username", "repo_name")
+    # After one step ana has 1/2 and "near" 1/8; after two ana has 9/16 and bo 1/16.
+    assert sorted(rows(spread_affinity(links, RULES.vocabulary, iterations=2, decay=0.5))) == [
+        ("apart", 1, 0.0),
+        ("far", 1, 1 / 32),
+        ("near", 2, 5 / 32),
+    ]
+
+
+def test_working_hours_wrap_around_midnight_and_cover_everyone(spark):
+    times = ["01 22:00", "01 22:59", "02 22:30", "02 05:10", "02 12:00"]
+    events = [event(time=f"2024-02-{time}") for time in times]
+    events += [event("bo", time="2024-02-01 09:00"), event("cy", time=None), event("ci[bot]")]
+    hours = busiest_hours(flat(spark, events))
+    assert sorted(rows(hours)) == [("ana", 4, 22, 0.75), ("bo", 1, 2, 1.0)]
+
+
+def test_keyword_precision_has_a_wilson_bound_and_ignores_held_out_labels(spark):
+    labels = [
+        {"repo_name": f"x/lora{number}", "about_ai": number < 5, "holdout": number == 10}
+        for number in range(11)
+    ]
+    [found] = rows(labelled_precision(table(spark, "repo_labels", labels), RULES.vocabulary))
+    assert found == ("lora", 10, 0.5, pytest.approx(0.7634, abs=1e-4))
+
+
+def test_someone_who_returns_after_a_gap_is_neither_new_nor_retained(spark):
+    events = active_in("ana", "2021-03", "2022-03", "2024-03") + active_in("bo", "2022-05")
+    events += [event("bo", "ACME/tuner", time="2022-06-01"), event("cy", kind="WatchEvent")]
+    assert sorted(rows(yearly_owner_totals(scored(spark, events)))) == [
+        ("acme", 2021, 1, 1, 0, 10.0),
+        ("acme", 2022, 2, 1, 1, 40.0),
+        ("acme", 2024, 1, 0, 0, 10.0),
+    ]
+
+
+def test_a_move_skips_blank_look_ups_and_spelling(spark):
+    named = {2021: "Acme", 2022: " @acme", 2023: None, 2024: "Bolt", 2025: "acme"}
+    profiles = [
+        {"login": login, "fetch_id": year, "fetched_at": at(f"{year}-06-01"), "company": company}
+        for year, company in named.items()
+        for login in ("ana", "not engaged")
+    ]
+    moves = job_changes(scored(spark, [event()] * 2), table(spark, "user_profiles", profiles))
+    assert sorted(rows(moves)) == [(2024, "acme", "bolt", 1, 20.0), (2025, "bolt", "acme", 1, 20.0)]
+
+
+def test_work_on_a_fork_of_a_fork_is_credited_to_the_original(spark):
+    events = [
+        event(kind="ForkEvent", repo_id=parent, payload={"forkee": {"id": copy}})
+        for parent, copy in [(1, 2), (2, 3), (1, 4)]
+    ] + [event(repo_id=3), event(repo_id=9)]
+    families = family_totals(flat(spark, events), scored(spark, events))
+    assert sorted(rows(families)) == [(1, 2, 4.0, 12.0, 16.0), (9, 0, 10.0, 0.0, 10.0)]
+
+
+def test_a_review_record_times_the_first_review_of_others_requests(spark):
+    def about(login: str, pull: int, hour: int, **fields) -> dict:
+        kind = "PullRequestReviewEvent" if "review" in fields else "PullRequestEvent"
+        payload = {"pull_request": {"id": pull, "user": {"login": "ana"}}, **fields}
+        return event(login, kind=kind, time=f"2024-02-01 {hour:02}:00", payload=payload)
+
+    events = [about("ana", pull, 1, action="opened") for pull in (1, 2)]
+    reviews = [("bo", 1, 3, "commented"), ("bo", 1, 9, "approved"), ("bo", 2, 6, "commented")]
+    reviews += [("bo", 3, 2, "commented"), ("ana", 1, 2, "approved")]
+    events += [about(*review[:3], review={"state": review[3]}) for review in reviews]
+    assert rows(review_records(flat(spark, events))) == [("bo", 3, 1, 3.5)]
+
+
+def test_adopters_who_tie_are_early_together_or_not_at_all(spark):
+    days = {"lora": [1, 2, 2, 5], "tuner": [1, 3, 6, 9]}
+    events = [
+        event(login, f"x/{keyword}", time=f"2024-02-0{day}")
+        for keyword in days
+        for login, day in zip(("ana", "bo", "cy", "dee"), days[keyword])
+    ] + [event("dee", kind="WatchEvent", time="2024-01-01")]
+    leads = adoption_leads(flat(spark, events), RULES.vocabulary, WINTER, early_percent=50)
+    assert sorted(rows(leads)) == [
+        ("ana", 2, ["lora", "tuner"], 2.25),
+        ("bo", 2, ["tuner"], 1.5),
+        ("cy", 2, [], None),
+        ("dee", 2, [], None),
+    ]
