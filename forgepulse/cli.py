@@ -7,16 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from forgepulse import streaming
-from forgepulse.catalog import REPORTS, REPORTS_BY_SUBJECT
-from forgepulse.dataset import MONTHS_SETTING, Dataset
+from forgepulse.catalog import REPORTS, REPORTS_BY_SUBJECT, STORE_REPORTS
+from forgepulse.dataset import MONTHS_SETTING, STORE_SETTING, Dataset
+from forgepulse.jobs.append import DumpLoader
+from forgepulse.jobs.audit import audit_store
 from forgepulse.jobs.backfill import Backfill
+from forgepulse.jobs.compaction import TARGET_BYTES, compact_store
 from forgepulse.jobs.dashboard import open_dashboard, publish_headlines
 from forgepulse.jobs.export import export_archive
-from forgepulse.jobs.ingest import ingest_dumps
+from forgepulse.jobs.ingest import Quarantine, ingest_dumps
 from forgepulse.jobs.merge import merge_deliveries, open_archive
 from forgepulse.jobs.monthly_run import STAGES, run_monthly_scoring
 from forgepulse.jobs.purge import closed_logins, purge_logins
 from forgepulse.jobs.scored_store import open_store, refresh_shards
+from forgepulse.jobs.store_reports import publish_reports
 from forgepulse.jobs.talent_tables import TalentTables
 from forgepulse.jobs.user_table import UserTable
 from forgepulse.months import STUDY_PERIOD, MonthRange
@@ -35,6 +39,7 @@ STREAMS = {
     "work-sessions": streaming.WorkSessions,
     "fork-to-pull": streaming.ForkToPull,
     "month-close": streaming.MonthClose,
+    "score-corrections": streaming.ScoreCorrections,
 }
 
 _PATHS = {
@@ -53,7 +58,12 @@ _SHOWN_SHARDS = 240
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "report" and args.store and args.name not in STORE_REPORTS:
+        parser.error(f"--store works with these reports: {', '.join(STORE_REPORTS)}")
+    if args.command == "stream" and (args.name == "score-corrections") != bool(args.archive):
+        parser.error("--archive goes with score-corrections, and with no other stream")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     if args.command == "list":
@@ -64,7 +74,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, and save it as Parquet or show its first rows."""
-    with temporary_settings(spark, {MONTHS_SETTING: str(args.months)} if args.months else {}):
+    chosen = {MONTHS_SETTING: args.months, STORE_SETTING: args.store}
+    with temporary_settings(spark, {name: str(value) for name, value in chosen.items() if value}):
         result = REPORTS[args.name](spark, args.data)
     if args.save:
         result.write.parquet(args.save)
@@ -79,7 +90,15 @@ def _save_rules(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load whole months of raw dumps into the archive."""
-    ingest_dumps(spark, args.dumps, args.archive, args.quarantine, args.months)
+    grown = ingest_dumps(spark, args.dumps, args.archive, args.quarantine, args.months)
+    print("shards with new stragglers:", *grown)
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the dumps that are new to the archive, and bring the store up to date."""
+    store, quarantine = open_store(spark, args.store), Quarantine(spark, args.quarantine)
+    loader = DumpLoader(args.archive, store, quarantine, _rules(spark, args), args.months)
+    print("added dumps:", *loader.load(args.dumps))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,6 +133,24 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     outcome.orderBy("shard").show(_SHOWN_SHARDS)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the store with the archive, and show the shards that need a refresh."""
+    store, archive = open_store(spark, args.store), read_archive(spark, args.archive)
+    findings = audit_store(store, archive, _rules(spark, args), args.output, args.months)
+    findings.where("stale").orderBy("shard").show(_SHOWN_SHARDS)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the store."""
+    outcome = compact_store(open_store(spark, args.store), args.target_mb << 20)
+    outcome.orderBy("shard").show(_SHOWN_SHARDS)
+
+
+def _store_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the user, monthly, leaderboard and topic reports from the store."""
+    publish_reports(open_store(spark, args.store), _rules(spark, args).vocabulary, args.output)
+
+
 def _update_users(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the months that the table of user totals does not cover yet."""
     table = UserTable(spark, args.output, _rules(spark, args))
@@ -142,6 +179,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the files that have arrived in an inbox, once or continuously."""
     job = STREAMS[args.name](spark, args.inbox, args.output, _rules(spark, args), args.months)
+    if args.archive:
+        job.seed(read_archive(spark, args.archive))
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -173,7 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     months = {"type": _month_range, "metavar": "yyyyMM[-yyyyMM]"}
     period = f"default: {STUDY_PERIOD}"
 
-    def add(name: str, run: Callable, *paths: str, scores: bool = True) -> argparse.ArgumentParser:
+    def add(
+        name: str, run: Callable, *paths: str, scores: bool = True, replaces: bool = False
+    ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for path in paths:
@@ -182,28 +223,38 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--rules", metavar="PATH", help="folder of rule tables (default: built-in rules)"
             )
-            command.add_argument("--months", **months, default=STUDY_PERIOD, help=period)
+            about = "the months that the dumps cover whole" if replaces else period
+            command.add_argument(
+                "--months", **months, default=STUDY_PERIOD, required=replaces, help=about
+            )
         return command
 
     commands.add_parser("list", help="List the reports.")
     report = add("report", _report, "data", scores=False)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="see the command 'list'")
     report.add_argument("--months", **months, help=period)
+    report.add_argument("--store", metavar="PATH", help="read this scored store, not the archive")
     report.add_argument("--save", metavar="PATH", help="a new folder for the whole result")
     add("save-rules", _save_rules, "data", scores=False)
     ingest = add("ingest", _ingest, "dumps", "archive", "quarantine", scores=False)
-    ingest.add_argument("--months", **months, required=True, help="the months to replace")
+    ingest.add_argument("--months", **months, help="months to replace (default: all that occur)")
+    add("append", _append, "dumps", "archive", "quarantine", "store")
     add("merge", _merge, "deliveries", "archive", scores=False)
-    monthly_run = add("monthly-run", _monthly_run, "dumps", "output")
+    monthly_run = add("monthly-run", _monthly_run, "dumps", "output", replaces=True)
     monthly_run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage")
     add("backfill", _backfill, "archive", "store")
     add("refresh", _refresh, "archive", "store")
     add("purge", _purge, "profiles", "store", scores=False)
+    add("audit", _audit, "archive", "store", "output")
+    compact = add("compact", _compact, "store", scores=False)
+    compact.add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20, help="size of a file")
+    add("store-reports", _store_reports, "store", "output")
     add("update-users", _update_users, "archive", "output")
     add("export", _export, "archive", "export")
     add("load", _load, "export", "output")
     add("publish", _publish, "archive", "output")
     stream = add("stream", _stream, "inbox", "output")
     stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--archive", metavar="PATH", help="the events that corrections apply to")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
     return parser

@@ -5,6 +5,8 @@ Events are totalled per user and month first, which leaves a user at most one ro
 of the calendar however active they are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +37,13 @@ def user_monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_by_user_month(Dataset(spark, data_dir).scored())
 
 
-def monthly_leaders(monthly: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` best rows of each month of :func:`total_by_user_month`, ties by login."""
+def monthly_leaders(monthly: DataFrame, count: int = 10, more: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` best rows of each month of :func:`total_by_user_month`, ties by login.
+
+    Beside the score they keep the columns in ``more``.
+    """
     leaders = top_per_group(monthly, ["month"], [F.desc("total_score"), "username"], count)
-    return leaders.select("month", "rank", "username", "total_score")
+    return leaders.select("month", "rank", "username", "total_score", *more)
 
 
 def user_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

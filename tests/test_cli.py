@@ -47,6 +47,12 @@ def test_an_invalid_month_range_is_a_usage_error(capsys):
     assert "after its end" in capsys.readouterr().err
 
 
+def test_a_report_that_needs_the_archive_refuses_a_store(capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "topic_tags", "--data", "a", "--store", "b"])
+    assert "--store works with" in capsys.readouterr().err
+
+
 def test_a_month_goes_from_dumps_to_tables(spark, tmp_path):
     def run(command: str, *options: str, **paths: str) -> None:
         main([command, *options, *(f"--{name}={tmp_path}/{path}" for name, path in paths.items())])
@@ -64,6 +70,14 @@ def test_a_month_goes_from_dumps_to_tables(spark, tmp_path):
     run("merge", deliveries="side/event_deliveries.parquet", archive="archive")
     run("refresh", "--months=202402", archive="archive", store="store")
     run("purge", profiles="side/user_profiles.parquet", store="store")
+    run("audit", archive="archive", store="store", output="audit")
+    run("compact", store="store")
+    run("store-reports", store="store", output="reports")
+    run("report", "user_leaderboard", data="side", store="store", save="leaders")
+    for saved in ("reports/leaderboard", "leaders"):
+        assert rows(spark.read.parquet(f"{tmp_path}/{saved}"), "username") == [("bo",)]
+    run("append", dumps="dumps", archive="other", quarantine="bad", store="other-store")
+    assert open_store(spark, f"{tmp_path}/other-store").read().count() == 1
     run("export", archive="archive", export="export")
     run("load", export="export", output="tables")
     run("publish", archive="archive", output="dashboard", rules="side")
