@@ -18,6 +18,7 @@ _PARTS = 1000
 _SAMPLE_ROWS = 200_000
 _ROWS_PER_TASK = 50_000
 _ROWS_PER_TILE = 500
+_LANES_PER_TASK = 8
 
 
 def hot_keys(table: DataFrame, key: str, total: int, min_rows: int = _ROWS_PER_TASK) -> list:
@@ -49,8 +50,9 @@ def spread_join(table: DataFrame, values: DataFrame, key: str, by: str) -> DataF
     Every key's rows are dealt over lanes by the hash of ``by``, and a value is copied to just the
     lanes that ask for it. ``table`` is read twice, so it should be stored.
     """
-    lane = F.pmod(F.xxhash64(by), F.lit(min(shuffle_partitions(table.sparkSession), _PARTS)))
-    dealt = table.withColumn("_lane", lane)
+    # Lanes fall on tasks at random, so it takes several per task to load those evenly.
+    lanes = min(_LANES_PER_TASK * shuffle_partitions(table.sparkSession), _PARTS)
+    dealt = table.withColumn("_lane", F.pmod(F.xxhash64(by), F.lit(lanes)))
     copies = dealt.select(key, "_lane").distinct().join(values, key)
     return dealt.join(copies, [key, "_lane"]).drop("_lane")
 
