@@ -131,23 +131,27 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
-def pieces(column: pa.Array) -> Iterator[slice]:
-    """Row ranges that hold at most ``PIECE_BYTES``, or else a single longer value."""
-    return portions(pc.binary_length(column).fill_null(0).to_numpy() + 1, PIECE_BYTES)
+def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
+    """Row ranges that hold at most ``size`` bytes, or else a single longer value."""
+    return portions(pc.binary_length(column).fill_null(0).to_numpy() + 1, size)
 
 
-def in_pieces(column: pa.Array) -> Iterator[Texts]:
-    return (Texts.of(column[rows]) for rows in pieces(column))
+def in_pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Texts]:
+    return (Texts.of(column[rows]) for rows in pieces(column, size))
 
 
 def map_texts(
-    function: Callable[[Texts], np.ndarray | pa.Array], text: Column, returns: str
+    function: Callable[[Texts], np.ndarray | pa.Array],
+    text: Column,
+    returns: str,
+    piece_bytes: int = PIECE_BYTES,
 ) -> Column:
     """The column that ``function`` computes from ``text``, given one value for each text."""
 
     @F.arrow_udf(returns)
     def per_text(column: pa.Array) -> pa.Array:
-        return pa.chunked_array(list(map(function, in_pieces(column)))).combine_chunks()
+        results = [function(texts) for texts in in_pieces(column, piece_bytes)]
+        return pa.chunked_array(results).combine_chunks()
 
     return per_text(text.cast("string"))
 

@@ -12,8 +12,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.arrays import binaries_of, unpack_binaries
-from forgepulse.llm.texts import WHITE_SPACE, Texts, byte_class, map_texts, recall
+from forgepulse.llm.arrays import binaries_of, offsets_of, unpack_binaries
+from forgepulse.llm.texts import WHITE_SPACE, Texts, byte_class, map_texts
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How these vocabularies cut a text into words before merging bytes.
@@ -22,13 +22,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first bytes of all Unicode white space in UTF-8.
 _MAY_START_SPACE = byte_class(WHITE_SPACE + b"\xc2\xe1\xe2\xe3")
 _LONGEST_RUN = 4096
+# The larger a piece, the smaller the share of its words that are distinct.
+_PIECE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A vocabulary, and the SHA-256 of its file. The id after its last one ends a document."""
+    """A vocabulary, the size of each of its tokens, and the SHA-256 of its file.
+
+    The id after the vocabulary's last one ends a document.
+    """
 
     encoding: tiktoken.Encoding
+    token_bytes: np.ndarray
     sha256: str
 
     @classmethod
@@ -41,7 +47,9 @@ class Tokenizer:
         encoding = tiktoken.Encoding(
             file.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        return cls(encoding, hashlib.sha256(content).hexdigest())
+        token_bytes = np.zeros(encoding.n_vocab, np.int32)
+        token_bytes[list(ranks.values())] = list(map(len, ranks))
+        return cls(encoding, token_bytes, hashlib.sha256(content).hexdigest())
 
     @property
     def end_id(self) -> int:
@@ -56,30 +64,50 @@ class Tokenizer:
 
         No token spans the space before a word, so texts are cut there and each distinct part is
         encoded once. The ids equal those of the whole text, except that a part of more than 4,096
-        characters is encoded in runs of that length, since merging takes quadratic time.
+        characters is encoded in runs of that length, since merging takes quadratic time. Bytes that
+        are not UTF-8 become replacement characters.
         """
-        dtype, ending = self.dtype, np.array(self.end_id, self.dtype).tobytes()
-        # Each Python worker fills its own copy of the memo, and keeps it from task to task.
-        shared = documents.sparkSession.sparkContext.broadcast((self.encoding, {}))
-
-        def encode_part(part: bytes) -> bytes:
-            text, ids = part.decode(errors="replace"), []
-            for start in range(0, len(text), _LONGEST_RUN):
-                ids += shared.value[0].encode_ordinary(text[start : start + _LONGEST_RUN])
-            return np.array(ids, dtype).tobytes()
+        shared = documents.sparkSession.sparkContext.broadcast(vars(self))
 
         def encode(texts: Texts) -> pa.Array:
-            data, cut = texts.data, np.ones(len(texts.data) + 1, bool)
-            cut[:-2] = (data[:-1] == ord(" ")) & ~texts.among(_MAY_START_SPACE)[1:]
-            cut[texts.offsets] = cut[texts.offsets[1:] - 1] = True
-            edges = np.flatnonzero(cut)
-            parts = binaries_of(data, edges).dictionary_encode()
-            distinct = parts.dictionary.to_pylist()
-            known = recall(shared.value[1], distinct, lambda new: list(map(encode_part, new)))
-            # The line feed after each text is a part of its own, and becomes the end id.
-            by_text, numbers = np.searchsorted(edges, texts.offsets), np.array(parts.indices)
-            numbers[by_text[1:] - 1] = len(known)
-            ids, offsets = unpack_binaries(pa.array([*known, ending]).take(numbers), dtype)
-            return binaries_of(ids, offsets[by_text])
-
-        return map_texts(encode, F.col("text"), "binary")
+            return Tokenizer(**shared.value).encode(texts)
+
+        return map_texts(encode, F.make_valid_utf8("text"), "binary", _PIECE_BYTES)
+
+    def encode(self, texts: Texts) -> pa.Array:
+        """:meth:`token_ids` for the texts of one piece of a batch."""
+        data, cut = texts.data, np.zeros(len(texts.data) + 1, bool)
+        cut[:-2] = _starts_word(data[:-1], texts.among(_MAY_START_SPACE)[1:])
+        cut[texts.offsets] = cut[texts.offsets[1:] - 1] = True
+        edges = np.flatnonzero(cut)
+        parts = binaries_of(data, edges).dictionary_encode()
+        ending = pa.array([np.array(self.end_id, self.dtype).tobytes()])
+        encoded = pa.concat_arrays([self._encode_parts(parts.dictionary), ending])
+        # The line feed after each text is a part of its own, and becomes the end id.
+        by_text, numbers = np.searchsorted(edges, texts.offsets), np.array(parts.indices)
+        numbers[by_text[1:] - 1] = len(encoded) - 1
+        ids, offsets = unpack_binaries(encoded.take(numbers), self.dtype)
+        return binaries_of(ids, offsets[by_text])
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        """Short parts that start a word go through the tokenizer in one call, the rest singly."""
+        data, edges = unpack_binaries(parts, np.uint8)
+        sizes, second = np.diff(edges), data.take(edges[:-1] + 1, mode="clip")
+        usual = _starts_word(data[edges[:-1]], _MAY_START_SPACE[second])
+        usual &= (sizes > 1) & (sizes <= _LONGEST_RUN)
+
+        joined, edges = unpack_binaries(parts.filter(usual), np.uint8)
+        ids = self.encoding.encode_to_numpy(joined.tobytes().decode())
+        by_part = np.searchsorted(offsets_of(self.token_bytes[ids]), edges)
+        others = [self._encode_alone(part.decode()) for part in parts.filter(~usual).to_pylist()]
+        both = [binaries_of(ids.astype(self.dtype), by_part), pa.array(others, pa.binary())]
+        places = np.where(usual, np.cumsum(usual), usual.sum() + np.cumsum(~usual)) - 1
+        return pa.concat_arrays(both).take(places)
+
+    def _encode_alone(self, text: str) -> bytes:
+        runs = (text[start : start + _LONGEST_RUN] for start in range(0, len(text), _LONGEST_RUN))
+        return b"".join(self.encoding.encode_to_numpy(run).astype(self.dtype) for run in runs)
+
+
+def _starts_word(first_bytes: np.ndarray, space_may_follow: np.ndarray) -> np.ndarray:
+    return (first_bytes == ord(" ")) & ~space_may_follow
