@@ -98,6 +98,13 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def unpack_ranges(column: pa.ListArray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends in lists of pairs, each counted on from its list's origin."""
+    shifts = np.repeat(origins, column.value_lengths().fill_null(0).to_numpy())
+    starts, ends = (edge.to_numpy() + shifts for edge in column.flatten().flatten())
+    return starts, ends
+
+
 def binaries_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each group of fixed-width numbers as one binary value, without a copy."""
     edges = (offsets * values.itemsize).astype(np.int32)

@@ -75,8 +75,8 @@ def format_conversations(
         F.col("conv_id").cast("long"),
         F.expr(f"CAST(turn AS long) DIV {max_turns}").alias("part"),
         F.col("turn").cast("long"),
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"),
+        F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"),
     )
     whole = Window.partitionBy("conv_id")
     so_far = F.sum("count").over(whole.orderBy(F.asc_nulls_last("part")))

@@ -9,40 +9,73 @@ the original text.
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.llm.arrays import lists_of, merge_overlaps, struct_of, sums
-from forgepulse.llm.corpus import read_table
+from forgepulse.llm.arrays import (
+    lists_of,
+    merge_overlaps,
+    owners,
+    portions,
+    struct_of,
+    sums,
+    unpack_ranges,
+)
+from forgepulse.llm.corpus import read_table, row_key, unused_name
 from forgepulse.llm.texts import LETTERS, Spans, Texts, map_texts
+from forgepulse.plans.lineage import materialize
 
-_FINDINGS = (
-    "n_words long, n_hit long, item_ids array<string>, spans array<struct<start:long, end:long>>"
-)
+_RANGES = "array<struct<start: long, end: long>>"
+_HITS = f"item_ids array<string>, word_ranges {_RANGES}"
+_FINDINGS = f"n_words long, n_hit long, {_HITS}, spans {_RANGES}"
+_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """The broadcast automaton, with the number of words and the items of each of its windows."""
-
-    shared: Broadcast
-
-    def findings(self, text: Column) -> Column:
-        shared = self.shared
-        return map_texts(lambda texts: _scan(texts, *shared.value), text, _FINDINGS)
+    """The items, in ``parts`` that each fit into an automaton, and the words of a ``window``."""
+
+    parts: tuple[DataFrame, ...]
+    window: int
+
+    def with_findings(self, documents: DataFrame, name: str) -> DataFrame:
+        """Add what :func:`find_contamination` describes as the struct column ``name``."""
+        *earlier, last = self.parts
+        if not earlier:
+            return documents.withColumn(name, self._findings(last))
+        key = unused_name(documents, f"{name}_key")
+        keyed = documents.withColumn(key, row_key("text"))
+        hits = (materialize(self._hits(keyed, key, part)) for part in earlier)
+        lists = (F.flatten(F.collect_set(each)).alias(each) for each in ("item_ids", "word_ranges"))
+        so_far = reduce(DataFrame.union, hits).groupBy(key).agg(F.struct(*lists).alias(name))
+        scanned = keyed.join(so_far, key, "left").withColumn(name, self._findings(last, name))
+        return scanned.drop(key)
+
+    def _hits(self, keyed: DataFrame, key: str, part: DataFrame) -> DataFrame:
+        if_any = F.filter(F.array(self._findings(part)), lambda found: found.n_hit > 0)
+        return keyed.select(key, F.inline(if_any))
+
+    def _findings(self, part: DataFrame, earlier_hits: str | None = None) -> Column:
+        shared = part.sparkSession.sparkContext.broadcast(_compile(part.toArrow(), self.window))
+        return map_texts(
+            lambda texts, earlier: _scan(texts, earlier, *shared.value),
+            F.col("text"),
+            _FINDINGS,
+            beside=[F.col(earlier_hits) if earlier_hits else F.lit(None).cast(f"struct<{_HITS}>")],
+        )
 
 
 def index_benchmark(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    max_bytes: int = 4 << 20,
+    max_bytes: int = 1 << 19,
 ) -> BenchmarkIndex:
     """Index every ``window`` consecutive words in the ``fields`` of each ``item_id``.
 
@@ -50,52 +83,44 @@ def index_benchmark(
     one that is null or has no words is ignored. Rows that share an id are one item. An item
     without an id marks words, but is not listed.
 
-    Every Python worker holds the automaton, at up to about 400 bytes per byte of benchmark, so a
-    benchmark of more than ``max_bytes`` is refused before it is collected.
+    Every Python worker holds the automaton, at about 400 bytes per byte of benchmark, so it is
+    built from ``max_bytes`` at most. A larger benchmark gives the same results, but takes a scan
+    for each such part and a join; raise the bound as far as the workers' memory allows.
     """
     texts = F.explode(F.array(*(F.col(name).cast("string") for name in fields)))
-    items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text"))
-    items = items.where(F.col("text") != "")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes, more than max_bytes={max_bytes}")
-
-    table = items.toArrow()
-    words = Texts.of(table["text"].combine_chunks()).lowered().words(LETTERS)
-    normal, places = _normal_form(words)
-    holders = defaultdict(set)
-    for item_id, first, end in zip(table["item_id"].to_pylist(), words.offsets, words.offsets[1:]):
-        width = min(window, end - first)
-        for start in range(first, end - width + 1) if width else ():
-            holders[normal[places[start] : places[start + width] + 1]].add(item_id)
-
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, pattern in enumerate(holders):
-        automaton.add_word(pattern, number)
-    automaton.make_automaton()
-    widths = np.array([pattern.count(" ") - 1 for pattern in holders], np.int64)
-    item_ids = [tuple(ids - {None}) for ids in holders.values()]
-    context = benchmark.sparkSession.sparkContext
-    return BenchmarkIndex(context.broadcast((automaton, widths, item_ids)))
+    items = (
+        benchmark.select(F.col("item_id").cast("string"), texts.alias("text"))
+        .where(F.col("text") != "")
+        .distinct()
+        .withColumn("bucket", F.pmod(F.xxhash64("item_id", "text"), F.lit(_BUCKETS)))
+    )
+    filled = sorted(items.groupBy("bucket").agg(F.sum(F.octet_length("text"))).collect())
+    buckets, sizes = zip(*filled or [(0, 0)])
+    if max(sizes) > max_bytes:
+        raise ValueError(f"single items need {max(sizes)} bytes, more than max_bytes={max_bytes}")
+    shares = (buckets[some] for some in portions(np.array(sizes), max_bytes))
+    parts = (items.where(F.col("bucket").between(share[0], share[-1])) for share in shares)
+    return BenchmarkIndex(tuple(parts), window)
 
 
 def find_contamination(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """For each row, what it shares with the benchmark.
 
-    Beside ``doc_id`` come ``n_words``; ``n_hit``, the words inside any occurrence of a window;
-    ``item_ids``, sorted as strings; and ``spans``, the hit passages as code point offsets into the
-    original text, ends exclusive, with overlapping windows joined.
+    Beside ``doc_id`` come ``n_words``; ``n_hit``, the words inside any occurrence of a window; and
+    ``item_ids``, sorted as strings. The hit passages, with overlapping windows joined, are given as
+    ``word_ranges`` and as ``spans`` of code points in the original text, ends exclusive.
 
     Null and empty texts have no words and no hits. Long texts are scanned whole. Repeated rows and
     null ids each give a row, no rows give none, and other columns are ignored.
     """
-    found = documents.select("doc_id", index.findings(F.col("text")).alias("found"))
-    return found.select("doc_id", "found.*")
+    scanned = index.with_findings(documents.select("doc_id", "text"), "found")
+    return scanned.select("doc_id", "found.*")
 
 
 def drop_contaminated(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """The rows without any hit, null texts among them, with all their columns unchanged."""
-    return documents.where(index.findings(F.col("text")).n_hit == 0)
+    found = unused_name(documents, "found")
+    return index.with_findings(documents, found).where(F.col(found).n_hit == 0).drop(found)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,29 +137,53 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _normal_form(words: Spans) -> tuple[str, np.ndarray]:
-    """The words with a space on either side, one character per byte, and where the spaces are."""
-    joined, offsets = words.joined()
-    return " " + joined.decode("latin-1"), offsets
+def _normal_form(texts: Texts) -> tuple[Spans, str, np.ndarray]:
+    """The words; them with a space on either side, a character per byte; and where the spaces are."""
+    words = texts.lowered().words(LETTERS)
+    joined, spaces = words.joined()
+    return words, " " + joined.decode("latin-1"), spaces
+
+
+def _compile(items: pa.Table, window: int) -> tuple[ahocorasick.Automaton, np.ndarray, list[tuple]]:
+    """The automaton that numbers the distinct windows, and each window's words and items."""
+    words, normal, spaces = _normal_form(Texts.of(items["text"].combine_chunks()))
+    holders = defaultdict(set)
+    for item_id, first, end in zip(items["item_id"].to_pylist(), words.offsets, words.offsets[1:]):
+        width = min(window, end - first)
+        for start in range(first, end - width + 1) if width else ():
+            holders[normal[spaces[start] : spaces[start + width] + 1]].add(item_id)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, pattern in enumerate(holders):
+        automaton.add_word(pattern, number)
+    automaton.make_automaton()
+    widths = np.array([pattern.count(" ") - 1 for pattern in holders], np.int64)
+    return automaton, widths, [tuple(ids - {None}) for ids in holders.values()]
 
 
 def _scan(
-    texts: Texts, automaton: ahocorasick.Automaton, widths: np.ndarray, item_ids: list[tuple]
+    texts: Texts,
+    earlier: pa.StructArray,
+    automaton: ahocorasick.Automaton,
+    widths: np.ndarray,
+    item_ids: list[tuple],
 ) -> pa.Array:
-    words = texts.lowered().words(LETTERS)
-    normal, places = _normal_form(words)
+    words, normal, spaces = _normal_form(texts)
     matches = chain.from_iterable(automaton.iter(normal) if len(widths) else ())
     last_spaces, windows = np.fromiter(matches, np.int64).reshape(-1, 2).T
-    ends = np.searchsorted(places, last_spaces)
+    ends = np.searchsorted(spaces, last_spaces)
     starts = ends - widths[windows]
     text_of = np.searchsorted(words.offsets, starts, "right") - 1
     within_text = ends <= words.offsets[text_of + 1]
 
-    items = [set() for _ in range(len(texts))]
+    earlier_items, earlier_ranges = earlier.flatten()
+    items = [set(ids or ()) for ids in earlier_items.to_pylist()]
     for text, window in set(zip(text_of[within_text].tolist(), windows[within_text].tolist())):
         items[text].update(item_ids[window])
-    starts, ends = merge_overlaps(starts[within_text], ends[within_text])
+    known = unpack_ranges(earlier_ranges, words.offsets[:-1])
+    starts, ends = merge_overlaps(*np.hstack([known, (starts[within_text], ends[within_text])]))
+
     by_text = np.searchsorted(starts, words.offsets)
+    origins = words.offsets[owners(by_text)]
     spans = struct_of(
         start=texts.code_points_before(words.starts[starts]),
         end=texts.code_points_before(words.ends[ends - 1]),
@@ -143,5 +192,6 @@ def _scan(
         n_words=words.counts(),
         n_hit=sums(ends - starts, by_text),
         item_ids=pa.array(map(sorted, items), pa.list_(pa.string())),
+        word_ranges=lists_of(struct_of(start=starts - origins, end=ends - origins), by_text),
         spans=lists_of(spans, by_text),
     )

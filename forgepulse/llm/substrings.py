@@ -29,6 +29,7 @@ from forgepulse.llm.arrays import (
     struct_of,
     sums,
     unpack_binaries,
+    unpack_ranges,
 )
 from forgepulse.llm.compact_windows import (
     alike_passages,
@@ -37,13 +38,14 @@ from forgepulse.llm.compact_windows import (
     signed_intervals,
 )
 from forgepulse.llm.corpus import read_table, row_key, sparing_disk, unused_name
-from forgepulse.llm.texts import Texts, pieces
+from forgepulse.llm.texts import Texts, map_texts, pieces
 from forgepulse.plans.lineage import materialize, release
 
 # A page holds the passages that start in it, and enough beyond for a candidate that starts there.
 _PAGE_STARTS = 4096
 _CANDIDATE_STARTS = 512
 _TOKEN_BYTES = 4
+_CUT = "text string, words long, spans array<struct<start: long, end: long>>"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -131,15 +133,15 @@ def cut_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()) -
             F.sort_array(F.collect_set("source_id")).alias("sources"),
         ).alias(found)
     )
-    affected = F.col(found).isNotNull()
-    outcome = _cut(F.when(affected, F.col("text").cast("string")), F.col(found).ranges)
+    text, affected = F.col("text").cast("string"), F.size(F.col(found).ranges) > 0
+    outcome = map_texts(_cut, F.when(affected, text), _CUT, beside=[F.col(found).ranges])
     return (
         documents.withColumn(key, row_key("text"))
         .join(repeats, key, "left")
         .withColumn(cut, outcome)
         .withColumns(
             {
-                "text": F.when(affected, F.col(cut).text).otherwise(F.col("text")),
+                "text": F.when(affected, F.col(cut).text).otherwise(text),
                 "removed_words": F.col(cut).words,
                 "removed_spans": F.col(cut).spans,
                 "source_ids": F.coalesce(F.col(found).sources, F.array()),
@@ -308,19 +310,9 @@ def _verify(search: PassageSearch, batches: Batches) -> Batches:
         )
 
 
-def _cut(text: Column, word_ranges: Column) -> Column:
-    @F.arrow_udf("text string, words long, spans array<struct<start: long, end: long>>")
-    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        parts = [_cut_piece(Texts.of(texts[rows]), repeats[rows]) for rows in pieces(texts)]
-        return pa.concat_arrays(parts)
-
-    return cut(text, word_ranges)
-
-
-def _cut_piece(texts: Texts, repeats: pa.ListArray) -> pa.Array:
-    words, listed = texts.words(), repeats.flatten()
-    origins = np.repeat(words.offsets[:-1], repeats.value_lengths().fill_null(0).to_numpy())
-    firsts, ends = merge_overlaps(*(edge.to_numpy() + origins for edge in listed.flatten()))
+def _cut(texts: Texts, repeats: pa.ListArray) -> pa.Array:
+    words = texts.words()
+    firsts, ends = merge_overlaps(*unpack_ranges(repeats, words.offsets[:-1]))
     by_text = np.searchsorted(firsts, words.offsets)
     begin, end = words.starts[firsts], words.ends[ends - 1]
 

@@ -4,7 +4,7 @@ Work proceeds in pieces of about a megabyte. A text is never split, so the memor
 its longest text and not the size of its partition.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -136,24 +136,32 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
     return portions(pc.binary_length(column).fill_null(0).to_numpy() + 1, size)
 
 
-def in_pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Texts]:
-    return (Texts.of(column[rows]) for rows in pieces(column, size))
+def in_pieces(column: pa.Array) -> Iterator[Texts]:
+    return (Texts.of(column[rows]) for rows in pieces(column))
 
 
 def map_texts(
-    function: Callable[[Texts], np.ndarray | pa.Array],
+    function: Callable[..., np.ndarray | pa.Array],
     text: Column,
     returns: str,
+    beside: Sequence[Column] = (),
     piece_bytes: int = PIECE_BYTES,
 ) -> Column:
-    """The column that ``function`` computes from ``text``, given one value for each text."""
+    """The column that ``function`` computes, a value per row, from :class:`Texts` of ``text``.
+
+    The columns ``beside`` it are passed on as further arguments, as Arrow arrays.
+    """
 
     @F.arrow_udf(returns)
-    def per_text(column: pa.Array) -> pa.Array:
-        results = [function(texts) for texts in in_pieces(column, piece_bytes)]
+    def per_text(*columns: pa.Array) -> pa.Array:
+        texts, *others = columns
+        results = [
+            function(Texts.of(texts[rows]), *(other[rows] for other in others))
+            for rows in pieces(texts, piece_bytes)
+        ]
         return pa.chunked_array(results).combine_chunks()
 
-    return per_text(text.cast("string"))
+    return per_text(text.cast("string"), *beside)
 
 
 def word_count(text: Column) -> Column:

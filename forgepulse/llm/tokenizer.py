@@ -72,7 +72,7 @@ class Tokenizer:
         def encode(texts: Texts) -> pa.Array:
             return Tokenizer(**shared.value).encode(texts)
 
-        return map_texts(encode, F.make_valid_utf8("text"), "binary", _PIECE_BYTES)
+        return map_texts(encode, F.make_valid_utf8("text"), "binary", piece_bytes=_PIECE_BYTES)
 
     def encode(self, texts: Texts) -> pa.Array:
         """:meth:`token_ids` for the texts of one piece of a batch."""

@@ -66,7 +66,7 @@ def draw_sample(
         documents.select("doc_id", "text")
         .join(F.broadcast(first.union(second)), "doc_id")
         .groupBy("draw", "label")
-        .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
+        .agg(F.coalesce(F.max(F.make_valid_utf8("text")), F.lit("")).alias("text"))
     )
     too_large, room = [], max_bytes
     for draw, size in sorted(drawn.select("draw", F.octet_length("text")).collect()):

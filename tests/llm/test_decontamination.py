@@ -70,7 +70,7 @@ def test_dropping_keeps_clean_rows_whole_without_a_shuffle(spark):
     texts = with_clashes(documents(spark, ["The answer.", "the answers", None]), "found", "n_hit")
     kept = drop_contaminated(texts, index)
     assert rows(kept) == rows(texts)[1:]
-    assert "Exchange" not in plan_of(kept)
+    assert "Exchange" not in plan_of(kept) and plan_of(kept).count("ArrowEvalPython") == 1
     assert rows(find_contamination(texts, index), "n_hit") == [(2,), (0,), (0,)]
 
 
@@ -80,6 +80,14 @@ def test_empty_tables(spark, tmp_path):
     assert rows(result, "n_words", "contaminated") == [(2, False)]
 
 
-def test_a_benchmark_beyond_the_bound_is_refused(spark):
+def test_a_benchmark_beyond_the_bound_gives_the_same_results_in_parts(spark):
+    passage = words(Random(2), 60)
+    benchmark = table(spark, "benchmark", [(n, " ".join(passage[n : n + 14])) for n in (0, 8, 40)])
+    texts = [" ".join(passage), " ".join(passage), " ".join(passage[8:30]), "clean", None]
+    frame = with_clashes(documents(spark, texts), "found", "found__key")
+    whole, split = index_benchmark(benchmark), index_benchmark(benchmark, max_bytes=120)
+    assert (len(whole.parts), len(split.parts)) == (1, 3)
+    for operator in (find_contamination, drop_contaminated):
+        assert sorted(rows(operator(frame, split))) == rows(operator(frame, whole))
     with pytest.raises(ValueError, match="max_bytes"):
-        index_benchmark(table(spark, "benchmark", [(1, "x" * 11)]), max_bytes=10)
+        index_benchmark(benchmark, max_bytes=10)
