@@ -116,45 +116,56 @@ def find_repeats(documents: DataFrame, search: PassageSearch = PassageSearch())
 def cut_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Every row with the passages of :func:`find_repeats` cut from its ``text``.
 
-    Adds ``removed_words``, the ``removed_spans`` as code point offsets into the original text, and
-    the ``source_ids`` that had them first. The white space around a cut stays.
+    Adds ``removed_words``, the ``removed_spans`` as code point offsets into the original text, the
+    ``source_ids`` that had them first, and whether the document itself ``is_source`` of a later
+    one. The white space around a cut stays.
 
     Null, empty and short texts stay as they are, and so do passages that recur only within one
     document. Long texts are searched whole. Rows that share an id count as one document, and are
     cut alike if their texts are equal. Rows without an id are neither cut nor sources. No rows give
     none. Columns that have one of the new names are replaced; all others pass through.
     """
-    key, found, cut = (unused_name(documents, name) for name in ("key", "found", "cut"))
-    # A document's ranges are bounded by its length.
-    per_document = find_repeats(documents, search).groupBy(F.col("key").alias(key))
-    repeats = per_document.agg(
-        F.struct(
-            F.collect_set(F.struct("start", "end")).alias("ranges"),
-            F.sort_array(F.collect_set("source_id")).alias("sources"),
-        ).alias(found)
+    key, owner, found, cut = (unused_name(documents, x) for x in ("key", "owner", "found", "cut"))
+    # A document's own repeats are bounded by its length, and those of its copies are not gathered.
+    findings = (
+        find_repeats(documents, search)
+        .selectExpr(
+            "stack(2, key.doc_id, struct(key, struct(start, end) AS words, source_id),"
+            f" source_id, NULL) AS ({owner}, repeat)"
+        )
+        .groupBy(owner)
+        .agg(
+            F.struct(
+                F.collect_set("repeat").alias("repeats"),
+                F.bool_or(F.isnull("repeat")).alias("is_source"),
+            ).alias(found)
+        )
     )
-    text, affected = F.col("text").cast("string"), F.size(F.col(found).ranges) > 0
-    outcome = map_texts(_cut, F.when(affected, text), _CUT, beside=[F.col(found).ranges])
+    own = F.filter(F.coalesce(F.col(found).repeats, F.array()), lambda x: x.key == F.col(key))
+    text, repeats, outcome = F.col("text").cast("string"), F.col(found), F.col(cut)
+    affected = F.size(repeats) > 0
     return (
         documents.withColumn(key, row_key("text"))
-        .join(repeats, key, "left")
-        .withColumn(cut, outcome)
+        .join(findings, F.col("doc_id") == F.col(owner), "left")
+        .withColumns({"is_source": F.col(found).is_source.eqNullSafe(True), found: own})
+        .withColumn(cut, map_texts(_cut, F.when(affected, text), _CUT, beside=[repeats.words]))
         .withColumns(
             {
-                "text": F.when(affected, F.col(cut).text).otherwise(text),
-                "removed_words": F.col(cut).words,
-                "removed_spans": F.col(cut).spans,
-                "source_ids": F.coalesce(F.col(found).sources, F.array()),
+                "text": F.when(affected, outcome.text).otherwise(text),
+                "removed_words": outcome.words,
+                "removed_spans": outcome.spans,
+                "source_ids": F.sort_array(F.array_distinct(repeats.source_id)),
             }
         )
-        .drop(key, found, cut)
+        .drop(key, owner, found, cut)
     )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that earlier ones have, and what was cut from it."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return cut_repeats(documents).withColumn("has_repeats", F.col("removed_words") > 0)
+    shares_passage = F.col("is_source") | (F.col("removed_words") > 0)
+    return cut_repeats(documents).withColumn("shares_passage", shares_passage)
 
 
 def _candidates(pages: DataFrame, search: PassageSearch) -> DataFrame:

@@ -124,6 +124,7 @@ def test_cutting_handles_odd_rows_and_leaves_other_columns(spark):
     found = rows(result, "doc_id", "text", "removed_words", "removed_spans", "source_ids")
     assert sorted(found, key=lambda x: str(x[:2])) == sorted(expected, key=lambda x: str(x[:2]))
     assert set(rows(result, "key", "found", "cut")) == {("mine",) * 3}
+    assert rows(result.where("is_source"), "doc_id") == [(1,)]
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):
