@@ -45,6 +45,7 @@ MANIFEST = "manifest.json"
 _FEISTEL_ROUNDS = 8
 _DOCUMENTS_PER_BLOCK = 256
 _MOST_BLOCKS = 1 << 16
+_FLOOD_ROWS = 1024
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -175,16 +176,17 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _packed(documents: DataFrame, tokenizer: Tokenizer, layout: Layout) -> DataFrame:
-    blocks = min(documents.count() // _DOCUMENTS_PER_BLOCK + 1, _MOST_BLOCKS)
-    draw = F.xxhash64(F.lit(layout.key), row_key("text"))
+    total = documents.count()
+    blocks = min(total // _DOCUMENTS_PER_BLOCK + 1, _MOST_BLOCKS)
+    drawn = _with_draws(documents, total, layout.key)
     # Numbering the copies of a document lets them part, instead of filling one sequence together.
     copy = F.row_number().over(Window.partitionBy("block", "draw").orderBy("doc_id"))
     return (
-        documents.select(
-            F.pmod(draw, F.lit(blocks)).cast("int").alias("block"),
-            draw.alias("draw"),
-            F.col("doc_id").cast("long"),
-            tokenizer.token_ids(documents).alias("tokens"),
+        drawn.select(
+            F.pmod("draw", F.lit(blocks)).cast("int").alias("block"),
+            "draw",
+            "doc_id",
+            tokenizer.token_ids(drawn).alias("tokens"),
         )
         .repartition("block")
         .withColumn("draw", F.xxhash64("draw", copy))
@@ -196,6 +198,30 @@ def _packed(documents: DataFrame, tokenizer: Tokenizer, layout: Layout) -> DataF
     )
 
 
+def _with_draws(documents: DataFrame, total: int, key: str) -> DataFrame:
+    """Each row's id and text, and a ``draw`` that is a hash of them.
+
+    A flood of equal rows would all draw the same block. The rows of an id that has a thousandth of
+    the ``total`` are therefore counted and made anew, each copy with a draw of its own.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    draw = F.xxhash64(F.lit(key), row_key("text"))
+    sizes = rows.groupBy(F.xxhash64("doc_id").alias("hashed_id")).count()
+    floods = sizes.where(F.col("count") > max(_FLOOD_ROWS, total // 1000)).collect()
+    in_flood = F.xxhash64("doc_id").isin([row.hashed_id for row in floods])
+    last_of_portion = F.least(F.col("first") + _FLOOD_ROWS - 1, "count")
+    copies = (
+        rows.where(in_flood)
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_FLOOD_ROWS))))
+        .repartition(shuffle_partitions(rows.sparkSession), "first", draw)
+        .withColumn("copy", F.explode(F.sequence("first", last_of_portion)))
+        .select("doc_id", "text", F.xxhash64(draw, "copy"))
+    )
+    return rows.where(~in_flood).withColumn("draw", draw).union(copies)
+
+
 def _in_slot_order(sequences: DataFrame, total: int, layout: Layout) -> DataFrame:
     """Slots have no gaps, so their range partitions follow by arithmetic and are equally full."""
 

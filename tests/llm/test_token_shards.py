@@ -20,7 +20,7 @@ from forgepulse.llm.token_shards import (
 from forgepulse.llm.tokenizer import Tokenizer
 from forgepulse.session import temporary_settings
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes, write_corpus
-from tests.support import rows, stopping_at
+from tests.support import results_of, rows, stopping_at
 
 LAYOUT = Layout(sequence_length=32, sequences_per_shard=50)
 
@@ -113,5 +113,13 @@ def test_a_stopped_write_is_repeated_to_the_same_bytes(spark, shards, tokenizer,
         write_token_shards(texts, str(tmp_path), tokenizer, replace(LAYOUT, key="other"))
 
 
+def test_a_flood_of_equal_rows_is_spread_over_all_blocks(spark, tokenizer, tmp_path):
+    texts = spark.range(6000).selectExpr("if(id % 2 = 0, NULL, id) AS doc_id", "'a' AS text")
+    with results_of("forgepulse.llm.token_shards._packed") as packed:
+        write_token_shards(texts, str(tmp_path), tokenizer, LAYOUT)
+    sizes = [tokens for _, tokens in rows(packed[0].groupBy("block").sum("n_tokens"))]
+    assert sum(sizes) == 2 * 6000 and max(sizes) < 0.1 * sum(sizes)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert rows(training_sequences(spark, write_corpus(tmp_path))) == []
