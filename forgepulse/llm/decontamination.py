@@ -138,7 +138,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normal_form(texts: Texts) -> tuple[Spans, str, np.ndarray]:
-    """The words; them with a space on either side, a character per byte; and where the spaces are."""
+    """The words, one string of them between spaces with a character per byte, and its spaces."""
     words = texts.lowered().words(LETTERS)
     joined, spaces = words.joined()
     return words, " " + joined.decode("latin-1"), spaces

@@ -160,7 +160,8 @@ def _line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = sums(texts.among(STARTS_CODE_POINT), byte_offsets)
     word_counts, codes = np.diff(word_offsets), words.codes()
     repeated = seen_before(owners(word_offsets), codes)
-    word_classes = (repeated, repeated & (codes == np.roll(codes, 1)), words.ends - words.starts < 4)
+    stuttered, short = repeated & (codes == np.roll(codes, 1)), words.ends - words.starts < 4
+    word_classes = (repeated, stuttered, short)
     shares = [
         *(sums(texts.among(members), byte_offsets) / lengths for members in _CHARACTER_CLASSES),
         *(sums(marked, word_offsets) / np.maximum(word_counts, 1) for marked in word_classes),

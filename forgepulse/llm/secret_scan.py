@@ -112,7 +112,7 @@ def _running_totals(numbers: Column) -> Column:
 
     def widen(totals: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda total, at: total + F.zeroifnull(F.get(totals, at - reach)))
+        return F.transform(totals, lambda own, at: own + F.zeroifnull(F.get(totals, at - reach)))
 
     return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers)))), numbers, widen)
 

@@ -92,9 +92,8 @@ def find_repeats(documents: DataFrame, search: PassageSearch = PassageSearch())
         wanted = candidates.selectExpr(
             "stack(2, doc_id, page, source_id, source_page) AS (doc_id, page)"
         )
-        needed = materialize(
-            pages.join(wanted.distinct(), ["doc_id", "page"], "semi").dropDuplicates(["key", "page"])
-        )
+        involved = pages.join(wanted.distinct(), ["doc_id", "page"], "semi")
+        needed = materialize(involved.dropDuplicates(["key", "page"]))
         release(pages)
         verified = materialize(
             _with_tokens(candidates, needed, search).mapInArrow(
@@ -226,7 +225,7 @@ def _candidates(pages: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _with_tokens(candidates: DataFrame, pages: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each candidate with the tokens of both sides. ``lead`` of ours lie before the source's text."""
+    """Each candidate with the tokens of both sides. ``lead`` of ours precede the source's text."""
     lead = F.greatest(-F.col("source_first"), F.lit(0))
     length = F.col("count") + search.width - 1
 
@@ -275,12 +274,13 @@ def _pages(search: PassageSearch, batches: Batches) -> Batches:
 
 
 def _intervals(search: PassageSearch, batches: Batches) -> Batches:
+    width = search.width
     bands = np.arange(search.bands * search.hashes_per_band).reshape(search.bands, -1)
     for batch in _in_pieces(batches, "tokens"):
         tokens, offsets = unpack_binaries(batch["tokens"], np.uint32)
         to_document = batch["page"].to_numpy() * _PAGE_STARTS - offsets[:-1]
         for band in bands:
-            signatures, firsts, lasts, pivots = signed_intervals(tokens, offsets, search.width, band)
+            signatures, firsts, lasts, pivots = signed_intervals(tokens, offsets, width, band)
             rows = np.searchsorted(offsets, firsts, "right") - 1
             yield pa.record_batch(
                 {

@@ -8,9 +8,10 @@ A template is text with ``{{ expression }}`` outputs and these statements::
 
 A dash inside a tag's bracket, as in ``{%-``, strips the white space on that side, and ``{# #}`` is
 a comment. Expressions have strings, integers, the template's constants, the fields in ``FIELDS``,
-the functions in ``FUNCTIONS``, ``+ - %``, comparisons, ``in``, ``and or not`` and ``a if b else c``.
-Nothing else parses, and nothing is ever passed to ``eval``, so a template cannot reach a Python
-object. As it sees one message at a time, any part of a conversation can be rendered on its own.
+the functions in ``FUNCTIONS``, ``+ - %``, comparisons, ``in``, ``and``, ``or``, ``not`` and
+``a if b else c``. Nothing else parses, and nothing is ever passed to ``eval``, so a template cannot
+reach a Python object. As it sees one message at a time, any part of a conversation can be rendered
+on its own.
 """
 
 import ast
@@ -146,7 +147,7 @@ def escaper(control_strings: Sequence[str]) -> Callable[[str], str]:
     """Double each backslash, and break each control string by one after its first character."""
     if any(len(control) < 2 or "\\" in control for control in control_strings):
         raise TemplateError("a control string has two characters or more, and no backslash")
-    openings = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in control_strings)
+    openings = (f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in control_strings)
     pattern = re.compile("|".join([r"\\", *openings]))
     return lambda text: pattern.sub(r"\g<0>\\", text)
 
@@ -300,7 +301,8 @@ def _writer(node: Node, escape: Callable[[str], str]) -> Render:
             holds, yes, no = _evaluator(test), _writer(then, escape), _writer(otherwise, escape)
             return lambda turn, page: (yes if holds(turn) else no)(turn, page)
         case Block(nodes) | Generation(Block(nodes)):
-            steps, marked = [_writer(child, escape) for child in nodes], isinstance(node, Generation)
+            steps = [_writer(child, escape) for child in nodes]
+            marked = isinstance(node, Generation)
 
             def write_all(turn: Turn, page: Page) -> None:
                 start = page.length

@@ -17,7 +17,8 @@ _TABLES = {
 }
 _SYLLABLES = "ba be ka ko la li ma me na nu ra re sa se ta to ve vi é ü".split()
 
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "\n\n", "one", "Two words", "é\u00a0😀 \u2003İß\x00 x\x1cy", "x" * 5000]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "\n\n", "one", "Two words"]
+ODD_TEXTS += ["é\u00a0😀 \u2003İß\x00 x\x1cy", "x" * 5000]
 
 
 def words(dice: Random, count: int) -> list[str]:

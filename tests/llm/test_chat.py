@@ -33,7 +33,8 @@ from forgepulse.session import temporary_settings
 from tests.llm.support import table, with_clashes
 from tests.support import rows
 
-HOSTILE = st.lists(st.sampled_from([*INSTRUCT_CONTROLS, *"\\[</ \né😀", "INST]", "s>"])).map("".join)
+FRAGMENTS = [*INSTRUCT_CONTROLS, *"\\[</ \né😀", "INST]", "s>"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def rendered(render, turns: list[tuple[str, str]]) -> tuple[str, list[str]]:
@@ -151,12 +152,14 @@ def test_digests_of_the_output_equal_those_of_the_source(spark):
 
 
 def test_a_huge_conversation_is_rendered_by_many_tasks(spark):
-    turns = spark.range(4000).selectExpr("1 AS conv_id", "2 * id AS turn", "'u' AS role", "id AS text")
-    render = compile_template("(" + in_loop("{{ loop.index }}={{ message.content }} ") + ")", {}, [])
+    columns = ("1 AS conv_id", "2 * id AS turn", "'user' AS role", "id AS text")
+    turns, body = spark.range(4000).selectExpr(*columns), "{{ loop.index }}={{ message.content }} "
+    render = compile_template(f"({in_loop(body)})", {}, [])
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         segments = format_conversations(turns, render, max_turns=100)
         parts = sorted(rows(segments.select("first_turn", "text", F.spark_partition_id())))
-    assert "".join(part[1] for part in parts) == f"({''.join(f'{n + 1}={n} ' for n in range(4000))})"
+    expected = "".join(f"{number + 1}={number} " for number in range(4000))
+    assert "".join(part[1] for part in parts) == f"({expected})"
     assert len({part[2] for part in parts}) == 8
 
 

@@ -53,7 +53,8 @@ def test_findings_equal_brute_force(spark, tmp_path):
     halves = [" ".join(passages[2][:5]), " ".join(passages[2][5:])]
     texts = [*halves, *ODD_TEXTS, *(mixture() for _ in range(200)), "z " * 600_000 + items[2][1]]
     given = [*enumerate(texts), (None, "solo"), (None, "solo")]
-    result = benchmark_contamination(spark, write_corpus(tmp_path, documents=given, benchmark=items))
+    folder = write_corpus(tmp_path, documents=given, benchmark=items)
+    result = benchmark_contamination(spark, folder)
     assert bag(result.drop("spans")) == Counter((n, *brute_force(text, items)) for n, text in given)
 
 

@@ -19,8 +19,8 @@ def tree_nodes(values: list[int], left: int, right: int, width: int) -> list[tup
     if right - left + 1 < width:
         return []
     centre = values.index(min(values[left : right + 1]), left)
-    below = tree_nodes(values, left, centre - 1, width), tree_nodes(values, centre + 1, right, width)
-    return [*below[0], (left, centre, right), *below[1]]
+    before = tree_nodes(values, left, centre - 1, width)
+    return [*before, (left, centre, right), *tree_nodes(values, centre + 1, right, width)]
 
 
 def repeated_words(texts: list[list[str]], size: int, similarity: float | None) -> set[tuple]:

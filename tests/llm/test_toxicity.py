@@ -41,14 +41,17 @@ def insulting(dice: Random, insult: str, lines: int = 1) -> str:
 
 def labelled_sentences(count: int) -> tuple[list[tuple], list[tuple]]:
     dice = Random(1)
-    texts = [prose(dice, 1) if n % 4 else insulting(dice, dice.choice(INSULTS)) for n in range(count)]
+    texts = [
+        prose(dice, 1) if n % 4 else insulting(dice, dice.choice(INSULTS)) for n in range(count)
+    ]
     return list(enumerate(texts)), [(n, None, int(n % 4 == 0)) for n in range(count)]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     texts, labels = labelled_sentences(600)
-    return fit_toxicity(table(spark, "documents", texts), table(spark, "labels", labels), landmarks=128)
+    frames = table(spark, "documents", texts), table(spark, "labels", labels)
+    return fit_toxicity(*frames, landmarks=128)
 
 
 def scores(spark, model, texts: list) -> list[float]:
@@ -57,7 +60,8 @@ def scores(spark, model, texts: list) -> list[float]:
 
 
 def test_the_kernel_equals_its_definition_and_is_exact_on_landmarks():
-    chosen, others = ["fool", "banana", "a", "größe", "abcdefghijklmnop"], ["foool", "nana", "😀z"]
+    chosen = ["fool", "banana", "a", "größe", "abcdefghijklmnop"]
+    others = ["foool", "nana", "😀z"]
     landmarks = Landmarks.of(chosen)
     expected = np.array([[subsequence_kernel(a, b) for b in chosen] for a in chosen + others])
     assert landmarks.similarities(chosen + others) == pytest.approx(expected, abs=1e-3)
