@@ -23,9 +23,9 @@ from forgepulse.sources.tables import PartitionedTable
 class DumpLoader:
     """Appends to the archive at ``archive_path``, and keeps the ``months`` of ``store`` current.
 
-    Unlike an ingest it replaces nothing, so dumps may arrive in any order and any portions. A load's
-    rows and the names of its files enter the archive's record in one step, and the store records
-    how many loads it reflects. A load that stops anywhere is therefore finished by the next one.
+    Unlike an ingest it replaces nothing, so dumps may arrive in any order and any portions. The
+    rows of a load and the names of its files enter the archive's record in one step, and the store
+    records how many loads it reflects. A load that stops anywhere is finished by the next one.
     """
 
     archive_path: str
@@ -54,7 +54,7 @@ class DumpLoader:
         return list(new)
 
     def summary(self) -> DataFrame:
-        """Per archive shard: its rows, those added by loads, and its rows and score in the store."""
+        """Per archive shard: its rows, those that loads added, and its stored rows and score."""
         archive = self._archive()
         added = sum((Counter(load["rows"]) for load in archive.appends()), Counter())
         scored = (

@@ -79,8 +79,9 @@ def rescore_under_draft(events: DataFrame, rules: ScoringRules, draft: TierLadde
         admitted = F.when(contains_any(name, keywords), score).otherwise(0.0)
         return F.round(F.sum(admitted), _SCORE_DECIMALS)
 
+    in_either = scan_for_any(name, {*current, *proposed}, rules.vocabulary.matcher)
     users = materialize(
-        events.where(by_user() & scan_for_any(name, {*current, *proposed}, rules.vocabulary.matcher))
+        events.where(by_user() & in_either)
         .groupBy("username", "repo_name")
         .agg(F.sum(type_weight("event_type", rules.weights)).alias("weight"))
         .groupBy("username")

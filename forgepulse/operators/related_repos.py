@@ -76,7 +76,7 @@ def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tile_rows(numbered_links: DataFrame, blocks: int) -> DataFrame:
-    """Per two blocks, the lists of repositories that someone has in both, and how many people do."""
+    """Per two blocks, the repositories that someone has in each, and how many people do."""
     lists = materialize(
         numbered_links.groupBy("username", (F.col("number") % blocks).alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("number", "audience"))).alias("repos"))
@@ -93,7 +93,7 @@ def _tile_rows(numbered_links: DataFrame, blocks: int) -> DataFrame:
 
 
 class _Side:
-    """One block of a tile: its repositories, and for each link the ``row`` and ``repo`` it joins."""
+    """One block of a tile: its repositories, and the ``row`` and ``repo`` of each link."""
 
     def __init__(self, lists: pa.ChunkedArray) -> None:
         lists = lists.combine_chunks()

@@ -46,7 +46,7 @@ class Export:
     def write(self, ordered: DataFrame) -> Manifest:
         """Replace the export. Its files, in name order, keep the order of ``ordered``.
 
-        The rows are computed once, for the Parquet files, and each of those then becomes a CSV file.
+        The rows are computed once, for the Parquet files, from which the CSV files are then made.
         """
         observation = Observation()
         counted = ordered.observe(observation, F.count("*").alias("rows"))
