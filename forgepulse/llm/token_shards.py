@@ -46,6 +46,10 @@ _FEISTEL_ROUNDS = 8
 _DOCUMENTS_PER_BLOCK = 256
 _MOST_BLOCKS = 1 << 16
 _FLOOD_ROWS = 1024
+_INDEX = (
+    "slot long, shard long, byte_offset long, sequence long, n_tokens long, doc_ids array<long>, "
+    "crc32 long"
+)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -125,12 +129,18 @@ def feistel_permute(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
 
 
 def write_token_shards(
-    documents: DataFrame, folder: str, tokenizer: Tokenizer, layout: Layout = Layout()
+    documents: DataFrame,
+    folder: str,
+    tokenizer: Tokenizer,
+    layout: Layout = Layout(),
+    waves: int = 3,
 ) -> TokenShards:
     """Write all ``documents`` to ``folder``, which Spark and Arrow reach from every executor.
 
     Documents are dealt to blocks by hash and packed within them. Only the last sequence of a block
     is padded, with the end id. The bytes depend on the rows and the key, not on partitioning.
+    Shards are written in ``waves``; each reads the packed sequences again, and needs shuffle space
+    for its own share only.
 
     A shard appears under its name only when whole, and the manifest last, so a task or the whole
     job can be run again after a failure. A folder that has a manifest is refused.
@@ -157,11 +167,11 @@ def write_token_shards(
             index_name=f"index-{uuid.uuid4().hex[:12]}",
         )
         sequence = constant(firsts, "array<long>")[F.col("block")] + F.col("number")
-        _in_slot_order(packed.withColumn("sequence", sequence), total, layout).mapInArrow(
-            partial(_write_shards, target.uri()),
-            "slot long, shard long, byte_offset long, sequence long, n_tokens long,"
-            " doc_ids array<long>, crc32 long",
-        ).write.parquet(f"{target.path}/{shards.index_name}")
+        slotted = _with_slots(packed.withColumn("sequence", sequence), total, layout)
+        count = max(math.ceil(total / layout.sequences_per_shard), 1)
+        per_wave = math.ceil(count / waves)
+        for first in range(0, count, per_wave):
+            _write_wave(slotted, range(count)[first : first + per_wave], target, shards.index_name)
     release(packed)
     if (written := shards.index(spark).count()) != total:
         raise ReconciliationError(f"{total} sequences were packed, but {written} written")
@@ -222,30 +232,34 @@ def _with_draws(documents: DataFrame, total: int, key: str) -> DataFrame:
     return rows.where(~in_flood).withColumn("draw", draw).union(copies)
 
 
-def _in_slot_order(sequences: DataFrame, total: int, layout: Layout) -> DataFrame:
-    """Slots have no gaps, so their range partitions follow by arithmetic and are equally full."""
-
+def _with_slots(sequences: DataFrame, total: int, layout: Layout) -> DataFrame:
     @F.arrow_udf("long")
     def slot_of(numbers: pa.Array) -> pa.Array:
         return pa.array(feistel_permute(numbers.to_numpy(), total, layout.key))
 
     per_shard = layout.sequences_per_shard
-    shards = max(math.ceil(total / per_shard), 1)
-    writers = min(shards, shuffle_partitions(sequences.sparkSession))
-    return (
-        sequences.withColumn("slot", slot_of("sequence"))
-        .selectExpr(
-            "slot",
-            f"slot DIV {per_shard} AS shard",
-            f"slot % {per_shard} * length(tokens) AS byte_offset",
-            "sequence",
-            "n_tokens",
-            "doc_ids",
-            "tokens",
-        )
-        .repartitionById(writers, F.expr(f"CAST(shard * {writers} DIV {shards} AS int)"))
+    return sequences.withColumn("slot", slot_of("sequence")).selectExpr(
+        "slot",
+        f"slot DIV {per_shard} AS shard",
+        f"slot % {per_shard} * length(tokens) AS byte_offset",
+        "sequence",
+        "n_tokens",
+        "doc_ids",
+        "tokens",
+    )
+
+
+def _write_wave(slotted: DataFrame, wave: range, target: Location, index_name: str) -> None:
+    """Slots have no gaps, so their range partitions follow by arithmetic and are equally full."""
+    writers = min(len(wave), shuffle_partitions(slotted.sparkSession))
+    writer = F.expr(f"CAST((shard - {wave.start}) * {writers} DIV {len(wave)} AS int)")
+    index = (
+        slotted.where(F.col("shard").between(wave[0], wave[-1]))
+        .repartitionById(writers, writer)
         .sortWithinPartitions("slot")
+        .mapInArrow(partial(_write_shards, target.uri()), _INDEX)
     )
+    index.write.parquet(f"{target.path}/{index_name}", mode="append")
 
 
 def _grouped(batches: Batches, column: str) -> Iterator[tuple[int, Iterable[pa.RecordBatch]]]:
