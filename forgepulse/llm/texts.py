@@ -159,6 +159,8 @@ def map_texts(
             function(Texts.of(texts[rows]), *(other[rows] for other in others))
             for rows in pieces(texts, piece_bytes)
         ]
+        # Workers are kept from task to task, and would each hold on to their peak otherwise.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results).combine_chunks()
 
     return per_text(text.cast("string"), *beside)

@@ -238,7 +238,8 @@ def _with_slots(sequences: DataFrame, total: int, layout: Layout) -> DataFrame:
         return pa.array(feistel_permute(numbers.to_numpy(), total, layout.key))
 
     per_shard = layout.sequences_per_shard
-    return sequences.withColumn("slot", slot_of("sequence")).selectExpr(
+    # Behind a generator, a filter on the slot does not compute it again in a second worker.
+    return sequences.withColumn("slot", F.explode(F.array(slot_of("sequence")))).selectExpr(
         "slot",
         f"slot DIV {per_shard} AS shard",
         f"slot % {per_shard} * length(tokens) AS byte_offset",
