@@ -119,7 +119,9 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
         level = materialize(paired)
         levels.append(level.where("settled"))
         parent = F.expr(f"node DIV {mixture.fan_in}")
-        undecided = level.where("NOT settled").withColumn("node", parent)
+        # A document that moves up needs a coin that it has not used yet.
+        promoted = {"node": parent, "draw": F.xxhash64("draw")}
+        undecided = level.where("NOT settled").withColumns(promoted)
         nodes = math.ceil(nodes / mixture.fan_in) if nodes > 1 else 0
     release(sized)
     # Only the one document left at each source's root still has a fraction to round.
@@ -159,21 +161,21 @@ def pivot(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> tuple[np
     """Round all ``chances`` but one to 0 or 1; returns them with the position of that one.
 
     Each keeps its expectation, and their sum weighted by the positive ``sizes`` stays the same.
-    ``draws`` are distinct hashes, from which the coin of each pair is made.
+    The largest are paired first, so that the one left over tends to be small. ``draws`` are
+    distinct hashes, from which the coins are made.
     """
-    held, alive = chances * sizes, np.arange(len(chances))
-    while len(alive) > 1:
-        first, second = alive[:-1:2], alive[1::2]
+    coins = (scramble(draws) / 2.0**64).tolist()
+    held, room = (chances * sizes).tolist(), sizes.tolist()
+    first, *others = np.lexsort((draws, -sizes)).tolist()
+    for second in others:
         total = held[first] + held[second]
-        least, most = np.maximum(total - sizes[second], 0), np.minimum(total, sizes[first])
-        coin = scramble(scramble(draws[first]) + draws[second].astype(np.uint64)) / 2.0**64
-        first_gains = coin * (most - least) < held[first] - least
-        gainer, loser = np.where(first_gains, [first, second], [second, first])
-        held[gainer] = np.minimum(total, sizes[gainer])
+        least, most = max(total - room[second], 0), min(total, room[first])
+        first_gains = coins[second] * (most - least) < held[first] - least
+        gainer, loser = (first, second) if first_gains else (second, first)
+        held[gainer] = min(total, room[gainer])
         held[loser] = total - held[gainer]
-        survivors = np.where(total >= sizes[gainer], loser, gainer)
-        alive = np.append(alive[2 * len(first) :], survivors)
-    return held / sizes, alive[0]
+        first = loser if total >= room[gainer] else gainer
+    return held / sizes, first
 
 
 def _quotas(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
@@ -193,7 +195,6 @@ def _quotas(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
 
 
 def _pair_off(node: pa.Table) -> pa.Table:
-    node = node.sort_by("draw")
     words = np.maximum(node["size"].to_numpy() * node["rows"].to_numpy(), _LEAST_WORDS)
     chances, survivor = pivot(node["chance"].to_numpy(), words, node["draw"].to_numpy())
     changed = {"chance": chances, "settled": np.arange(len(node)) != survivor}

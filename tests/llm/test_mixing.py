@@ -49,6 +49,13 @@ def test_rounding_keeps_every_expectation_and_the_weighted_sum():
     assert np.mean(outcomes, axis=0) == pytest.approx(chances, abs=0.025)
 
 
+def test_the_document_left_over_is_a_small_one():
+    random = np.random.default_rng(1)
+    sizes = random.lognormal(5, 1, 2000)
+    _, survivor = pivot(np.full(2000, 0.4), sizes, random.integers(2**62, size=2000))
+    assert sizes[survivor] < np.quantile(sizes, 0.05)
+
+
 @pytest.mark.parametrize("fan_in", [8, 4096])
 def test_each_source_is_within_half_a_document_of_its_target(corpus, fan_in):
     plan = plan_mix(corpus, Mixture({"hot": 1, "b": 4, None: 2}, fan_in=fan_in))
