@@ -77,13 +77,12 @@ def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tile_rows(numbered_links: DataFrame, blocks: int) -> DataFrame:
     """Per two blocks, the repositories that someone has in each, and how many people do."""
-    lists = materialize(
-        numbered_links.groupBy("username", (F.col("number") % blocks).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("number", "audience"))).alias("repos"))
-        .withColumn("reach", F.expr("sum(size(repos)) OVER (PARTITION BY username)"))
-        .where("reach > 1")
-    )
-    sides = (as_side(lists, side, "username", "reach") for side in "ab")
+    repos = F.sort_array(F.collect_list(F.struct("number", "audience"))).alias("repos")
+    block = (F.col("number") % blocks).alias("block")
+    lists = materialize(numbered_links.groupBy("username", block).agg(repos))
+    people = lists.groupBy("username").agg(F.sum(F.size("repos")).alias("reach"))
+    linking = lists.join(materialize(people.where("reach > 1")), "username")
+    sides = (as_side(linking, side, "username", "reach") for side in "ab")
     # A popular repository's visitors bring the same few lists, which collapse before the shuffle.
     return (
         tiled_join(*sides, "username", "reach")
