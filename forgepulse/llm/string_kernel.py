@@ -19,7 +19,7 @@ LONGEST_WORD = 16
 _ORDER = 3
 _DECAY = 0.6
 _CODE_BITS = 20
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,11 @@ class Landmarks:
 
     def embed(self, words: Sequence[str]) -> np.ndarray:
         """Vectors whose dot products are the Nystrom approximation of the kernel."""
-        return self.similarities(words) @ self.whitening
+        vectors = np.empty((len(words), self.whitening.shape[1]), np.float32)
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = slice(start, start + _WORDS_AT_ONCE)
+            vectors[some] = self.similarities(words[some]) @ self.whitening
+        return vectors
 
 
 @dataclass(frozen=True)
@@ -76,14 +80,15 @@ class KernelMachine:
         cls, landmarks: Landmarks, vectors: np.ndarray, signs: np.ndarray, costs: np.ndarray
     ) -> "KernelMachine":
         """Minimise the squared hinge loss of embedded words with ``signs`` of 1 and -1."""
-        signed = np.column_stack([vectors * signs[:, None], signs]).astype(np.float32)
 
         def objective(plane: np.ndarray) -> tuple[float, np.ndarray]:
-            slack = np.maximum(1 - np.einsum("wd,d->w", signed, plane.astype(np.float32)), 0)
-            pull = np.einsum("w,wd->d", (costs * slack).astype(np.float32), signed)
+            margins = np.einsum("wd,d->w", vectors, plane[:-1].astype(np.float32)) + plane[-1]
+            slack = np.maximum(1 - signs * margins, 0)
+            forces = (costs * slack * signs).astype(np.float32)
+            pull = np.append(np.einsum("w,wd->d", forces, vectors), forces.sum())
             return plane @ plane / 2 + costs @ slack**2, plane - 2 * pull
 
-        plane = minimise(objective, np.zeros(signed.shape[1]))
+        plane = minimise(objective, np.zeros(vectors.shape[1] + 1))
         weights = landmarks.profiles[:-1] @ (landmarks.whitening @ plane[:-1]).astype(np.float32)
         return cls(_table(landmarks.subsequences, weights, 0), plane[-1])
 

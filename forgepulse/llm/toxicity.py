@@ -18,10 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.llm.arrays import argmaxima, maxima, offsets_of, seen_before, sums
+from forgepulse.llm.arrays import argmaxima, maxima, offsets_of, sums
 from forgepulse.llm.corpus import read_table
 from forgepulse.llm.string_kernel import LONGEST_WORD, KernelMachine, Landmarks
-from forgepulse.llm.texts import LETTERS, NOT_SPACE, Spans, Texts, in_pieces, map_texts, recall
+from forgepulse.llm.texts import (
+    LETTERS,
+    NOT_SPACE,
+    Spans,
+    Texts,
+    in_pieces,
+    map_texts,
+    pieces,
+    recall,
+)
 from forgepulse.llm.training import Calibration, Sample, draw_sample, in_fold, predictions
 
 _SENTENCE_END = r"[.!?]\s|\n"
@@ -118,12 +127,12 @@ class _Sentences:
 
     @classmethod
     def of(cls, sample: Sample) -> "_Sentences":
-        ordered = sample.take(np.argsort(~sample.labels, kind="stable"))
-        sentences = pc.split_pattern_regex(ordered.texts, _SENTENCE_END)
-        vocabulary, words, by_sentence = _numbered_words(sentences.flatten())
-        toxic_texts = sentences.offsets.to_numpy()[: sample.labels.sum() + 1]
-        by_sentence, by_text = by_sentence[: toxic_texts[-1] + 1], by_sentence[toxic_texts]
-        accused, clean = np.split(words, by_text[-1:])
+        numbers: dict[str, int] = {}
+        accused, by_sentence, by_text = _numbered_words(sample.texts.filter(sample.labels), numbers)
+        clean, _, _ = _numbered_words(sample.texts.filter(~sample.labels), numbers)
+        vocabulary = np.array(list(numbers), np.dtypes.StringDType())
+        numbers.clear()
+        pa.default_memory_pool().release_unused()
 
         seen = np.stack([_independent_uses(part, len(vocabulary)) for part in (accused, clean)])
         shares = (seen.sum(axis=1) + 1) / (seen.sum() + 2)
@@ -144,27 +153,29 @@ class _Sentences:
 
 def _independent_uses(words: np.ndarray, vocabulary_size: int) -> np.ndarray:
     """How often each word has new neighbours on both sides, so that copied text counts once."""
-    new_pair = ~seen_before(words, np.roll(words, -1))
+    pairs = words * np.int64(vocabulary_size) + np.roll(words, -1)
+    new_pair = np.zeros(len(words), bool)
+    new_pair[np.unique(pairs, return_index=True)[1]] = True
     return np.bincount(words[new_pair & np.roll(new_pair, 1)], minlength=vocabulary_size)
 
 
-def _numbered_words(sentences: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct readings of the sentences' words, the number of each word's, and offsets."""
-    numbers: dict[str, int] = {}
-    memo, words, counts = {}, [], []
-
-    def number(tokens: list[bytes]) -> list[list[int]]:
-        return [[numbers.setdefault(x, len(numbers)) for x in _readings(token)] for token in tokens]
-
-    for texts in in_pieces(sentences):
-        tokens = texts.lowered().words(LETTERS)
+def _numbered_words(texts: pa.Array, numbers: dict[str, int]) -> tuple[np.ndarray, ...]:
+    """The number of each word, adding new ones to ``numbers``; and offsets by sentence and text."""
+    words, sentence_sizes, text_sizes = ([np.zeros(0, np.int32)] for _ in range(3))
+    for rows in pieces(texts):
+        sentences = pc.split_pattern_regex(texts[rows], _SENTENCE_END)
+        tokens = Texts.of(sentences.flatten()).lowered().words(LETTERS)
         coded = tokens.strings().dictionary_encode()
-        known = recall(memo, _listed(coded.dictionary), number)
+        known = [
+            [numbers.setdefault(word, len(numbers)) for word in _readings(token)]
+            for token in _listed(coded.dictionary)
+        ]
         readings = pa.array(known, pa.list_(pa.int32())).take(coded.indices)
-        words.append(readings.flatten().to_numpy())
-        counts.append(np.diff(readings.offsets.to_numpy()[tokens.offsets]))
-    vocabulary = np.array(list(numbers), object)
-    return vocabulary, np.concatenate(words), offsets_of(np.concatenate(counts))
+        words.append(np.array(readings.flatten()))
+        sentence_sizes.append(np.diff(readings.offsets.to_numpy()[tokens.offsets]))
+        text_sizes.append(np.array(sentences.value_lengths()))
+    by_sentence = offsets_of(np.concatenate(sentence_sizes))
+    return np.concatenate(words), by_sentence, by_sentence[offsets_of(np.concatenate(text_sizes))]
 
 
 def _fit_machine(sentences: _Sentences, landmark_count: int) -> KernelMachine | None:
@@ -212,9 +223,10 @@ def _listed(tokens: pa.Array) -> list[bytes]:
 def _readings(token: bytes) -> list[str]:
     """A token's letters in lower case; a very long token gives overlapping parts."""
     word = _NOT_LETTERS.sub("", token.decode(errors="replace").lower())
+    if len(word) <= LONGEST_WORD:
+        return [word] if word else []
     stride = LONGEST_WORD // 2
-    starts = range(0, max(len(word) - stride, 1), stride) if word else ()
-    return [word[start : start + LONGEST_WORD] for start in starts]
+    return [word[start : start + LONGEST_WORD] for start in range(0, len(word) - stride, stride)]
 
 
 def _torn_words(words: Spans) -> Spans:
