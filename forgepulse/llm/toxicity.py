@@ -156,7 +156,8 @@ def _independent_uses(words: np.ndarray, vocabulary_size: int) -> np.ndarray:
     pairs = words * np.int64(vocabulary_size) + np.roll(words, -1)
     new_pair = np.zeros(len(words), bool)
     new_pair[np.unique(pairs, return_index=True)[1]] = True
-    return np.bincount(words[new_pair & np.roll(new_pair, 1)], minlength=vocabulary_size)
+    uses = np.bincount(words[new_pair & np.roll(new_pair, 1)], minlength=vocabulary_size)
+    return np.maximum(uses, np.bincount(words, minlength=vocabulary_size) > 0)
 
 
 def _numbered_words(texts: pa.Array, numbers: dict[str, int]) -> tuple[np.ndarray, ...]:
@@ -203,7 +204,7 @@ def _fit_machine(sentences: _Sentences, landmark_count: int) -> KernelMachine |
             landmarks,
             landmarks.embed([*insults, *vocabulary[negatives]]),
             signs=np.repeat([1, -1], [len(insults), len(negatives)]),
-            costs=_COST * np.append(trust, np.ones(len(negatives))),
+            costs=_COST * np.append(trust / trust.max(), np.ones(len(negatives))),
         )
     return machine
 

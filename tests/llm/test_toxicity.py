@@ -90,6 +90,16 @@ def test_an_insult_counts_at_the_end_of_a_long_text_or_word(spark, model):
     assert long_word > scores(spark, model, ["x" * 40_000])[0]
 
 
+def test_a_few_formulaic_sentences_are_enough(spark):
+    forms = ["You are a {}.", "What a {} that is!", "Only a {} would say so."]
+    nouns = [*INSULTS, "friend", "genius", "cook", "poet", "blacksmith", "number"]
+    texts = [form.format(noun) for noun in nouns for form in forms]
+    labels = table(spark, "labels", [(n, None, int(n < 12)) for n in range(len(texts))])
+    small = fit_toxicity(documents(spark, texts), labels)
+    probes = ["Go away, dimmwit.", "Such a f o o l", "block-head", "You are a dear.", "Say that!"]
+    assert [score >= 0.5 for score in scores(spark, small, probes)] == [1, 1, 1, 0, 0]
+
+
 def test_dropping_keeps_clean_rows_whole(spark, model):
     given = [(1, "Bala me."), (1, "Bala me."), (None, None), (2, "Bala fool.")]
     texts = with_clashes(table(spark, "documents", given), "score", "label")
