@@ -37,7 +37,7 @@ from forgepulse.llm.compact_windows import (
     passage_starts,
     signed_intervals,
 )
-from forgepulse.llm.corpus import read_table, row_key, sparing_disk, unused_name
+from forgepulse.llm.corpus import read_table, sparing_disk, unused_name
 from forgepulse.llm.texts import Texts, map_texts, pieces
 from forgepulse.plans.lineage import materialize, release
 
@@ -45,6 +45,10 @@ from forgepulse.plans.lineage import materialize, release
 _PAGE_STARTS = 4096
 _CANDIDATE_STARTS = 512
 _TOKEN_BYTES = 4
+
+_PAGE = "doc_id long, variant int, page long, tokens binary"
+_INTERVAL = "doc_id long, variant int, signature long, pivot int, first int, last int"
+_PASSAGE = "doc_id long, variant int, start long, end long, source_id long, hash long"
 _CUT = "text string, words long, spans array<struct<start: long, end: long>>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -76,39 +80,26 @@ class PassageSearch:
 
 
 def find_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """The word ranges, ``start`` to ``end``, of each row ``key`` that repeat a ``source_id``.
+    """The word ranges, ``start`` to ``end``, of each ``doc_id`` that repeat a ``source_id``.
 
     The source is a document with a lower id. Ranges may overlap. Words are runs of anything but
-    ASCII white space, with A to Z in lower case.
+    ASCII white space, with A to Z in lower case. ``variant`` tells apart texts that share an id.
     """
     texts = documents.where(F.col("doc_id").isNotNull()).select(
-        row_key("text").alias("key"), F.col("text").cast("string")
+        F.col("doc_id").cast("long"), _variant().alias("variant"), F.col("text").cast("string")
     )
-    key = "key struct<doc_id: long, digest: long>"
     with sparing_disk(documents.sparkSession):
-        paged = texts.mapInArrow(partial(_pages, search), f"{key}, page long, tokens binary")
-        pages = materialize(paged.withColumn("doc_id", F.col("key.doc_id")))
+        pages = materialize(texts.mapInArrow(partial(_pages, search), _PAGE))
         candidates = _candidates(pages, search)
-        wanted = candidates.selectExpr(
-            "stack(2, doc_id, page, source_id, source_page) AS (doc_id, page)"
-        )
-        involved = pages.join(wanted.distinct(), ["doc_id", "page"], "semi")
-        needed = materialize(involved.dropDuplicates(["key", "page"]))
+        excerpts = _excerpts(candidates, pages)
         release(pages)
-        verified = materialize(
-            _with_tokens(candidates, needed, search).mapInArrow(
-                partial(_verify, search), f"{key}, start long, end long, source_id long, hash long"
-            )
-        )
-        release(candidates, needed)
+        compared = _with_tokens(candidates, excerpts).mapInArrow(partial(_verify, search), _PASSAGE)
+        verified = materialize(compared)
+        release(candidates, excerpts)
         unsettled = verified.where("source_id IS NULL").drop("source_id")
-        firsts = materialize(
-            unsettled.groupBy("hash")
-            .agg(F.min("key.doc_id").alias("source_id"), F.max("key.doc_id").alias("last_id"))
-            .where("source_id < last_id")
-        )
-    equal = unsettled.join(firsts, "hash").where("source_id < key.doc_id")
-    columns = ("key", "start", "end", "source_id")
+        firsts = _first_holders(unsettled, "hash")
+    equal = unsettled.join(firsts, "hash").where("source_id < doc_id")
+    columns = ("doc_id", "variant", "start", "end", "source_id")
     return verified.where("source_id IS NOT NULL").select(*columns).union(equal.select(*columns))
 
 
@@ -124,12 +115,14 @@ def cut_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()) -
     cut alike if their texts are equal. Rows without an id are neither cut nor sources. No rows give
     none. Columns that have one of the new names are replaced; all others pass through.
     """
-    key, owner, found, cut = (unused_name(documents, x) for x in ("key", "owner", "found", "cut"))
+    variant, owner, found, cut = (
+        unused_name(documents, name) for name in ("variant", "owner", "found", "cut")
+    )
     # A document's own repeats are bounded by its length, and those of its copies are not gathered.
     findings = (
         find_repeats(documents, search)
         .selectExpr(
-            "stack(2, key.doc_id, struct(key, struct(start, end) AS words, source_id),"
+            "stack(2, doc_id, struct(variant, struct(start, end) AS words, source_id),"
             f" source_id, NULL) AS ({owner}, repeat)"
         )
         .groupBy(owner)
@@ -140,11 +133,12 @@ def cut_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()) -
             ).alias(found)
         )
     )
-    own = F.filter(F.coalesce(F.col(found).repeats, F.array()), lambda x: x.key == F.col(key))
+    of_this_id = F.coalesce(F.col(found).repeats, F.array())
+    own = F.filter(of_this_id, lambda repeat: repeat.variant == F.col(variant))
     text, repeats, outcome = F.col("text").cast("string"), F.col(found), F.col(cut)
     affected = F.size(repeats) > 0
     return (
-        documents.withColumn(key, row_key("text"))
+        documents.withColumn(variant, _variant())
         .join(findings, F.col("doc_id") == F.col(owner), "left")
         .withColumns({"is_source": F.col(found).is_source.eqNullSafe(True), found: own})
         .withColumn(cut, map_texts(_cut, F.when(affected, text), _CUT, beside=[repeats.words]))
@@ -156,7 +150,7 @@ def cut_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()) -
                 "source_ids": F.sort_array(F.array_distinct(repeats.source_id)),
             }
         )
-        .drop(key, owner, found, cut)
+        .drop(variant, owner, found, cut)
     )
 
 
@@ -167,91 +161,109 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_repeats(documents).withColumn("shares_passage", shares_passage)
 
 
-def _candidates(pages: DataFrame, search: PassageSearch) -> DataFrame:
-    """Stretches of ``count`` passages from ``first``, aligned to a source's from ``source_first``.
+def _variant() -> Column:
+    return F.hash(F.col("text").cast("string"))
 
-    The source is null where no alignment applies: within the first document, or in periodic text.
-    """
+
+def _matches(pages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The intervals whose signature occurs in several documents, the first being ``source_id``."""
     own_tokens = F.substring("tokens", 1, _TOKEN_BYTES * (_PAGE_STARTS + search.width - 1))
     # Computing the intervals twice is cheaper than storing them.
-    intervals = pages.select("doc_id", "page", own_tokens.alias("tokens")).mapInArrow(
-        partial(_intervals, search), "signature long, doc_id long, pivot int, first int, last int"
+    intervals = pages.withColumn("tokens", own_tokens).mapInArrow(
+        partial(_intervals, search), _INTERVAL
     )
-    shared = materialize(
-        intervals.groupBy("signature")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.max("doc_id").alias("last_id"),
-        )
-        .where("source_id < last_id")
-        .drop("last_id")
+    shared = _first_holders(intervals, "signature")
+    matches = materialize(intervals.join(shared, "signature"))
+    release(shared)
+    return matches
+
+
+def _first_holders(rows: DataFrame, value: str) -> DataFrame:
+    """Each ``value`` that several documents have, with the first of them as ``source_id``."""
+    ends = rows.groupBy(value).agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     )
-    matched = materialize(intervals.join(shared, "signature"))
+    return materialize(ends.where("source_id < last_id").drop("last_id"))
+
+
+def _candidates(pages: DataFrame, search: PassageSearch) -> DataFrame:
+    """Aligned stretches of tokens, ``ours`` in a document and ``theirs`` in an earlier one.
+
+    ``theirs`` is null where no alignment applies: within the first document, or in periodic text.
+    """
+    matches = _matches(pages, search)
     leading = materialize(
-        matched.where("doc_id = source_id OR pivot < 0")
+        matches.where("doc_id = source_id OR pivot < 0")
         .groupBy("signature")
-        .agg(F.min("pivot").alias("source_pivot"))
+        .agg(F.min(F.struct("pivot", "doc_id", "variant")).alias("lead"))
     )
-    aligned = F.expr("doc_id > source_id AND source_pivot >= 0")
+    source = "struct(lead.doc_id, lead.variant, pivot - lead.pivot AS shift)"
     paired = (
-        matched.join(leading, "signature")
-        .where("doc_id > source_id OR pivot > source_pivot OR source_pivot < 0")
-        .withColumn("shift", F.when(aligned, F.expr("pivot - source_pivot")).otherwise(0))
-        .withColumn("source_id", F.when(aligned, F.col("source_id")))
+        matches.join(leading, "signature")
+        .where("lead.pivot < 0 OR lead <> struct(pivot, doc_id, variant)")
+        .withColumn("source", F.expr(f"if(doc_id > source_id AND lead.pivot >= 0, {source}, NULL)"))
     )
-    alignment = ("doc_id", "source_id", "shift")
+    alignment = ("doc_id", "variant", "source")
     along = Window.partitionBy(*alignment).orderBy("first", "last")
     reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    stretches = (
+    candidates = materialize(
         paired.withColumn("opens", F.coalesce(F.col("first") > reached + 1, F.lit(True)))
         .withColumn("stretch", F.count_if("opens").over(along))
         .groupBy(*alignment, "stretch")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(_CANDIDATE_STARTS))))
-    )
-    candidates = materialize(
-        stretches.selectExpr(
-            "doc_id",
-            "first",
-            f"first DIV {_PAGE_STARTS} AS page",
-            f"least(last - first + 1, {_CANDIDATE_STARTS}) AS count",
-            "source_id",
-            "first - shift AS source_first",
-            f"greatest(first - shift, 0) DIV {_PAGE_STARTS} AS source_page",
+        .withColumn("size", F.expr(f"least(last - first, {_CANDIDATE_STARTS - 1})") + search.width)
+        .selectExpr(
+            "struct(doc_id, variant, first, size) AS ours",
+            "nvl2(source, struct(source.doc_id, source.variant, first - source.shift AS first,"
+            " size), NULL) AS theirs",
         )
     )
-    release(shared, matched, leading)
+    release(matches, leading)
     return candidates
 
 
-def _with_tokens(candidates: DataFrame, pages: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each candidate with the tokens of both sides. ``lead`` of ours precede the source's text."""
-    lead = F.greatest(-F.col("source_first"), F.lit(0))
-    length = F.col("count") + search.width - 1
+def _excerpts(candidates: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``tokens`` of each distinct stretch, as far as it lies within its text."""
+    wanted = (
+        candidates.selectExpr("stack(2, true, ours, false, theirs) AS (is_ours, stretch)")
+        .where("stretch IS NOT NULL")
+        .distinct()
+        .selectExpr("*", "stretch.*", "greatest(stretch.first, 0) AS start")
+        .withColumn("page", F.expr(f"start DIV {_PAGE_STARTS}"))
+    )
+    skipped, length = F.col("start") % _PAGE_STARTS, F.expr("first + size - start")
+    tokens = F.substring("tokens", skipped * _TOKEN_BYTES + 1, length * _TOKEN_BYTES)
+    page = ["doc_id", "variant", "page"]
+    found = wanted.join(pages.dropDuplicates(page), page)
+    return materialize(found.select("is_ours", "stretch", tokens.alias("tokens")))
 
-    def tokens(first: Column, count: Column) -> Column:
-        return F.substring("tokens", first % _PAGE_STARTS * _TOKEN_BYTES + 1, count * _TOKEN_BYTES)
 
-    sources = pages.selectExpr("doc_id AS source_id", "page AS source_page", "tokens")
+def _with_tokens(candidates: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """Each candidate with the tokens of both sides. ``lead`` of ours precede the source's text."""
+    ours = excerpts.where("is_ours").selectExpr("stretch AS ours", "tokens AS our_tokens")
+    theirs = excerpts.where("NOT is_ours").selectExpr("stretch AS theirs", "tokens")
     return (
-        candidates.where("source_id IS NOT NULL")
-        .join(sources, ["source_id", "source_page"], "left")
-        .withColumn("theirs", tokens(F.col("source_first") + lead, length - lead))
-        .drop("tokens")
-        .unionByName(candidates.where("source_id IS NULL"), allowMissingColumns=True)
-        .join(pages, ["doc_id", "page"])
-        .select(
-            "key",
-            "first",
-            "source_id",
-            lead.alias("lead"),
-            tokens(F.col("first"), length).alias("ours"),
-            F.coalesce("theirs", F.lit(b"")).alias("theirs"),
+        candidates.where("theirs IS NOT NULL")
+        .join(theirs, "theirs", "left")
+        .unionByName(candidates.where("theirs IS NULL"), allowMissingColumns=True)
+        .join(ours, "ours")
+        .selectExpr(
+            "ours.*",
+            "theirs.doc_id AS source_id",
+            "greatest(-theirs.first, 0) AS lead",
+            "our_tokens AS ours",
+            "coalesce(tokens, X'') AS theirs",
         )
-        .where(F.length("ours") >= search.width * _TOKEN_BYTES)
     )
 
 
+def _rows_of(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """New ``columns`` beside the documents of the batch's ``rows``."""
+    documents = {name: batch[name].take(rows) for name in ("doc_id", "variant")}
+    return pa.record_batch(documents | columns)
+
+
 def _in_pieces(batches: Batches, column: str) -> Batches:
     return (batch[rows] for batch in batches for rows in pieces(batch[column]))
 
@@ -270,7 +282,7 @@ def _pages(search: PassageSearch, batches: Batches) -> Batches:
         left = words.offsets[rows + 1] - search.shingle_words + 1 - starts
         sizes = np.minimum(left, _PAGE_STARTS + _CANDIDATE_STARTS + search.width)
         content = binaries_of(tokens[ranges(starts, sizes)], offsets_of(sizes))
-        yield pa.record_batch({"key": batch["key"].take(rows), "page": page, "tokens": content})
+        yield _rows_of(batch, rows, page=page, tokens=content)
 
 
 def _intervals(search: PassageSearch, batches: Batches) -> Batches:
@@ -282,14 +294,13 @@ def _intervals(search: PassageSearch, batches: Batches) -> Batches:
         for band in bands:
             signatures, firsts, lasts, pivots = signed_intervals(tokens, offsets, width, band)
             rows = np.searchsorted(offsets, firsts, "right") - 1
-            yield pa.record_batch(
-                {
-                    "signature": signatures,
-                    "doc_id": batch["doc_id"].take(rows),
-                    "pivot": np.where(pivots < 0, -1, pivots + to_document[rows]).astype(np.int32),
-                    "first": (firsts + to_document[rows]).astype(np.int32),
-                    "last": (lasts + to_document[rows]).astype(np.int32),
-                }
+            yield _rows_of(
+                batch,
+                rows,
+                signature=signatures,
+                pivot=np.where(pivots < 0, -1, pivots + to_document[rows]).astype(np.int32),
+                first=(firsts + to_document[rows]).astype(np.int32),
+                last=(lasts + to_document[rows]).astype(np.int32),
             )
 
 
@@ -310,14 +321,13 @@ def _verify(search: PassageSearch, batches: Batches) -> Batches:
         rows = np.searchsorted(offsets, starts, "right") - 1
         to_document = (batch["first"].to_numpy() - offsets[:-1])[rows]
         unverified = np.arange(len(rows)) >= len(found)
-        yield pa.record_batch(
-            {
-                "key": batch["key"].take(rows),
-                "start": starts + to_document,
-                "end": ends + to_document + search.shingle_words - 1,
-                "source_id": batch["source_id"].take(pa.array(rows, mask=unverified)),
-                "hash": pa.array(passage_hashes(ours, starts, search.width), mask=~unverified),
-            }
+        yield _rows_of(
+            batch,
+            rows,
+            start=starts + to_document,
+            end=ends + to_document + search.shingle_words - 1,
+            source_id=batch["source_id"].take(pa.array(rows, mask=unverified)),
+            hash=pa.array(passage_hashes(ours, starts, search.width), mask=~unverified),
         )
 
 

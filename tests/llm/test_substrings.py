@@ -42,7 +42,7 @@ def repeated_words(texts: list[list[str]], size: int, similarity: float | None)
 
 def found_words(spark, texts: list[list[str]], search: PassageSearch) -> set[tuple]:
     repeats = find_repeats(documents(spark, list(map(" ".join, texts))), search)
-    return {(key.doc_id, at) for key, start, end, _ in rows(repeats) for at in range(start, end)}
+    return {(doc_id, at) for doc_id, _, start, end, _ in rows(repeats) for at in range(start, end)}
 
 
 @pytest.mark.parametrize("alphabet", [3, 1000])
@@ -127,5 +127,12 @@ def test_cutting_handles_odd_rows_and_leaves_other_columns(spark):
     assert rows(result.where("is_source"), "doc_id") == [(1,)]
 
 
+def test_different_texts_under_one_id_are_each_cut_by_their_own_repeats(spark):
+    source = words(Random(8), 300)
+    given = [(1, source), (1, source[::-1]), (2, source), (2, source[:60]), (2, source[:99:-1])]
+    result = cut_repeats(table(spark, "documents", [(n, " ".join(text)) for n, text in given]))
+    assert sorted(rows(result, "removed_words")) == [(0,), (0,), (60,), (200,), (300,)]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert rows(repeated_passages(spark, write_corpus(tmp_path))) == []
