@@ -6,6 +6,7 @@ good, and a document's quality is the mean of these, weighted by line length.
 """
 
 from dataclasses import dataclass
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -71,7 +72,7 @@ class LineField:
 
     def evidence(self, features: np.ndarray, chains: np.ndarray) -> np.ndarray:
         """How much each line's features and its neighbours' favour good over bad."""
-        before, own, after = (features @ self.emission).T
+        before, own, after = np.einsum("lf,fn->nl", features, self.emission)
         return _from_previous(before, chains) + own + _from_next(after, chains)
 
     def infer(self, features: np.ndarray, chains: np.ndarray) -> "Marginals":
@@ -162,22 +163,22 @@ def _line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     repeated = seen_before(owners(word_offsets), codes)
     stuttered, short = repeated & (codes == np.roll(codes, 1)), words.ends - words.starts < 4
     word_classes = (repeated, stuttered, short)
-    shares = [
-        *(sums(texts.among(members), byte_offsets) / lengths for members in _CHARACTER_CLASSES),
-        *(sums(marked, word_offsets) / np.maximum(word_counts, 1) for marked in word_classes),
-    ]
+    shares = chain(
+        (sums(texts.among(members), byte_offsets) / lengths for members in _CHARACTER_CLASSES),
+        (sums(marked, word_offsets) / np.maximum(word_counts, 1) for marked in word_classes),
+    )
     size = np.log1p(word_counts) / 4
-    columns = [
-        np.ones(len(lines)),
+    plain = (
+        np.ones(len(lines), bool),
         size,
         word_counts == 0,
         _SENTENCE_ENDS[texts.data[lines.ends - 1]],
         (word_counts > 0) & seen_before(owners(lines.offsets), lines.codes()),
-        *np.sqrt(shares),
-        # A share says more in a long line than in a short one.
-        *(share * size for share in shares),
-    ]
-    return np.stack(columns, axis=1), lengths, lines.offsets
+    )
+    # A share says more in a long line than in a short one, so it is also weighted by size.
+    columns = chain(plain, (form for share in shares for form in (np.sqrt(share), share * size)))
+    features = np.stack([column.astype(np.float32) for column in columns], axis=1)
+    return features, lengths, lines.offsets
 
 
 def _messages(factors: np.ndarray, moves: np.ndarray, chains: np.ndarray) -> np.ndarray:
