@@ -45,12 +45,13 @@ def summarise_topics(scored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     topics_and_all = F.array_append(topics_of("repo_name", vocabulary), F.lit(None).cast("bigint"))
     measures = sums("total_score", "event_count")
     cells = (
-        scored.withColumn("month", month_index("created_at"))
+        scored.groupBy("username", "repo_name", month_index("created_at").alias("month"))
+        .agg(*score_totals())
         .withColumn("topic_id", F.explode(topics_and_all))
         .selectExpr(
             "topic_id",
             "month",
-            "stack(2, username, NULL, 0D, 0, NULL, repo_name, event_score, 1)"
+            "stack(2, username, NULL, 0D, 0L, NULL, repo_name, total_score, event_count)"
             " AS (username, repo_name, total_score, event_count)",
         )
         .groupBy(*member, month)
