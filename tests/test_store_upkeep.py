@@ -126,7 +126,8 @@ def test_compaction_survives_a_stop_and_leaves_compact_shards_alone(spark, store
 
 
 def test_a_large_shard_is_compacted_to_several_files_near_the_target(spark, store):
-    many = scored(spark, [event()]).crossJoin(spark.range(8000)).repartition(20)
+    ids = F.explode(F.sequence(F.lit(1), F.lit(8000)))
+    many = scored(spark, [event()]).withColumn("id", ids).repartition(20)
     logins = many.withColumn("username", F.sha1(F.col("id").cast("string")))
     logins.select(store.read().columns).write.parquet(store.path, "append", "shard")
     compact_store(store, target_bytes=100_000)
