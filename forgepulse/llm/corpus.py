@@ -19,7 +19,8 @@ def row_key(*content: str) -> Column:
     Unlike the bare id, it joins when the id is null and tells apart rows that share an id.
     """
     digest = F.xxhash64("doc_id", *(F.xxhash64(name) for name in content))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
+    # Typed as it is read back from Parquet, or a join would cast it and shuffle once more.
+    return F.struct("doc_id", digest).cast("struct<doc_id: long, digest: long>")
 
 
 def unused_name(frame: DataFrame, wanted: str) -> str:

@@ -60,7 +60,8 @@ def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> D
     return (
         documents.withColumn(key, row_key("text"))
         .dropDuplicates([key])
-        .join(leaders.select(F.col("leader").alias(key)), key, "semi")
+        # An inner join stays above the deduplication, and so shares its shuffle of the texts.
+        .join(leaders.select(F.col("leader").alias(key)), key)
         .drop(key)
     )
 

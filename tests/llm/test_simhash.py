@@ -11,8 +11,9 @@ from xxhash import xxh64_intdigest
 
 from forgepulse.llm.covering import BlockCode, block_codes, spanning_links
 from forgepulse.llm.simhash import drop_near_duplicates, simhash_components
+from forgepulse.session import temporary_settings
 from tests.llm.support import ODD_TEXTS, table, with_clashes, words, write_corpus
-from tests.support import bag, frame, rows
+from tests.support import bag, frame, plan_of, rows
 
 
 def fingerprint_of(text: str | None) -> int:
@@ -104,5 +105,11 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert bag(drop_near_duplicates(texts)) == Counter(rows(texts)[1:5])
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(table(spark, "documents", [(1, "a"), (2, "b")]))
+        assert plan_of(kept).count("Exchange") == 2
+
+
 def test_no_documents_give_no_groups(spark, tmp_path):
     assert rows(simhash_components(spark, write_corpus(tmp_path))) == []
