@@ -19,7 +19,18 @@ from forgepulse.learning.recommendations import recommend_repos, repo_recommenda
 from forgepulse.learning.relevance import rate_relevance, repo_relevance_classifier
 from forgepulse.operators.scoring import flatten
 from forgepulse.session import temporary_settings
-from tests.support import RULES, ask, bag, event, flat, largest_share, results_of, rows, scored, table
+from tests.support import (
+    RULES,
+    ask,
+    bag,
+    event,
+    flat,
+    largest_share,
+    results_of,
+    rows,
+    scored,
+    table,
+)
 
 VISITS = """SELECT DISTINCT username, repo_name FROM kept
             WHERE by_person AND created_at {} TIMESTAMP '2025-10-01'"""
