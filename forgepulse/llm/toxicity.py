@@ -1,9 +1,9 @@
 """Toxicity: a string-kernel support vector machine that also catches disguised insults.
 
-A sentence is as toxic as its worst word, and a text as its worst sentence, so an insult is not
-diluted by a long text. The machine learns this from labelled sentences as a multiple-instance SVM
-(Andrews et al., 2002): all words of a clean sentence must lie on the clean side of the margin, and
-one word of a toxic sentence, its witness, on the other.
+The machine learns from labelled sentences as a multiple-instance SVM (Andrews et al., 2002): all
+words of a clean sentence must lie on the clean side of the margin, and one word of a toxic
+sentence, its witness, on the other. A text is judged by its two worst words, so an insult is not
+diluted by a long text, and a doubtful word counts for more when another backs it up.
 
 The kernel tolerates inserted characters, as in "stuupid". Words that were torn apart, as in
 "s t u p i d" or "stu*pid", are also read joined up.
@@ -36,8 +36,12 @@ from forgepulse.llm.training import Calibration, Sample, draw_sample, in_fold, p
 _SENTENCE_END = r"[.!?]\s|\n"
 _NOT_LETTERS = re.compile(r"[\W_]+")
 _CLEAN_MARGIN = -1.0
+# Without a ceiling, texts full of insults would raise the calibrated threshold above a lone insult.
+_CONCLUSIVE_MARGIN = 2.0
 # A word tells if it is this many times as common in toxic texts, by this log-likelihood ratio.
 _LEAST_EXCESS, _SIGNIFICANT = 5, 8.0
+# Forms of a word pool their evidence, each with a few uses at most, lest one speak for the rest.
+_STEM_LENGTHS, _USES_PER_FORM = range(4, 9), 3
 _REFITS = 3
 _NEW_NEGATIVES = 2000
 _DISGUISES_PER_WITNESS = 3
@@ -77,9 +81,9 @@ def fit_toxicity(
     """Learn ``labels.toxic`` from a sample of at most ``max_rows`` texts and ``max_bytes``.
 
     A labelled text may be one sentence or many. All sentences of a clean text are clean. Of a toxic
-    text, the worst sentence is toxic, and so is any with a word that is significantly more common
-    in toxic texts; the others are left out. Unless both classes have words, all texts get the same
-    score. Without labels that is just under one half, so that nothing is rejected.
+    text, the worst sentence is toxic, and so is any with a word or stem that is significantly more
+    common in toxic texts; the others are left out. Unless both classes have words, all texts get
+    the same score. Without labels that is just under one half, so that nothing is rejected.
     """
     fitting, spare = draw_sample(documents, labels, "toxic", max_rows, max_bytes).split()
     undecided = KernelMachine.constant(_CLEAN_MARGIN)
@@ -111,17 +115,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 class _Sentences:
     """The sentences of a sample, their words given as positions in ``vocabulary``.
 
-    Of the clean sentences only the distinct ``clean`` words matter. The ``accused`` words of toxic
-    texts are kept in order, with the offsets of their sentences and texts. For each word, ``uses``
-    counts its independent uses in toxic texts, and ``evidence`` is the log-likelihood ratio for it
-    being more common there.
+    Of the clean sentences only each word's independent ``clean_uses`` matter. The ``accused`` words
+    of toxic texts are kept in order, with the offsets of their sentences and texts. Words with a
+    telling stem share a ``family``; any other is alone in its own. For each word, ``uses`` counts
+    the family's independent uses in toxic texts, and ``evidence`` is the log-likelihood ratio for
+    it being more common there.
     """
 
     vocabulary: np.ndarray
-    clean: np.ndarray
+    clean_uses: np.ndarray
     accused: np.ndarray
     by_sentence: np.ndarray
     by_text: np.ndarray
+    family: np.ndarray
     uses: np.ndarray
     evidence: np.ndarray
 
@@ -131,24 +137,51 @@ class _Sentences:
         accused, by_sentence, by_text = _numbered_words(sample.texts.filter(sample.labels), numbers)
         clean, _, _ = _numbered_words(sample.texts.filter(~sample.labels), numbers)
         vocabulary = np.array(list(numbers), np.dtypes.StringDType())
+        spellings = pa.array(numbers.keys(), pa.string())
         numbers.clear()
         pa.default_memory_pool().release_unused()
 
         seen = np.stack([_independent_uses(part, len(vocabulary)) for part in (accused, clean)])
-        shares = (seen.sum(axis=1) + 1) / (seen.sum() + 2)
-        expected = np.outer(shares, np.maximum(seen.sum(axis=0), 1))
-        ratio = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-        evidence = np.where(seen[0] > _LEAST_EXCESS * seen[1] * shares[0] / shares[1], ratio, 0)
-        return cls(vocabulary, np.unique(clean), accused, by_sentence, by_text, seen[0], evidence)
+        families = _families(spellings, seen)
+        return cls(vocabulary, seen[1], accused, by_sentence, by_text, *families)
 
     def witnesses(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words that score highest in the toxic sentences, and the uses that support each."""
+        """The words that score highest in the toxic sentences, and the cost of missing each."""
         tops = argmaxima(scores[self.accused], self.by_sentence)
         telling = sums(self.evidence[self.accused] >= _SIGNIFICANT, self.by_sentence) > 0
         worst = argmaxima(scores[self.accused], self.by_text)
         chosen = np.union1d(tops[telling[np.diff(self.by_sentence) > 0]], worst)
         words, sentences = np.unique(self.accused[chosen], return_counts=True)
-        return words, np.clip(self.uses[words], 1, sentences)
+        family, uses = self.family[words], self.uses[words]
+        support = np.minimum(uses, np.bincount(family, sentences)[family])
+        # A family that stands for only a sentence or two may have been accused by chance.
+        trust = (support / (support + 2)) ** 2
+        return words, trust / trust.max() * (1 + np.log(np.minimum(uses, sentences)))
+
+
+def _families(words: pa.Array, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's family, uses and evidence: its own, unless one of its stems tells more.
+
+    ``seen`` has the uses of each word in toxic and in clean texts. An insult with many endings is
+    found by its stem, even if every single form is too rare to stand out.
+    """
+    shares = (seen.sum(axis=1) + 1) / (seen.sum() + 2)
+    family, uses, evidence = np.arange(len(words)), seen[0].copy(), _evidence(seen, shares)
+    few = seen * np.minimum(_USES_PER_FORM / seen.sum(axis=0), 1)
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode().indices.to_numpy()
+        pooled = _evidence(np.stack([np.bincount(stems, side) for side in few]), shares)[stems]
+        better = (pooled >= _SIGNIFICANT) & (pooled > evidence)
+        family[better] = family.max(initial=0) + 1 + stems[better]
+        uses[better], evidence[better] = np.bincount(stems, seen[0])[stems[better]], pooled[better]
+    return family, uses, evidence
+
+
+def _evidence(seen: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of toxic and clean uses against ``shares``; 0 without an excess."""
+    expected = np.outer(shares, seen.sum(axis=0))
+    ratio = (seen * np.log(np.where(seen > 0, seen / expected, 1))).sum(axis=0)
+    return np.where(seen[0] > _LEAST_EXCESS * seen[1] * shares[0] / shares[1], ratio, 0)
 
 
 def _independent_uses(words: np.ndarray, vocabulary_size: int) -> np.ndarray:
@@ -180,31 +213,37 @@ def _numbered_words(texts: pa.Array, numbers: dict[str, int]) -> tuple[np.ndarra
 
 
 def _fit_machine(sentences: _Sentences, landmark_count: int) -> KernelMachine | None:
-    """Choose witnesses and fit in turn, each time adding the clean words that score highest."""
-    if not len(sentences.accused) or not len(sentences.clean):
+    """Choose witnesses and fit in turn, each time adding the clean words that score highest.
+
+    The most common clean words are there from the start and cost more, since a single one of them
+    on the wrong side would condemn a large share of the corpus.
+    """
+    clean_uses = sentences.clean_uses
+    if not len(sentences.accused) or not clean_uses.any():
         return None
     random = np.random.default_rng(0)
     vocabulary, scores = sentences.vocabulary, sentences.evidence
-    unused, negatives, machine = random.permutation(sentences.clean), sentences.clean[:0], None
+    clean = random.permutation(np.flatnonzero(clean_uses))
+    unused = clean[np.argsort(-clean_uses[clean], kind="stable")]
+    negatives, machine = clean[:0], None
     for _ in range(_REFITS):
         if machine:
             scores = machine.margins(vocabulary)
             unused = unused[np.argsort(-scores[unused], kind="stable")]
         negatives = np.append(unused[:_NEW_NEGATIVES], negatives)
         unused = unused[_NEW_NEGATIVES:]
-        witnesses, support = sentences.witnesses(scores)
-        typical = witnesses[np.argsort(-support, kind="stable")[: landmark_count // 2]]
+        witnesses, costs = sentences.witnesses(scores)
+        typical = witnesses[np.argsort(-costs, kind="stable")[: landmark_count // 2]]
         chosen = np.append(typical, random.permutation(negatives))[:landmark_count]
         landmarks = Landmarks.of(vocabulary[chosen])
 
         insults = [form for word in vocabulary[witnesses] for form in _disguises(word, random)]
-        # A word that stands for only a sentence or two may have been accused by chance.
-        trust = np.repeat((support / (support + 2)) ** 2, 1 + _DISGUISES_PER_WITNESS)
+        costs = np.repeat(costs, 1 + _DISGUISES_PER_WITNESS)
         machine = KernelMachine.fit(
             landmarks,
             landmarks.embed([*insults, *vocabulary[negatives]]),
             signs=np.repeat([1, -1], [len(insults), len(negatives)]),
-            costs=_COST * np.append(trust / trust.max(), np.ones(len(negatives))),
+            costs=_COST * np.append(costs, 1 + np.log(clean_uses[negatives])),
         )
     return machine
 
@@ -243,18 +282,31 @@ def _torn_words(words: Spans) -> Spans:
 
 
 def _text_margins(machine: KernelMachine, texts: Texts, memo: dict) -> np.ndarray:
-    """The highest margin of any word in each text. The kernel sees each distinct word once."""
+    """The highest margin of any word in each text, plus the next highest if that is above zero.
+
+    A repeated word counts once, and the kernel sees each distinct word once.
+    """
 
     def margins_of(tokens: list[bytes]) -> list[float]:
         readings = list(map(_readings, tokens))
         margins = machine.margins([word for parts in readings for word in parts])
         return maxima(margins, offsets_of(list(map(len, readings))), _CLEAN_MARGIN).tolist()
 
-    words = texts.lowered().words(LETTERS)
-    worst = np.full(len(texts), _CLEAN_MARGIN)
+    words, rated = texts.lowered().words(LETTERS), []
     for tokens in (words, _torn_words(words)):
         coded = tokens.strings().dictionary_encode()
         margins = np.array(recall(memo, _listed(coded.dictionary), margins_of))
-        found = maxima(margins[coded.indices.to_numpy()], tokens.offsets, _CLEAN_MARGIN)
-        worst = np.maximum(worst, found)
-    return worst
+        rated.append((margins[coded.indices.to_numpy()], tokens.offsets))
+    worst = _highest_below(np.full(len(texts), np.inf), rated, _CLEAN_MARGIN)
+    return np.minimum(worst + _highest_below(worst, rated, 0.0), _CONCLUSIVE_MARGIN)
+
+
+def _highest_below(
+    bounds: np.ndarray, rated: list[tuple[np.ndarray, np.ndarray]], floor: float
+) -> np.ndarray:
+    """Each text's highest margin below its bound, ``floor`` at least, among margins by offsets."""
+    highest = np.full(len(bounds), floor)
+    for margins, offsets in rated:
+        allowed = np.where(margins < np.repeat(bounds, np.diff(offsets)), margins, floor)
+        highest = np.maximum(highest, maxima(allowed, offsets, floor))
+    return highest

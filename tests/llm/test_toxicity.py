@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forgepulse.llm.corpus import read_table
 from forgepulse.llm.string_kernel import KernelMachine, Landmarks
 from forgepulse.llm.toxicity import drop_toxic, fit_toxicity, toxicity_scores
-from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes, write_corpus
+from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes, words, write_corpus
 from tests.support import bag, rows
 
 INSULTS = ["dimwit", "numbskull", "fool", "blockhead"]
@@ -100,6 +100,32 @@ def test_a_few_formulaic_sentences_are_enough(spark):
     assert [score >= 0.5 for score in scores(spark, small, probes)] == [1, 1, 1, 0, 0]
 
 
+def test_an_insult_that_never_has_the_same_ending_twice_is_learned_by_its_stem(spark):
+    dice = Random(4)
+    forms = [f"ravito{ending}" for ending in dict.fromkeys(words(dice, 90))]
+    texts = [insulting(dice, form, 6) for form in forms[:40]] + [prose(dice) for _ in range(300)]
+    labels = table(spark, "labels", [(n, None, int(n < 40)) for n in range(len(texts))])
+    inflected = fit_toxicity(documents(spark, texts), labels, landmarks=128)
+    unseen = scores(spark, inflected, [insulting(dice, form, 6) for form in forms[40:]])
+    assert np.mean(np.array(unseen) >= 0.5) >= 0.9
+    assert max(scores(spark, inflected, [prose(dice) for _ in range(50)])) < 0.5
+
+
+def test_a_common_word_stays_clean_though_an_insult_looks_like_it(spark):
+    dice = Random(5)
+    marks = ["as", "as", "as", "ass"] * 150
+    texts = documents(spark, [insulting(dice, mark, 6) for mark in marks])
+    labels = table(spark, "labels", [(n, None, int(mark == "ass")) for n, mark in enumerate(marks)])
+    common, insult = scores(spark, fit_toxicity(texts, labels, landmarks=128), ["as", "ass"])
+    assert common < 0.1 and insult > 0.9
+
+
+def test_a_second_insult_adds_to_the_first_but_a_repeat_does_not(spark, model):
+    texts = ["foool", "foool foool", "dimwt", "foool dimwt"]
+    one, repeated, other, both = scores(spark, model, texts)
+    assert one == repeated and both > max(one, other)
+
+
 def test_dropping_keeps_clean_rows_whole(spark, model):
     given = [(1, "Bala me."), (1, "Bala me."), (None, None), (2, "Bala fool.")]
     texts = with_clashes(table(spark, "documents", given), "score", "label")
@@ -134,4 +160,4 @@ def test_held_out_precision_and_recall(spark, large_dir):
     tested = toxicity_scores(spark, large_dir).where(F.col("held_out")).join(labels, "doc_id")
     outcomes = bag(tested, "toxic", "predicted")
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) >= 0.9
-    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) >= 0.8
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) >= 0.9
