@@ -35,6 +35,8 @@ _RANGES = "array<struct<start: long, end: long>>"
 _HITS = f"item_ids array<string>, word_ranges {_RANGES}"
 _FINDINGS = f"n_words long, n_hit long, {_HITS}, spans {_RANGES}"
 _BUCKETS = 1 << 16
+_WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
+_WINDOWS_PER_RUN = 256
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ def index_benchmark(
 
     Name several fields to cover questions and answers. A field with fewer words is one window, and
     one that is null or has no words is ignored. Rows that share an id are one item. An item
-    without an id marks words, but is not listed.
+    without an id marks words, but is not listed. A long field is indexed whole, in overlapping runs
+    of a few hundred words, and only a run that outgrows ``max_bytes`` by itself is refused.
 
     Every Python worker holds the automaton, at about 400 bytes per byte of benchmark, so it is
     built from ``max_bytes`` at most. A larger benchmark gives the same results, but takes a scan
@@ -90,14 +93,16 @@ def index_benchmark(
     texts = F.explode(F.array(*(F.col(name).cast("string") for name in fields)))
     items = (
         benchmark.select(F.col("item_id").cast("string"), texts.alias("text"))
-        .where(F.col("text") != "")
+        .withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+        .where(F.size("words") > 0)
+        .select("item_id", F.explode(_runs(F.col("words"), window)).alias("text"))
         .distinct()
         .withColumn("bucket", F.pmod(F.xxhash64("item_id", "text"), F.lit(_BUCKETS)))
     )
     filled = sorted(items.groupBy("bucket").agg(F.sum(F.octet_length("text"))).collect())
     buckets, sizes = zip(*filled or [(0, 0)])
     if max(sizes) > max_bytes:
-        raise ValueError(f"single items need {max(sizes)} bytes, more than max_bytes={max_bytes}")
+        raise ValueError(f"single runs need {max(sizes)} bytes, more than max_bytes={max_bytes}")
     shares = (buckets[some] for some in portions(np.array(sizes), max_bytes))
     parts = (items.where(F.col("bucket").between(share[0], share[-1])) for share in shares)
     return BenchmarkIndex(tuple(parts), window)
@@ -137,6 +142,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _runs(words: Column, window: int) -> Column:
+    """Texts that overlap just so far that each window of ``words`` lies in exactly one."""
+    last_start = F.greatest(F.size(words) - window + 1, F.lit(1))
+    return F.transform(
+        F.sequence(F.lit(1), last_start, F.lit(_WINDOWS_PER_RUN)),
+        lambda start: F.array_join(F.slice(words, start, _WINDOWS_PER_RUN + window - 1), " "),
+    )
+
+
 def _normal_form(texts: Texts) -> tuple[Spans, str, np.ndarray]:
     """The words, one string of them between spaces with a character per byte, and its spaces."""
     words = texts.lowered().words(LETTERS)

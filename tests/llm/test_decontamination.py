@@ -92,3 +92,15 @@ def test_a_benchmark_beyond_the_bound_gives_the_same_results_in_parts(spark):
         assert sorted(rows(operator(frame, split))) == rows(operator(frame, whole))
     with pytest.raises(ValueError, match="max_bytes"):
         index_benchmark(benchmark, max_bytes=10)
+
+
+def test_an_item_larger_than_an_automaton_is_indexed_whole(spark):
+    passage = [*words(Random(3), 1032), "É😀"]
+    items = [(1, ", ".join(passage).upper())]
+    spelt = items[0][1].split(", ")
+    texts = [" ".join(spelt[at : at + size]) for at in range(len(spelt)) for size in (9, 10)]
+    index = index_benchmark(table(spark, "benchmark", items), max_bytes=4000)
+    assert len(index.parts) > 1
+    found = find_contamination(documents(spark, texts), index)
+    expected = [(n, 10 * (len(text.split()) == 10)) for n, text in enumerate(texts)]
+    assert sorted(rows(found, "doc_id", "n_hit")) == expected
