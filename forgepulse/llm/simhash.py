@@ -21,10 +21,16 @@ _HASH_SEED = 42
 
 @dataclass(frozen=True)
 class SimHash:
-    """Shingles of ``shingle_words`` words, and links at up to ``max_distance`` differing bits."""
+    """Shingles of ``shingle_words`` words, and links at up to ``max_distance`` differing bits.
+
+    ``block_tolerance`` changes the cost and never the links. At four bits, 1 makes 39 copies of a
+    fingerprint and compares it with about one in 20,000 others. 2 makes 270 copies and compares it
+    with one in 600,000, which suits billions of documents.
+    """
 
     shingle_words: int = 4
     max_distance: int = 4
+    block_tolerance: int = 1
 
     def fingerprint(self, text: Column) -> Column:
         """The bits, as a signed integer, that are set in more than half of the shingles' XXH64.
@@ -88,7 +94,8 @@ def _leaders(signed: DataFrame, method: SimHash) -> DataFrame:
 
     with sparing_disk(signed.sparkSession):
         distinct = materialize(signed.groupBy("fingerprint").agg(least("key").alias("first")))
-        labels = component_labels(spanning_links(distinct, method.max_distance))
+        links = spanning_links(distinct, method.max_distance, method.block_tolerance)
+        labels = component_labels(links)
         labelled = relabel(distinct.withColumn("group", F.col("fingerprint")), labels, "group")
         members = materialize(labelled)
         groups = materialize(members.groupBy("group").agg(least("first").alias("leader")))
