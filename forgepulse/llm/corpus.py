@@ -5,7 +5,9 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.session import temporary_settings
+from forgepulse.session import shuffle_partitions, temporary_settings
+
+_COPIES_PER_PORTION = 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +33,21 @@ def unused_name(frame: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def spread_copies(rows: DataFrame, count: str, key: Column) -> DataFrame:
+    """Each row as often as its column ``count`` says, which then numbers the copies from 1.
+
+    The copies of one row are made in portions by many tasks. ``key`` tells the rows apart.
+    """
+    first = unused_name(rows, "first")
+    last = F.least(F.col(first) + _COPIES_PER_PORTION - 1, count)
+    return (
+        rows.withColumn(first, F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_PORTION))))
+        .repartition(shuffle_partitions(rows.sparkSession), first, key)
+        .withColumn(count, F.explode(F.sequence(first, last)))
+        .drop(first)
+    )
+
+
 def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """For steps as large as the corpus: compress what each stores, then free its shuffle files.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.llm.arrays import scramble
-from forgepulse.llm.corpus import read_table, row_key, unused_name
+from forgepulse.llm.corpus import read_table, row_key, spread_copies, unused_name
 from forgepulse.llm.texts import word_count
 from forgepulse.plans.lineage import materialize, release
 
@@ -93,9 +93,10 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
     one document, and the plan does not depend on the order or partitioning of the input.
 
     Null is a source like any other. Null and empty texts have size 0; a source with only those has
-    target 0 and no copies. Rows that are equal in id, source and text count each, and are rounded
-    together as one document. Ids may be null, no rows give none, and other columns are ignored.
-    More than ``MAX_SOURCES`` sources are refused, since their quotas are broadcast.
+    target 0 and no copies. Rows that are equal in id, source and text count each; all are taken
+    ``copies`` times, and ``extra`` of them once more. Ids may be null, no rows give none, and other
+    columns are ignored. More than ``MAX_SOURCES`` sources are refused, since their quotas are
+    broadcast.
     """
     sized = materialize(
         documents.select(
@@ -107,8 +108,11 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     quotas, nodes = _quotas(sized, mixture)
+    # Equal rows pool their fractions, so that however many they are, only one copy is left open.
+    pooled = F.expr("rows * chance")
     undecided = (
         sized.join(F.broadcast(quotas), F.col("source").eqNullSafe(F.col("quota_of")))
+        .withColumns({"certain": F.expr("rows * certain") + F.floor(pooled), "chance": pooled % 1})
         .withColumn("draw", F.xxhash64(F.lit(mixture.seed), "key"))
         .withColumns({"node": F.pmod("draw", "leaves"), "settled": F.lit(False)})
         .drop("quota_of", "leaves")
@@ -125,34 +129,43 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
         nodes = math.ceil(nodes / mixture.fan_in) if nodes > 1 else 0
     release(sized)
     # Only the one document left at each source's root still has a fraction to round.
-    copies = F.col("certain") + F.round("chance").cast("long")
-    return reduce(DataFrame.unionByName, levels, undecided).select(
-        "key", "source", "size", "rows", "source_size", "target", copies.alias("copies")
+    return (
+        reduce(DataFrame.unionByName, levels, undecided)
+        .withColumn("total", F.col("certain") + F.round("chance").cast("long"))
+        .withColumns({"copies": F.expr("total DIV rows"), "extra": F.expr("total % rows")})
+        .select("key", "source", "size", "rows", "source_size", "target", "copies", "extra")
     )
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """Every row as often as :func:`plan_mix` says, with all its columns unchanged."""
+    """Every row as often as :func:`plan_mix` says, with all its columns unchanged.
+
+    Of rows that are equal in id, source and text, any one supplies the ``extra`` copies.
+    """
     key, copies = unused_name(documents, "key"), unused_name(documents, "copies")
-    plan = plan_mix(documents, mixture).where("copies > 0").select("key", "copies")
-    return (
-        documents.withColumn(key, row_key("source", "text"))
-        .join(plan.toDF(key, copies), key)
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(key, copies)
+    keyed, plan = documents.withColumn(key, row_key("source", "text")), plan_mix(documents, mixture)
+    each, extra = (
+        plan.where(F.col(count) > 0).select("key", count).toDF(key, copies)
+        for count in ("copies", "extra")
     )
+    mixed = keyed.join(each, key).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+    if not extra.isEmpty():
+        originals = keyed.join(extra, key).dropDuplicates([key])
+        mixed = mixed.union(spread_copies(originals, copies, F.col(key)))
+    return mixed.drop(key, copies)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mixture takes from each document."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), STANDARD_MIXTURE)
-    return plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
+    copies = F.col("copies") + F.expr("CAST(row <= extra AS long)")
+    return spread_copies(plan.withColumnRenamed("rows", "row"), "row", F.col("key")).select(
         "key.doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("copies") * F.col("size")).alias("taken"),
-        "copies",
+        (copies * F.col("size")).alias("taken"),
+        copies.alias("copies"),
         "source",
     )
 

@@ -93,6 +93,18 @@ def test_the_report_has_a_row_for_every_row(spark, tmp_path):
     ]
 
 
+def test_a_flood_of_equal_rows_is_taken_in_part(spark, tmp_path):
+    given = [(1, "x y", "a")] * 3500 + [(2, "x y", "b")] * 3500
+    report = source_mix(spark, write_corpus(tmp_path, documents=given))
+    taken = bag(report, "doc_id", "taken")
+    assert taken == {(1, 2): 2000, (1, 4): 1500, (2, 2): 2000, (2, 0): 1500}
+    texts = with_clashes(table(spark, "documents", given), "first", "extra")
+    assert bag(mix_sources(texts, STANDARD_MIXTURE)) == {
+        (1, "x y", "a", "mine", "mine"): 5000,
+        (2, "x y", "b", "mine", "mine"): 2000,
+    }
+
+
 def test_too_many_sources_are_refused(corpus, monkeypatch):
     monkeypatch.setattr("forgepulse.llm.mixing.MAX_SOURCES", 2)
     with pytest.raises(ValueError, match="at most 2 sources"):
