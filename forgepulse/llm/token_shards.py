@@ -12,6 +12,7 @@ import math
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate, groupby
@@ -34,7 +35,7 @@ from forgepulse.llm.arrays import (
     scramble,
     unpack_binaries,
 )
-from forgepulse.llm.corpus import read_table, row_key, sparing_disk
+from forgepulse.llm.corpus import read_table, row_key, sparing_disk, spread_copies
 from forgepulse.llm.tokenizer import Tokenizer
 from forgepulse.plans.lineage import materialize, release, scratch_folder
 from forgepulse.session import shuffle_partitions
@@ -107,6 +108,21 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:07d}.bin"
 
 
+@contextmanager
+def whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write to a hidden draft that replaces ``name`` when complete, and is removed otherwise."""
+    storage, path = FileSystem.from_uri(folder)
+    draft = f"{path}/.{name}.{uuid.uuid4().hex}"
+    try:
+        with storage.open_output_stream(draft, compression=None) as file:
+            yield file
+        storage.move(draft, f"{path}/{name}")
+    except BaseException:
+        with suppress(OSError):
+            storage.delete_file(draft)
+        raise
+
+
 def feistel_permute(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
     """The images of ``numbers`` under a permutation of ``range(size)`` that ``key`` selects.
 
@@ -219,16 +235,8 @@ def _with_draws(documents: DataFrame, total: int, key: str) -> DataFrame:
     sizes = rows.groupBy(F.xxhash64("doc_id").alias("hashed_id")).count()
     floods = sizes.where(F.col("count") > max(_FLOOD_ROWS, total // 1000)).collect()
     in_flood = F.xxhash64("doc_id").isin([row.hashed_id for row in floods])
-    last_of_portion = F.least(F.col("first") + _FLOOD_ROWS - 1, "count")
-    copies = (
-        rows.where(in_flood)
-        .groupBy("doc_id", "text")
-        .count()
-        .withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_FLOOD_ROWS))))
-        .repartition(shuffle_partitions(rows.sparkSession), "first", draw)
-        .withColumn("copy", F.explode(F.sequence("first", last_of_portion)))
-        .select("doc_id", "text", F.xxhash64(draw, "copy"))
-    )
+    counted = rows.where(in_flood).groupBy("doc_id", "text").agg(F.count("*").alias("copy"))
+    copies = spread_copies(counted, "copy", draw).select("doc_id", "text", F.xxhash64(draw, "copy"))
     return rows.where(~in_flood).withColumn("draw", draw).union(copies)
 
 
@@ -314,13 +322,10 @@ def _sequences(
 
 
 def _write_shards(folder: str, batches: Batches) -> Batches:
-    storage, path = FileSystem.from_uri(folder)
     for shard, parts in _grouped(batches, "shard"):
-        draft = f"{path}/.{shard_name(shard)}.{uuid.uuid4().hex}"
-        with storage.open_output_stream(draft, compression=None) as file:
+        with whole_file(folder, shard_name(shard)) as file:
             for part in parts:
                 data, _ = unpack_binaries(part["tokens"], np.uint8)
                 file.write(data)
                 sums = pa.array(map(zlib.crc32, data.reshape(len(part), -1)), pa.int64())
                 yield part.drop_columns("tokens").append_column("crc32", sums)
-        storage.move(draft, f"{path}/{shard_name(shard)}")

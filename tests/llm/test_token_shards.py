@@ -15,6 +15,7 @@ from forgepulse.llm.token_shards import (
     feistel_permute,
     shard_name,
     training_sequences,
+    whole_file,
     write_token_shards,
 )
 from forgepulse.llm.tokenizer import Tokenizer
@@ -123,3 +124,12 @@ def test_a_flood_of_equal_rows_is_spread_over_all_blocks(spark, tokenizer, tmp_p
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert rows(training_sequences(spark, write_corpus(tmp_path))) == []
+
+
+def test_a_failed_attempt_leaves_neither_a_draft_nor_a_damaged_shard(tmp_path):
+    with pytest.raises(ConnectionError), whole_file(tmp_path.as_uri(), "shard") as slow:
+        slow.write(b"half")
+        with whole_file(tmp_path.as_uri(), "shard") as retry:
+            retry.write(b"whole")
+        raise ConnectionError
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"shard": b"whole"}
