@@ -38,7 +38,7 @@ from forgepulse.llm.arrays import (
 from forgepulse.llm.corpus import read_table, row_key, sparing_disk, spread_copies
 from forgepulse.llm.tokenizer import Tokenizer
 from forgepulse.plans.lineage import materialize, release, scratch_folder
-from forgepulse.session import shuffle_partitions
+from forgepulse.session import shuffle_partitions, temporary_settings
 from forgepulse.sources.files import Location
 
 MANIFEST = "manifest.json"
@@ -47,6 +47,12 @@ _FEISTEL_ROUNDS = 8
 _DOCUMENTS_PER_BLOCK = 256
 _MOST_BLOCKS = 1 << 16
 _FLOOD_ROWS = 1024
+# Rows of tokens are wide, and both the JVM and the Python worker hold several batches of them.
+_SMALL_BUFFERS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "parquet.block.size": str(16 << 20),
+}
 _INDEX = (
     "slot long, shard long, byte_offset long, sequence long, n_tokens long, doc_ids array<long>, "
     "crc32 long"
@@ -168,7 +174,7 @@ def write_token_shards(
     spark, target = documents.sparkSession, Location(documents.sparkSession, folder)
     if target.child(MANIFEST).exists():
         raise FileExistsError(f"{folder} already holds finished shards")
-    with sparing_disk(spark):
+    with sparing_disk(spark), temporary_settings(spark, _SMALL_BUFFERS):
         packed = materialize(_packed(documents, tokenizer, layout))
         counts = dict(packed.groupBy("block").count().collect())
         sizes = (counts.get(block, 0) for block in range(max(counts, default=0) + 1))
