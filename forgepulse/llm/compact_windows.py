@@ -13,9 +13,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from forgepulse.llm.arrays import ranges, run_offsets, scramble
+from forgepulse.llm.arrays import offsets_of, portions, ranges, run_offsets, scramble
 
 _POSITION = np.uint64(0xFFFFFFFF)
+_PAIRS_AT_ONCE = 1 << 13
 
 
 def passage_starts(offsets: np.ndarray, width: int) -> np.ndarray:
@@ -95,6 +96,76 @@ def alike_passages(
     return alike
 
 
+def first_alike(
+    tokens: np.ndarray,
+    offsets: np.ndarray,
+    earlier: tuple[np.ndarray, np.ndarray],
+    starts: np.ndarray,
+    width: int,
+    similarity: float,
+) -> np.ndarray:
+    """For each passage at ``starts``, the first one it is alike to in any alignment, or -1.
+
+    The sequences come in groups. ``earlier`` has two positions for each sequence: where its group
+    begins, and where the sequences end that it is compared with. Only comparisons that
+    :func:`alike_passages` is certain to refuse are left out.
+    """
+    keys = np.sort(_with_positions(tokens))
+    positions = (keys & _POSITION).view(np.int64)
+    since, until = (np.repeat(edges, np.diff(offsets)) for edges in earlier)
+    runs = run_offsets(tokens[positions], since[positions])
+    known = np.empty(len(tokens), bool)
+    known[positions] = np.repeat(positions[runs[:-1]], np.diff(runs)) < until[positions]
+    # No index exceeds the share of a passage's tokens that occur earlier at all.
+    shared, own = (_distinct_tokens(x, len(tokens), width) for x in (keys[known[positions]], keys))
+    possible = (shared[starts] / own[starts] >= similarity) & known[starts]
+    seekers = np.flatnonzero(possible & known[starts + width - 1])
+    ours = starts[seekers]
+
+    # The distinct passages that hold each token, as one list that is numbered but never built.
+    sources = passage_starts(offsets, width)
+    contents = passage_hashes(tokens, sources, width) ^ scramble(since[sources]).view(np.int64)
+    sources = np.sort(sources[np.unique(contents, return_index=True)[1]])
+    rank = offsets_of(np.bincount(sources, minlength=len(tokens)))
+    lowest = rank[np.maximum(positions - _since_equal(keys, width) + 1, 0)]
+    entries = offsets_of(rank[positions + 1] - lowest)
+
+    def place(of: np.ndarray, at: np.ndarray) -> np.ndarray:
+        sought = tokens[of].astype(np.uint64) << np.uint64(32) | at.astype(np.uint64)
+        return np.searchsorted(keys, sought)
+
+    # A counterpart holds both of our end tokens, so the rarer one leads to all of them.
+    head, tail = (
+        entries[np.stack([place(ours + end, since[ours]), place(ours + end, until[ours])])]
+        for end in (0, width - 1)
+    )
+    tried, stop = np.where(head[1] - head[0] <= tail[1] - tail[0], head, tail)
+    # Each bit in which two sketches differ stands for a token that only one of the passages has.
+    sketches = _sketches(tokens, width)
+    most_apart = int(2 * width * (1 - similarity) / (1 + similarity) + 1e-6)
+    found, looking, step = np.full(len(starts), -1), np.arange(len(ours)), 1
+    while len(looking := looking[(tried[looking] < stop[looking]) & (found[seekers[looking]] < 0)]):
+        counts = np.minimum(stop[looking] - tried[looking], step)
+        for part in portions(counts, _PAIRS_AT_ONCE):
+            seeker = np.repeat(looking[part], counts[part])
+            entry = ranges(tried[looking[part]], counts[part])
+            key = np.searchsorted(entries, entry, "right") - 1
+            theirs = sources[lowest[key] + entry - entries[key]]
+            at = ours[seeker]
+            apart = np.sum([np.bitwise_count(bits[at] ^ bits[theirs]) for bits in sketches], axis=0)
+            seeker, theirs = seeker[apart <= most_apart], theirs[apart <= most_apart]
+            for end in (0, width - 1):
+                held = place(ours[seeker] + end, theirs) < place(ours[seeker] + end, theirs + width)
+                seeker, theirs = seeker[held], theirs[held]
+            both = (tokens[at[:, None] + np.arange(width)].ravel() for at in (ours[seeker], theirs))
+            alike = alike_passages(*both, np.arange(len(seeker)) * width, width, similarity)
+            matched, first = np.unique(seeker[alike], return_index=True)
+            found[seekers[matched]] = theirs[alike][first]
+        tried[looking] += counts
+        step = min(4 * step, _PAIRS_AT_ONCE)
+    return found
+
+
 def passage_hashes(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the exact content of each passage."""
     hashes = np.zeros(len(starts), np.uint64)
@@ -117,9 +188,24 @@ def _nearest_smaller(values: np.ndarray) -> np.ndarray:
     return nearest
 
 
+def _sketches(tokens: np.ndarray, width: int) -> np.ndarray:
+    """For each start, a column of 256 bits in which every token of its passage has set one."""
+    bits, covered = np.zeros((4, len(tokens)), np.uint64), 1
+    bits[tokens >> 6 & 3, np.arange(len(tokens))] = np.uint64(1) << (tokens & 63).astype(np.uint64)
+    while covered < width:
+        step = min(covered, width - covered)
+        bits, covered = bits[:, :-step] | bits[:, step:], covered + step
+    return bits
+
+
+def _since_equal(sorted_keys: np.ndarray, width: int) -> np.ndarray:
+    """How far each token lies behind the last equal one, and ``width`` at most."""
+    return np.append(width, np.minimum(np.diff(sorted_keys), width).view(np.int64))
+
+
 def _distinct_tokens(sorted_keys: np.ndarray, size: int, width: int) -> np.ndarray:
     """For each start, the distinct tokens in its passage: those without an equal one before."""
     positions = (sorted_keys & _POSITION).view(np.int64)
-    since_equal = np.append(width, np.minimum(np.diff(sorted_keys), width).view(np.int64))
+    since_equal = _since_equal(sorted_keys, width)
     entering = np.bincount(np.maximum(positions - since_equal + 1, 0), minlength=size + 1)
     return np.cumsum(entering - np.bincount(positions + 1, minlength=size + 1))

@@ -6,8 +6,8 @@
    occurrence, so a passage in a million documents gives a million candidates and not all pairs.
    Candidates that overlap along the same alignment are joined, across all bands.
 4. Every passage of a candidate is verified against its counterpart by the exact Jaccard index.
-5. The passages that remain are compared with each other by content. No exact repeat is therefore
-   missed because a mere look-alike came first.
+5. A passage that remains is compared with the passages of all earlier holders of its signature,
+   whether these were cut or not. No repeat is therefore missed because a look-alike came first.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,7 @@ from forgepulse.llm.arrays import (
     merge_overlaps,
     offsets_of,
     ranges,
+    run_offsets,
     scramble,
     struct_of,
     sums,
@@ -33,22 +34,26 @@ from forgepulse.llm.arrays import (
 )
 from forgepulse.llm.compact_windows import (
     alike_passages,
-    passage_hashes,
+    first_alike,
     passage_starts,
     signed_intervals,
 )
 from forgepulse.llm.corpus import read_table, sparing_disk, unused_name
 from forgepulse.llm.texts import Texts, map_texts, pieces
 from forgepulse.plans.lineage import materialize, release
+from forgepulse.session import shuffle_partitions
 
 # A page holds the passages that start in it, and enough beyond for a candidate that starts there.
 _PAGE_STARTS = 4096
 _CANDIDATE_STARTS = 512
 _TOKEN_BYTES = 4
+# The holders of a crowded signature are dealt into blocks, and every two blocks meet in a tile.
+_BLOCK_HOLDERS = 8192
 
 _PAGE = "doc_id long, variant int, page long, tokens binary"
 _INTERVAL = "doc_id long, variant int, signature long, pivot int, first int, last int"
-_PASSAGE = "doc_id long, variant int, start long, end long, source_id long, hash long"
+_PASSAGE = "doc_id long, variant int, start long, end long, source_id long"
+_FOUND = "stretch long, offset long, source_id long"
 _CUT = "text string, words long, spans array<struct<start: long, end: long>>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -90,17 +95,11 @@ def find_repeats(documents: DataFrame, search: PassageSearch = PassageSearch())
     )
     with sparing_disk(documents.sparkSession):
         pages = materialize(texts.mapInArrow(partial(_pages, search), _PAGE))
-        candidates = _candidates(pages, search)
-        excerpts = _excerpts(candidates, pages)
-        release(pages)
-        compared = _with_tokens(candidates, excerpts).mapInArrow(partial(_verify, search), _PASSAGE)
-        verified = materialize(compared)
-        release(candidates, excerpts)
-        unsettled = verified.where("source_id IS NULL").drop("source_id")
-        firsts = _first_holders(unsettled, "hash")
-    equal = unsettled.join(firsts, "hash").where("source_id < doc_id")
-    columns = ("doc_id", "variant", "start", "end", "source_id")
-    return verified.where("source_id IS NOT NULL").select(*columns).union(equal.select(*columns))
+        matches = _matches(pages, search)
+        repeats = _repeats_of_leads(matches, pages, search)
+        repeats = repeats.union(_remaining_repeats(matches, repeats, pages, search))
+        release(matches, pages)
+    return repeats
 
 
 def cut_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -186,12 +185,107 @@ def _first_holders(rows: DataFrame, value: str) -> DataFrame:
     return materialize(ends.where("source_id < last_id").drop("last_id"))
 
 
-def _candidates(pages: DataFrame, search: PassageSearch) -> DataFrame:
-    """Aligned stretches of tokens, ``ours`` in a document and ``theirs`` in an earlier one.
+def _repeats_of_leads(matches: DataFrame, pages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The runs of passages that are alike to their counterparts in a signature's first holder."""
+    candidates = _candidates(matches, search)
+    excerpts = _excerpts(candidates, pages)
+    compared = _with_tokens(candidates, excerpts).mapInArrow(partial(_verify, search), _PASSAGE)
+    repeats = materialize(compared)
+    release(candidates, excerpts)
+    return repeats
+
+
+def _remaining_repeats(
+    matches: DataFrame, known: DataFrame, pages: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The passages beyond the ``known`` that are alike to any earlier one with their signature."""
+    holders = _contested(matches, known, pages, search)
+    same = ("signature", "blocks", "tokens", "open")
+    block, other = F.pmod("stretch", "blocks"), F.col("other")
+    tile = F.xxhash64("signature", F.least(block, other), F.greatest(block, other))
+    found = materialize(
+        holders.groupBy("stretch", *same)
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(tile.alias("tile"), "doc_id", "stretch", "tokens", "open")
+        .repartition(shuffle_partitions(pages.sparkSession), "tile")
+        .sortWithinPartitions("tile", "doc_id")
+        .mapInArrow(partial(_search_tiles, search), _FOUND)
+        .groupBy("stretch", "offset")
+        .agg(F.min("source_id").alias("source_id"))
+    )
+    seekers = holders.where("size(open) > 0")
+    # Of equal stretches only the first was searched, and the later ones repeat it.
+    firsts = seekers.groupBy("stretch").agg(F.min("doc_id").alias("source_id"))
+    placed = seekers.join(firsts, "stretch")
+    alike = placed.where("doc_id = source_id").drop("source_id").join(found, "stretch")
+    equal = placed.where("doc_id > source_id").withColumn("offset", F.explode("open"))
+    start = (F.col("first") + F.col("offset")).cast("long")
+    pair = ("doc_id", "variant", "source_id")
+    rank = F.dense_rank().over(Window.partitionBy(*pair).orderBy("start"))
+    repeats = materialize(
+        alike.unionByName(equal)
+        .select(*pair, start.alias("start"))
+        .withColumn("run", F.col("start") - rank)
+        .groupBy(*pair, "run")
+        .agg(F.min("start").alias("start"), (F.max("start") + search.min_words).alias("end"))
+        .select(known.columns)
+    )
+    release(holders, found)
+    return repeats
+
 
-    ``theirs`` is null where no alignment applies: within the first document, or in periodic text.
+def _contested(
+    matches: DataFrame, known: DataFrame, pages: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The intervals that still seek a source or may be one, with their ``tokens``.
+
+    ``open`` has the offsets of the passages without a source. Intervals that are equal in
+    signature, tokens and open passages share a ``stretch``.
     """
-    matches = _matches(pages, search)
+    page = ["doc_id", "variant", "page"]
+    settled = (
+        known.selectExpr("*", f"end - {search.min_words} AS last")
+        .withColumn(
+            "page", F.expr(f"explode(sequence(start DIV {_PAGE_STARTS}, last DIV {_PAGE_STARTS}))")
+        )
+        .groupBy(page)
+        .agg(F.collect_set(F.struct("start", "last")).alias("runs"))
+    )
+    # Two intervals that are alone with their signature and have pivots were compared already.
+    doubtful = (
+        matches.groupBy("signature")
+        .agg(F.count("*").alias("holders"), F.min("pivot").alias("least"))
+        .where("holders > 2 OR least < 0")
+        .select("signature", F.ceil(F.col("holders") / _BLOCK_HOLDERS).alias("blocks"))
+    )
+    without_source = """aggregate(
+        filter(coalesce(runs, array()), run -> run.start <= last AND run.last >= first),
+        sequence(0, last - first),
+        (rest, run) -> filter(rest, at -> first + at < run.start OR first + at > run.last))"""
+    marked = materialize(
+        matches.join(doubtful, "signature")
+        .withColumn("page", F.expr(f"first DIV {_PAGE_STARTS}"))
+        .join(settled, page, "left")
+        .withColumn("open", F.expr(f"if(doc_id > source_id, {without_source}, array())"))
+        .drop("runs", "pivot", "source_id")
+    )
+    sought = marked.where("size(open) > 0").groupBy("signature").agg(F.max("doc_id").alias("by"))
+    skipped, length = F.col("first") % _PAGE_STARTS, F.expr("last - first") + search.width
+    tokens = F.substring("tokens", skipped * _TOKEN_BYTES + 1, length * _TOKEN_BYTES)
+    holders = materialize(
+        marked.join(sought, "signature")
+        .where("doc_id < by OR size(open) > 0")
+        .join(pages.dropDuplicates(page).hint("merge"), page)
+        .select("doc_id", "variant", "first", "signature", "blocks", "open", tokens.alias("tokens"))
+        .withColumn("stretch", F.xxhash64("signature", "tokens", "open"))
+    )
+    release(marked)
+    return holders
+
+
+def _candidates(matches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Aligned stretches of tokens, ``ours`` in a document and ``theirs`` in an earlier one."""
     leading = materialize(
         matches.where("doc_id = source_id OR pivot < 0")
         .groupBy("signature")
@@ -200,8 +294,8 @@ def _candidates(pages: DataFrame, search: PassageSearch) -> DataFrame:
     source = "struct(lead.doc_id, lead.variant, pivot - lead.pivot AS shift)"
     paired = (
         matches.join(leading, "signature")
-        .where("lead.pivot < 0 OR lead <> struct(pivot, doc_id, variant)")
-        .withColumn("source", F.expr(f"if(doc_id > source_id AND lead.pivot >= 0, {source}, NULL)"))
+        .where("doc_id > source_id AND lead.pivot >= 0")
+        .withColumn("source", F.expr(source))
     )
     alignment = ("doc_id", "variant", "source")
     along = Window.partitionBy(*alignment).orderBy("first", "last")
@@ -215,11 +309,10 @@ def _candidates(pages: DataFrame, search: PassageSearch) -> DataFrame:
         .withColumn("size", F.expr(f"least(last - first, {_CANDIDATE_STARTS - 1})") + search.width)
         .selectExpr(
             "struct(doc_id, variant, first, size) AS ours",
-            "nvl2(source, struct(source.doc_id, source.variant, first - source.shift AS first,"
-            " size), NULL) AS theirs",
+            "struct(source.doc_id, source.variant, first - source.shift AS first, size) AS theirs",
         )
     )
-    release(matches, leading)
+    release(leading)
     return candidates
 
 
@@ -244,9 +337,7 @@ def _with_tokens(candidates: DataFrame, excerpts: DataFrame) -> DataFrame:
     ours = excerpts.where("is_ours").selectExpr("stretch AS ours", "tokens AS our_tokens")
     theirs = excerpts.where("NOT is_ours").selectExpr("stretch AS theirs", "tokens")
     return (
-        candidates.where("theirs IS NOT NULL")
-        .join(theirs, "theirs", "left")
-        .unionByName(candidates.where("theirs IS NULL"), allowMissingColumns=True)
+        candidates.join(theirs, "theirs")
         .join(ours, "ours")
         .selectExpr(
             "ours.*",
@@ -305,7 +396,7 @@ def _intervals(search: PassageSearch, batches: Batches) -> Batches:
 
 
 def _verify(search: PassageSearch, batches: Batches) -> Batches:
-    """Verified word ranges with their source, and each other passage with a hash of its content."""
+    """The word range and the source of each run of consecutive passages that are verified."""
     for batch in _in_pieces(batches, "ours"):
         ours, offsets = unpack_binaries(batch["ours"], np.uint32)
         present, bounds = unpack_binaries(batch["theirs"], np.uint32)
@@ -314,20 +405,52 @@ def _verify(search: PassageSearch, batches: Batches) -> Batches:
         theirs[ranges(offsets[:-1] + batch["lead"].to_numpy(), np.diff(bounds))] = present
         starts = passage_starts(offsets, search.width)
         alike = alike_passages(ours, theirs, starts, search.width, search.similarity)
-        found, found_ends = merge_overlaps(starts[alike], starts[alike] + search.width)
-        others = starts[~alike]
-
-        starts, ends = np.append(found, others), np.append(found_ends, others + search.width)
+        starts = starts[alike]
         rows = np.searchsorted(offsets, starts, "right") - 1
-        to_document = (batch["first"].to_numpy() - offsets[:-1])[rows]
-        unverified = np.arange(len(rows)) >= len(found)
+        runs = run_offsets(starts - np.arange(len(starts)), rows)
+        starts += (batch["first"].to_numpy() - offsets[:-1])[rows]
+        heads, tails = runs[:-1], runs[1:] - 1
         yield _rows_of(
             batch,
-            rows,
-            start=starts + to_document,
-            end=ends + to_document + search.shingle_words - 1,
-            source_id=batch["source_id"].take(pa.array(rows, mask=unverified)),
-            hash=pa.array(passage_hashes(ours, starts, search.width), mask=~unverified),
+            rows[heads],
+            start=starts[heads],
+            end=starts[tails] + search.min_words,
+            source_id=batch["source_id"].take(rows[heads]),
+        )
+
+
+def _whole_tiles(batches: Batches) -> Batches:
+    """Rows that are sorted by ``tile``, in pieces that divide no tile."""
+    held = []
+    for batch in _in_pieces(batches, "tokens"):
+        last = run_offsets(batch["tile"].to_numpy())[-2]
+        if last or held and held[-1]["tile"][0] != batch["tile"][0]:
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _search_tiles(search: PassageSearch, batches: Batches) -> Batches:
+    """Each open passage that is alike to an earlier document's in its tile, with the first such."""
+    for batch in _whole_tiles(batches):
+        tokens, offsets = unpack_binaries(batch["tokens"], np.uint32)
+        tiles, doc_ids = batch["tile"].to_numpy(), batch["doc_id"].to_numpy()
+        earlier = tuple(
+            np.repeat(offsets[runs[:-1]], np.diff(runs))
+            for runs in (run_offsets(tiles), run_offsets(tiles, doc_ids))
+        )
+        rows = np.repeat(np.arange(len(batch)), batch["open"].value_lengths().to_numpy())
+        starts = offsets[rows] + batch["open"].flatten().to_numpy()
+        sources = first_alike(tokens, offsets, earlier, starts, search.width, search.similarity)
+        found = sources >= 0
+        yield pa.record_batch(
+            {
+                "stretch": batch["stretch"].take(rows[found]),
+                "offset": (starts - offsets[rows])[found],
+                "source_id": doc_ids[np.searchsorted(offsets, sources[found], "right") - 1],
+            }
         )
 
 

@@ -7,7 +7,14 @@ from random import Random
 import numpy as np
 import pytest
 
-from forgepulse.llm.compact_windows import alike_passages, compact_windows, signed_intervals
+from forgepulse.llm import substrings
+from forgepulse.llm.compact_windows import (
+    alike_passages,
+    compact_windows,
+    first_alike,
+    passage_starts,
+    signed_intervals,
+)
 from forgepulse.llm.substrings import PassageSearch, cut_repeats, find_repeats, repeated_passages
 from tests.llm.support import ODD_TEXTS, documents, table, with_clashes, words, write_corpus
 from tests.support import bag, rows
@@ -45,6 +52,24 @@ def found_words(spark, texts: list[list[str]], search: PassageSearch) -> set[tup
     return {(doc_id, at) for doc_id, _, start, end, _ in rows(repeats) for at in range(start, end)}
 
 
+def alike_words(texts: list[list[str]]) -> set[tuple]:
+    """The words that the default search should cut, from a comparison of all pairs of passages."""
+    found, earlier = set(), set()
+    for number, text in enumerate(texts):
+        shingles = [" ".join(text[at : at + 5]) for at in range(len(text) - 4)]
+        passages = [frozenset(shingles[at : at + 46]) for at in range(len(text) - 49)]
+        for at, own in enumerate(passages):
+            ends = {shingles[at], shingles[at + 45]}
+            if any(ends <= old and len(own & old) / len(own | old) >= 0.8 for old in earlier):
+                found.update((number, word) for word in range(at, at + 50))
+        earlier.update(passages)
+    return found
+
+
+def changed(text: list[str], *places: int) -> list[str]:
+    return [f"{word}-edit" if at in places else word for at, word in enumerate(text)]
+
+
 @pytest.mark.parametrize("alphabet", [3, 1000])
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(alphabet):
     values = np.random.default_rng(1).integers(alphabet, size=400, dtype=np.uint32)
@@ -96,6 +121,30 @@ def test_edited_passages_are_cut_whole_and_shorter_ones_stay(spark):
     assert sum((number, 71) in found for number in range(32, 62)) >= 29
 
 
+@pytest.mark.parametrize("alphabet", [2, 12, 1000])
+def test_the_first_alike_passage_is_that_of_a_full_comparison(alphabet):
+    tokens = np.random.default_rng(9).integers(alphabet, size=400, dtype=np.uint32)
+    offsets = np.arange(0, 401, 20)
+    starts, expected = passage_starts(offsets, 8), []
+    for at in starts:
+        a, ends = set(tokens[at : at + 8]), {tokens[at], tokens[at + 7]}
+        others = {x: set(tokens[x : x + 8]) for x in starts if at // 200 * 200 <= x < at // 40 * 40}
+        alike = [x for x, b in others.items() if len(a & b) / len(a | b) >= 0.7 and ends <= b]
+        expected.append(min(alike, default=-1))
+    earlier = (offsets[:-1] // 200 * 200, offsets[:-1] // 40 * 40)
+    assert first_alike(tokens, offsets, earlier, starts, 8, 0.7).tolist() == expected
+
+
+@pytest.mark.parametrize("block_holders", [8192, 7])
+def test_near_copies_of_later_holders_are_found(spark, monkeypatch, block_holders):
+    monkeypatch.setattr(substrings, "_BLOCK_HOLDERS", block_holders, raising=False)
+    dice = Random(10)
+    template, slots = words(dice, 50), range(5, 45, 5)
+    texts = [changed(template, *dice.sample(slots, dice.randint(1, 4))) for _ in range(80)]
+    # So many bands that every pair at the threshold shares a signature.
+    assert found_words(spark, texts, PassageSearch(bands=12)) == alike_words(texts)
+
+
 def test_repeats_are_followed_across_the_pages_of_long_texts(spark):
     dice = Random(6)
     long_text = words(dice, 200_000)
