@@ -166,6 +166,15 @@ def first_alike(
     return found
 
 
+def next_equal(tokens: np.ndarray) -> np.ndarray:
+    """The position at which each token occurs again, or one beyond the last token."""
+    positions = (np.sort(_with_positions(tokens)) & _POSITION).view(np.int64)
+    again = np.flatnonzero(np.diff(tokens[positions]) == 0)
+    following = np.full(len(tokens), len(tokens))
+    following[positions[again]] = positions[again + 1]
+    return following
+
+
 def passage_hashes(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the exact content of each passage."""
     hashes = np.zeros(len(starts), np.uint64)

@@ -8,6 +8,7 @@
 4. Every passage of a candidate is verified against its counterpart by the exact Jaccard index.
 5. A passage that remains is compared with the passages of all earlier holders of its signature,
    whether these were cut or not. No repeat is therefore missed because a look-alike came first.
+   This step tries every alignment, so it also takes periodic text, which has no single one.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ from forgepulse.llm.arrays import (
 from forgepulse.llm.compact_windows import (
     alike_passages,
     first_alike,
+    next_equal,
     passage_starts,
     signed_intervals,
 )
@@ -285,16 +287,19 @@ def _contested(
 
 
 def _candidates(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """Aligned stretches of tokens, ``ours`` in a document and ``theirs`` in an earlier one."""
+    """Aligned stretches of tokens, ``ours`` in a document and ``theirs`` in an earlier one.
+
+    Only intervals with a pivot take part, and the first of them leads its signature.
+    """
     leading = materialize(
-        matches.where("doc_id = source_id OR pivot < 0")
+        matches.where("pivot >= 0")
         .groupBy("signature")
-        .agg(F.min(F.struct("pivot", "doc_id", "variant")).alias("lead"))
+        .agg(F.min(F.struct("doc_id", "pivot", "variant")).alias("lead"))
     )
     source = "struct(lead.doc_id, lead.variant, pivot - lead.pivot AS shift)"
     paired = (
         matches.join(leading, "signature")
-        .where("doc_id > source_id AND lead.pivot >= 0")
+        .where("doc_id > lead.doc_id AND pivot >= 0")
         .withColumn("source", F.expr(source))
     )
     alignment = ("doc_id", "variant", "source")
@@ -382,14 +387,16 @@ def _intervals(search: PassageSearch, batches: Batches) -> Batches:
     for batch in _in_pieces(batches, "tokens"):
         tokens, offsets = unpack_binaries(batch["tokens"], np.uint32)
         to_document = batch["page"].to_numpy() * _PAGE_STARTS - offsets[:-1]
+        following = next_equal(tokens)
         for band in bands:
             signatures, firsts, lasts, pivots = signed_intervals(tokens, offsets, width, band)
             rows = np.searchsorted(offsets, firsts, "right") - 1
+            periodic = (pivots < 0) | (following[pivots] < lasts + width)
             yield _rows_of(
                 batch,
                 rows,
                 signature=signatures,
-                pivot=np.where(pivots < 0, -1, pivots + to_document[rows]).astype(np.int32),
+                pivot=np.where(periodic, -1, pivots + to_document[rows]).astype(np.int32),
                 first=(firsts + to_document[rows]).astype(np.int32),
                 last=(lasts + to_document[rows]).astype(np.int32),
             )

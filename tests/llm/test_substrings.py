@@ -145,6 +145,24 @@ def test_near_copies_of_later_holders_are_found(spark, monkeypatch, block_holder
     assert found_words(spark, texts, PassageSearch(bands=12)) == alike_words(texts)
 
 
+def test_edited_copies_of_repeated_lines_are_found(spark):
+    dice, texts = Random(11), []
+    for _ in range(30):
+        refrain = (words(dice, dice.randint(21, 26)) * 5)[:90]
+        texts += [refrain, changed(refrain, 45)]
+    assert found_words(spark, texts, PassageSearch()) == alike_words(texts)
+
+
+def test_a_repetitive_document_does_not_hide_the_repeats_of_others(spark):
+    dice, texts, repetitive = Random(12), [], []
+    for _ in range(30):
+        passage = words(dice, 50)
+        texts += [passage, changed(passage, 42)]
+        repetitive.append(passage[:36] * 4)
+    beside = found_words(spark, texts + repetitive, PassageSearch())
+    assert beside >= found_words(spark, texts, PassageSearch()) > set()
+
+
 def test_repeats_are_followed_across_the_pages_of_long_texts(spark):
     dice = Random(6)
     long_text = words(dice, 200_000)
