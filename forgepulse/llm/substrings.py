@@ -13,7 +13,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,8 @@ from forgepulse.session import shuffle_partitions
 _PAGE_STARTS = 4096
 _CANDIDATE_STARTS = 512
 _TOKEN_BYTES = 4
+# Bands are shuffled a few at a time, so that more of them take little more disk.
+_BANDS_PER_PASS = 3
 # The holders of a crowded signature are dealt into blocks, and every two blocks meet in a tile.
 _BLOCK_HOLDERS = 8192
 
@@ -66,14 +68,14 @@ class PassageSearch:
     """Passages of ``min_words`` whose shingles have a Jaccard index of ``similarity`` or more.
 
     Two passages become candidates if all ``hashes_per_band`` min-hashes of one of the ``bands``
-    agree. With the defaults that is certain for equal passages, and has a chance of 95% for a
+    agree. With the defaults that is certain for equal passages, and has a chance of 99.8% for a
     single passage at the threshold; a longer repeat has many such chances.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    bands: int = 3
+    bands: int = 6
     hashes_per_band: int = 2
 
     def __post_init__(self) -> None:
@@ -97,10 +99,16 @@ def find_repeats(documents: DataFrame, search: PassageSearch = PassageSearch())
     )
     with sparing_disk(documents.sparkSession):
         pages = materialize(texts.mapInArrow(partial(_pages, search), _PAGE))
-        matches = _matches(pages, search)
-        repeats = _repeats_of_leads(matches, pages, search)
-        repeats = repeats.union(_remaining_repeats(matches, repeats, pages, search))
-        release(matches, pages)
+        bands = np.arange(search.bands * search.hashes_per_band).reshape(search.bands, -1)
+        passes = [
+            _matches(pages, search, bands[first : first + _BANDS_PER_PASS])
+            for first in range(0, search.bands, _BANDS_PER_PASS)
+        ]
+        repeats = _repeats_of_leads(reduce(DataFrame.union, passes), pages, search)
+        for matches in passes:
+            repeats = repeats.union(_remaining_repeats(matches, repeats, pages, search))
+            release(matches)
+        release(pages)
     return repeats
 
 
@@ -166,12 +174,12 @@ def _variant() -> Column:
     return F.hash(F.col("text").cast("string"))
 
 
-def _matches(pages: DataFrame, search: PassageSearch) -> DataFrame:
+def _matches(pages: DataFrame, search: PassageSearch, bands: np.ndarray) -> DataFrame:
     """The intervals whose signature occurs in several documents, the first being ``source_id``."""
     own_tokens = F.substring("tokens", 1, _TOKEN_BYTES * (_PAGE_STARTS + search.width - 1))
     # Computing the intervals twice is cheaper than storing them.
     intervals = pages.withColumn("tokens", own_tokens).mapInArrow(
-        partial(_intervals, search), _INTERVAL
+        partial(_intervals, search, bands), _INTERVAL
     )
     shared = _first_holders(intervals, "signature")
     matches = materialize(intervals.join(shared, "signature"))
@@ -381,9 +389,8 @@ def _pages(search: PassageSearch, batches: Batches) -> Batches:
         yield _rows_of(batch, rows, page=page, tokens=content)
 
 
-def _intervals(search: PassageSearch, batches: Batches) -> Batches:
+def _intervals(search: PassageSearch, bands: np.ndarray, batches: Batches) -> Batches:
     width = search.width
-    bands = np.arange(search.bands * search.hashes_per_band).reshape(search.bands, -1)
     for batch in _in_pieces(batches, "tokens"):
         tokens, offsets = unpack_binaries(batch["tokens"], np.uint32)
         to_document = batch["page"].to_numpy() * _PAGE_STARTS - offsets[:-1]

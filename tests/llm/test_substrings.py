@@ -163,6 +163,14 @@ def test_a_repetitive_document_does_not_hide_the_repeats_of_others(spark):
     assert beside >= found_words(spark, texts, PassageSearch()) > set()
 
 
+def test_single_passages_at_the_threshold_are_seldom_missed(spark):
+    dice = Random(13)
+    sources = [words(dice, 50) for _ in range(3000)]
+    texts = sources + [changed(text, dice.randrange(5, 45)) for text in sources]
+    found = {number for number, _ in found_words(spark, texts, PassageSearch())}
+    assert min(found) >= 3000 and len(found) >= 0.995 * 3000
+
+
 def test_repeats_are_followed_across_the_pages_of_long_texts(spark):
     dice = Random(6)
     long_text = words(dice, 200_000)
