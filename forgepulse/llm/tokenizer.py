@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,7 +22,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The first bytes of all Unicode white space in UTF-8.
 _MAY_START_SPACE = byte_class(WHITE_SPACE + b"\xc2\xe1\xe2\xe3")
-_LONGEST_RUN = 4096
+# tiktoken's matcher runs out of stack on huge runs of white space, so these are split off first,
+# just where SPLIT_PATTERN splits them.
+_LONG_RUN = 100_000
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"(?<![{_SPACES}])([{_SPACES}]{{{_LONG_RUN},}})(?![^{_SPACES}])")
 # The larger a piece, the smaller the share of its words that are distinct.
 _PIECE_BYTES = 8 << 20
 
@@ -63,9 +68,8 @@ class Tokenizer:
         """The ids of each row's ``text`` and then ``end_id``, as binary; a null text is empty.
 
         No token spans the space before a word, so texts are cut there and each distinct part is
-        encoded once. The ids equal those of the whole text, except that a part of more than 4,096
-        characters is encoded in runs of that length, since merging takes quadratic time. Bytes that
-        are not UTF-8 become replacement characters.
+        encoded once. The ids equal those of the whole text, however long a part is. Bytes that are
+        not UTF-8 become replacement characters.
         """
         shared = documents.sparkSession.sparkContext.broadcast(vars(self))
 
@@ -94,7 +98,7 @@ class Tokenizer:
         data, edges = unpack_binaries(parts, np.uint8)
         sizes, second = np.diff(edges), data.take(edges[:-1] + 1, mode="clip")
         usual = _starts_word(data[edges[:-1]], _MAY_START_SPACE[second])
-        usual &= (sizes > 1) & (sizes <= _LONGEST_RUN)
+        usual &= (sizes > 1) & (sizes <= _LONG_RUN)
 
         joined, edges = unpack_binaries(parts.filter(usual), np.uint8)
         ids = self.encoding.encode_to_numpy(joined.tobytes().decode())
@@ -105,8 +109,20 @@ class Tokenizer:
         return pa.concat_arrays(both).take(places)
 
     def _encode_alone(self, text: str) -> bytes:
-        runs = (text[start : start + _LONGEST_RUN] for start in range(0, len(text), _LONGEST_RUN))
-        return b"".join(self.encoding.encode_to_numpy(run).astype(self.dtype) for run in runs)
+        runs = (
+            self._encode_unsplit(run) if number % 2 else self.encoding.encode_to_numpy(run)
+            for number, run in enumerate(_LONG_SPACE.split(text))
+        )
+        return b"".join(ids.astype(self.dtype) for ids in runs)
+
+    def _encode_unsplit(self, text: str) -> np.ndarray:
+        """The ids of a text that ``SPLIT_PATTERN`` leaves in one piece."""
+        tokens = self.encoding.token_byte_values()
+        ranks = {token: self.encoding.encode_single_token(token) for token in tokens}
+        unsplit = tiktoken.Encoding(
+            self.encoding.name, pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
+        )
+        return unsplit.encode_to_numpy(text)
 
 
 def _starts_word(first_bytes: np.ndarray, space_may_follow: np.ndarray) -> np.ndarray:

@@ -73,6 +73,23 @@ def test_ids_equal_those_of_the_whole_text(spark, tokenizer):
         assert np.frombuffer(ids, tokenizer.dtype).tolist() == expected
 
 
+def test_long_stretches_without_a_space_keep_the_ids_of_the_whole_text(spark, tokenizer):
+    units = ["entry\n", "value\t", '{"name":12},', "今天天气很好，", "the", "1234567"]
+    texts = [f"a {unit * 5000} z" for unit in units]
+    texts += [before + " \n\u3000" * 40_000 + after for before in ("", "a.") for after in ("", "z")]
+    frame = documents(spark, texts)
+    for text, ids in rows(frame.select("text", tokenizer.token_ids(frame))):
+        expected = [*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id]
+        assert np.array_equal(np.frombuffer(ids, tokenizer.dtype), expected)
+
+
+def test_millions_of_spaces_come_back_from_their_ids(spark, tokenizer):
+    text = "a" + " " * 3_000_000 + "z"
+    frame = documents(spark, [text])
+    [(ids,)] = rows(frame.select(tokenizer.token_ids(frame)))
+    assert tokenizer.encoding.decode(np.frombuffer(ids, tokenizer.dtype)[:-1].tolist()) == text
+
+
 def test_every_document_comes_back_from_the_files(spark, shards, tokenizer, given):
     stored, found, pending = list(TokenShards.open(shards.folder).read()), [], []
     for entry in shards.index(spark).orderBy("sequence").collect():
