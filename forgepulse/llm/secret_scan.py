@@ -23,7 +23,10 @@ from forgepulse.plans.lineage import materialize
 
 @dataclass(frozen=True)
 class Rule:
-    """The secret is ``group`` of a match of ``pattern``, if long enough. It must end the match."""
+    """A match of ``pattern`` is reported whole if its secret is long enough.
+
+    The secret is ``group``, which must end the match.
+    """
 
     kind: str
     pattern: str
@@ -52,8 +55,8 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) -> Da
     """Each row's ``doc_id`` and ``spans``, with ``kind``, ``start`` and ``end`` in code points.
 
     Spans are ordered by start, then as in ``RULES``, whose leftmost non-overlapping matches are
-    always reported. The tests add spans of the kinds ``random_hex``, ``random_base64`` and so on,
-    unless a rule has just reported the same range.
+    always reported whole: an assignment from its keyword on. The tests add spans of the kinds
+    ``random_hex``, ``random_base64`` and so on, unless a rule has found the very same secret.
 
     Null and empty texts have no spans. Long texts are scanned whole. Repeated rows and null ids
     each give a row and count in the statistics. No rows give none, and other columns are ignored.
@@ -66,7 +69,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) -> Da
     cuts = constant_map(_dismissal_grades(scanned, false_discovery_rate), "string", "long")
     survivors = F.filter("tokens", lambda token: token.grade < cuts[token.stratum])
     spans = F.sort_array(F.concat("known", survivors["span"]))
-    return scanned.select("doc_id", let(spans, _without_echoes).alias("spans"))
+    return scanned.select("doc_id", _whole_matches(let(spans, _without_echoes)).alias("spans"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +92,25 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """The ``value`` and ``end`` of each secret. Ends are sums of the gaps and matches before."""
+    """The secret ``value``, ``length`` and ``end`` of each match.
+
+    Ends are sums of the gaps and matches before.
+    """
     pattern = F.lit(rule.pattern)
 
     def locate(whole: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(whole))
         steps = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, pattern, rule.group) if rule.group else whole
-        located = F.zip_with(
+        measured = F.zip_with(
             values,
+            whole,
+            lambda value, match: F.struct(value.alias("value"), F.length(match).alias("length")),
+        )
+        located = F.zip_with(
+            measured,
             let(steps, _running_totals),
-            lambda value, end: F.struct(value.alias("value"), end.cast("long").alias("end")),
+            lambda match, end: match.withField("end", end.cast("long")),
         )
         return F.when(F.size(whole) > 0, located).otherwise(F.array())
 
@@ -118,8 +129,14 @@ def _running_totals(numbers: Column) -> Column:
 
 
 def _span(match: Column, rank: int, kind: Column) -> Column:
-    start = match.end - F.length(match.value)
-    fields = {"start": start, "rank": F.lit(rank), "end": match.end, "kind": kind}
+    """The range of a secret, and the ``match_start`` from which it is reported."""
+    fields = {
+        "start": match.end - F.length(match.value),
+        "rank": F.lit(rank),
+        "end": match.end,
+        "kind": kind,
+        "match_start": match.end - match.length,
+    }
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
@@ -171,7 +188,13 @@ def _without_echoes(spans: Column) -> Column:
         same = span.start.eqNullSafe(before.start) & span.end.eqNullSafe(before.end)
         return (span.rank < len(RULES)) | ~same
 
+    return F.filter(spans, is_new)
+
+
+def _whole_matches(spans: Column) -> Column:
+    """The spans widened from their secrets to their matches, and ordered anew."""
+    widened = F.transform(spans, lambda span: span.withField("start", span.match_start))
     return F.transform(
-        F.filter(spans, is_new),
+        F.sort_array(widened),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
