@@ -12,6 +12,7 @@ least ``width`` tokens, and a passage is known by the position at which it start
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from forgepulse.llm.arrays import offsets_of, portions, ranges, run_offsets, scramble
 
@@ -141,7 +142,7 @@ def first_alike(
     )
     tried, stop = np.where(head[1] - head[0] <= tail[1] - tail[0], head, tail)
     # Each bit in which two sketches differ stands for a token that only one of the passages has.
-    sketches = _sketches(tokens, width)
+    sketches, passages = _sketches(tokens, width), sliding_window_view(tokens, width)
     most_apart = int(2 * width * (1 - similarity) / (1 + similarity) + 1e-6)
     found, looking, step = np.full(len(starts), -1), np.arange(len(ours)), 1
     while len(looking := looking[(tried[looking] < stop[looking]) & (found[seekers[looking]] < 0)]):
@@ -153,12 +154,9 @@ def first_alike(
             theirs = sources[lowest[key] + entry - entries[key]]
             at = ours[seeker]
             apart = np.sum([np.bitwise_count(bits[at] ^ bits[theirs]) for bits in sketches], axis=0)
-            seeker, theirs = seeker[apart <= most_apart], theirs[apart <= most_apart]
-            for end in (0, width - 1):
-                held = place(ours[seeker] + end, theirs) < place(ours[seeker] + end, theirs + width)
-                seeker, theirs = seeker[held], theirs[held]
-            both = (tokens[at[:, None] + np.arange(width)].ravel() for at in (ours[seeker], theirs))
-            alike = alike_passages(*both, np.arange(len(seeker)) * width, width, similarity)
+            near = np.flatnonzero(apart <= most_apart)
+            seeker, at, theirs = seeker[near], at[near], theirs[near]
+            alike = _alike_rows(passages[at], passages[theirs], own[at] + own[theirs], similarity)
             matched, first = np.unique(seeker[alike], return_index=True)
             found[seekers[matched]] = theirs[alike][first]
         tried[looking] += counts
@@ -176,11 +174,23 @@ def next_equal(tokens: np.ndarray) -> np.ndarray:
 
 
 def passage_hashes(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of the exact content of each passage."""
-    hashes = np.zeros(len(starts), np.uint64)
-    for step in range(width):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + tokens[starts + step]
-    return hashes.view(np.int64)
+    """A 64-bit hash of each passage's tokens, whose order matters no more than in a comparison."""
+    totals = offsets_of(scramble(tokens).view(np.int64))
+    return totals[starts + width] - totals[starts]
+
+
+def _alike_rows(
+    ours: np.ndarray, theirs: np.ndarray, apart: np.ndarray, similarity: float
+) -> np.ndarray:
+    """:func:`alike_passages` for a passage per row. ``apart`` adds up the sizes of the two sets."""
+    alike = (ours == theirs).all(axis=1)
+    rows = np.flatnonzero(~alike)
+    for end in (0, -1):
+        rows = rows[(theirs[rows] == ours[rows, end, None]).any(axis=1)]
+    both = np.sort(np.concatenate([ours[rows], theirs[rows]], axis=1))
+    union = 1 + np.count_nonzero(both[:, 1:] != both[:, :-1], axis=1)
+    alike[rows] = (apart[rows] - union) / union >= similarity
+    return alike
 
 
 def _with_positions(tokens: np.ndarray) -> np.ndarray:
@@ -188,11 +198,16 @@ def _with_positions(tokens: np.ndarray) -> np.ndarray:
 
 
 def _nearest_smaller(values: np.ndarray) -> np.ndarray:
-    """The index of the nearest smaller value before each, or -1, found by pointer jumping."""
+    """The index of the nearest smaller value before each, or -1, found by pointer jumping.
+
+    A run of values that differ only in their positions, as in periodic text, takes one jump.
+    """
+    runs = run_offsets(values >> np.uint64(32))
+    heads = np.repeat(runs[:-1], np.diff(runs))
     nearest = np.arange(-1, len(values) - 1)
     looking = np.arange(1, len(values))
     while len(looking := looking[values[nearest[looking]] > values[looking]]):
-        nearest[looking] = nearest[nearest[looking]]
+        nearest[looking] = nearest[heads[nearest[looking]]]
         looking = looking[nearest[looking] >= 0]
     return nearest
 

@@ -2,6 +2,7 @@
 
 1. Texts become sequences of hashed word shingles, stored in pages.
 2. Compact windows give intervals of passages with the same min-hashes, a band of hashes at a time.
+   Most occur in one document only, so they are shuffled in parcels and become rows only if shared.
 3. An interval whose signature also occurs in an earlier document is paired with the first
    occurrence, so a passage in a million documents gives a million candidates and not all pairs.
    Candidates that overlap along the same alignment are joined, across all bands.
@@ -25,6 +26,7 @@ from forgepulse.llm.arrays import (
     lists_of,
     merge_overlaps,
     offsets_of,
+    owners,
     ranges,
     run_offsets,
     scramble,
@@ -41,8 +43,8 @@ from forgepulse.llm.compact_windows import (
     signed_intervals,
 )
 from forgepulse.llm.corpus import read_table, sparing_disk, unused_name
-from forgepulse.llm.texts import Texts, map_texts, pieces
-from forgepulse.plans.lineage import materialize, release
+from forgepulse.llm.texts import PIECE_BYTES, Texts, map_texts, pieces
+from forgepulse.plans.lineage import materialize, materialize_with, release
 from forgepulse.session import shuffle_partitions
 
 # A page holds the passages that start in it, and enough beyond for a candidate that starts there.
@@ -53,12 +55,34 @@ _TOKEN_BYTES = 4
 _BANDS_PER_PASS = 3
 # The holders of a crowded signature are dealt into blocks, and every two blocks meet in a tile.
 _BLOCK_HOLDERS = 8192
+# The intervals of this many bytes of tokens are dealt at once, and about as many meet in a bucket.
+_DEALT_BYTES = 4 << 20
+_LEAST_BUCKETS = 256
+# A signature with more intervals than this in one deal is spread over all buckets.
+_CROWD = 32
 
 _PAGE = "doc_id long, variant int, page long, tokens binary"
-_INTERVAL = "doc_id long, variant int, signature long, pivot int, first int, last int"
+_MATCH = (
+    "doc_id long, variant int, signature long, pivot int, first int, last int, weight int,"
+    " source_id long, contenders long, lead_id long, lead_variant int, lead_pivot int"
+)
+_SUMMARY = ("source_id", "contenders", "lead_id", "lead_variant", "lead_pivot")
+_ALIGNMENT = ("doc_id", "variant", "lead_id", "lead_variant", "shift")
 _PASSAGE = "doc_id long, variant int, start long, end long, source_id long"
-_FOUND = "stretch long, offset long, source_id long"
+_PARCEL = "bucket long, intervals binary"
+_FOUND = "stretch long, start long, last long, source_id long"
 _CUT = "text string, words long, spans array<struct<start: long, end: long>>"
+_PACKED = np.dtype(
+    [
+        ("doc_id", "<i8"),
+        ("variant", "<i4"),
+        ("signature", "<i8"),
+        ("pivot", "<i4"),
+        ("first", "<i4"),
+        ("last", "<i4"),
+        ("weight", "<i4"),
+    ]
+)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -98,16 +122,20 @@ def find_repeats(documents: DataFrame, search: PassageSearch = PassageSearch())
         F.col("doc_id").cast("long"), _variant().alias("variant"), F.col("text").cast("string")
     )
     with sparing_disk(documents.sparkSession):
-        pages = materialize(texts.mapInArrow(partial(_pages, search), _PAGE))
+        pages, stored = materialize_with(
+            texts.mapInArrow(partial(_pages, search), _PAGE), size=F.sum(F.length("tokens"))
+        )
+        buckets = max((stored["size"] or 0) // _DEALT_BYTES, _LEAST_BUCKETS)
         bands = np.arange(search.bands * search.hashes_per_band).reshape(search.bands, -1)
         passes = [
-            _matches(pages, search, bands[first : first + _BANDS_PER_PASS])
+            _matches(pages, search, bands[first : first + _BANDS_PER_PASS], buckets)
             for first in range(0, search.bands, _BANDS_PER_PASS)
         ]
-        repeats = _repeats_of_leads(reduce(DataFrame.union, passes), pages, search)
-        for matches in passes:
+        summarised = [_summarised(*tables) for tables in passes]
+        repeats = _repeats_of_leads(reduce(DataFrame.union, summarised), pages, search)
+        for matches, tables in zip(summarised, passes):
             repeats = repeats.union(_remaining_repeats(matches, repeats, pages, search))
-            release(matches)
+            release(*tables)
         release(pages)
     return repeats
 
@@ -174,25 +202,34 @@ def _variant() -> Column:
     return F.hash(F.col("text").cast("string"))
 
 
-def _matches(pages: DataFrame, search: PassageSearch, bands: np.ndarray) -> DataFrame:
-    """The intervals whose signature occurs in several documents, the first being ``source_id``."""
+def _matches(
+    pages: DataFrame, search: PassageSearch, bands: np.ndarray, buckets: int
+) -> tuple[DataFrame, DataFrame]:
+    """The intervals whose signature is shared or crowded, and a summary of each shared crowd."""
     own_tokens = F.substring("tokens", 1, _TOKEN_BYTES * (_PAGE_STARTS + search.width - 1))
-    # Computing the intervals twice is cheaper than storing them.
-    intervals = pages.withColumn("tokens", own_tokens).mapInArrow(
-        partial(_intervals, search, bands), _INTERVAL
+    dealt = materialize(
+        pages.withColumn("tokens", own_tokens)
+        .mapInArrow(partial(_parcels, search, bands, buckets), _PARCEL)
+        .repartition(shuffle_partitions(pages.sparkSession), "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_shared_intervals, _MATCH)
     )
-    shared = _first_holders(intervals, "signature")
-    matches = materialize(intervals.join(shared, "signature"))
-    release(shared)
-    return matches
+    crowds = dealt.where("weight > 1").select("signature", F.struct(*_SUMMARY).alias("crowd"))
+    return dealt, materialize(crowds.distinct())
 
 
-def _first_holders(rows: DataFrame, value: str) -> DataFrame:
-    """Each ``value`` that several documents have, with the first of them as ``source_id``."""
-    ends = rows.groupBy(value).agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+def _summarised(intervals: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The intervals whose signature occurs in several documents, each with its summary.
+
+    That is the first holder as ``source_id``, the first interval with a pivot as the lead, and the
+    number of ``contenders``, which is 0 where a comparison with the lead settles everything.
+    """
+    return (
+        intervals.join(crowds, "signature", "left")
+        .withColumns({name: F.coalesce(name, f"crowd.{name}") for name in _SUMMARY})
+        .where("source_id IS NOT NULL")
+        .drop("crowd", "weight")
     )
-    return materialize(ends.where("source_id < last_id").drop("last_id"))
 
 
 def _repeats_of_leads(matches: DataFrame, pages: DataFrame, search: PassageSearch) -> DataFrame:
@@ -221,64 +258,81 @@ def _remaining_repeats(
         .repartition(shuffle_partitions(pages.sparkSession), "tile")
         .sortWithinPartitions("tile", "doc_id")
         .mapInArrow(partial(_search_tiles, search), _FOUND)
-        .groupBy("stretch", "offset")
-        .agg(F.min("source_id").alias("source_id"))
+        .groupBy("stretch")
+        .agg(F.collect_list(F.struct("start", "last", "source_id")).alias("runs"))
+        .mapInArrow(_earliest_sources, _FOUND)
     )
     seekers = holders.where("size(open) > 0")
     # Of equal stretches only the first was searched, and the later ones repeat it.
     firsts = seekers.groupBy("stretch").agg(F.min("doc_id").alias("source_id"))
     placed = seekers.join(firsts, "stretch")
     alike = placed.where("doc_id = source_id").drop("source_id").join(found, "stretch")
-    equal = placed.where("doc_id > source_id").withColumn("offset", F.explode("open"))
-    start = (F.col("first") + F.col("offset")).cast("long")
     pair = ("doc_id", "variant", "source_id")
-    rank = F.dense_rank().over(Window.partitionBy(*pair).orderBy("start"))
+    runs = alike.selectExpr(
+        *pair, "array(first + start) AS starts", "array(first + last) AS lasts"
+    ).union(
+        placed.where("doc_id > source_id").selectExpr(
+            *pair, *(f"transform(open, run -> first + run.{edge})" for edge in ("start", "last"))
+        )
+    )
     repeats = materialize(
-        alike.unionByName(equal)
-        .select(*pair, start.alias("start"))
-        .withColumn("run", F.col("start") - rank)
-        .groupBy(*pair, "run")
-        .agg(F.min("start").alias("start"), (F.max("start") + search.min_words).alias("end"))
+        _joined_runs(runs, *pair)
+        .selectExpr(*pair, "inline(arrays_zip(starts, lasts)) AS (start, last)")
+        .withColumn("end", F.col("last") + search.min_words)
         .select(known.columns)
     )
     release(holders, found)
     return repeats
 
 
+def _joined_runs(runs: DataFrame, *keys: str) -> DataFrame:
+    """The ``starts`` and ``lasts`` of each key's runs in order, joined if they touch or overlap."""
+    edges = (F.sort_array(F.flatten(F.collect_list(x))).alias(x) for x in ("starts", "lasts"))
+    return (
+        runs.groupBy(*keys)
+        .agg(*edges)
+        .selectExpr(
+            *keys,
+            "filter(starts, (start, at) -> ifnull(start > get(lasts, at - 1) + 1, true)) AS starts",
+            "filter(lasts, (last, at) -> ifnull(get(starts, at + 1) > last + 1, true)) AS lasts",
+        )
+    )
+
+
 def _contested(
     matches: DataFrame, known: DataFrame, pages: DataFrame, search: PassageSearch
 ) -> DataFrame:
     """The intervals that still seek a source or may be one, with their ``tokens``.
 
-    ``open`` has the offsets of the passages without a source. Intervals that are equal in
-    signature, tokens and open passages share a ``stretch``.
+    ``open`` has the runs of passages without a source, counted from ``first``. Intervals that are
+    equal in signature, tokens and open passages share a ``stretch``.
     """
     page = ["doc_id", "variant", "page"]
-    settled = (
-        known.selectExpr("*", f"end - {search.min_words} AS last")
-        .withColumn(
-            "page", F.expr(f"explode(sequence(start DIV {_PAGE_STARTS}, last DIV {_PAGE_STARTS}))")
-        )
-        .groupBy(page)
-        .agg(F.collect_set(F.struct("start", "last")).alias("runs"))
+    settled = known.selectExpr("*", f"end - {search.min_words} AS last").selectExpr(
+        "doc_id",
+        "variant",
+        f"explode(sequence(start DIV {_PAGE_STARTS}, last DIV {_PAGE_STARTS})) AS page",
+        "array(int(start)) AS starts",
+        "array(int(last)) AS lasts",
     )
-    # Two intervals that are alone with their signature and have pivots were compared already.
-    doubtful = (
-        matches.groupBy("signature")
-        .agg(F.count("*").alias("holders"), F.min("pivot").alias("least"))
-        .where("holders > 2 OR least < 0")
-        .select("signature", F.ceil(F.col("holders") / _BLOCK_HOLDERS).alias("blocks"))
-    )
-    without_source = """aggregate(
-        filter(coalesce(runs, array()), run -> run.start <= last AND run.last >= first),
-        sequence(0, last - first),
-        (rest, run) -> filter(rest, at -> first + at < run.start OR first + at > run.last))"""
+    between = f"""zip_with(
+        array_prepend(lasts, -1),
+        array_append(starts, int((page + 1) * {_PAGE_STARTS})),
+        (before, next) -> struct(before + 1 AS start, next - 1 AS last))"""
+    unsettled = _joined_runs(settled, *page).selectExpr(*page, f"{between} AS gaps")
+    blocks = F.ceil(F.col("contenders") / _BLOCK_HOLDERS).alias("blocks")
+    without_source = """transform(
+        filter(
+            coalesce(gaps, array(struct(first AS start, last))),
+            gap -> gap.start <= last AND gap.last >= first),
+        gap -> struct(
+            greatest(gap.start - first, 0) AS start, least(gap.last, last) - first AS last))"""
     marked = materialize(
-        matches.join(doubtful, "signature")
+        matches.where("contenders > 0")
         .withColumn("page", F.expr(f"first DIV {_PAGE_STARTS}"))
-        .join(settled, page, "left")
+        .join(unsettled, page, "left")
         .withColumn("open", F.expr(f"if(doc_id > source_id, {without_source}, array())"))
-        .drop("runs", "pivot", "source_id")
+        .select(*page, "signature", "first", "last", "open", blocks)
     )
     sought = marked.where("size(open) > 0").groupBy("signature").agg(F.max("doc_id").alias("by"))
     skipped, length = F.col("first") % _PAGE_STARTS, F.expr("last - first") + search.width
@@ -299,34 +353,23 @@ def _candidates(matches: DataFrame, search: PassageSearch) -> DataFrame:
 
     Only intervals with a pivot take part, and the first of them leads its signature.
     """
-    leading = materialize(
-        matches.where("pivot >= 0")
-        .groupBy("signature")
-        .agg(F.min(F.struct("doc_id", "pivot", "variant")).alias("lead"))
-    )
-    source = "struct(lead.doc_id, lead.variant, pivot - lead.pivot AS shift)"
     paired = (
-        matches.join(leading, "signature")
-        .where("doc_id > lead.doc_id AND pivot >= 0")
-        .withColumn("source", F.expr(source))
+        matches.where("doc_id > lead_id AND pivot >= 0")
+        .withColumn("shift", F.expr("pivot - lead_pivot"))
+        .select(*_ALIGNMENT, "first", "last")
     )
-    alignment = ("doc_id", "variant", "source")
-    along = Window.partitionBy(*alignment).orderBy("first", "last")
-    reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    candidates = materialize(
-        paired.withColumn("opens", F.coalesce(F.col("first") > reached + 1, F.lit(True)))
-        .withColumn("stretch", F.count_if("opens").over(along))
-        .groupBy(*alignment, "stretch")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return materialize(
+        paired.repartition(shuffle_partitions(matches.sparkSession), "doc_id")
+        .sortWithinPartitions("doc_id")
+        .mapInArrow(_joined_intervals, paired.schema)
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(_CANDIDATE_STARTS))))
         .withColumn("size", F.expr(f"least(last - first, {_CANDIDATE_STARTS - 1})") + search.width)
         .selectExpr(
             "struct(doc_id, variant, first, size) AS ours",
-            "struct(source.doc_id, source.variant, first - source.shift AS first, size) AS theirs",
+            "struct(lead_id AS doc_id, lead_variant AS variant, first - shift AS first, size)"
+            " AS theirs",
         )
     )
-    release(leading)
-    return candidates
 
 
 def _excerpts(candidates: DataFrame, pages: DataFrame) -> DataFrame:
@@ -368,8 +411,8 @@ def _rows_of(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray) ->
     return pa.record_batch(documents | columns)
 
 
-def _in_pieces(batches: Batches, column: str) -> Batches:
-    return (batch[rows] for batch in batches for rows in pieces(batch[column]))
+def _in_pieces(batches: Batches, column: str, size: int = PIECE_BYTES) -> Batches:
+    return (batch[rows] for batch in batches for rows in pieces(batch[column], size))
 
 
 def _pages(search: PassageSearch, batches: Batches) -> Batches:
@@ -389,24 +432,100 @@ def _pages(search: PassageSearch, batches: Batches) -> Batches:
         yield _rows_of(batch, rows, page=page, tokens=content)
 
 
-def _intervals(search: PassageSearch, bands: np.ndarray, batches: Batches) -> Batches:
+def _intervals(search: PassageSearch, bands: np.ndarray, batches: Batches) -> Iterator[np.ndarray]:
     width = search.width
     for batch in _in_pieces(batches, "tokens"):
         tokens, offsets = unpack_binaries(batch["tokens"], np.uint32)
         to_document = batch["page"].to_numpy() * _PAGE_STARTS - offsets[:-1]
-        following = next_equal(tokens)
+        following, row_at = next_equal(tokens), owners(offsets)
         for band in bands:
             signatures, firsts, lasts, pivots = signed_intervals(tokens, offsets, width, band)
-            rows = np.searchsorted(offsets, firsts, "right") - 1
+            rows, packed = row_at[firsts], np.empty(len(firsts), _PACKED)
             periodic = (pivots < 0) | (following[pivots] < lasts + width)
-            yield _rows_of(
-                batch,
-                rows,
-                signature=signatures,
-                pivot=np.where(periodic, -1, pivots + to_document[rows]).astype(np.int32),
-                first=(firsts + to_document[rows]).astype(np.int32),
-                last=(lasts + to_document[rows]).astype(np.int32),
-            )
+            for name in ("doc_id", "variant"):
+                packed[name] = batch[name].to_numpy()[rows]
+            packed["signature"], packed["weight"], shifts = signatures, 1, to_document[rows]
+            packed["pivot"] = np.where(periodic, -1, pivots + shifts)
+            packed["first"], packed["last"] = firsts + shifts, lasts + shifts
+            yield packed
+
+
+def _frequent(intervals: np.ndarray, above: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each signature with more than ``above``, its lead first, and their offsets."""
+    codes = pa.array(intervals["signature"].copy()).dictionary_encode().indices.to_numpy()
+    rows = np.flatnonzero(np.bincount(codes)[codes] > above)
+    variants, pivots, doc_ids = (intervals[name][rows] for name in ("variant", "pivot", "doc_id"))
+    rows = rows[np.lexsort((variants, pivots, doc_ids, pivots < 0, codes[rows]))]
+    return rows, run_offsets(codes[rows])
+
+
+def _parcels(search: PassageSearch, bands: np.ndarray, buckets: int, batches: Batches) -> Batches:
+    """The intervals of the pages, dealt into buckets by signature.
+
+    Of a crowd, the summary needs only the lead and the first and last holder, whose ``weight``
+    counts them all. The others weigh 0 and go to any bucket, so that no passage overfills one.
+    """
+    for batch in _in_pieces(batches, "tokens", _DEALT_BYTES):
+        intervals = np.concatenate(list(_intervals(search, bands, iter([batch]))))
+        crowds, runs = _frequent(intervals, _CROWD)
+        by_id = np.lexsort((intervals["doc_id"][crowds], owners(runs)))
+        weights = np.zeros(len(crowds), np.int64)
+        weights[by_id[runs[:-1]]] = weights[by_id[runs[1:] - 1]] = 1
+        weights[runs[:-1]] += np.diff(runs) - 2
+        intervals["weight"][crowds] = weights
+
+        keys = np.where(intervals["weight"] > 0, intervals["signature"], np.arange(len(intervals)))
+        bucket = (scramble(keys) % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        runs = run_offsets(bucket[order])
+        yield pa.record_batch(
+            {
+                "bucket": bucket[order[runs[:-1]]].astype(np.int64),
+                "intervals": binaries_of(intervals.take(order), runs),
+            }
+        )
+
+
+def _shared_intervals(batches: Batches) -> Batches:
+    """The intervals that may repeat another or be its source. Those of weight 0 lack a summary."""
+    for batch in _whole_groups(_in_pieces(batches, "intervals"), "bucket"):
+        dealt = unpack_binaries(batch["intervals"], np.uint8)[0].view(_PACKED)
+        counted, spread = dealt.compress(dealt["weight"] > 0), dealt.compress(dealt["weight"] == 0)
+        rows, runs = _frequent(counted, 1)
+        intervals, heads, group = counted.take(rows), runs[:-1], owners(runs)
+        doc_ids, holders = intervals["doc_id"].copy(), sums(intervals["weight"], runs)
+        source_ids = np.minimum.reduceat(doc_ids, heads)
+        shared = source_ids < np.maximum.reduceat(doc_ids, heads)
+        # Two intervals that are alone with their signature and have pivots need one comparison.
+        doubtful = (holders > 2) | (intervals["pivot"][runs[1:] - 1] < 0)
+        kept = np.flatnonzero((shared & doubtful)[group] | (doc_ids > source_ids[group]))
+
+        leads = (intervals[name][heads] for name in ("doc_id", "variant", "pivot"))
+        summary = [pa.array(x[group[kept]]) for x in (source_ids, holders * doubtful, *leads)]
+        yield _match_rows(intervals.take(kept), summary)
+        yield _match_rows(spread, [pa.nulls(len(spread), column.type) for column in summary])
+
+
+def _match_rows(intervals: np.ndarray, summary: list[pa.Array]) -> pa.RecordBatch:
+    own = {name: intervals[name].copy() for name in _PACKED.names}
+    return pa.record_batch(own | dict(zip(_SUMMARY, summary)))
+
+
+def _joined_intervals(batches: Batches) -> Batches:
+    """Intervals that are sorted by document, joined where they touch along the same alignment."""
+    for batch in _whole_groups(batches, "doc_id"):
+        columns = [batch[name].to_numpy() for name in _ALIGNMENT]
+        order = np.lexsort(columns[::-1])
+        runs = run_offsets(*(column[order] for column in columns))
+        # The alignments lie far apart on one axis.
+        origins = owners(runs) << 32
+        firsts, lasts = (origins + batch[name].to_numpy()[order] for name in ("first", "last"))
+        firsts, ends = merge_overlaps(firsts, lasts + 2)
+        rows = order[runs[firsts >> 32]]
+        yield pa.record_batch(
+            {name: column[rows] for name, column in zip(_ALIGNMENT, columns)}
+            | {"first": firsts.astype(np.int32), "last": (ends - 2).astype(np.int32)}
+        )
 
 
 def _verify(search: PassageSearch, batches: Batches) -> Batches:
@@ -433,12 +552,12 @@ def _verify(search: PassageSearch, batches: Batches) -> Batches:
         )
 
 
-def _whole_tiles(batches: Batches) -> Batches:
-    """Rows that are sorted by ``tile``, in pieces that divide no tile."""
+def _whole_groups(batches: Batches, key: str) -> Batches:
+    """Rows that are sorted by ``key``, in pieces that divide no key."""
     held = []
-    for batch in _in_pieces(batches, "tokens"):
-        last = run_offsets(batch["tile"].to_numpy())[-2]
-        if last or held and held[-1]["tile"][0] != batch["tile"][0]:
+    for batch in batches:
+        last = run_offsets(batch[key].to_numpy())[-2]
+        if last or held and held[-1][key][0] != batch[key][0]:
             yield pa.concat_batches([*held, batch[:last]])
             held = []
         held.append(batch[last:])
@@ -447,25 +566,47 @@ def _whole_tiles(batches: Batches) -> Batches:
 
 
 def _search_tiles(search: PassageSearch, batches: Batches) -> Batches:
-    """Each open passage that is alike to an earlier document's in its tile, with the first such."""
-    for batch in _whole_tiles(batches):
+    """The runs of open passages that an earlier document in their tile has, with the first such."""
+    for batch in _whole_groups(_in_pieces(batches, "tokens"), "tile"):
         tokens, offsets = unpack_binaries(batch["tokens"], np.uint32)
         tiles, doc_ids = batch["tile"].to_numpy(), batch["doc_id"].to_numpy()
         earlier = tuple(
             np.repeat(offsets[runs[:-1]], np.diff(runs))
             for runs in (run_offsets(tiles), run_offsets(tiles, doc_ids))
         )
-        rows = np.repeat(np.arange(len(batch)), batch["open"].value_lengths().to_numpy())
-        starts = offsets[rows] + batch["open"].flatten().to_numpy()
+        firsts, lasts = unpack_ranges(batch["open"], offsets[:-1])
+        starts = ranges(firsts, lasts - firsts + 1)
         sources = first_alike(tokens, offsets, earlier, starts, search.width, search.similarity)
-        found = sources >= 0
-        yield pa.record_batch(
-            {
-                "stretch": batch["stretch"].take(rows[found]),
-                "offset": (starts - offsets[rows])[found],
-                "source_id": doc_ids[np.searchsorted(offsets, sources[found], "right") - 1],
-            }
-        )
+        starts, sources, row_at = starts[sources >= 0], sources[sources >= 0], owners(offsets)
+        rows = row_at[starts]
+        yield _found_runs(batch, rows, starts - offsets[rows], doc_ids[row_at[sources]])
+
+
+def _earliest_sources(batches: Batches) -> Batches:
+    """The ``runs`` that the tiles found for a stretch, with the first source where they overlap."""
+    for batch in batches:
+        starts, lasts, sources = (part.to_numpy() for part in batch["runs"].flatten().flatten())
+        rows, counts = owners(batch["runs"].offsets.to_numpy()), lasts - starts + 1
+        rows, starts, sources = rows.repeat(counts), ranges(starts, counts), sources.repeat(counts)
+        order = np.lexsort((sources, starts, rows))
+        kept = order[run_offsets(rows[order], starts[order])[:-1]]
+        yield _found_runs(batch, rows[kept], starts[kept], sources[kept])
+
+
+def _found_runs(
+    batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, source_ids: np.ndarray
+) -> pa.RecordBatch:
+    """Ordered passages of the batch's ``rows``, as runs that have one source."""
+    runs = run_offsets(starts - np.arange(len(starts)), rows, source_ids)
+    heads, tails = runs[:-1], runs[1:] - 1
+    return pa.record_batch(
+        {
+            "stretch": batch["stretch"].take(rows[heads]),
+            "start": starts[heads],
+            "last": starts[tails],
+            "source_id": source_ids[heads],
+        }
+    )
 
 
 def _cut(texts: Texts, repeats: pa.ListArray) -> pa.Array:

@@ -16,6 +16,8 @@ from forgepulse.llm.compact_windows import (
     signed_intervals,
 )
 from forgepulse.llm.substrings import PassageSearch, cut_repeats, find_repeats, repeated_passages
+from forgepulse.plans.lineage import materialize
+from forgepulse.session import temporary_settings
 from tests.llm.support import ODD_TEXTS, documents, table, with_clashes, words, write_corpus
 from tests.support import bag, rows
 
@@ -70,6 +72,13 @@ def changed(text: list[str], *places: int) -> list[str]:
     return [f"{word}-edit" if at in places else word for at, word in enumerate(text)]
 
 
+def most_rows(plan) -> int:
+    """The largest number of rows that any operator of an executed plan gave."""
+    own, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = [most_rows(children.apply(at)) for at in range(children.size())]
+    return max([own.get().value() if own.isDefined() else 0, *below])
+
+
 @pytest.mark.parametrize("alphabet", [3, 1000])
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(alphabet):
     values = np.random.default_rng(1).integers(alphabet, size=400, dtype=np.uint32)
@@ -187,6 +196,32 @@ def test_a_passage_in_every_document_gives_one_repeat_each(spark):
     assert set(repeats) == {(1, 61, 0)} and 2999 <= repeats.total() <= 3 * 2999
 
 
+def test_no_step_has_a_row_for_each_copied_passage_or_unshared_interval(spark, monkeypatch):
+    def counting(frame):
+        frame.collect()
+        counts.append(most_rows(frame._jdf.queryExecution().executedPlan()))
+        return materialize(frame)
+
+    monkeypatch.setattr(substrings, "materialize", counting)
+    dice, counts = Random(14), []
+    texts = ["tra la li " * 300] * 40 + [" ".join(words(dice, 1000)) for _ in range(100)]
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        repeats = find_repeats(documents(spark, texts).coalesce(2))
+    assert sorted(rows(repeats, "doc_id", "start", "end")) == [(n, 0, 900) for n in range(1, 40)]
+    assert 0 < max(counts) < 1000
+
+
+def test_a_crowd_of_copies_behind_a_look_alike_repeats_its_first(spark):
+    passage = words(Random(15), 60)
+    texts = [changed(passage, 20, 40), *([f"before{n}", *passage] for n in range(300))]
+    repeats = find_repeats(documents(spark, list(map(" ".join, texts))).repartition(3))
+    found = rows(repeats, "doc_id", "start", "end", "source_id")
+    assert {(n, at) for n, start, end, _ in found for at in range(start, end)} == {
+        (n, at) for n in range(2, 301) for at in range(1, 61)
+    }
+    assert {source_id for *_, source_id in found} == {1}
+
+
 def test_cutting_handles_odd_rows_and_leaves_other_columns(spark):
     passage = " ".join(f"é{number}" for number in range(50))
     copy = f"😀 a\n{passage.replace(' ', '  ')} z"
