archive_merge: find hot event ids without counting the archive

Symptom: A merge went over the whole archive three times before it rewrote a shard, once only to size the sample for hot ids.
Evidence: On an archive of 1,959,405 rows the query read 14,131,350 rows, with 11 exchanges and 434 MB of shuffle.
Fix: hot_keys can do without a total: it then samples at a fixed rate and keeps the same bound of 1,000 keys. The merge no longer counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 689 -> 631 s, shuffle 4.21 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.62 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3453 -> 2929 s, shuffle 43.74 -> 43.71 GB, spill 0.00 -> 0.00 GB, read 25.89 -> 17.25 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 814 -> 814 MB; with hot keys, at 1 GB of input CPU 715 -> 630 s, shuffle 4.21 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.62 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -42,7 +42,7 @@ def merge_deliveries(archive: PartitionedTable, deliveries: DataFrame) -> list[s
         winning_deliveries(deliveries.unionByName(remembered, allowMissingColumns=True))
     )
     stored = archive.read().selectExpr("event_id", "shard", "delivery_id AS stored_delivery")
-    hot = hot_keys(stored, "event_id", stored.count())
+    hot = hot_keys(stored, "event_id")
     found = materialize(
         salted_join(stored, winners.select("event_id", "delivery_id"), "event_id", hot, "inner")
     )

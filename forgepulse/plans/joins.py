@@ -16,21 +16,27 @@ from forgepulse.session import shuffle_partitions
 # A key is hot from one part in this many, which bounds both the hot keys and the lanes they need.
 _PARTS = 1000
 _SAMPLE_ROWS = 200_000
+_SAMPLE_ROWS_PER_HOT_KEY = 50
 _ROWS_PER_TASK = 50_000
 _ROWS_PER_TILE = 500
 _LANES_PER_TASK = 8
 
 
-def hot_keys(table: DataFrame, key: str, total: int, min_rows: int = _ROWS_PER_TASK) -> list:
+def hot_keys(
+    table: DataFrame, key: str, total: int | None = None, min_rows: int = _ROWS_PER_TASK
+) -> list:
     """The keys that hold ``min_rows`` and a thousandth of a stored table's ``total`` rows.
 
-    They are estimated from a sample, since a mistake costs only time.
+    They are estimated from a sample, since a mistake costs only time. Without a ``total``, they are
+    the thousand commonest keys that hold ``min_rows``, which spares a pass to count the table.
     """
-    if total <= min_rows:
+    if total is None:
+        common = _keys_over(table, key, min_rows, _SAMPLE_ROWS_PER_HOT_KEY / min_rows)
+        hot = common.orderBy(F.desc("count")).limit(_PARTS)
+    elif total > min_rows:
+        hot = _keys_over(table, key, max(min_rows, total / _PARTS), _SAMPLE_ROWS / total)
+    else:
         return []
-    fraction = min(1.0, _SAMPLE_ROWS / total)
-    counts = table.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") > max(min_rows, total / _PARTS) * fraction)
     return [row[key] for row in hot.collect()]
 
 
@@ -94,6 +100,13 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFr
     return tiles.join(copies, [key, "_lane"]).drop("_lane")
 
 
+def _keys_over(table: DataFrame, key: str, rows: float, fraction: float) -> DataFrame:
+    """The keys that seem to hold more than ``rows`` rows, with their ``count`` in the sample."""
+    fraction = min(1.0, fraction)
+    counts = table.select(key).sample(fraction, seed=0).groupBy(key).count()
+    return counts.where(F.col("count") > rows * fraction)
+
+
 def _lanes(key: str, hot: list, partitions: int) -> Column:
     is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(hot))
     return F.when(is_hot, min(partitions, _PARTS)).otherwise(1)

@@ -15,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -221,6 +222,17 @@ def results_of(function: str) -> Iterator[list]:
         yield results
 
 
+def metered(source: DataFrame, meter: Accumulator) -> DataFrame:
+    """The same rows, which add their number to ``meter`` each time that a job reads them."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            meter.add(len(batch))
+            yield batch
+
+    return source.mapInArrow(pass_on, source.schema)
+
+
 def largest_share(result: DataFrame) -> float:
     """The share of all rows that the busiest task produces."""
     sizes = bag(result.selectExpr("spark_partition_id()"))

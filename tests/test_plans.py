@@ -79,6 +79,19 @@ def test_a_salted_join_spreads_equal_rows_and_nulls(spark, how):
         assert largest_share(joined) < 0.25
 
 
+def test_hot_keys_are_found_without_the_size_of_the_table(spark):
+    keys = "CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    assert set(hot_keys(spark.range(1_000_000).selectExpr(keys), "key")) == {0, None}
+    for size in (0, 1000):
+        assert hot_keys(spark.range(size).selectExpr(keys), "key") == []
+
+
+def test_only_the_commonest_of_very_many_frequent_keys_are_hot(spark):
+    copies = spark.range(30_000).selectExpr("least(id div 10, 2000) AS key")
+    hot = hot_keys(copies, "key", min_rows=5)
+    assert len(hot) == 1000 and 2000 in hot
+
+
 def test_a_repeated_join_spreads_a_hot_key_and_loses_no_row(spark):
     links = spark.range(6000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS other")
     values = spark.range(5000).selectExpr("id AS key", "-id AS value")

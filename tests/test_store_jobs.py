@@ -24,6 +24,8 @@ from tests.support import (
     files_in,
     frame,
     logins_on_disk,
+    metered,
+    results_of,
     rows,
     stopping_at,
     table,
@@ -137,6 +139,22 @@ def test_a_withdrawal_holds_against_an_older_delivery_in_a_later_merge(spark, st
     assert is_stored_after(delivery(6, EVENTS[0]))
 
 
+def test_a_merge_finds_a_flood_and_its_shard_in_two_passes(spark, stored_archive, monkeypatch):
+    flood = spark.range(100_000).crossJoin(archive(spark, EVENTS[1:2])).drop("id")
+    flood.write.parquet(stored_archive.path, "append", "shard")
+    read, meter = stored_archive.read, spark.sparkContext.accumulator(0)
+
+    def metered_read(shards=None):
+        return read(shards) if shards else metered(read(), meter)
+
+    monkeypatch.setattr(stored_archive, "read", metered_read)
+    with results_of("forgepulse.jobs.merge.hot_keys") as hot:
+        merge_deliveries(stored_archive, table(spark, "event_deliveries", DELIVERIES))
+    assert hot == [[2]]
+    assert meter.value == 2 * (100_000 + len(EVENTS))
+    assert merged_rows(stored_archive) == MERGED
+
+
 def test_a_merge_that_stops_while_swapping_shards_loses_no_row(spark, stored_archive):
     deliveries = table(spark, "event_deliveries", DELIVERIES)
     with stopping_at("forgepulse.sources.tables.PartitionedTable._swap"):
