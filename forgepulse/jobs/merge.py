@@ -6,11 +6,11 @@ withdrawal. Merged rows carry their ``delivery_id`` and withdrawals are remember
 deliveries can be merged in any order, in any number of runs, and more than once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.plans.joins import hot_keys, salted_join
-from forgepulse.plans.lineage import materialize, release
+from forgepulse.plans.lineage import materialize, materialize_with, release
 from forgepulse.plans.ranking import top_per_group
 from forgepulse.sources import schemas
 from forgepulse.sources.tables import PartitionedTable, VersionedTable
@@ -47,23 +47,34 @@ def merge_deliveries(archive: PartitionedTable, deliveries: DataFrame) -> list[s
         salted_join(stored, winners.select("event_id", "delivery_id"), "event_id", hot, "inner")
     )
     current = found.where("stored_delivery >= delivery_id")
-    outdated = found.distinct().join(current, "event_id", "left_anti")
-    in_force = winners.join(current, "event_id", "left_anti")
-    _remember(withdrawals, in_force.where("withdrawn"))
-    incoming = in_force.where("NOT withdrawn")
-    changed = outdated.select("shard").union(incoming.select("shard")).distinct()
-    shards = sorted(row.shard for row in changed.collect())
+    in_force, seen = materialize_with(
+        winners.join(current, "event_id", "left_anti"),
+        digest=F.bit_xor(F.when(F.col("withdrawn"), F.xxhash64("delivery_id"))),
+        # Shards are collected as rows, since a set of bare values would hide a null.
+        shards=F.collect_set(F.when(~F.col("withdrawn"), F.struct("shard"))),
+    )
+    stale_ids, stale_shards = _ids_and_shards(
+        found.distinct().join(current, "event_id", "left_anti")
+    )
+    release(winners, found)
+    _remember(withdrawals, in_force.where("withdrawn"), seen["digest"])
+    shards = sorted({row.shard for row in stale_shards + seen["shards"]})
     if shards:
-        stale_ids = materialize(outdated.select("event_id"))
         staying = salted_join(archive.read(shards), stale_ids, "event_id", hot, "left_anti")
+        incoming = in_force.where("NOT withdrawn")
         archive.rewrite(staying.unionByName(incoming.select(staying.columns)), shards)
-        release(stale_ids)
-    release(winners, found)
+    release(in_force, stale_ids)
     return shards
 
 
-def _remember(table: VersionedTable, withdrawals: DataFrame) -> None:
-    """Make ``withdrawals`` the content of ``table``, unless they already are."""
-    digest = withdrawals.agg(F.bit_xor(F.xxhash64("delivery_id"))).first()[0]
+def _ids_and_shards(events: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Store the ids of ``events``, and collect their distinct shards in the same pass."""
+    seen = Observation()
+    watched = events.observe(seen, F.collect_set(F.struct("shard")).alias("shards"))
+    return materialize(watched.select("event_id")), seen.get["shards"]
+
+
+def _remember(table: VersionedTable, withdrawals: DataFrame, digest: int | None) -> None:
+    """Make ``withdrawals`` the content of ``table``, unless it already has their ``digest``."""
     if digest != table.details().get("digest"):
         table.publish(withdrawals, digest=digest)

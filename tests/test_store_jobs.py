@@ -14,10 +14,13 @@ from forgepulse.jobs.merge import merge_deliveries, open_archive
 from forgepulse.jobs.purge import closed_logins, purge_logins
 from forgepulse.jobs.scored_store import open_store, refresh_shards
 from forgepulse.jobs.user_table import UserTable
+from forgepulse.plans.lineage import materialize
+from forgepulse.session import temporary_settings
 from tests.support import (
     RULES,
     archive,
     at,
+    bag,
     delivery,
     dump_line,
     event,
@@ -155,6 +158,57 @@ def test_a_merge_finds_a_flood_and_its_shard_in_two_passes(spark, stored_archive
     assert merged_rows(stored_archive) == MERGED
 
 
+def test_a_merge_reads_the_winners_only_to_match_and_to_apply(spark, stored_archive, monkeypatch):
+    meter = spark.sparkContext.accumulator(0)
+
+    def metered_winners(step):
+        stored = materialize(step)
+        return metered(stored, meter) if "withdrawn" in step.columns else stored
+
+    monkeypatch.setattr("forgepulse.jobs.merge.materialize", metered_winners)
+    merge_deliveries(stored_archive, table(spark, "event_deliveries", DELIVERIES))
+    assert meter.value == 2 * len({sent["event_id"] for sent in DELIVERIES})
+    assert merged_rows(stored_archive) == MERGED
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_merge_takes_empty_repeated_and_incomplete_feeds(spark, stored_archive, broadcast_bytes):
+    def merge(*sent: dict) -> list[str]:
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+            return merge_deliveries(stored_archive, table(spark, "event_deliveries", list(sent)))
+
+    copy = archive(spark, [event("bo", time="2024-05-05", event_id=2)])
+    copy.write.parquet(stored_archive.path, "append", "shard")
+    before = files_in(stored_archive.path)
+    assert merge() == [] and files_in(stored_archive.path) == before
+    blanked = delivery(1, event(None, time="2024-02-05", event_id=2))
+    assert merge(blanked, blanked) == ["202402", "202405"]
+    assert merge(blanked) == []
+    without_id = delivery(2, event("cy", time="2024-04-01", event_id=None))
+    without_flag = delivery(3, event(time="2024-06-01", event_id=3), withdrawn=None)
+    assert merge(blanked, without_id, without_flag) == ["202403", "202404"]
+    assert bag(stored_archive.read(), "event_id", "shard", "actor.login", "delivery_id") == {
+        (1, "202401", "ana", None): 1,
+        (2, "202402", None, 1): 1,
+        (4, "202403", None, None): 1,
+        (None, "202404", "cy", 2): 1,
+    }
+
+
+def test_a_correction_without_a_shard_fails_before_any_shard_changes(spark, stored_archive):
+    before, unfiled = files_in(stored_archive.path), delivery(1, EVENTS[0] | {"shard": None})
+    with pytest.raises(TypeError):
+        merge_deliveries(stored_archive, table(spark, "event_deliveries", [unfiled]))
+    assert files_in(stored_archive.path) == before
+
+
+def test_a_merge_fills_an_archive_that_has_no_rows(spark, tmp_path):
+    empty = open_archive(spark, str(tmp_path))
+    changed = merge_deliveries(empty, table(spark, "event_deliveries", DELIVERIES))
+    assert changed == ["202403", "202404"]
+    assert merged_rows(empty) == [(2, "202403", "moved", 9), (7, "202404", "new", 5)]
+
+
 def test_a_merge_that_stops_while_swapping_shards_loses_no_row(spark, stored_archive):
     deliveries = table(spark, "event_deliveries", DELIVERIES)
     with stopping_at("forgepulse.sources.tables.PartitionedTable._swap"):
