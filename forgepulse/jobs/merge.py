archive_merge: write the rows that stay in a shard only once

Symptom: A merge wrote every row of a changed shard to a staged copy, read that copy back and wrote it again.
Evidence: On an archive of 1,959,405 rows the query read 12,092,407 rows and took 44.8 and 49.8 CPU seconds in two passes; writing the staged copy took 10 of 52 task seconds.
Fix: In a shard that receives events, the rows that stay are staged as finished files and moved in after the swap. A stopped move is finished by the next write to the table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 689 -> 631 s, shuffle 4.21 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.62 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3453 -> 2929 s, shuffle 43.74 -> 43.71 GB, spill 0.00 -> 0.00 GB, read 25.89 -> 17.25 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 814 -> 814 MB; with hot keys, at 1 GB of input CPU 715 -> 630 s, shuffle 4.21 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.62 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -58,11 +58,15 @@ def merge_deliveries(archive: PartitionedTable, deliveries: DataFrame) -> list[s
     )
     release(winners, found)
     _remember(withdrawals, in_force.where("withdrawn"), seen["digest"])
-    shards = sorted({row.shard for row in stale_shards + seen["shards"]})
+    receiving = {row.shard for row in seen["shards"]}
+    shrinking = {row.shard for row in stale_shards} - receiving
+    shards = sorted(receiving | shrinking)
     if shards:
-        staying = salted_join(archive.read(shards), stale_ids, "event_id", hot, "left_anti")
-        incoming = in_force.where("NOT withdrawn")
-        archive.rewrite(staying.unionByName(incoming.select(staying.columns)), shards)
+        # A shard is replaced by the events it receives, or by what is left if it receives none.
+        kept = salted_join(archive.read(receiving), stale_ids, "event_id", hot, "left_anti")
+        left = salted_join(archive.read(shrinking), stale_ids, "event_id", hot, "left_anti")
+        incoming = in_force.where("NOT withdrawn").select(left.columns)
+        archive.rewrite(left.unionByName(incoming), shards, kept=kept)
     release(in_force, stale_ids)
     return shards
 

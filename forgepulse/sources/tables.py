@@ -19,6 +19,8 @@ from forgepulse.sources.files import Location
 from forgepulse.sources.ledger import Ledger
 
 _STAGED = "_redo/rows"
+# The underscore hides these files from a read of the staged rows, with which they are cleared away.
+_KEPT = f"{_STAGED}/_kept"
 _MOST_LAYERS = 8
 
 
@@ -77,6 +79,8 @@ class PartitionedTable(_Table):
         if (change := self._changes.last()).get("step") == "swap":
             others = table.where(~F.col(self.column).isin(change["partitions"]))
             table = others.unionByName(self._read_folder(_STAGED))
+        if change.get("step") in ("swap", "clear") and self._location(_KEPT).exists():
+            table = table.unionByName(self._read_folder(_KEPT))
         return table if partitions is None else table.where(F.col(self.column).isin(*partitions))
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
@@ -94,16 +98,24 @@ class PartitionedTable(_Table):
         partitions: Collection[str],
         check: Callable[[DataFrame], None] | None = None,
         files: Mapping[str, int] | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
         """:meth:`replace` for ``rows`` that derive from these same partitions.
 
         A stop in the middle of replacing would lose the input, so the rows are staged first. If
         ``check`` raises on that copy, the table stays as it was. ``files`` may give the number of
         files for each partition. Call :meth:`recover` before reading the rows.
+
+        ``kept`` are further rows for partitions that ``rows`` replaces. They are staged as finished
+        files and moved in afterwards, so they are written only once. ``check`` and ``files`` do not
+        apply to them.
         """
         if "step" in self._changes.last():
             raise RuntimeError("a stopped change must be recovered before rows are read to rewrite")
         self._stage(self._conformed(rows), check)
+        if kept is not None:
+            balanced = self._conformed(kept).hint("rebalance", self.column)
+            balanced.write.parquet(self._location(_KEPT).path, partitionBy=self.column)
         self._changes.append(step="swap", partitions=sorted(partitions), files=files)
         self._settle(own_copy=True)
 
@@ -148,17 +160,24 @@ class PartitionedTable(_Table):
         change, staged = self._changes.last(), self._location(_STAGED)
         if change["step"] == "swap":
             self._swap(self._read_folder(_STAGED), change["partitions"], change["files"])
+            # Recorded before any kept file moves, since a repeated swap would overwrite it.
             self._changes.append(step="clear")
+        if change["step"] in ("swap", "clear"):
+            self._move_in(self._location(_KEPT))
         elif change["step"] == "add":
-            for folder in (name for name in staged.names() if name.startswith(f"{self.column}=")):
-                for file in (f"{folder}/{name}" for name in staged.child(folder).data_files()):
-                    staged.child(file).move_to(self._location(file))
+            self._move_in(staged)
         if own_copy:
             staged.discard()
         else:
             self._make_empty(staged)
         self._changes.append()
 
+    def _move_in(self, staged: Location) -> None:
+        """Move the files that are still in the partition folders of ``staged`` into the table's."""
+        for folder in (name for name in staged.names() if name.startswith(f"{self.column}=")):
+            for file in (f"{folder}/{name}" for name in staged.child(folder).data_files()):
+                staged.child(file).move_to(self._location(file))
+
     def _swap(
         self, rows: DataFrame, partitions: Collection[str], files: Mapping[str, int] | None = None
     ) -> int:

@@ -220,6 +220,52 @@ def test_a_merge_that_stops_while_swapping_shards_loses_no_row(spark, stored_arc
     assert merged_rows(stored_archive) == MERGED
 
 
+def test_a_merge_writes_the_rows_beside_a_delivered_event_only_once(spark, stored_archive):
+    with stopping_at("forgepulse.sources.tables.PartitionedTable._swap"):
+        merge_deliveries(stored_archive, table(spark, "event_deliveries", DELIVERIES))
+    staged = {file.name for file in Path(stored_archive.path, "_redo").rglob("part-*")}
+    stored_archive.recover()
+    files = rows(stored_archive.read(), "event_id", F.input_file_name())
+    assert [event_id for event_id, file in files if Path(file).name in staged] == [4]
+    assert merged_rows(stored_archive) == MERGED
+
+
+@pytest.mark.parametrize(
+    ("step", "call"),
+    [
+        *(("ledger.Ledger.append", call) for call in range(1, 5)),
+        *(("files.Location.move_to", call) for call in (1, 2)),
+        ("tables.PartitionedTable._swap", 1),
+    ],
+)
+def test_a_merge_that_stops_at_any_step_shows_all_of_it_or_none(spark, stored_archive, step, call):
+    late = [event("cy", time=f"2024-0{month}-09", event_id=10 + month) for month in (1, 2)]
+    deliveries = table(spark, "event_deliveries", [*map(delivery, (1, 2), late)])
+    before = merged_rows(stored_archive)
+    after = [*before, (11, "202401", "cy", 1), (12, "202402", "cy", 2)]
+    with stopping_at(f"forgepulse.sources.{step}", call):
+        merge_deliveries(stored_archive, deliveries)
+    assert merged_rows(stored_archive) in (before, after)
+    merge_deliveries(open_archive(spark, stored_archive.path), deliveries)
+    assert merged_rows(stored_archive) == after
+    assert spark.read.parquet(stored_archive.path).count() == len(after)
+
+
+@pytest.mark.parametrize("shard", ["202405", "May/24 = 100%"])
+def test_a_merge_keeps_repeated_and_incomplete_rows_in_changed_shards(spark, stored_archive, shard):
+    odd = [event(None, event_id=None), event("cy", event_id=5)] * 2
+    filed = [row | {"shard": name} for row in odd for name in (shard, "202403")]
+    archive(spark, filed).write.parquet(stored_archive.path, "append", "shard")
+    before = bag(stored_archive.read(), "event_id", "shard", "actor.login")
+    moved = delivery(1, EVENTS[3] | {"shard": shard})
+    assert merge_deliveries(stored_archive, table(spark, "event_deliveries", [moved])) == [
+        "202403",
+        shard,
+    ]
+    before[3, shard, "bo"] = before.pop((3, "202403", "bo"))
+    assert bag(stored_archive.read(), "event_id", "shard", "actor.login") == before
+
+
 def test_an_ingest_between_a_stopped_merge_and_its_rerun_is_kept(spark, stored_archive, tmp_path):
     deliveries = table(spark, "event_deliveries", [delivery(1, event("late", event_id=999))])
     with stopping_at("forgepulse.sources.tables.PartitionedTable._swap"):
